@@ -1,0 +1,104 @@
+"""Third parties that are registered more than once, or without a usable type."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdback.functions.money import total
+from holdback.functions.parties import comparable_name, lenient_tax_number, recode_party_type
+from holdback.operators.graphs import connected_components
+from holdback.operators.joins import enrich_last_wins, join_parties
+from holdback.operators.lines import each_line_once, withholdings
+from holdback.operators.sizing import as_lookup
+from holdback.schemas import PARTY_FIELDS
+from holdback.settings import DEFAULTS, Settings
+from holdback.sources.ledger import Source, open_ledger
+from holdback.storage.scratch import materialize
+
+
+def party_tax_id_conflicts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Tax ids that several parties hold, however written, and whether their names and types agree.
+
+    ``last_party_id`` is the entry that wins a lookup by that tax id.
+    """
+    parties = open_ledger(spark, source).parties.withColumns(
+        {
+            "tax_id": lenient_tax_number("party_tax_id"),
+            "party_type": recode_party_type(F.col("party_type")),
+        }
+    )
+    return (
+        parties.where("tax_id IS NOT NULL")
+        .groupBy("tax_id")
+        .agg(
+            F.count("*").alias("party_count"),
+            F.count_distinct("party_name").alias("name_count"),
+            F.expr("count(DISTINCT nvl(party_type, '')) AS type_count"),
+            F.max("party_id").alias("last_party_id"),
+            F.max_by("party_type", "party_id").alias("last_type"),
+        )
+        .where("party_count > 1")
+    )
+
+
+def party_identity_clusters(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Group the entries that are one third party, through any chain of shared tax ids and names.
+
+    A cluster is known by its smallest party id. The placeholder tax id and 0 link nobody.
+    """
+    parties = open_ledger(spark, source).parties
+    number = lenient_tax_number("party_tax_id")
+    real_number = F.when(~number.isin("0", settings.placeholder_tax_id), number)
+    marks = materialize(
+        parties.select(
+            "party_id",
+            F.posexplode(F.array(real_number, comparable_name("party_name"))).alias("kind", "mark"),
+        ).where("mark IS NOT NULL")
+    )
+    # Linking every holder of a mark to its first holder connects them all, with no need for pairs.
+    first_holders = (
+        marks.groupBy("kind", "mark")
+        .agg(F.min("party_id").alias("first_id"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    links = marks.join(as_lookup(first_holders), ["kind", "mark"]).select("party_id", "first_id")
+    clusters = connected_components(links).toDF("party_id", "cluster_id", "cluster_size")
+    return parties.join(clusters, "party_id", "left").selectExpr(
+        "party_id", "nvl(cluster_id, party_id) AS cluster_id", "nvl(cluster_size, 1) AS cluster_size"
+    )
+
+
+def untyped_party_worklist(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Parties with tax withheld that are typed neither entity (J) nor individual (N).
+
+    ``suggested_type`` is J for type P, and otherwise that of the newest typed party with the very
+    same tax id.
+    """
+    ledger = open_ledger(spark, source)
+    is_typed = F.col("party_type").isin("J", "N").eqNullSafe(True)
+    lines = withholdings(ledger.movements, settings)
+    at_stake = (
+        each_line_once(lines, "party_id", "company_id", "withheld")
+        .groupBy("party_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("company_id").alias("company_count"),
+            total("withheld").alias("withheld"),
+        )
+    )
+    worklist = join_parties(at_stake, ledger.parties.where(~is_typed), "inner")
+    twins = ledger.parties.where(is_typed & (F.col("party_tax_id") != settings.placeholder_tax_id))
+    twins = twins.withColumnRenamed("party_type", "twin_type")
+    return enrich_last_wins(worklist, twins, "party_tax_id", "twin_type", "party_id").selectExpr(
+        "party_id",
+        *PARTY_FIELDS,
+        "line_count",
+        "company_count",
+        "withheld",
+        "if(party_type = 'P', 'J', twin_type) AS suggested_type",
+    )
