@@ -1,0 +1,56 @@
+"""Balances recomputed from the movements, to stand in for stored ones that are missing or wrong."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from holdback.functions.money import total
+from holdback.functions.periods import calendar_months, fold_year_end
+from holdback.operators.filters import filter_present
+from holdback.operators.lines import each_line_once, tax_rows
+from holdback.schemas import LEDGER_KEY, SUBACCOUNT, TOTAL
+from holdback.settings import DEFAULTS, Settings
+from holdback.sources.ledger import Source, open_ledger
+
+
+def rebuild_monthly_balances(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Opening, movement and closing of each withholding subaccount, for every month without a gap.
+
+    A subaccount starts in the month of its first movement, from the opening stored for that month.
+    """
+    ledger = open_ledger(spark, source)
+    months = calendar_months(*settings.period_range)
+
+    def in_range(facts: DataFrame) -> DataFrame:
+        rows = filter_present(tax_rows(facts, settings), *SUBACCOUNT)
+        return rows.where(F.col("period").isin(months))
+
+    lines = in_range(ledger.movements.withColumn("period", fold_year_end(F.col("period"))))
+    active_months = (
+        each_line_once(lines, *LEDGER_KEY, "amount")
+        .unionByName(in_range(ledger.balances), allowMissingColumns=True)
+        .groupBy(*LEDGER_KEY)
+        .agg(
+            F.count("movement_id").alias("lines"),
+            total("amount").alias("moved"),
+            F.max("opening").alias("stored"),
+        )
+        .where("lines > 0")
+    )
+    # One entry a month is left of each subaccount, so its map and its window stay small.
+    by_month = F.map_from_entries(F.collect_list(F.struct("period", "moved")))
+    so_far = Window.partitionBy(*SUBACCOUNT).orderBy("period")
+    return (
+        active_months.groupBy(*SUBACCOUNT)
+        .agg(
+            F.min("period").alias("first_month"),
+            F.expr("nvl(min_by(stored, period), 0) AS start"),
+            by_month.alias("by_month"),
+        )
+        .withColumn("period", F.explode(F.lit(months)))
+        .where("period >= first_month")
+        .selectExpr(*LEDGER_KEY, "start", "nvl(by_month[period], 0) AS moved")
+        .withColumn("closing", (F.col("start") + F.sum("moved").over(so_far)).cast(TOTAL))
+        .selectExpr(*LEDGER_KEY, f"CAST(closing - moved AS {TOTAL}) AS opening", "moved", "closing")
+    )
