@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.settings import Merge
@@ -14,13 +14,24 @@ def merge_companies(df: DataFrame, merges: Iterable[Merge]) -> DataFrame:
     A merge takes the companies whose current name contains a match of its pattern, and the one
     that already holds its target id. A later merge sees the names that earlier ones gave.
     """
-    company, name = F.col("company_id"), F.col("company_name")
+    # The company passes from merge to merge inside an array, so each uses the last result once.
+    # Plain projections use it several times, and the plan would double with every merge.
+    company = F.array(F.struct("company_id", "company_name"))
     for merge in merges:
-        merged = name.rlike(merge.pattern) | (company == merge.target_id)
-        df = df.withColumns(
-            {
-                "company_id": F.when(merged, merge.target_id).otherwise(company),
-                "company_name": F.when(merged, merge.target_name).otherwise(name),
-            }
-        )
-    return df
+        company = _apply(merge, company)
+    merged = {name: F.col("_merged")[name] for name in ("company_id", "company_name")}
+    return df.withColumn("_merged", company[0]).withColumns(merged).drop("_merged")
+
+
+def _apply(merge: Merge, companies: Column) -> Column:
+    target = F.struct(
+        F.lit(merge.target_id).cast("long").alias("company_id"),
+        F.lit(merge.target_name).alias("company_name"),
+    )
+
+    def merged(company: Column) -> Column:
+        matches = company["company_name"].rlike(merge.pattern)
+        is_target = company["company_id"] == merge.target_id
+        return F.when(matches | is_target, target).otherwise(company)
+
+    return F.transform(companies, merged)

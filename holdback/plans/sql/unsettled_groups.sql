@@ -12,7 +12,9 @@ WITH netted AS (
              party_tax_id, party_name, party_type, opening, closing, rate, sign, concept
 )
 SELECT *, abs(balance) AS amount,
-       if(rate = 0, 0, round_even(abs(balance) / rate, 2))::DECIMAL(28, 2) AS base,
+       if(rate = 0, 0, round_even(
+           ((abs(balance) * 1000000000000)::HUGEINT // (rate * 10000)::HUGEINT) * 0.00000001, 2
+       ))::DECIMAL(28, 2) AS base,
        (abs(balance) * sign)::DECIMAL(24, 2) AS withheld
 FROM netted
 WHERE balance IS DISTINCT FROM 0

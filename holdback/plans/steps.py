@@ -15,8 +15,13 @@ from holdback.plans.payables import normalize_payables, payables_constants
 from holdback.plans.payables_inbox import INPUT_HEADERS, TITLE_ROWS
 from holdback.schemas import DETAIL_HEADERS, LEDGER_KEY
 from holdback.settings import DEFAULTS, Settings
+from holdback.sinks import datasets
+from holdback.sinks import workbooks as workbook_sink
 from holdback.sources import inbox, workbooks
 from holdback.sources.ledger import Ledger, Source, open_ledger
+from holdback.storage.scratch import output_folder
+
+PARTIES_PER_WORKBOOK = 50_000
 
 
 def _lines(ledger: Ledger) -> DataFrame:
@@ -36,6 +41,28 @@ def workbook_scan(spark: SparkSession, source: Source, settings: Settings = DEFA
     return cells.withColumns({name: F.col(name)["text"] for name in INPUT_HEADERS})
 
 
+def write_reports(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """The month's balances stored as CSV and read back: the evidence to keep beside a return."""
+    balances, root = filter_equal(spark, source, settings), output_folder(spark, output, "steps")
+    datasets.write_reports({"balances": balances}, root, settings.period, "csv")
+    return datasets.read_report(spark, root, "balances", settings.period, balances.schema, "csv")
+
+
+def write_workbooks(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """The register of parties saved as workbooks of a handy size, and read back."""
+    register = open_ledger(spark, source).parties
+    books = register.count() // PARTIES_PER_WORKBOOK + 1
+    dealt = register.withColumn("part", F.pmod(F.xxhash64("party_id"), books))
+    sheet = workbook_sink.Sheet("parties", dealt, {column: column for column in register.columns})
+    folder = f"{output_folder(spark, output, 'steps')}/parties"
+    workbook_sink.write_workbooks([sheet], "part", folder, "parties")
+    files = inbox.read_folder(spark, folder)
+    saved = workbooks.read_saved_sheet(files, sheet.name, sheet.headers, register.schema)
+    return saved.drop("file_path")
+
+
 def project(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The movements' own columns of the detail, in its order and under its headers."""
     lines = open_ledger(spark, source).movements

@@ -42,7 +42,7 @@ class MovementIngest(StreamJob):
 class LiveDetail(StreamJob):
     """Keeps the month's ``withholding_detail`` current. Each batch is a delivery to its store."""
 
-    name = "withholding_detail"
+    name = "live_detail"
     input_table = "movements"
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
@@ -64,7 +64,7 @@ class LiveSummary(RunningAggregate):
     The exact sum is what is kept, so that it is rounded once and not once for each batch.
     """
 
-    name = "company_summary"
+    name = "live_summary"
     input_table = "balances"
     keys = ("company_id", "period")
     remove_if = "exact = 0"
