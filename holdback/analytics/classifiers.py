@@ -25,7 +25,8 @@ logger = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 SMOOTHING = 0.3
-VOCABULARY_SIZE = 2**17
+# The model knows only this many of the commonest words, which fixes its size.
+VOCABULARY_SIZE = 2**14
 
 
 def party_type_classifier(

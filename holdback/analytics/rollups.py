@@ -36,8 +36,10 @@ def trial_balance_by_level(
             F.expr("sum(if(amount < 0, -amount, NULL)) AS credits"),
         )
     )
+    # Gathering each company's month first spares the much larger shuffle of every level's rows.
     per_level = (
-        per_account.withColumn("level", F.explode(F.lit(list(levels))))
+        per_account.repartition("company_id", "period", "chart_id")
+        .withColumn("level", F.explode(F.lit(list(levels))))
         .where("level <= length(account)")
         .withColumn("account", F.left("account", "level"))
         .groupBy(*key, "level")

@@ -1,5 +1,7 @@
 """The jobs that the command line offers, by name."""
 
+import inspect
+
 from holdback.analytics import (
     anomalies,
     classifiers,
@@ -21,7 +23,7 @@ from holdback.controls import (
 )
 from holdback.filing import annual, returns
 from holdback.maintenance import load, rebuild, register
-from holdback.plans import close, detail, payables, payables_inbox, summary
+from holdback.plans import close, detail, payables, payables_inbox, steps, summary
 from holdback.streaming.inbox import PayablesInbox
 from holdback.streaming.reports import (
     DailyWithholding,
@@ -119,3 +121,9 @@ STREAM_JOBS = {
         DoublePostingAlerts,
     )
 }
+
+STEPS = {
+    name: step
+    for name, step in inspect.getmembers(steps, inspect.isfunction)
+    if step.__module__ == steps.__name__ and not name.startswith("_")
+}

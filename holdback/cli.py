@@ -1,4 +1,4 @@
-"""The command line: ``python -m holdback list | run | stream``."""
+"""The command line: ``python -m holdback list | run | step | stream``."""
 
 import argparse
 import inspect
@@ -9,11 +9,12 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from holdback.catalog import BATCH_JOBS, STREAM_JOBS
+from holdback.catalog import BATCH_JOBS, STEPS, STREAM_JOBS
 from holdback.errors import HoldbackError
 from holdback.session import build_session
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import read_report, write_reports
+from holdback.sources.database import database_tables
 from holdback.sources.inbox import read_folder
 from holdback.sources.ledger import Ledger
 from holdback.sources.rules import standard_rules
@@ -35,7 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--ledger", required=True, help="folder of the ledger's Parquet tables")
+    shared.add_argument("--ledger", help="folder of the ledger's Parquet tables")
+    shared.add_argument("--database", help="TOML file of tables to fetch from a database instead")
     shared.add_argument("--output", required=True, help="folder to store the results under")
     shared.add_argument("--settings", help="TOML file of settings")
     shared.add_argument("--period", type=int, help="month to close, as yyyymm")
@@ -47,13 +49,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe every job").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[shared], help="run a batch job")
-    run.add_argument("job", choices=BATCH_JOBS, metavar="JOB")
-    run.add_argument("--inbox", help="folder of payables workbooks, in place of inbox_files")
-    run.set_defaults(command=_run)
+    for name, jobs, what in (("run", BATCH_JOBS, "a batch job"), ("step", STEPS, "one step alone")):
+        batch = commands.add_parser(name, parents=[shared], help=f"run {what}")
+        batch.add_argument("job", choices=jobs, metavar="NAME")
+        batch.add_argument("--inbox", help="folder of payables workbooks, in place of inbox_files")
+        batch.set_defaults(command=_run, jobs=jobs)
 
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
-    stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB")
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--watch", required=True, help="folder that the input arrives in")
     stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
     stream.set_defaults(command=_stream)
@@ -61,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for command, jobs in (("run", BATCH_JOBS), ("stream", STREAM_JOBS)):
+    for command, jobs in (("run", BATCH_JOBS), ("stream", STREAM_JOBS), ("step", STEPS)):
         for name, job in jobs.items():
             print(f"{command} {name}\n    {inspect.getdoc(job).splitlines()[0]}")
 
@@ -71,7 +74,8 @@ def _open(options: argparse.Namespace) -> tuple[SparkSession, Ledger, Settings]:
     if options.period:
         settings = replace(settings, period=options.period)
     spark = build_session(f"holdback {options.job}")
-    ledger = Ledger(spark, options.ledger)
+    fetched = database_tables(spark, options.database) if options.database else {}
+    ledger = Ledger(spark, options.ledger, **fetched)
     if options.standard_rules:
         ledger = ledger.replace(tax_rules=standard_rules(spark))
     return spark, ledger, settings
@@ -82,14 +86,14 @@ def _run(options: argparse.Namespace) -> None:
     spark, ledger, settings = _open(options)
     if options.inbox:
         ledger = ledger.replace(inbox_files=read_folder(spark, options.inbox))
-    job = BATCH_JOBS[options.job]
-    if "output" in inspect.signature(job).parameters:
-        stored = job(spark, ledger, settings, output=options.output)
-    else:
-        result = job(spark, ledger, settings)
+    job = options.jobs[options.job]
+    accepted = inspect.signature(job).parameters
+    offered = {"settings": settings, "output": options.output}
+    result = job(spark, ledger, **{name: offered[name] for name in offered.keys() & accepted})
+    if "output" not in accepted:
         write_reports({options.job: result}, options.output, settings.period)
-        stored = read_report(spark, options.output, options.job, settings.period, result.schema)
-    stored.show()
+        result = read_report(spark, options.output, options.job, settings.period, result.schema)
+    result.show()
 
 
 def _stream(options: argparse.Namespace) -> None:

@@ -29,24 +29,25 @@ def withholding_outliers(
     """
     group = ["company_id", "chart_id", "account"]
     lines = filter_present(withholdings(open_ledger(spark, source).movements, settings), *group)
-    lines = materialize(each_line_once(lines, *group, "withheld"))
-    medians = materialize(
-        _lower_median(lines, group, "withheld", "median").where(F.col("group_size") >= min_lines)
+    amounts = materialize(
+        each_line_once(lines, *group, "withheld")
+        .groupBy(*group, "withheld")
+        .agg(F.count("*").alias("times"))
     )
-    distances = lines.join(medians, group).withColumn(
-        "distance", F.expr("abs(withheld - median)").cast(MONEY)
+    medians = _lower_median(amounts, group, "withheld", "median")
+    distances = (
+        amounts.join(as_lookup(medians.where(F.col("group_size") >= min_lines)), group)
+        .groupBy(*group, "median", F.expr("abs(withheld - median)").cast(MONEY).alias("distance"))
+        .agg(F.sum("times").alias("times"))
     )
     spreads = _lower_median(distances, [*group, "median"], "distance", "mad").where("mad > 0")
-    return (
-        lines.join(as_lookup(spreads), group)
-        .where(F.col("withheld") > F.col("median") + deviations * F.col("mad"))
-        .select("movement_id", *group, "withheld", "median", "mad", "group_size")
-    )
+    far_above = F.col("withheld") > F.col("median") + deviations * F.col("mad")
+    outliers = lines.join(as_lookup(spreads), group).where(far_above)
+    return each_line_once(outliers, *group, "withheld", "median", "mad", "group_size")
 
 
-def _lower_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's ``group_size`` n and its ceil(n/2)-th smallest value."""
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("times"))
+def _lower_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's ``group_size`` n and ceil(n/2)-th smallest value, from its values' ``times``."""
     return (
         over_groups(counts, keys, [value], upto=running_sum("times"), group_size=group_sum("times"))
         .where("2 * (upto - times) < group_size AND group_size <= 2 * upto")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdback.functions.money import total
 from holdback.functions.periods import calendar_months, next_month
-from holdback.operators.filters import filter_leaf_accounts, filter_present
+from holdback.operators.filters import filter_present
 from holdback.operators.lines import each_line_once, tax_rows
 from holdback.schemas import LEDGER_KEY, SUBACCOUNT, TOTAL, WIDE_TOTAL
 from holdback.settings import DEFAULTS, Settings
@@ -118,26 +118,27 @@ def parent_balance_double_counts(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Parent accounts with a stored balance beside those of their leaves; the summary adds both."""
-    key = ["company_id", "chart_id", "period", "account"]
-    rows = filter_present(tax_rows(open_ledger(spark, source).balances, settings), *key, "closing")
-    parents = (
-        rows.where(F.length("account") < settings.leaf_length)
-        .groupBy(*key)
-        .agg(total("closing").alias("own_closing"))
-    )
-    # Each leaf is counted under all its prefixes, which turns "starts with" into an equi-join.
-    lengths = range(len(settings.account_prefix), settings.leaf_length)
-    prefixes = F.array(*(F.substring("account", 1, length) for length in lengths))
-    leaves = (
-        filter_leaf_accounts(rows, settings.leaf_length)
-        .groupBy(*key)
-        .agg(total("closing").alias("closing"))
-        .withColumn("account", F.explode(prefixes))
-    )
+    books = ["company_id", "chart_id", "period"]
+    rows = tax_rows(open_ledger(spark, source).balances, settings)
+    length, is_leaf = F.length("account"), F.col("is_leaf")
+    # An account is counted under its prefix of each length that a parent in the same books has.
+    # Books without parents drop out, and no parent is ever compared with a leaf.
+    parent_lengths = F.collect_set(F.when(~is_leaf, length)).over(Window.partitionBy(*books))
     return (
-        leaves.join(parents, key)
-        .groupBy(*key, "own_closing")
-        .agg(total("closing").alias("leaf_closing"), F.count("*").alias("leaf_count"))
+        filter_present(rows, *books, "closing")
+        .where(length <= settings.leaf_length)
+        .groupBy(*books, "account")
+        .agg(total("closing").alias("closing"))
+        .withColumn("is_leaf", length == settings.leaf_length)
+        .withColumn("levels", F.when(is_leaf, parent_lengths).otherwise(F.array(length)))
+        .withColumn("level", F.explode("levels"))
+        .groupBy(*books, F.left("account", "level").alias("account"))
+        .agg(
+            F.sum(F.when(~is_leaf, F.col("closing"))).cast(TOTAL).alias("own_closing"),
+            total(F.when(is_leaf, F.col("closing"))).alias("leaf_closing"),
+            F.count_if(is_leaf).alias("leaf_count"),
+        )
+        .where("own_closing IS NOT NULL AND leaf_count > 0")
         .withColumn("is_total", F.expr("own_closing = leaf_closing"))
     )
 

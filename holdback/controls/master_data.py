@@ -10,7 +10,7 @@ from holdback.operators.filters import filter_present
 from holdback.operators.joins import attach_account_rules
 from holdback.operators.lines import leaf_tax_rows
 from holdback.operators.sizing import broadcast_if_small
-from holdback.schemas import ACCOUNT_KEY, LEDGER_KEY
+from holdback.schemas import ACCOUNT_KEY, LEDGER_KEY, SUBACCOUNT
 from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Source, open_ledger
 
@@ -80,23 +80,27 @@ def orphan_references(
         ledger.balances.selectExpr("'balances'", *LEDGER_KEY)
     )
     # All three links are counted in one scan, and only the distinct values meet the masters.
+    links = {"companies": ["company_id"], "parties": ["party_id"], "accounts": list(ACCOUNT_KEY)}
+    master = F.coalesce(*(F.when(F.grouping(key[0]) == 0, name) for name, key in links.items()))
+    groupings = [["source_table", *key] for key in links.values()]
     named = (
-        facts.selectExpr(
-            "source_table",
-            "period",
-            """inline(array(
-                struct('companies' AS master_table, company_id AS id, string(NULL) AS account),
-                struct('parties' AS master_table, party_id AS id, string(NULL) AS account),
-                struct('accounts' AS master_table, nvl2(account, chart_id, NULL) AS id, account)
-            )) AS (master_table, missing_id, account)""",
-        )
-        .where("missing_id IS NOT NULL")
-        .groupBy("source_table", "master_table", "missing_id", "account")
+        facts.groupingSets(groupings, "source_table", *SUBACCOUNT)
         .agg(
+            master.alias("master_table"),
             F.count("*").alias("row_count"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
         )
+        .selectExpr(
+            "source_table",
+            "master_table",
+            "coalesce(company_id, party_id, nvl2(account, chart_id, NULL)) AS missing_id",
+            "account",
+            "row_count",
+            "first_period",
+            "last_period",
+        )
+        .where("missing_id IS NOT NULL")
     )
     known = (
         ledger.accounts.selectExpr("'accounts' AS master", "chart_id AS id", "account AS code")

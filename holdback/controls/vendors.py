@@ -33,11 +33,14 @@ def duplicate_payables_invoices(
             "amount": to_money(F.col("amount")),
         }
     )
+    # Incomplete lines go uncounted. A filter would make Spark work out the four values twice.
+    is_complete = F.expr("invoice_key <> '' AND " + " AND ".join(f"{c} IS NOT NULL" for c in key))
     return (
-        filter_present(lines, *key)
-        .where("invoice_key <> ''")
-        .groupBy(*key)
-        .agg(F.count("*").alias("line_count"), F.count_distinct("party_name").alias("name_count"))
+        lines.groupBy(*key)
+        .agg(
+            F.count_if(is_complete).alias("line_count"),
+            F.count_distinct("party_name").alias("name_count"),
+        )
         .where("line_count > 1")
         .withColumn("excess", F.expr("amount * (line_count - 1)").cast(TOTAL))
     )

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from holdback.operators.sizing import reads_little, rows_per_task
 from holdback.storage.scratch import materialize
 
-MAX_SLICES = 20_000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -79,21 +77,19 @@ def over_groups(
 
     ``order`` must tell the rows of a group apart. With no keys the whole table is one group.
     """
+    if not keys:
+        return _sliced(df, keys, order, measures)
     if reads_little(df):
         return _windowed(df, keys, order, measures)
 
-    # Groups that happen to share a hash with a hot group are sliced too, which does no harm.
-    rows = materialize(df).withColumn("_group", F.xxhash64(F.lit(0), *keys))
-    limit = rows_per_task(df.sparkSession)
-    hot = materialize(rows.groupBy("_group").count().where(F.col("count") > limit))
-    hot_rows = hot.agg(F.sum("count")).first()[0]
-    if not hot_rows:
+    # A group that happens to share its hash with a hot group is sliced too, which does no harm.
+    rows = materialize(df).withColumn("_group", F.xxhash64(*keys))
+    sizes = rows.groupBy("_group").count()
+    hot = materialize(sizes.where(F.col("count") > rows_per_task(df.sparkSession)))
+    if hot.isEmpty():
         return _windowed(rows.drop("_group"), keys, order, measures)
-
-    slices = min(hot_rows // limit + 1, MAX_SLICES)
-    whole = _windowed(rows.join(hot, "_group", "left_anti").drop("_group"), keys, order, measures)
-    sliced = _sliced(rows.join(hot, "_group", "left_semi"), keys, order, measures, slices)
-    return whole.union(sliced.select(*(F.col(f.name).cast(f.dataType) for f in whole.schema)))
+    in_hot, others = (rows.join(hot, "_group", how).drop("_group") for how in ("semi", "anti"))
+    return _windowed(others, keys, order, measures).union(_sliced(in_hot, keys, order, measures))
 
 
 def _windowed(
@@ -104,34 +100,37 @@ def _windowed(
 
 
 def _sliced(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
-    slices: int,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    keys = ["_group", *keys]
     # Range boundaries come from a sample, so the slices are stored before anything reads them.
-    rows = materialize(
-        df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    summaries = rows.groupBy("_slice", *keys).agg(
-        *(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
-    )
+    ranges = df.repartitionByRange(*keys, *order)
+    rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    piece = F.struct("_slice", *keys).alias("_piece")
+
     in_order = Window.partitionBy(*keys).orderBy("_slice")
-    carried = F.struct(*(m.across(F.col(name), in_order).alias(name) for name, m in measures.items()))
-    slice_key = F.struct("_slice", *keys).alias("_slice_key")
-    # Only a slice's first and last group can go on elsewhere: at most 2 * MAX_SLICES rows.
-    carries = summaries.select(
-        slice_key, carried.alias("_carry"), F.count("*").over(_whole(in_order)).alias("_slices")
-    ).where("_slices > 1")
-    return (
-        _windowed(rows, ["_slice", *keys], order, measures)
-        .select("*", slice_key)
-        .join(F.broadcast(carries), "_slice_key", "left")
-        .withColumns(
-            {name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
+    carried = (m.across(F.col(name), in_order).alias(name) for name, m in measures.items())
+    carries = (
+        rows.groupBy("_slice", *keys)
+        .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
+        .select(
+            piece,
+            F.struct(*carried).alias("_carry"),
+            F.count("*").over(_whole(in_order)).alias("_pieces"),
         )
+        .where("_pieces > 1")
+    )
+
+    local = _windowed(rows, ["_slice", *keys], order, measures)
+    continued = {
+        name: m.combine(F.col(name), F.col("_carry")[name]).cast(local.schema[name].dataType)
+        for name, m in measures.items()
+    }
+    # Only a slice's first and last group can go on elsewhere: two rows per shuffle partition.
+    return (
+        local.select("*", piece)
+        .join(F.broadcast(carries), "_piece", "left")
+        .withColumns(continued)
+        .select(*df.columns, *measures)
     )
 
 

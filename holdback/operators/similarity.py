@@ -13,41 +13,44 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdback.operators.sizing import as_lookup
+from holdback.operators.sizing import as_lookup, reads_little
 from holdback.storage.scratch import materialize
 
 PIECES = (4, 8, 16, 32)
 
 
-def names_within_two_edits(names: DataFrame, known: DataFrame, crowd: int = 200) -> DataFrame:
+def names_within_two_edits(names: DataFrame, known: DataFrame, patience: float = 4) -> DataFrame:
     """Every ``name``, known ``match`` and their Levenshtein ``distance``, where that is at most 2.
 
-    Both inputs have one column of distinct texts. ``crowd`` is the number of known names under one
-    signature from which finer pieces are worth it; it changes the cost, never the result.
+    Both inputs have one column of distinct texts. A name moves on to finer pieces if it faces more
+    than ``patience`` comparisons for each signature that those would take. That changes the cost,
+    never the result.
     """
     pending, known = names.toDF("name").dropna(), known.toDF("match").dropna()
     found = []
     for pieces in PIECES:
-        probes = materialize(_signatures(pending, "name", pieces, edited=True))
-        wanted = as_lookup(probes.select("signature").distinct())
-        entries = materialize(
-            _signatures(known, "match", pieces, edited=False).join(wanted, "signature", "left_semi")
-        )
-        crowded = entries.groupBy("signature").count().where(F.col("count") > crowd)
+        entries = _signatures(known, "match", pieces, edited=False)
+        probes = _signatures(pending, "name", pieces, edited=True)
+        holders = entries.groupBy("signature").count()
+        # Spark sizes signatures by the names that they come from, and so might broadcast them.
+        hits = materialize(probes.hint("merge").join(holders, "signature"))
+        budget = patience * len(_ways_to_leave_out(2 * pieces, edited=True))
+        comparisons = hits.groupBy("name").agg(F.sum("count").alias("count"))
+        crowded = comparisons.where(F.col("count") > budget).select("name")
         if pieces == PIECES[-1] or crowded.isEmpty():
-            found.append(_compare(probes, entries))
+            found.append(_compare(hits, entries))
             break
-        in_a_crowd = probes.join(as_lookup(crowded), "signature", "left_semi")
-        pending = materialize(in_a_crowd.select("name").distinct())
-        found.append(_compare(probes.join(pending, "name", "left_anti"), entries))
-        known = entries.select("match").distinct()
+        pending = materialize(crowded)
+        found.append(_compare(hits.join(pending, "name", "left_anti"), entries))
+        met = as_lookup(hits.join(pending, "name", "left_semi").select("signature").distinct())
+        known = materialize(entries.join(met, "signature", "left_semi").select("match").distinct())
     return reduce(DataFrame.union, found).distinct()
 
 
-def _compare(probes: DataFrame, entries: DataFrame) -> DataFrame:
+def _compare(hits: DataFrame, entries: DataFrame) -> DataFrame:
+    pairs = entries.join(hits.hint("broadcast" if reads_little(hits) else "merge"), "signature")
     distance = F.levenshtein("name", "match", 2).alias("distance")
-    pairs = probes.join(entries, "signature").select("name", "match", distance)
-    return pairs.where("distance >= 0")
+    return pairs.select("name", "match", distance).where("distance >= 0")
 
 
 def _signatures(names: DataFrame, column: str, pieces: int, edited: bool) -> DataFrame:

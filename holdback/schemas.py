@@ -35,6 +35,11 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# The three reports do without these, so a ledger may lack them. Only the jobs that use them fail.
+OPTIONAL_COLUMNS = frozenset(
+    {"movement_id", "voucher_id", "posted_at", "memo", "parent_company_id", "invoice_no"}
+)
+
 # The reports' columns in order, each with the header that the tax team knows it by.
 DETAIL_HEADERS = {
     "account": "CUENTA",

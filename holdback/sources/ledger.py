@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdback.errors import InputError
-from holdback.schemas import TABLE_SCHEMAS
+from holdback.schemas import OPTIONAL_COLUMNS, TABLE_SCHEMAS
 from holdback.storage.files import SharedPath
 
 
@@ -65,10 +67,18 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise InputError(f"table {name} is missing: there is nothing at {path}")
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     present = _stored_columns(spark, path, stored.modified())
-    missing = [column for column in table.columns if column not in present]
+    absent = [column for column in table.columns if column not in present]
+    return conform(table.drop(*absent), name) if absent else table
+
+
+def conform(table: DataFrame, name: str) -> DataFrame:
+    """Give a table from any source the columns and types declared for it, or say what it lacks."""
+    declared = StructType.fromDDL(TABLE_SCHEMAS[name])
+    missing = [c for c in declared.names if c not in table.columns and c not in OPTIONAL_COLUMNS]
     if missing:
-        raise InputError(f"table {name} at {path} lacks the columns {', '.join(missing)}")
-    return table
+        raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
+    present = (field for field in declared if field.name in table.columns)
+    return table.select(*(F.col(field.name).cast(field.dataType) for field in present))
 
 
 @lru_cache(maxsize=256)

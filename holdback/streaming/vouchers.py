@@ -18,8 +18,10 @@ from holdback.storage.scratch import materialize, temporary_tables
 from holdback.storage.tables import KeyedTable, Step
 from holdback.streaming.base import BatchLog, StreamJob
 
-SAME_WITHHOLDING = (*SUBACCOUNT, "withheld")
-BURST_GAP = timedelta(hours=72)
+SAME_WITHHOLDING = [*SUBACCOUNT, "withheld"]
+BURST_KEY = [*SAME_WITHHOLDING, "first_at"]
+# The pause between two lines that ends a burst, in microseconds.
+BURST_GAP = timedelta(hours=72) // timedelta(microseconds=1)
 
 
 class VoucherTaxMatch(StreamJob):
@@ -72,66 +74,81 @@ def _match(tax_side: DataFrame, expense_side: DataFrame) -> DataFrame:
 class DoublePostingAlerts(StreamJob):
     """Alerts on the same withholding booked in several vouchers, each within 72 hours of the last.
 
-    A batch works out again the bursts of just the withholdings that it has lines for. An alert that
-    a late line has moved, or joined to another, is withdrawn.
+    A batch works out again only the bursts that its lines can reach, and reads only the earlier
+    lines of that stretch of time. An alert that a late line has moved, or has joined to another,
+    is withdrawn. Times are stored as microseconds, by which Parquet can skip whole files.
     """
 
     name = "double_posting_alerts"
     input_table = "movements"
 
     def read(self) -> DataFrame:
-        return self._alerts().read()
+        times = {name: F.timestamp_micros(name) for name in ("first_at", "last_at")}
+        return self._bursts().read().where("voucher_count > 1").withColumns(times)
 
-    def _alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/table", (*SAME_WITHHOLDING, "first_at"))
+    def _bursts(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/table", BURST_KEY)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         lines = filter_present(withholdings(arriving, self.settings), *SUBACCOUNT)
-        lines = lines.select(*SAME_WITHHOLDING, "posted_at", "voucher_id")
+        lines = lines.select(*SAME_WITHHOLDING, F.unix_micros("posted_at").alias("at"), "voucher_id")
         return lines.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerts, step = self._alerts(), Step(self.name, batch_id)
-        if alerts.has_applied(step):
+        bursts, step = self._bursts(), Step(self.name, batch_id)
+        if bursts.has_applied(step):
             return
         lines = BatchLog(self.spark, f"{self.root}/lines", batch.schema)
         new = lines.write(batch, batch_id)
-        if not alerts.exists():
-            alerts.upsert(double_postings(new), step)
+        if not bursts.exists():
+            bursts.upsert(_bursts_of(new), step)
             return
-        touched = as_lookup(new.select(*SAME_WITHHOLDING).distinct())
-        earlier = lines.read(before=batch_id).join(touched, list(SAME_WITHHOLDING), "left_semi")
-        key = [*SAME_WITHHOLDING, "first_at"]
-        raised = alerts.read(matching=touched).select(*key)
-        changes = double_postings(earlier.unionByName(new)).join(raised, key, "full")
-        alerts.upsert(changes, step, remove_if="last_at IS NULL")
+        with temporary_tables(self.spark):
+            near = _span(new, f"at - {BURST_GAP}", f"at + {BURST_GAP}")
+            reached = materialize(
+                bursts.read()
+                .join(as_lookup(near), SAME_WITHHOLDING)
+                .where("first_at <= until AND last_at >= since")
+                .selectExpr(*SAME_WITHHOLDING, "first_at AS since", "last_at AS until")
+            )
+            stretches = materialize(_span(near.union(reached), "since", "until"))
+            start = stretches.agg(F.min("since")).first()[0]
+            earlier = (
+                lines.read(before=batch_id)
+                .where(F.col("at") >= F.lit(start))
+                .join(stretches, SAME_WITHHOLDING)
+                .where("at BETWEEN since AND until")
+            )
+            current = _bursts_of(new.union(earlier.select(*new.columns)))
+            outdated = reached.selectExpr(*SAME_WITHHOLDING, "since AS first_at")
+            bursts.upsert(current.join(outdated, BURST_KEY, "full"), step, "last_at IS NULL")
+
+
+def _span(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.groupBy(*SAME_WITHHOLDING).agg(
+        F.expr(f"min({start}) AS since"), F.expr(f"max({end}) AS until")
+    )
 
 
-def double_postings(lines: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """The bursts of equal withholdings that span several vouchers. A pause of ``gap`` ends a burst.
+def _bursts_of(lines: DataFrame) -> DataFrame:
+    """The bursts that hold several vouchers or several instants. Any other is a single point.
 
     Time is cut into slots as long as the gap, so no burst can end inside a slot. The window then
     runs over one row per slot, however many lines a withholding has.
     """
     slot = [*SAME_WITHHOLDING, "slot"]
-    micros = gap // timedelta(microseconds=1)
-    slotted = lines.withColumn(
-        "slot", F.expr(f"unix_micros(posted_at) - pmod(unix_micros(posted_at), {micros})")
-    )
+    slotted = lines.withColumn("slot", F.expr(f"at - pmod(at, {BURST_GAP})"))
     in_order = Window.partitionBy(*SAME_WITHHOLDING).orderBy("slot")
-    pause = F.unix_micros("opens") - F.unix_micros(F.lag("closes").over(in_order))
-    bursts = (
+    pause = F.col("opens") - F.lag("closes").over(in_order)
+    starts = (
         slotted.groupBy(*slot)
-        .agg(F.min("posted_at").alias("opens"), F.max("posted_at").alias("closes"))
-        .withColumn("starts", F.when(pause < micros, None).otherwise(F.col("opens")))
+        .agg(F.min("at").alias("opens"), F.max("at").alias("closes"))
+        .withColumn("starts", F.when(pause < BURST_GAP, None).otherwise(F.col("opens")))
         .select(*slot, F.max("starts").over(in_order).alias("first_at"))
     )
     return (
-        slotted.join(as_lookup(bursts), slot)
-        .groupBy(*SAME_WITHHOLDING, "first_at")
-        .agg(
-            F.max("posted_at").alias("last_at"),
-            F.count_distinct("voucher_id").alias("voucher_count"),
-        )
-        .where("voucher_count > 1")
+        slotted.join(as_lookup(starts), slot)
+        .groupBy(*BURST_KEY)
+        .agg(F.max("at").alias("last_at"), F.count_distinct("voucher_id").alias("voucher_count"))
+        .where("voucher_count > 1 OR last_at > first_at")
     )

@@ -57,6 +57,11 @@ def empty(make_ledger: Callable[..., str]) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make jobs take the plans meant for large input: nothing is broadcast, and groups are cut."""
-    options = {SMALL_INPUT_BYTES: -1, ROWS_PER_TASK: 25, "spark.sql.autoBroadcastJoinThreshold": -1}
+    options = {
+        SMALL_INPUT_BYTES: -1,
+        ROWS_PER_TASK: 25,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with session_options(spark, options):
         yield

@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from holdback import Merge, Settings
-from holdback.catalog import BATCH_JOBS, STREAM_JOBS
+from holdback.catalog import BATCH_JOBS, STEPS, STREAM_JOBS
 from holdback.cli import main
 from holdback.errors import SettingsError
 from holdback.session import RECOMMENDED, session_options
@@ -22,7 +22,7 @@ def own_session_options(spark):
 
 def test_list_describes_every_job(capsys):
     assert main(["list"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2 * (len(BATCH_JOBS) + len(STREAM_JOBS))
+    assert len(capsys.readouterr().out.splitlines()) == 2 * len([*BATCH_JOBS, *STREAM_JOBS, *STEPS])
 
 
 def test_run_stores_a_result_or_lets_the_job_store_its_own(spark, tangled, tmp_path):
@@ -32,6 +32,8 @@ def test_run_stores_a_result_or_lets_the_job_store_its_own(spark, tangled, tmp_p
     assert_matches_sql(stored, tangled, statement("late_postings"))
     assert main(["run", "monthly_close", "--period", "202412", *folders]) == 0
     assert is_complete(spark, str(tmp_path), "summary", 202412)
+    assert main(["step", "join_parties", *folders]) == 0
+    assert is_complete(spark, str(tmp_path), "join_parties", 202501)
 
 
 def test_stream_takes_in_what_has_arrived(tangled, tmp_path, capsys):

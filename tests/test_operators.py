@@ -67,7 +67,7 @@ def test_windows_go_on_across_the_slices_of_hot_groups(spark, as_if_large, keys)
 
 def test_no_task_gets_a_whole_hot_group(spark, as_if_large):
     numbered = over_groups(spark.range(3000), [], ["id"], position=running_count())
-    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_options(spark, {"spark.sql.shuffle.partitions": 32}):
         placed = rows(numbered.select(F.spark_partition_id(), F.expr("position - id")))
     assert {offset for _, offset in placed} == {1}
     assert max(placed.values()) < 1000
@@ -114,8 +114,8 @@ def test_roll_up_over_deep_chains_and_loops_of_any_length(spark):
     assert rows(result, "node", "root", "depth", "size", "total") == expected
 
 
-@pytest.mark.parametrize("crowd", [3, 10_000])
-def test_no_name_within_two_edits_is_missed(spark, crowd):
+@pytest.mark.parametrize("patience", [0.02, 4])
+def test_no_name_within_two_edits_is_missed(spark, patience):
     draw = random.Random(11)
 
     def edited(name: str) -> str:
@@ -131,7 +131,7 @@ def test_no_name_within_two_edits_is_missed(spark, crowd):
     result = names_within_two_edits(
         frame(spark, [(name,) for name in (*names, None)], "name string"),
         frame(spark, [(name,) for name in known], "name string"),
-        crowd,
+        patience,
     )
     pairs = ((name, match, edit_distance(name, match)) for name in names for match in known)
     assert rows(result) == Counter(pair for pair in pairs if pair[2] <= 2)

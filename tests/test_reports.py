@@ -10,6 +10,7 @@ from holdback.errors import InputError
 from holdback.plans.detail import detail_all_periods, withholding_detail
 from holdback.plans.payables import payables_detail
 from holdback.plans.summary import company_summary
+from holdback.schemas import OPTIONAL_COLUMNS
 from holdback.sources.rules import standard_rules
 from tests.compare import records, rows
 from tests.ledgers import FEES, GOODS, MASTER_TABLES, RETURNED, line
@@ -171,6 +172,14 @@ def test_the_standard_rules_are_whole(spark):
     assert [(rule["rate"], rule["rule_no"]) for rule in rules if rule["sign"] < 0] == [(0, 19)]
 
 
+def test_the_reports_need_no_optional_column(spark, ledger, tmp_path):
+    for name in ("movements", "balances", "companies", "parties", "accounts", "payables"):
+        getattr(ledger, name).drop(*OPTIONAL_COLUMNS).write.parquet(f"{tmp_path}/{name}.parquet")
+    bare = Ledger(spark, str(tmp_path), tax_rules=ledger.tax_rules)
+    for report in (company_summary, withholding_detail, payables_detail):
+        assert rows(report(spark, bare)) == rows(report(spark, ledger))
+
+
 def test_a_missing_table_or_column_is_named(spark, tangled, tmp_path):
     with pytest.raises(InputError, match="table balances is missing"):
         company_summary(spark, str(tmp_path))

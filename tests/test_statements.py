@@ -1,23 +1,16 @@
 """Every job that has a SQL statement returns exactly what the statement says."""
 
-import inspect
 from pathlib import Path
 
 import pytest
 
 import holdback
-from holdback.catalog import BATCH_JOBS
-from holdback.plans import steps
+from holdback.catalog import BATCH_JOBS, STEPS
 from holdback.statements import statement
 from tests.compare import assert_matches_sql
 
 STATED = {path.stem for path in Path(holdback.__file__).parent.glob("*/sql/*.sql")}
 JOBS = [name for name in BATCH_JOBS if name in STATED]
-STEPS = [
-    name
-    for name, step in inspect.getmembers(steps, inspect.isfunction)
-    if name in STATED and step.__module__ == steps.__name__
-]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -35,6 +28,6 @@ def test_job_on_an_empty_ledger(spark, empty, name):
     assert_matches_sql(BATCH_JOBS[name](spark, empty), empty, statement(name))
 
 
-@pytest.mark.parametrize("name", STEPS)
+@pytest.mark.parametrize("name", sorted(STEPS.keys() & STATED))
 def test_step_on_tangled_rows(spark, tangled, name):
-    assert assert_matches_sql(getattr(steps, name)(spark, tangled), tangled, statement(name)) > 0
+    assert assert_matches_sql(STEPS[name](spark, tangled), tangled, statement(name)) > 0

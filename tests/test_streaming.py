@@ -154,6 +154,16 @@ def test_a_late_line_joins_two_alerts_into_one(spark, empty, tmp_path):
     assert rows(job.read(), "first_at", "voucher_count") == Counter([(NEW_YEAR, 5)])
 
 
+def test_a_burst_is_followed_back_beyond_the_gap(spark, empty, tmp_path):
+    job = DoublePostingAlerts(Ledger(spark, empty), str(tmp_path))
+    long_ago = [line(-1, -5, hours=-900), line(-2, -5, hours=-899)]
+    deliver(job, long_ago + [line(n, -5, hours=70 * n, voucher_id=0) for n in range(6)])
+    deliver(job, [line(9, -5, hours=400)])
+    assert rows(job.read(), "first_at", "voucher_count") == Counter(
+        [(long_ago[0]["posted_at"], 2), (NEW_YEAR, 2)]
+    )
+
+
 def test_the_inbox_counts_each_workbook_once_and_records_the_rest(spark, tangled, tmp_path):
     job = PayablesInbox(Ledger(spark, tangled), str(tmp_path))
     files = table_of(tangled, "FROM inbox_files")
