@@ -39,11 +39,12 @@ def approx_distinct_parties(
 def party_counts(sketches: DataFrame) -> DataFrame:
     """Estimates from stored sketches alone. Merging them counts a returning party only once."""
     in_year = Window.partitionBy("filer_tax_id", period_year(F.col("period"))).orderBy("period")
+    so_far = F.hll_union_agg("sketch").over(in_year)
     return sketches.select(
         "filer_tax_id",
         "period",
         F.hll_sketch_estimate("sketch").alias("parties_in_period"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(in_year)).alias("parties_year_to_date"),
+        F.hll_sketch_estimate(so_far).alias("parties_year_to_date"),
     )
 
 
@@ -76,8 +77,8 @@ def approx_frequent_parties(
         F.count("*").alias("line_count")
     )
     return (
-        counts.agg(F.sum("line_count").alias("lines"), F.collect_list(F.struct("*")).alias("counts"))
-        .select("lines", F.inline("counts"))
+        counts.agg(F.sum("line_count").alias("lines"), F.collect_list(F.struct("*")).alias("all"))
+        .select("lines", F.inline("all"))
         .where(party.isNotNull() & (F.col("line_count") > share * F.col("lines")))
         .drop("lines")
     )

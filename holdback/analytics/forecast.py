@@ -51,7 +51,7 @@ def _smoothed(history: Column, weight: Column) -> Column:
 
 
 def _best_weight(series: DataFrame, months: int, weights: Sequence[float]) -> float:
-    """The weight with the least total error, each company's measured against its own largest month."""
+    """The weight with the least total error, each company's relative to its largest month."""
     history, cut = F.col("history"), F.col("cut")
     forecast = _smoothed(F.slice(history, 1, cut), F.col("weight"))
     error = F.abs(forecast - history[cut]) / F.array_max(history)

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdback.operators.aggregates import distinct_keys
 from holdback.operators.filters import filter_present
 from holdback.operators.lines import each_line_once, ruled_withholdings
 from holdback.settings import DEFAULTS, Settings
@@ -24,7 +25,7 @@ def company_segments(
     distances mark the companies that are least like their peers.
     """
     ledger = open_ledger(spark, source)
-    concepts = sorted(row.concept for row in ledger.tax_rules.select("concept").distinct().collect())
+    concepts = sorted(row.concept for row in distinct_keys(ledger.tax_rules, "concept").collect())
     lines = filter_present(ruled_withholdings(ledger, settings), "company_id")
     shares = (F.count_if(F.col("concept") == concept) / F.count("*") for concept in concepts)
     profiles = materialize(

@@ -6,7 +6,8 @@ WITH typed AS (
     LEFT JOIN parties ON parties.party_id = line.party_id
     LEFT JOIN party_updates ON party_updates.party_id = line.party_id AND changed_at <= posted_at
     WHERE amount < 0 AND period IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY movement_id ORDER BY changed_at DESC, update_id DESC)
 )
 SELECT period, if(registered IN ('J', 'N', 'F', 'P'), registered, 'NONE') AS register_type,
        if(posted IN ('J', 'N', 'F', 'P'), posted, 'NONE') AS posted_type,

@@ -43,7 +43,7 @@ def top_parties_by_concept(
 
 
 def company_months(movements: DataFrame, months: list[int], settings: Settings) -> DataFrame:
-    """One row per company, with the map ``by_month`` from calendar month to the tax withheld in it."""
+    """One row per company, with the map ``by_month`` from month to the tax withheld in it."""
     lines = (
         filter_present(withholdings(movements, settings), "company_id")
         .withColumn("period", fold_year_end(F.col("period")))
@@ -89,15 +89,15 @@ def withholding_by_type_as_of(
     )
     changes = (
         party_states(ledger.party_updates)
-        .withColumn("new_type", _known_type("party_type"))
-        .selectExpr("party_id", "changed_at AS at", "false AS is_line", "update_id AS id", "new_type")
+        .withColumn("type", _known_type("party_type"))
+        .selectExpr("party_id", "changed_at AS at", "false AS is_line", "update_id AS id", "type")
         .distinct()
     )
     # Lines and changes share one timeline, so no line is ever paired with a party's history.
     # At the same instant the change comes first, and so applies to the line.
     timeline = lines.unionByName(changes, allowMissingColumns=True)
     per_party = (
-        over_groups(timeline, ["party_id"], ["at", "is_line", "id"], changed_to=preceding("new_type"))
+        over_groups(timeline, ["party_id"], ["at", "is_line", "id"], changed_to=preceding("type"))
         .where("is_line")
         .groupBy("party_id", "period", "changed_to")
         .agg(F.count("*").alias("lines"), F.sum("withheld").alias("withheld"))

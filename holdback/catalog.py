@@ -77,7 +77,9 @@ BATCH_JOBS = {
         vouchers.late_postings,
         settlement.reversal_pairs,
         settlement.unremitted_tax_ageing,
+        settlement.remittance_shortfalls,
         audit.withholding_outliers,
+        audit.first_digit_deviations,
         audit.monetary_unit_sample,
         audit.audit_sample_per_company,
         master_data.unruled_accounts,

@@ -55,6 +55,36 @@ def _lower_median(counts: DataFrame, keys: Sequence[str], value: str, name: str)
     )
 
 
+def first_digit_deviations(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_lines: int = 110
+) -> DataFrame:
+    """How far the first digits of each company's withholdings are from Benford's law.
+
+    Invented or split amounts tend to break that law. A ``chi_square`` above 20.1 comes about by
+    chance once in a hundred times, and ``excess_digit`` says which amounts to look at. Below
+    ``min_lines`` lines, too few nines are expected for the test to mean anything.
+    """
+    lines = withholdings(open_ledger(spark, source).movements, settings)
+    lines = filter_present(lines, "company_id").withColumn(
+        "digit", F.expr("int(left(string(bigint(withheld * 100)), 1))")
+    )
+    counts = F.array(*(F.count_if(F.col("digit") == digit) for digit in range(1, 10)))
+    return (
+        each_line_once(lines, "company_id", "digit")
+        .groupBy("company_id")
+        .agg(F.count("*").alias("line_count"), counts.alias("seen"))
+        .where(F.col("line_count") >= min_lines)
+        .withColumn("due", F.expr("transform(sequence(1, 9), d -> line_count * log10(1 + 1 / d))"))
+        .withColumn("gaps", F.expr("zip_with(seen, due, (s, d) -> (s - d) / sqrt(d))"))
+        .selectExpr(
+            "company_id",
+            "line_count",
+            "round(aggregate(gaps, 0D, (sum, gap) -> sum + gap * gap), 3) AS chi_square",
+            "int(array_position(gaps, array_max(gaps))) AS excess_digit",
+        )
+    )
+
+
 def monetary_unit_sample(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, picks: int = 500
 ) -> DataFrame:

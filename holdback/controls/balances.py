@@ -64,7 +64,7 @@ def balance_rollforward_breaks(
 def balance_continuity_breaks(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Closing balances that the next month opens with another figure, or has 'dropped' altogether."""
+    """Closing balances that the next month opens with another figure, or has 'dropped'."""
     months = calendar_months(*settings.period_range)
     in_order = Window.partitionBy(*SUBACCOUNT).orderBy("period")
     continues = F.lead("period").over(in_order).eqNullSafe(next_month(F.col("period")))

@@ -67,7 +67,9 @@ def party_identity_clusters(
     links = marks.join(as_lookup(first_holders), ["kind", "mark"]).select("party_id", "first_id")
     clusters = connected_components(links).toDF("party_id", "cluster_id", "cluster_size")
     return parties.join(clusters, "party_id", "left").selectExpr(
-        "party_id", "nvl(cluster_id, party_id) AS cluster_id", "nvl(cluster_size, 1) AS cluster_size"
+        "party_id",
+        "nvl(cluster_id, party_id) AS cluster_id",
+        "nvl(cluster_size, 1) AS cluster_size",
     )
 
 

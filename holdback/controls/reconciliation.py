@@ -222,7 +222,7 @@ def payables_ledger_reconciliation(
 def detail_exclusion_funnel(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every ledger line counted under the first filter of the detail that drops it, or as 'kept'."""
+    """Every line counted under the first filter of the detail that drops it, or as 'kept'."""
     ledger = open_ledger(spark, source)
     company, account = F.col("company_id"), F.col("account")
     own_reason = (

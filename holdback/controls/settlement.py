@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.functions.money import total
-from holdback.functions.periods import period_end, utc_date
+from holdback.functions.periods import (
+    calendar_months,
+    fold_year_end,
+    period_end,
+    previous_month,
+    utc_date,
+)
 from holdback.operators.filters import filter_equal, filter_present
-from holdback.operators.lines import each_line_once, tax_rows, without_remittances
+from holdback.operators.lines import (
+    each_line_once,
+    tax_rows,
+    vouchers_touching,
+    without_remittances,
+)
 from holdback.operators.ordered import over_groups, preceding, running_sum
 from holdback.schemas import MONEY, SUBACCOUNT
 from holdback.settings import DEFAULTS, Settings
@@ -24,9 +35,10 @@ def reversal_pairs(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     movements = open_ledger(spark, source).movements
     lines = filter_present(tax_rows(movements, settings), *SUBACCOUNT).where("amount <> 0")
-    lines = each_line_once(
-        without_remittances(lines, movements, settings), *SUBACCOUNT, "amount", "period", "posted_at"
-    ).withColumns({"step": F.expr("if(amount < 0, 1, -1)"), "amount": F.abs("amount")})
+    lines = without_remittances(lines, movements, settings)
+    lines = each_line_once(lines, *SUBACCOUNT, "amount", "period", "posted_at").withColumns(
+        {"step": F.expr("if(amount < 0, 1, -1)"), "amount": F.abs("amount")}
+    )
     alike, order = (*SUBACCOUNT, "amount"), ("posted_at", "movement_id")
     levelled = over_groups(lines, alike, order, depth=running_sum("step")).selectExpr(
         *alike,
@@ -90,3 +102,31 @@ def unremitted_tax_ageing(
             F.datediff(utc_date(cutoff), utc_date("posted_at")).alias("age_days"),
         )
     )
+
+
+def remittance_shortfalls(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Companies and months whose tax, net of reversals, is not what was remitted the month after.
+
+    A negative ``shortfall`` is an overpayment. The range's last month is not due yet.
+    """
+    movements = open_ledger(spark, source).movements
+    paying = vouchers_touching(movements, settings.bank_prefix).withColumn("pays", F.lit(True))
+    lines = filter_present(tax_rows(movements, settings), "company_id")
+    pays, booked = F.isnotnull("pays"), fold_year_end(F.col("period"))
+    lines = (
+        lines.join(paying, "voucher_id", "left")
+        .withColumn("period", F.when(pays, previous_month(booked)).otherwise(booked))
+        .where(F.col("period").isin(calendar_months(*settings.period_range)[:-1]))
+    )
+    return (
+        each_line_once(lines, "company_id", "period", "pays", "amount")
+        .groupBy("company_id", "period")
+        .agg(
+            total(F.when(~pays, -F.col("amount"))).alias("withheld"),
+            total(F.when(pays, F.col("amount"))).alias("remitted"),
+            total(-F.col("amount")).alias("shortfall"),
+        )
+        .where("shortfall <> 0")
+    )

@@ -1,6 +1,7 @@
 -- Walks each run of equal amounts line by line, keeping a stack of the uncancelled withholdings.
 WITH RECURSIVE lines AS (
-    SELECT *, dense_rank() OVER (ORDER BY company_id, chart_id, account, party_id, abs(amount)) AS run,
+    SELECT *,
+           dense_rank() OVER (ORDER BY company_id, chart_id, account, party_id, abs(amount)) AS run,
            row_number() OVER (PARTITION BY company_id, chart_id, account, party_id, abs(amount)
                               ORDER BY posted_at, movement_id) AS step
     FROM {unremitted_lines}

@@ -44,6 +44,11 @@ def next_month(period: Column) -> Column:
     return period + F.when(period % 100 == 12, 89).otherwise(1)
 
 
+def previous_month(period: Column) -> Column:
+    """The calendar month that precedes a calendar month."""
+    return F.try_subtract(period, F.when(period % 100 == 1, 89).otherwise(1))
+
+
 def is_calendar_month(period: Column) -> Column:
     """Whether a period names a month of the years 1900 to 2999."""
     return period.between(190001, 299912) & (period % 100).between(1, 12)

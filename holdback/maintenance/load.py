@@ -15,7 +15,7 @@ def movements_validated_load(
 ) -> DataFrame:
     """Add an extract's new lines to the store, and count all stored lines by period and status.
 
-    Usable lines go to ``movements/outcome=clean`` and the others to ``movements/outcome=quarantine``,
+    Usable lines go to ``movements/outcome=clean`` and the rest to ``movements/outcome=quarantine``,
     both divided by period. Beside its own columns a line keeps its ``status`` and the number of
     ``repeats`` that its extract held. Lines already stored are passed over, so loading an extract
     again adds nothing, and completes it if the first attempt was cut short.

@@ -40,10 +40,14 @@ def each_line_once(movements: DataFrame, *columns: str) -> DataFrame:
     return movements.select("movement_id", *columns).distinct()
 
 
+def vouchers_touching(movements: DataFrame, prefix: str) -> DataFrame:
+    """The ids of the vouchers with a movement on any account under a prefix, ready for a join."""
+    return as_lookup(distinct_keys(filter_account_prefix(movements, prefix), "voucher_id"))
+
+
 def outside_vouchers_touching(lines: DataFrame, movements: DataFrame, prefix: str) -> DataFrame:
     """The lines whose voucher has no movement on any account under a prefix."""
-    vouchers = distinct_keys(filter_account_prefix(movements, prefix), "voucher_id")
-    return lines.join(as_lookup(vouchers), "voucher_id", "left_anti")
+    return lines.join(vouchers_touching(movements, prefix), "voucher_id", "left_anti")
 
 
 def without_remittances(lines: DataFrame, movements: DataFrame, settings: Settings) -> DataFrame:

@@ -54,7 +54,7 @@ def _compare(hits: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _signatures(names: DataFrame, column: str, pieces: int, edited: bool) -> DataFrame:
-    """A name's own signatures or, if ``edited``, those of every name that it could be an edit of."""
+    """A name's own signatures or, if ``edited``, those of every name it could be an edit of."""
     ways = ", ".join(f"struct{way}" for way in _ways_to_leave_out(pieces, edited))
 
     def cut(piece: str) -> str:

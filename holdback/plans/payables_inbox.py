@@ -71,7 +71,7 @@ def content_digest() -> Column:
 
 
 def first_copies(files: DataFrame) -> DataFrame:
-    """For each ``digest``, the path of the ``original``: the oldest file, then the first by name."""
+    """The path of each ``digest``'s ``original``: the oldest file, then the first by name."""
     first = F.min(F.struct("modified_at", "file_path"))["file_path"]
     return files.groupBy("digest").agg(first.alias("original"))
 
@@ -79,7 +79,7 @@ def first_copies(files: DataFrame) -> DataFrame:
 def select_payables_files(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The inbox's payables workbooks. ``copy_of`` marks a copy that the report would count again."""
+    """The inbox's payables workbooks. ``copy_of`` marks a copy that would be counted again."""
     selected = select_files(open_ledger(spark, source).inbox_files, settings.payables_file_marker)
     listed = materialize(
         selected.select(
@@ -100,7 +100,7 @@ def select_payables_files(
 def payables_workbook_validation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every inbox file's status: 'ok', 'bad_lines', or why the payables job takes nothing from it."""
+    """Every inbox file's status: 'ok', 'bad_lines', or why nothing is taken from it."""
     files = open_ledger(spark, source).inbox_files
     marker = settings.payables_file_marker
     checked = (

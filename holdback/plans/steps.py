@@ -70,7 +70,7 @@ def project(spark: SparkSession, source: Source, settings: Settings = DEFAULTS)
 
 
 def with_constants(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The payables lines with the company, period, chart and opening that they are reported under."""
+    """The payables lines with the company, period, chart and opening of their report."""
     return filters.with_constants(open_ledger(spark, source).payables, payables_constants(settings))
 
 

@@ -77,8 +77,10 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     missing = [c for c in declared.names if c not in table.columns and c not in OPTIONAL_COLUMNS]
     if missing:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
-    present = (field for field in declared if field.name in table.columns)
-    return table.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    types = {field.name: field.dataType for field in declared if field.name in table.columns}
+    # Even a cast from text to text would keep a filter on that column from reaching a database.
+    casts = {c: F.col(c).cast(to) for c, to in types.items() if table.schema[c].dataType != to}
+    return table.select(*(casts.get(column, column) for column in types))
 
 
 @lru_cache(maxsize=256)

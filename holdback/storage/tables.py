@@ -64,7 +64,8 @@ class VersionedTable:
 
     def replace_parts(self, rows: DataFrame, column: str, step: Step | None = None) -> None:
         """Replace the parts named by the values that an integer column takes in these rows."""
-        folder = self._write(rows.withColumn("part", F.col(column)).hint("rebalance", "part"), "part")
+        gathered = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
+        folder = self._write(gathered, partition_by="part")
         written = {
             name.removeprefix("part="): f"{folder}/{name}"
             for name in SharedPath(self.spark, f"{self.root}/{folder}").names()
@@ -118,7 +119,7 @@ class KeyedTable:
         return self._log.has_applied(step)
 
     def upsert(self, changes: DataFrame, step: Step, remove_if: str = "false") -> None:
-        """Insert or replace rows, at most one per key. Those that meet ``remove_if`` are removed."""
+        """Insert or replace one row per key, or remove the key if its row meets ``remove_if``."""
         if self.has_applied(step):
             return
         stamped = changes.selectExpr(

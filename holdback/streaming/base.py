@@ -75,7 +75,7 @@ class StreamJob(ABC):
 
 
 class RunningAggregate(StreamJob):
-    """A job whose state is a streaming aggregate. Each batch stores only the rows that it changed."""
+    """A job whose state is a streaming aggregate. A batch stores only the rows it changed."""
 
     keys: Sequence[str]
     remove_if = "false"

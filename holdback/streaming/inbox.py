@@ -61,7 +61,8 @@ class PayablesInbox(StreamJob):
             outcomes = scan.groupBy("file_path", F.expr("nvl(problem, 'read') AS status")).agg(
                 F.expr("count_if(bad_cells > 0) AS bad_lines")
             )
-            log.write(listed.join(outcomes, "file_path", "left").fillna({"status": "copy"}), batch_id)
+            record = listed.join(outcomes, "file_path", "left").fillna({"status": "copy"})
+            log.write(record, batch_id)
 
             added = sum_payables(tax_rows(normalize_payables(usable_lines(scan)), self.settings))
             if totals.exists():

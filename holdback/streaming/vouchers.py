@@ -25,7 +25,7 @@ BURST_GAP = timedelta(hours=72) // timedelta(microseconds=1)
 
 
 class VoucherTaxMatch(StreamJob):
-    """Appends each pair of a tax line and an expense line of one voucher, once both have arrived."""
+    """Appends each pair of a voucher's tax line and expense line, once both have arrived."""
 
     name = "voucher_tax_match"
     input_table = "movements"
@@ -91,7 +91,8 @@ class DoublePostingAlerts(StreamJob):
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         lines = filter_present(withholdings(arriving, self.settings), *SUBACCOUNT)
-        lines = lines.select(*SAME_WITHHOLDING, F.unix_micros("posted_at").alias("at"), "voucher_id")
+        at = F.unix_micros("posted_at").alias("at")
+        lines = lines.select(*SAME_WITHHOLDING, at, "voucher_id")
         return lines.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:

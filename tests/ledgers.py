@@ -107,12 +107,13 @@ def tangled_tables(seed: int = 1) -> dict[str, list]:
     def key() -> dict:
         odd_accounts = ("251905050004", "251905050005", "251905059999", "251910050001", "2519")
         odd_codes = ("25190505", "25190505A001", "2519050500011", " 251905050001", "2519\n", None)
+        odd_periods = (202413, 202502, 202503, -5, None)
         return {
             "company_id": pick(101, 100, 102, 103, 104, 105, 106, 109, 110, 112, 999, None),
             "chart_id": pick(14, 14, 14, 15, None),
             "account": pick(FEES, GOODS, RETURNED, pick(*odd_accounts), draw.choice(odd_codes)),
             "party_id": pick(1, 2, 3, 4, draw.randrange(60), None),
-            "period": pick(202501, 202401, 202402, 202407, 202412, 202413, 202502, 202503, -5, None),
+            "period": pick(202501, 202401, 202402, 202407, 202412, *odd_periods),
         }
 
     def party() -> tuple:
@@ -153,7 +154,7 @@ def tangled_tables(seed: int = 1) -> dict[str, list]:
             pick(801.0, 801.9, 802.0, 0.5, -3.0, 777.0, draw.randrange(800, 830), *not_numbers),
             pick(*AWKWARD_NAMES),
             pick(1.005, -1.005, 0.1, 0.2, -0.3, 2.675, 1e-7, float("nan"), None),
-            pick(float(FEES), float(GOODS) + 0.5, float(RETURNED), 251905050004.0, 2519.0, 5.0, None),
+            pick(float(FEES), float(GOODS) + 0.5, float(RETURNED), 251905050004, 2519, 5, None),
             pick("FV-1", "fv 1", "FV-2", "ñ-", None),
         )
         for _ in range(400)

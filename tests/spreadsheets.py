@@ -44,7 +44,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared: bool = False) ->
         links += f'<Relationship Id="s{number}" Type="{RELATION}/worksheet" Target="/{part}"/>'
     if shared:
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>'
-        links += f'<Relationship Id="t" Type="{RELATION}/sharedStrings" Target="sharedStrings.xml"/>'
+        kind = f"{RELATION}/sharedStrings"
+        links += f'<Relationship Id="t" Type="{kind}" Target="sharedStrings.xml"/>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/workbook.xml"] = (
         f'<workbook xmlns="{MAIN}" xmlns:r="{RELATION}"><sheets>{entries}</sheets></workbook>'

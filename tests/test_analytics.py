@@ -1,6 +1,7 @@
 """Estimates against exact answers, and models against rows that they were not trained on."""
 
 from collections import Counter, defaultdict
+from statistics import mode
 
 import numpy as np
 import pytest
@@ -82,7 +83,7 @@ def test_frequent_parties_are_exactly_those_above_the_share(spark, ledger):
 )
 def test_a_classifier_halves_the_errors_of_always_guessing(spark, large, tmp_path, job, table):
     predictions = records(job(spark, large, output=str(tmp_path)))
-    ((commonest, _),) = Counter(p["label"] for p in predictions if p["split"] == "train").most_common(1)
+    commonest = mode(p["label"] for p in predictions if p["split"] == "train")
     held_out = [p for p in predictions if p["split"] == "test"]
     wrong = sum(p["predicted"] != p["label"] for p in held_out)
     assert len(held_out) >= 1000
@@ -127,8 +128,9 @@ def test_the_forecast_beats_repeating_the_last_month(spark, large):
         own = months[row["company_id"]]
         assert (row["last_month"], row["actual"]) == (own[202501], own[202502])
         assert row["forecast"] >= 0
+        largest = float(max(own.values()))
         for method in ("forecast", "last_month"):
-            errors[method] += abs(float(row[method]) - float(own[202502])) / float(max(own.values()))
+            errors[method] += abs(float(row[method]) - float(own[202502])) / largest
     assert errors["forecast"] < errors["last_month"]
 
 

@@ -20,6 +20,7 @@ from holdback.functions.periods import (
     last_day_of_period,
     next_month,
     period_end,
+    previous_month,
     utc_date,
 )
 from holdback.session import session_options
@@ -58,6 +59,7 @@ CASES = {
     recode_party_type: {"J": "J", "P": "J", "N": "N", "F": "F", "j": None, "N ": None},
     party_class: {"J": "JURIDICA", "N": "NATURAL", "F": "POR DETERMINAR", "P": None},
     fold_year_end: {202413: 202412, 202412: 202412},
+    previous_month: {202501: 202412, 202402: 202401},
     next_month: {202412: 202501, 202401: 202402},
     last_day_of_period: {202402: date(2024, 2, 29), 202413: None, -5: None},
     utc_date: {
@@ -83,7 +85,7 @@ def test_base_and_tax_are_exact_and_round_ties_to_even(spark, rate):
     offset = "if(id % 3 = 0, 9999999999999000, 0)"
     amounts = spark.range(-600, 600).selectExpr(f"CAST(id * 0.01 + {offset} AS decimal(18,2)) AS a")
     typed_rate = F.lit(rate).cast("decimal(5,4)")
-    results = amounts.select("a", taxable_base(amounts.a, typed_rate), tax_on(amounts.a, typed_rate))
+    results = amounts.select("a", *(f(amounts.a, typed_rate) for f in (taxable_base, tax_on)))
     for amount, base, tax in results.collect():
         assert (base, tax) == ((amount / rate).quantize(cent), (amount * rate).quantize(cent))
 

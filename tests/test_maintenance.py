@@ -20,7 +20,8 @@ def test_overlapping_and_repeated_extracts_store_each_line_once(spark, tangled,
     assert_matches_sql(stored, tangled, statement("movements_validated_load"))
 
     clean, rejected = (
-        spark.read.parquet(f"{tmp_path}/movements/outcome={name}") for name in ("clean", "quarantine")
+        spark.read.parquet(f"{tmp_path}/movements/outcome={name}")
+        for name in ("clean", "quarantine")
     )
     assert set(rows(clean, "status")) == {("loaded",)}
     assert ("loaded",) not in rows(rejected, "status")
@@ -39,7 +40,7 @@ def test_deliveries_add_up_to_the_detail_of_all_lines(spark, tangled, tmp_path):
 def test_a_delivery_settles_and_revives_rows_in_its_own_periods_only(spark, make_ledger, tmp_path):
     location = make_ledger(
         **MASTER_TABLES,
-        movements=[line(1, -10), line(1, -10), line(0, -3, period=202412), line(2, 25), line(3, -1)],
+        movements=[*[line(1, -10)] * 2, line(0, -3, period=202412), line(2, 25), line(3, -1)],
         balances=[(101, 14, FEES, 1, period, -5, 0) for period in (202412, 202501)],
     )
     ledger = Ledger(spark, location)

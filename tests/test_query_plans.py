@@ -13,7 +13,9 @@ from holdback.session import session_options
 from tests.compare import plan_of
 
 REPORTS = ("company_summary", "withholding_detail", "payables_detail")
-READ_ONLY = [n for n, job in BATCH_JOBS.items() if "output" not in inspect.signature(job).parameters]
+READ_ONLY = [
+    name for name, job in BATCH_JOBS.items() if "output" not in inspect.signature(job).parameters
+]
 
 
 def scan_of(plan: str, table: str) -> str:
@@ -44,7 +46,7 @@ def test_facts_divided_by_period_are_pruned_to_the_month(spark, tangled, tmp_pat
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_forces_no_broadcast_of_a_table_that_is_not_small(spark, tangled, as_if_large, name):
+def test_a_report_forces_no_broadcast_of_a_large_table(spark, tangled, as_if_large, name):
     assert "Broadcast" not in plan_of(BATCH_JOBS[name](spark, tangled))
 
 

@@ -34,7 +34,7 @@ def test_upserts_removals_and_repeats_survive_folding(spark, tmp_path):
     expected = {}
     for batch in range(7):
         keys = [None, batch % 3, 10 + batch]
-        changes = spark.range(1).select(F.explode(F.lit(keys)).alias("key"), F.lit(batch).alias("v"))
+        changes = spark.range(1).select(F.explode(F.lit(keys)), F.lit(batch)).toDF("key", "v")
         table = KeyedTable(spark, str(tmp_path), ["key"], max_parts=2)
         table.upsert(changes, Step("feed", batch), remove_if="key = 1 AND v > 1")
         table.upsert(changes.withColumn("v", F.lit(-1)), Step("feed", batch))

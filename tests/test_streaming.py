@@ -106,12 +106,12 @@ def test_late_lines_count_on_their_own_day_and_week(streamed, tangled):
 
 def test_an_older_change_never_overwrites_a_newer_one(streamed, tangled):
     updates = table_of(tangled, "SELECT DISTINCT * FROM party_updates")
-    counts, expected = Counter(update["party_id"] for update in updates), {}
+    counts, last = Counter(update["party_id"] for update in updates), {}
     for update in sorted(updates, key=itemgetter("changed_at", "update_id")):
         party, deleted = update["party_id"], update["op"] == "D"
         values = (None if deleted else update[name] for name in PARTY_FIELDS)
-        expected[party] = (update["update_id"], update["changed_at"], deleted, *values, counts[party])
-    assert rows(streamed(PartyLatestState)) == Counter((k, *v) for k, v in expected.items())
+        last[party] = (update["update_id"], update["changed_at"], deleted, *values, counts[party])
+    assert rows(streamed(PartyLatestState)) == Counter((k, *v) for k, v in last.items())
 
 
 def test_each_tax_and_expense_pair_is_appended_once(streamed, tangled):
