@@ -27,10 +27,13 @@ def approx_distinct_parties(
     """
     ledger = open_ledger(spark, source)
     lines = filter_present(withholdings(ledger.movements, settings), "party_id").where("period > 0")
+    per_company = lines.groupBy("company_id", "period").agg(
+        F.hll_sketch_agg("party_id", SKETCH_BITS).alias("sketch")
+    )
     sketches = (
-        join_filers(lines, ledger.companies)
+        join_filers(per_company, ledger.companies)
         .groupBy("filer_tax_id", "period")
-        .agg(F.hll_sketch_agg("party_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     root = output_folder(spark, output, "sketches")
     return party_counts(store_table(sketches, root, "party_sketches"))

@@ -29,11 +29,8 @@ def withholding_outliers(
     """
     group = ["company_id", "chart_id", "account"]
     lines = filter_present(withholdings(open_ledger(spark, source).movements, settings), *group)
-    amounts = materialize(
-        each_line_once(lines, *group, "withheld")
-        .groupBy(*group, "withheld")
-        .agg(F.count("*").alias("times"))
-    )
+    lines = each_line_once(lines, *group, "withheld")
+    amounts = materialize(lines.groupBy(*group, "withheld").agg(F.count("*").alias("times")))
     medians = _lower_median(amounts, group, "withheld", "median")
     distances = (
         amounts.join(as_lookup(medians.where(F.col("group_size") >= min_lines)), group)
@@ -43,7 +40,7 @@ def withholding_outliers(
     spreads = _lower_median(distances, [*group, "median"], "distance", "mad").where("mad > 0")
     far_above = F.col("withheld") > F.col("median") + deviations * F.col("mad")
     outliers = lines.join(as_lookup(spreads), group).where(far_above)
-    return each_line_once(outliers, *group, "withheld", "median", "mad", "group_size")
+    return outliers.select("movement_id", *group, "withheld", "median", "mad", "group_size")
 
 
 def _lower_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

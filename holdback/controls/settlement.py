@@ -14,12 +14,7 @@ from holdback.functions.periods import (
     utc_date,
 )
 from holdback.operators.filters import filter_equal, filter_present
-from holdback.operators.lines import (
-    each_line_once,
-    tax_rows,
-    vouchers_touching,
-    without_remittances,
-)
+from holdback.operators.lines import each_line_once, once_outside_vouchers, remittances, tax_rows
 from holdback.operators.ordered import over_groups, preceding, running_sum
 from holdback.schemas import MONEY, SUBACCOUNT
 from holdback.settings import DEFAULTS, Settings
@@ -35,8 +30,8 @@ def reversal_pairs(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     movements = open_ledger(spark, source).movements
     lines = filter_present(tax_rows(movements, settings), *SUBACCOUNT).where("amount <> 0")
-    lines = without_remittances(lines, movements, settings)
-    lines = each_line_once(lines, *SUBACCOUNT, "amount", "period", "posted_at").withColumns(
+    columns = (*SUBACCOUNT, "amount", "period", "posted_at")
+    lines = once_outside_vouchers(lines, remittances(movements, settings), *columns).withColumns(
         {"step": F.expr("if(amount < 0, 1, -1)"), "amount": F.abs("amount")}
     )
     alike, order = (*SUBACCOUNT, "amount"), ("posted_at", "movement_id")
@@ -112,16 +107,14 @@ def remittance_shortfalls(
     A negative ``shortfall`` is an overpayment. The range's last month is not due yet.
     """
     movements = open_ledger(spark, source).movements
-    paying = vouchers_touching(movements, settings.bank_prefix).withColumn("pays", F.lit(True))
+    paying = remittances(movements, settings).withColumn("pays", F.lit(True))
     lines = filter_present(tax_rows(movements, settings), "company_id")
     pays, booked = F.isnotnull("pays"), fold_year_end(F.col("period"))
-    lines = (
-        lines.join(paying, "voucher_id", "left")
+    return (
+        each_line_once(lines, "voucher_id", "company_id", "period", "amount")
+        .join(paying, "voucher_id", "left")
         .withColumn("period", F.when(pays, previous_month(booked)).otherwise(booked))
         .where(F.col("period").isin(calendar_months(*settings.period_range)[:-1]))
-    )
-    return (
-        each_line_once(lines, "company_id", "period", "pays", "amount")
         .groupBy("company_id", "period")
         .agg(
             total(F.when(~pays, -F.col("amount"))).alias("withheld"),

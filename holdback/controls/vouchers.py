@@ -11,9 +11,10 @@ from holdback.operators.filters import filter_account_prefix, filter_present
 from holdback.operators.joins import attach_account_rules
 from holdback.operators.lines import (
     each_line_once,
-    outside_vouchers_touching,
+    once_outside_vouchers,
     ruled_withholdings,
     tax_rows,
+    vouchers_touching,
 )
 from holdback.operators.ordered import over_groups, preceding
 from holdback.schemas import TOTAL
@@ -95,14 +96,13 @@ def payments_without_withholding(
     ledger = open_ledger(spark, source)
     pair = ("company_id", "party_id")
     expenses = filter_account_prefix(ledger.movements, settings.expense_prefix).where("amount > 0")
-    untaxed = outside_vouchers_touching(
-        filter_present(expenses, *pair), ledger.movements, settings.account_prefix
-    )
+    expenses = filter_present(expenses, *pair)
+    with_tax = vouchers_touching(ledger.movements, settings.account_prefix)
     taxed = filter_present(ruled_withholdings(ledger, settings), *pair)
     # Both kinds of line share one timeline, so no expense is ever paired with a party's history.
     # At the same instant the expense comes first: a precedent must be strictly earlier.
     timeline = (
-        each_line_once(untaxed, *pair, "posted_at", "amount")
+        once_outside_vouchers(expenses, with_tax, *pair, "posted_at", "amount")
         .withColumn("is_tax", F.lit(False))
         .unionByName(
             each_line_once(taxed, *pair, "posted_at", "rule_no", "rate")

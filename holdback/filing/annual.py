@@ -12,7 +12,7 @@ from holdback.functions.parties import tax_number
 from holdback.functions.periods import fold_year_end, periods_of_year
 from holdback.operators.filters import filter_leaf_accounts, filter_present, filter_range
 from holdback.operators.joins import attach_account_rules, join_filers, join_parties
-from holdback.operators.lines import each_line_once, tax_rows, without_remittances
+from holdback.operators.lines import once_outside_vouchers, remittances, tax_rows
 from holdback.operators.ordered import over_groups, running_count
 from holdback.operators.sizing import broadcast_if_small
 from holdback.settings import DEFAULTS, Settings
@@ -23,8 +23,7 @@ from holdback.storage.scratch import output_folder
 
 def _lines_of_year(movements: DataFrame, settings: Settings) -> DataFrame:
     year = filter_range(movements, "period", *periods_of_year(settings.tax_year))
-    lines = filter_present(tax_rows(year, settings), "company_id", "amount")
-    return without_remittances(lines, movements, settings)
+    return filter_present(tax_rows(year, settings), "company_id", "amount")
 
 
 def withholding_certificates(
@@ -37,9 +36,10 @@ def withholding_certificates(
     ledger = open_ledger(spark, source)
     lines = filter_leaf_accounts(_lines_of_year(ledger.movements, settings), settings.leaf_length)
     ruled = attach_account_rules(lines, ledger.accounts, ledger.tax_rules)
+    remitted = remittances(ledger.movements, settings)
     # A certificate travels as one row, with at most one entry for each rule, until it is numbered.
     certificates = (
-        each_line_once(ruled, "company_id", "party_id", "rule_no", "amount")
+        once_outside_vouchers(ruled, remitted, "company_id", "party_id", "rule_no", "amount")
         .groupBy("company_id", "party_id", "rule_no")
         .agg(total(-F.col("amount")).alias("withheld"))
         .where("withheld <> 0")
@@ -83,8 +83,9 @@ def annual_party_report(
     quarters = ("q1", "q2", "q3", "q4")
     quarter = F.ceil(fold_year_end(F.col("period")) % 100 / 3)
     lines = _lines_of_year(ledger.movements, settings)
+    remitted = remittances(ledger.movements, settings)
     per_party = (
-        each_line_once(lines, "company_id", "party_id", "period", "amount")
+        once_outside_vouchers(lines, remitted, "company_id", "party_id", "period", "amount")
         .groupBy("company_id", "party_id")
         .agg(
             *(

@@ -10,7 +10,7 @@ from holdback.functions.parties import party_class
 from holdback.functions.periods import period_end
 from holdback.operators.filters import filter_present
 from holdback.operators.joins import join_filers
-from holdback.operators.lines import each_line_once, leaf_tax_rows, tax_rows, without_remittances
+from holdback.operators.lines import leaf_tax_rows, once_outside_vouchers, remittances, tax_rows
 from holdback.operators.merges import merge_companies
 from holdback.operators.ordered import group_sum, over_groups, running_count
 from holdback.plans.detail import (
@@ -162,7 +162,7 @@ def excess_credit_carryforward(
     columns = ("company_id", "party_id", "period", "amount")
     lines = filter_present(tax_rows(movements, settings), *columns)
     monthly = (
-        each_line_once(without_remittances(lines, movements, settings), *columns)
+        once_outside_vouchers(lines, remittances(movements, settings), *columns)
         .groupBy("company_id", "party_id", "period")
         .agg(total(-F.col("amount")).alias("net_withheld"))
     )

@@ -45,11 +45,15 @@ def vouchers_touching(movements: DataFrame, prefix: str) -> DataFrame:
     return as_lookup(distinct_keys(filter_account_prefix(movements, prefix), "voucher_id"))
 
 
-def outside_vouchers_touching(lines: DataFrame, movements: DataFrame, prefix: str) -> DataFrame:
-    """The lines whose voucher has no movement on any account under a prefix."""
-    return lines.join(vouchers_touching(movements, prefix), "voucher_id", "left_anti")
+def remittances(movements: DataFrame, settings: Settings) -> DataFrame:
+    """The vouchers that pay tax over to the authority, which are those with a bank line."""
+    return vouchers_touching(movements, settings.bank_prefix)
 
 
-def without_remittances(lines: DataFrame, movements: DataFrame, settings: Settings) -> DataFrame:
-    """Leave out the payments of tax to the authority, which are the vouchers with a bank line."""
-    return outside_vouchers_touching(lines, movements, settings.bank_prefix)
+def once_outside_vouchers(lines: DataFrame, vouchers: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`each_line_once`, but without the lines of the given vouchers.
+
+    Copies go first. They compress so well that Spark would not see them as a hot key of the join.
+    """
+    once = each_line_once(lines, "voucher_id", *columns)
+    return once.join(vouchers, "voucher_id", "left_anti").drop("voucher_id")

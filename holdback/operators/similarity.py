@@ -9,6 +9,7 @@ share one. Names that meet such a crowd are tried again with twice as many piece
 """
 
 from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,46 +45,51 @@ def names_within_two_edits(names: DataFrame, known: DataFrame, patience: float =
         found.append(_compare(hits.join(pending, "name", "left_anti"), entries))
         met = as_lookup(hits.join(pending, "name", "left_semi").select("signature").distinct())
         known = materialize(entries.join(met, "signature", "left_semi").select("match").distinct())
-    return reduce(DataFrame.union, found).distinct()
+    pairs = reduce(DataFrame.union, found).distinct()
+    return pairs.withColumn("distance", F.levenshtein("name", "match")).where("distance <= 2")
 
 
 def _compare(hits: DataFrame, entries: DataFrame) -> DataFrame:
     pairs = entries.join(hits.hint("broadcast" if reads_little(hits) else "merge"), "signature")
-    distance = F.levenshtein("name", "match", 2).alias("distance")
-    return pairs.select("name", "match", distance).where("distance >= 0")
+    # The names agree in everything else, so the short texts left out reject most pairs cheaply.
+    return pairs.where(F.levenshtein("name_rest", "match_rest") <= 2).select("name", "match")
 
 
 def _signatures(names: DataFrame, column: str, pieces: int, edited: bool) -> DataFrame:
     """A name's own signatures or, if ``edited``, those of every name it could be an edit of."""
     ways = ", ".join(f"struct{way}" for way in _ways_to_leave_out(pieces, edited))
-
-    def cut(piece: str) -> str:
-        return f"int(({piece}) * size DIV {pieces})"
-
-    head = f"left({column}, {cut('one')})"
-    start = cut("one + 1")
-    middle = f"substr({column}, {start} + shift + 1, {cut('other')} - {start})"
-    tail = f"right({column}, size - {cut('other + 1')})"
+    # The cuts lie where they do in the known name, whose length is ``size``.
+    start, after_one, before_other, end = (
+        f"int(({piece}) * size DIV {pieces})" for piece in ("one", "one + 1", "other", "other + 1")
+    )
+    middle_size = f"{before_other} - {after_one}"
+    middle = f"substr({column}, {after_one} + shift + 1, {middle_size})"
+    kept = f"left({column}, {start}), {middle}, right({column}, size - {end})"
+    span = f"substr({column}, {start} + 1, {end} + growth - {start})"
+    left_out = f"overlay({span}, '', {after_one} + shift - {start} + 1, {middle_size})"
     return (
         names.selectExpr(column, f"length({column}) AS own_size")
         .selectExpr("*", f"inline(array({ways})) AS (one, other, shift, growth)")
         .withColumn("size", F.expr("own_size - growth"))
         .where("size >= 0")
-        .selectExpr(f"xxhash64(size, one, other, {head}, {middle}, {tail}) AS signature", column)
+        .selectExpr(
+            column,
+            f"xxhash64(size, one, other, {kept}) AS signature",
+            f"{left_out} AS {column}_rest",
+        )
     )
 
 
 def _ways_to_leave_out(pieces: int, edited: bool) -> list[tuple[int, int, int, int]]:
     """The two pieces left out, how far the text between them moved, and how much the name grew."""
     ways = []
-    for one in range(pieces):
-        for other in range(one + 1, pieces):
-            if not edited:
-                changes = [(0, 0)]
-            elif other == one + 1:
-                # Nothing lies between neighbours, and both edits may fall into one of them.
-                changes = [(0, growth) for growth in range(-2, 3)]
-            else:
-                changes = [(a, a + b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
-            ways += [(one, other, shift, growth) for shift, growth in changes]
+    for one, other in combinations(range(pieces), 2):
+        if not edited:
+            changes = [(0, 0)]
+        elif other == one + 1:
+            # Nothing lies between neighbours, and both edits may fall into one of them.
+            changes = [(0, growth) for growth in range(-2, 3)]
+        else:
+            changes = [(first, first + second) for first, second in product((-1, 0, 1), repeat=2)]
+        ways += [(one, other, shift, growth) for shift, growth in changes]
     return ways

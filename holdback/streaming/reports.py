@@ -14,6 +14,7 @@ from holdback.operators.joins import join_filers
 from holdback.operators.lines import ruled_withholdings, tax_rows
 from holdback.plans.summary import summary_accounts
 from holdback.schemas import PARTY_FIELDS, TABLE_SCHEMAS
+from holdback.storage.files import SharedPath
 from holdback.storage.tables import Step
 from holdback.streaming.base import RunningAggregate, StreamJob
 
@@ -23,21 +24,34 @@ WEEK_DAYS = 7
 class MovementIngest(StreamJob):
     """Appends each withholding line exactly once to a table divided by period.
 
-    A copy may come at any later time, so the state holds the id of every line stored.
+    A copy may come at any later time. Rather than hold every id in the state store for ever, a
+    batch checks its lines against the table itself. That also makes a repeated batch harmless.
     """
 
     name = "movement_ingest"
     input_table = "movements"
 
-    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        lines = tax_rows(arriving, self.settings).dropDuplicates(["movement_id"])
-        writer = lines.writeStream.format("parquet").partitionBy("period")
-        return writer.option("path", f"{self.root}/table")
-
     def read(self) -> DataFrame:
+        SharedPath(self.spark, f"{self.root}/table").make_folder()
         schema = StructType.fromDDL(TABLE_SCHEMAS[self.input_table])
         return self.spark.read.schema(schema).parquet(f"{self.root}/table").select(*schema.names)
 
+    def _writer(self, arriving: DataFrame) -> DataStreamWriter:
+        return tax_rows(arriving, self.settings).writeStream.foreachBatch(self._apply)
+
+    def _apply(self, lines: DataFrame, batch_id: int) -> None:
+        periods, low, high = lines.agg(
+            F.collect_set("period"), F.min("movement_id"), F.max("movement_id")
+        ).first()
+        # A copy has its original's period and id, so most of the table is skipped unread.
+        nearby = (
+            self.read()
+            .where(F.col("period").isin(periods) | F.isnull("period"))
+            .where(F.col("movement_id").between(F.lit(low), F.lit(high)))
+        )
+        new = lines.distinct().join(nearby, "movement_id", "left_anti").hint("rebalance", "period")
+        new.write.parquet(f"{self.root}/table", mode="append", partitionBy="period")
+
 
 class LiveDetail(StreamJob):
     """Keeps the month's ``withholding_detail`` current. Each batch is a delivery to its store."""

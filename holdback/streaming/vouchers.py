@@ -100,7 +100,7 @@ class DoublePostingAlerts(StreamJob):
         if bursts.has_applied(step):
             return
         lines = BatchLog(self.spark, f"{self.root}/lines", batch.schema)
-        new = lines.write(batch, batch_id)
+        new = lines.write(batch.distinct(), batch_id)
         if not bursts.exists():
             bursts.upsert(_bursts_of(new), step)
             return
@@ -140,16 +140,22 @@ def _bursts_of(lines: DataFrame) -> DataFrame:
     slot = [*SAME_WITHHOLDING, "slot"]
     slotted = lines.withColumn("slot", F.expr(f"at - pmod(at, {BURST_GAP})"))
     in_order = Window.partitionBy(*SAME_WITHHOLDING).orderBy("slot")
-    pause = F.col("opens") - F.lag("closes").over(in_order)
+    follows = F.col("opens") - F.lag("closes").over(in_order) < BURST_GAP
+    goes_on = F.lead("opens").over(in_order) - F.col("closes") < BURST_GAP
     starts = (
         slotted.groupBy(*slot)
-        .agg(F.min("at").alias("opens"), F.max("at").alias("closes"))
-        .withColumn("starts", F.when(pause < BURST_GAP, None).otherwise(F.col("opens")))
-        .select(*slot, F.max("starts").over(in_order).alias("first_at"))
+        .agg(
+            F.min("at").alias("opens"),
+            F.max("at").alias("closes"),
+            F.expr("min(voucher_id) < max(voucher_id) OR min(at) < max(at) AS mixed"),
+        )
+        .withColumns({"follows": follows, "goes_on": goes_on})
+        .withColumn("first_at", F.expr("max(if(follows, NULL, opens))").over(in_order))
+        # Nearly every line stands alone, and is left behind here.
+        .where("mixed OR follows OR goes_on")
     )
     return (
         slotted.join(as_lookup(starts), slot)
         .groupBy(*BURST_KEY)
         .agg(F.max("at").alias("last_at"), F.count_distinct("voucher_id").alias("voucher_count"))
-        .where("voucher_count > 1 OR last_at > first_at")
     )
