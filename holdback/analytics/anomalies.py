@@ -1,25 +1,22 @@
 """An order in which to audit withholding lines, the most unusual first."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdback.functions.periods import fold_year_end, last_day_of_period, utc_date
 from holdback.operators.joins import attach_account_rules
 from holdback.operators.lines import each_line_once, withholdings
-from holdback.operators.sizing import as_lookup
 from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Source, open_ledger
 from holdback.storage.scratch import materialize
 
-# Each trait: the columns that say which lines are a line's peers, and the column compared.
+# For each trait, the expression that says who a line's peers are, and the one that is compared.
 TRAITS = {
-    "party": (("company_id",), "party_id"),
-    "account": (("company_id",), "concept"),
-    "amount": (("rule_no",), "magnitude"),
-    "time": ((), "time_of_week"),
-    "delay": ((), "lateness"),
+    "party": ("company_id", "party_id"),
+    "account": ("company_id", "xxhash64(concept)"),
+    "amount": ("rule_no", "floor(log2(withheld))"),
+    "time": ("0", "hour_of_day + if(weekday(day) >= 5, 24, 0)"),
+    "delay": ("0", "if(days_late <= 0, -1, floor(log2(days_late)))"),
 }
 
 
@@ -39,22 +36,28 @@ def posting_anomaly_scores(
         withholdings(ledger.movements, settings), ledger.accounts, ledger.tax_rules, "left"
     )
     day = utc_date("posted_at")
-    hour = F.floor(F.pmod(F.unix_seconds("posted_at"), 86400) / 3600)
-    days_late = F.datediff(day, last_day_of_period(fold_year_end(F.col("period"))))
-    lines = materialize(
-        each_line_once(ruled, *shown, "rule_no", "concept").withColumns(
-            {
-                "magnitude": F.floor(F.log2("withheld")),
-                "time_of_week": hour + F.when(F.weekday(day) >= 5, 24).otherwise(0),
-                "lateness": F.when(days_late <= 0, -1).otherwise(F.floor(F.log2(days_late))),
-            }
+    timing = {
+        "day": day,
+        "hour_of_day": F.floor(F.pmod(F.unix_seconds("posted_at"), 86400) / 3600),
+        "days_late": F.datediff(day, last_day_of_period(fold_year_end(F.col("period")))),
+    }
+    # Inside a struct, a missing company or party is a value like any other and finds its score.
+    keys = {
+        f"{trait}_key": F.expr(
+            f"struct({number} AS trait, bigint({peers}) AS peers, bigint({value}) AS value)"
         )
-    )
+        for number, (trait, (peers, value)) in enumerate(TRAITS.items())
+    }
+    once = each_line_once(ruled, *shown, "rule_no", "concept").withColumns(timing)
+    lines = materialize(once.withColumns(keys).select("movement_id", *shown, *keys))
+    rarity = materialize(_rarity(lines.unpivot([], list(keys), "name", "key").select("key.*")))
 
     scored = lines
-    for trait, (peers, value) in TRAITS.items():
-        rarity = _rarity(lines, trait, peers, value)
-        scored = scored.withColumn("key", F.struct(*peers, value)).join(as_lookup(rarity), "key")
+    for number, trait in enumerate(TRAITS):
+        own = rarity.where(f"trait = {number}").selectExpr(
+            f"struct(trait, peers, value) AS {trait}_key", f"bits AS {trait}_score"
+        )
+        scored = scored.join(own, f"{trait}_key")
     scores = [f"{trait}_score" for trait in TRAITS]
     highest = F.greatest(*scores)
     reason = F.coalesce(*(F.when(F.col(f"{trait}_score") == highest, trait) for trait in TRAITS))
@@ -67,18 +70,18 @@ def posting_anomaly_scores(
     )
 
 
-def _rarity(lines: DataFrame, trait: str, peers: Sequence[str], value: str) -> DataFrame:
-    """The score of each value among its peers, under a struct ``key`` in which nulls match."""
-    counts = lines.groupBy(*peers, value).agg(F.count("*").alias("times"))
-    level = F.struct(*peers, "times").alias("level")
+def _rarity(values: DataFrame) -> DataFrame:
+    """The ``bits`` that each ``value`` of a ``trait`` scores among its ``peers``."""
+    counts = values.groupBy("trait", "peers", "value").agg(F.count("*").alias("times"))
+    level = ["trait", "peers", "times"]
     # n lines have fewer than sqrt(2n) different counts, so this window is small for any company.
-    rarest_first = Window.partitionBy(*peers).orderBy("times")
+    rarest_first = Window.partitionBy("trait", "peers").orderBy("times")
     everything = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bits = F.log2(F.sum("lines").over(everything) / F.sum("lines").over(rarest_first))
     levels = (
-        counts.groupBy(*peers, "times")
+        counts.groupBy(*level)
         .agg(F.sum("times").alias("lines"))
-        .select(level, bits.alias(f"{trait}_score"))
+        .select(F.struct(*level).alias("level"), bits.alias("bits"))
     )
-    keyed = counts.select(F.struct(*peers, value).alias("key"), level)
-    return keyed.join(levels, "level").drop("level")
+    scored = counts.withColumn("level", F.struct(*level)).join(levels, "level")
+    return scored.select("trait", "peers", "value", "bits")

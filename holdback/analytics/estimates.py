@@ -54,7 +54,10 @@ def party_counts(sketches: DataFrame) -> DataFrame:
 def approx_withholding_quantiles(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """About the median, the 90th and the 99th percentile of the amounts withheld, per concept."""
+    """About the median, the 90th and the 99th percentile of the amounts withheld, per concept.
+
+    Each is an amount that occurs, as long as amounts have at most fifteen digits.
+    """
     quantiles = F.percentile_approx("withheld", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         ruled_withholdings(open_ledger(spark, source), settings)

@@ -13,6 +13,7 @@ from holdback.sources.ledger import Source, open_ledger
 from holdback.storage.scratch import materialize
 
 PROFILES_PER_PARTITION = 50_000
+MIN_PARTITIONS = 8
 SEED = 1
 
 
@@ -40,7 +41,7 @@ def company_segments(
     # The starting centres are drawn partition by partition. A layout that depends only on the
     # data makes the draw the same on every run and every cluster.
     vectors = profiles.withColumn("features", array_to_vector("mix"))
-    partitions = companies // PROFILES_PER_PARTITION + 1
+    partitions = max(companies // PROFILES_PER_PARTITION, MIN_PARTITIONS)
     laid_out = vectors.repartition(partitions, "company_id").sortWithinPartitions("company_id")
     model = KMeans(k=segments, seed=SEED, tol=1e-3, predictionCol="segment").fit(laid_out)
 

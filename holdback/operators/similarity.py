@@ -14,7 +14,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdback.operators.sizing import as_lookup, reads_little
+from holdback.operators.sizing import as_lookup, reads_little, spread
 from holdback.storage.scratch import materialize
 
 PIECES = (4, 8, 16, 32)
@@ -68,7 +68,8 @@ def _signatures(names: DataFrame, column: str, pieces: int, edited: bool) -> Dat
     span = f"substr({column}, {start} + 1, {end} + growth - {start})"
     left_out = f"overlay({span}, '', {after_one} + shift - {start} + 1, {middle_size})"
     return (
-        names.selectExpr(column, f"length({column}) AS own_size")
+        spread(names, column)
+        .selectExpr(column, f"length({column}) AS own_size")
         .selectExpr("*", f"inline(array({ways})) AS (one, other, shift, growth)")
         .withColumn("size", F.expr("own_size - growth"))
         .where("size >= 0")

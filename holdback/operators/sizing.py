@@ -35,3 +35,15 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     out once more. That also shows Spark its true size, for choosing a broadcast.
     """
     return per_key if reads_little(per_key) else per_key.hint("rebalance")
+
+
+def spread(df: DataFrame, column: str) -> DataFrame:
+    """Deal rows out to all cores by a column, where each row means far more work than bytes.
+
+    Adaptive execution goes by bytes, and would leave such rows to a few tasks.
+    """
+    spark = df.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not reads_little(df):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, column)

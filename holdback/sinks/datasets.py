@@ -24,7 +24,18 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_OPTIONS = {"parquet": {}, "csv": _CSV}
+_CSV_READING = {
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Spark reads this text as null, and by default it is empty text. Naming text that no file
+    # holds leaves only the unquoted empty field to mean null.
+    "nullValue": uuid4().hex,
+    # By default this is NUL, which is then lost before a quote. U+FFFF is no character.
+    "charToEscapeQuoteEscaping": "\uffff",
+}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+_READ_OPTIONS = {"parquet": {}, "csv": _CSV | _CSV_READING}
 
 
 def report_folder(root: str, report: str, period: int) -> str:
@@ -41,7 +52,8 @@ def write_reports(
 ) -> None:
     """Store named reports for one period, as 'parquet' or 'csv', and mark them complete."""
     for name, report in reports.items():
-        report.write.save(report_folder(root, name, period), fmt, "overwrite", **_OPTIONS[fmt])
+        writer = report.write.options(**_WRITE_OPTIONS[fmt]).mode("overwrite")
+        writer.save(report_folder(root, name, period), fmt)
     _mark_complete(reports, root, [period])
 
 
@@ -87,13 +99,7 @@ def read_report(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read one stored report back with a declared schema."""
-    reader = spark.read.schema(schema).options(**_OPTIONS[fmt])
-    if fmt == "csv":
-        # Spark reads the text named in nullValue as null, and by default that is empty text.
-        # Naming text that no file holds leaves only the unquoted empty field to mean null.
-        reader = reader.options(
-            nullValue=uuid4().hex, multiLine=True, enforceSchema=False, mode="FAILFAST"
-        )
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS[fmt])
     return reader.load(report_folder(root, report, period), fmt)
 
 

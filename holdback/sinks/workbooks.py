@@ -9,11 +9,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdback.errors import SheetLimitError
+from holdback.operators.sizing import spread
 from holdback.sources.inbox import file_name, read_folder
 from holdback.storage.files import SharedPath
 from holdback.storage.scratch import materialize
@@ -60,18 +61,11 @@ def write_workbooks(
     target.make_folder()
     wanted = spark.range(1).select(F.explode(F.lit(list(always)).cast("array<long>")))
     books = rows.select("book").union(wanted).distinct()
-    earlier = read_folder(spark, folder).select(
-        F.regexp_extract(file_name(), rf"^\Q{stem}\E-(-?[0-9]+)\.xlsx$", 1).try_cast("long")
-    )
-    header_rows = books.union(earlier).dropna().distinct().select(
-        "book",
-        F.posexplode(F.lit([list(sheet.headers.values()) for sheet in sheets])),
-        F.lit(False),
-    )
+    headers = F.posexplode(F.lit([list(sheet.headers.values()) for sheet in sheets]))
+    to_write = books.union(_earlier_books(spark, folder, stem)).distinct()
     name = F.format_string("%s-%d.xlsx", F.lit(stem), "book").alias("file_name")
     in_file_order = (
-        rows.union(header_rows)
-        .repartition("book")
+        spread(rows.union(to_write.select("book", headers, F.lit(False))), "book")
         .sortWithinPartitions("book", "sheet", "is_data", "cells")
         .select(name, "sheet", "is_data", "cells")
     )
@@ -79,6 +73,11 @@ def write_workbooks(
     return books.select(F.col("book").alias(by), name)
 
 
+def _earlier_books(spark: SparkSession, folder: str, stem: str) -> DataFrame:
+    number = F.regexp_extract(file_name(), rf"^\Q{stem}\E-(-?[0-9]+)\.xlsx$", 1)
+    return read_folder(spark, folder).select(number.try_cast("long").alias("book")).dropna()
+
+
 def _as_cells(sheet: Sheet, number: int, by: str) -> DataFrame:
     cells = ", ".join(f"CAST(`{column}` AS STRING)" for column in sheet.headers)
     return sheet.rows.selectExpr(

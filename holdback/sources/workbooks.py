@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdback.operators.sizing import spread
 from holdback.xlsx import NoSuchSheet, read_sheet
 
 _ROWS_PER_BATCH = 10_000
@@ -69,9 +70,7 @@ def workbook_scan(
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=layout)
 
-    # Parsing costs far more than moving the compressed bytes, so the files are spread out first.
-    spread = files.select("file_path", "file_bytes").hint("rebalance", "file_path")
-    rows = spread.mapInArrow(
+    rows = spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(
         read_files,
         "file_path string, problem string, row_no int, texts array<string>, numbers array<boolean>",
     )

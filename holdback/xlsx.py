@@ -100,8 +100,10 @@ def _cell(element: ElementTree.Element, ns: str, strings: Sequence[str]) -> Cell
 
 def _text(item: ElementTree.Element, ns: str) -> str:
     """A string, whether it is stored in one piece or as formatted runs."""
-    text = "".join(piece.findtext(ns + "t", "") for piece in (item, *item.findall(ns + "r")))
-    return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text)
+    text = item.findtext(ns + "t", "")
+    for run in item.findall(ns + "r"):
+        text += run.findtext(ns + "t", "")
+    return _SPELLED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(address: str) -> int:

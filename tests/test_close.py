@@ -36,7 +36,8 @@ def files_under(folder) -> dict[Path, int]:
 def awkward_texts(spark):
     """Random texts, made up for the test, of the characters that file formats trip over."""
     draw = random.Random(2)
-    pieces = [*" \t\r\n,;\"'\\#<&=ñ😀\x01\ufeff\u2028", "\r\n", "_x000D_", "_x", "0041", "_", "null"]
+    pieces = [*" \t\r\n,;\"'\\#<&=ñ😀\x00\x01\ufeff\u2028"]
+    pieces += ["\r\n", "_x000D_", "_x", "0041", "_", "null"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(4000)] + [None] * 50
     columns = {"first": draw.sample(texts, len(texts)), "id": range(len(texts)), "last": texts}
     return spark.createDataFrame(pa.table(columns))
