@@ -16,6 +16,7 @@ from holdback.functions.periods import (
 from holdback.operators.filters import filter_equal, filter_present
 from holdback.operators.lines import each_line_once, once_outside_vouchers, remittances, tax_rows
 from holdback.operators.ordered import over_groups, preceding, running_sum
+from holdback.operators.sizing import as_lookup
 from holdback.schemas import MONEY, SUBACCOUNT
 from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Source, open_ledger
@@ -35,6 +36,9 @@ def reversal_pairs(spark: SparkSession, source: Source, settings: Settings = DEF
         {"step": F.expr("if(amount < 0, 1, -1)"), "amount": F.abs("amount")}
     )
     alike, order = (*SUBACCOUNT, "amount"), ("posted_at", "movement_id")
+    # Few amounts are ever reversed, and only those need to be put in order.
+    reversed_amounts = lines.where("step < 0").select(*alike).distinct()
+    lines = lines.join(as_lookup(reversed_amounts), list(alike), "left_semi")
     levelled = over_groups(lines, alike, order, depth=running_sum("step")).selectExpr(
         *alike,
         *order,

@@ -20,11 +20,11 @@ from holdback.storage.tables import Step, VersionedTable
 
 
 class DetailStore:
-    """The detail's rows with their summed movements, stored by period.
+    """The detail stored by period, beside the sums of movements that it is worked out from.
 
     Earlier lines are never read again: a delivery is summed on its own and added to the periods it
-    touches. Rows that are settled stay stored, because a later line must start from their sum, but
-    :meth:`read` leaves them out. ``ledger`` supplies every table other than the movements.
+    touches. A row that is settled leaves the detail, but its sum is kept, because a later line must
+    start from it. ``ledger`` supplies every table other than the movements.
     """
 
     def __init__(
@@ -40,25 +40,35 @@ class DetailStore:
         self._layout = layout
 
     def table(self) -> VersionedTable:
-        """The stored sums as they stand now."""
-        return VersionedTable(self._ledger.spark, self._root)
+        """The stored detail as it stands now."""
+        return VersionedTable(self._ledger.spark, f"{self._root}/detail")
+
+    def read(self) -> DataFrame:
+        """The detail of all lines delivered so far."""
+        return self.table().read()
 
     def apply(self, movements: DataFrame, delivery: Step) -> None:
-        """Add a delivery of lines. One that has been applied before changes nothing."""
-        table = self.table()
-        if table.has_applied(delivery):
-            return
+        """Merge a delivery of lines. Applying it again only finishes what a stop left undone."""
+        sums = VersionedTable(self._ledger.spark, f"{self._root}/sums")
+        if not sums.has_applied(delivery):
+            self._add(sums, movements, delivery)
+        self._catch_up(sums)
+
+    def _add(self, sums: VersionedTable, movements: DataFrame, delivery: Step) -> None:
         rows = detail_groups(self._scope(self._ledger.replace(movements=movements)))
         with temporary_tables(self._ledger.spark):
-            if table.parts:
+            if sums.parts:
                 added = materialize(rows)
                 touched = [row.period for row in distinct_keys(added, "period").collect()]
-                rows = sum_movements(table.read(touched).unionByName(added), amount="moved")
-            table.replace_parts(rows, "period", delivery)
+                rows = sum_movements(sums.read(touched).unionByName(added), amount="moved")
+            sums.replace_parts(rows, "period", delivery)
 
-    def read(self) -> DataFrame:
-        """The detail of all lines delivered so far."""
-        return self._layout(apply_rules(self.table().read(), self._ledger))
+    def _catch_up(self, sums: VersionedTable) -> None:
+        detail, step = self.table(), Step("sums", sums.version)
+        if not detail.has_applied(step):
+            periods = sums.changed_since(detail.last_applied(step.origin))
+            rows = self._layout(apply_rules(sums.read(periods), self._ledger))
+            detail.replace_parts(rows, "period", step, outdated=periods)
 
 
 def multi_period_store(ledger: Ledger, settings: Settings, output: str) -> DetailStore:

@@ -36,20 +36,25 @@ class Ledger:
             raise InputError(f"a ledger has no table named {', '.join(unknown)}")
         self.spark = spark
         self.location = location
-        self._tables = tables
+        self._given = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
-        if name not in self._tables:
-            if self.location is None:
-                raise InputError(f"the ledger was given neither a location nor a table {name}")
-            self._tables[name] = read_table(self.spark, f"{self.location}/{name}.parquet", name)
-        return self._tables[name]
+        if name in self._given:
+            return self._given[name]
+        if self.location is None:
+            raise InputError(f"the ledger was given neither a location nor a table {name}")
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, f"{self.location}/{name}.parquet", name)
+        return self._opened[name]
 
     def replace(self, **tables: DataFrame) -> Ledger:
-        """The same ledger with some of its tables swapped."""
-        return Ledger(self.spark, self.location, **{**self._tables, **tables})
+        """The same ledger with some of its tables swapped. No folder is listed a second time."""
+        other = Ledger(self.spark, self.location, **(self._given | tables))
+        other._opened = self._opened
+        return other
 
 
 Source = str | Ledger

@@ -33,17 +33,24 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.version = self._last_version()
-        self._state = {"parts": {}, "applied": {}}
-        if self.version:
-            self._state = json.loads(self._listing(self.version).read_text())
+        self._state = self._state_at(self.version)
 
     @property
     def parts(self) -> dict[str, str]:
         """The folder under the root that holds each part. Any other data folder is outdated."""
         return dict(self._state["parts"])
 
+    def changed_since(self, version: int) -> list[str]:
+        """The parts that have been written after a version."""
+        earlier = self._state_at(version)["parts"]
+        return [name for name, folder in self.parts.items() if earlier.get(name) != folder]
+
+    def last_applied(self, origin: str) -> int:
+        """The number of the last step from an origin, or -1."""
+        return self._state["applied"].get(origin, -1)
+
     def has_applied(self, step: Step) -> bool:
-        return self._state["applied"].get(step.origin, -1) >= step.number
+        return self.last_applied(step.origin) >= step.number
 
     def read(self, parts: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or only the named parts."""
@@ -62,8 +69,13 @@ class VersionedTable:
         """Add these rows as a further part."""
         self._commit({**self.parts, f"added-{self.version + 1}": self._write(rows)}, rows, step)
 
-    def replace_parts(self, rows: DataFrame, column: str, step: Step | None = None) -> None:
-        """Replace the parts named by the values that an integer column takes in these rows."""
+    def replace_parts(
+        self, rows: DataFrame, column: str, step: Step | None = None, outdated: Sequence[str] = ()
+    ) -> None:
+        """Replace the parts named by the values that an integer column takes in these rows.
+
+        The ``outdated`` parts leave the table even if no row takes their place.
+        """
         gathered = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
         folder = self._write(gathered, partition_by="part")
         written = {
@@ -71,7 +83,8 @@ class VersionedTable:
             for name in SharedPath(self.spark, f"{self.root}/{folder}").names()
             if name.startswith("part=")
         }
-        self._commit({**self.parts, **written}, rows, step)
+        kept = {name: folder for name, folder in self.parts.items() if name not in outdated}
+        self._commit(kept | written, rows, step)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{self.version + 1}-{uuid4().hex}"
@@ -84,6 +97,11 @@ class VersionedTable:
         self._listing(self.version + 1).create(json.dumps(state))
         self.version, self._state = self.version + 1, state
 
+    def _state_at(self, version: int) -> dict:
+        if version < 1:
+            return {"parts": {}, "applied": {}}
+        return json.loads(self._listing(version).read_text())
+
     def _listing(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/versions/{version}.json")
 

@@ -11,7 +11,7 @@ from tests.ledgers import tangled_tables, write_ledger
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "tests",
         {
@@ -20,6 +20,7 @@ def spark() -> SparkSession:
             # Each test is over before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a job which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",

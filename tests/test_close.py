@@ -151,6 +151,21 @@ def test_a_rerun_leaves_no_outdated_figure_in_any_workbook(spark, tangled, tmp_p
     assert [len(sheet) for sheet in sheets_of(dropped.read_bytes()).values()] == [1, 1]
 
 
+def test_a_task_that_dies_leaves_the_earlier_workbook_whole(spark, tmp_path, monkeypatch):
+    sheet = Sheet("ids", spark.range(1), {"id": "ID"})
+    write_workbooks([sheet], "id", str(tmp_path), "ids")
+    earlier = (tmp_path / "ids-0.xlsx").read_bytes()
+
+    def die_halfway(stream, sheets):
+        stream.write(b"PK")
+        raise OSError("executor lost")
+
+    monkeypatch.setattr("holdback.sinks.workbooks.write_workbook", die_halfway)
+    with pytest.raises(Exception, match="executor lost"):
+        write_workbooks([sheet], "id", str(tmp_path), "ids")
+    assert [path.read_bytes() for path in tmp_path.glob("*.xlsx")] == [earlier]
+
+
 def test_a_sheet_over_the_limit_fails_before_anything_is_saved(spark, tmp_path):
     sheet = Sheet("ids", spark.range(1_048_576).withColumn("book", F.lit(7)), {"id": "ID"})
     with pytest.raises(SheetLimitError, match="sheet ids for book 7 needs 1,048,577 rows"):

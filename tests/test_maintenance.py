@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from holdback import DEFAULTS, Ledger
 from holdback.maintenance.detail_store import multi_period_store
 from holdback.maintenance.load import movements_validated_load
@@ -55,6 +58,18 @@ def test_a_delivery_settles_and_revives_rows_in_its_own_periods_only(spark, make
     assert len(december_folders) == 1
 
 
+def test_a_delivery_that_stopped_halfway_is_finished_and_not_doubled(spark, tangled, tmp_path):
+    ledger = Ledger(spark, tangled)
+    # The rules are read only after the delivery's sums have been stored.
+    rules = ledger.tax_rules.withColumn("concept", F.expr("string(raise_error('cut short'))"))
+    failing = multi_period_store(ledger.replace(tax_rules=rules), DEFAULTS, str(tmp_path))
+    with pytest.raises(Exception, match="cut short"):
+        failing.apply(ledger.movements, Step("all"))
+    store = multi_period_store(ledger, DEFAULTS, str(tmp_path))
+    store.apply(ledger.movements, Step("all"))
+    assert_matches_sql(store.read(), tangled, statement("detail_all_periods"))
+
+
 def test_feeds_may_be_merged_out_of_order_and_twice(spark, tangled, tmp_path):
     ledger = Ledger(spark, tangled)
     newer = "changed_at >= '2025-02-10'"

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from holdback import Ledger
 from holdback.catalog import BATCH_JOBS
 from holdback.operators.sizing import as_lookup
+from holdback.schemas import LEDGER_KEY
 from holdback.session import session_options
-from tests.compare import plan_of
+from holdback.statements import statement
+from tests.compare import assert_matches_sql, plan_of
 
 REPORTS = ("company_summary", "withholding_detail", "payables_detail")
 READ_ONLY = [
@@ -45,6 +47,16 @@ def test_facts_divided_by_period_are_pruned_to_the_month(spark, tangled, tmp_pat
     assert re.search(r"PartitionFilters: .*period#\d+ = 202501", scan)
 
 
+def test_facts_bucketed_by_their_key_are_summed_and_joined_in_place(spark, tangled, as_if_large):
+    ledger, facts = Ledger(spark, tangled), ("movements", "balances")
+    for name in facts:
+        getattr(ledger, name).write.bucketBy(8, *LEDGER_KEY).saveAsTable(name)
+    bucketed = ledger.replace(**{name: spark.table(name) for name in facts})
+    detail = BATCH_JOBS["withholding_detail"](spark, bucketed)
+    assert not re.search(r"hashpartitioning\([^)]*account#\d+, party_id", plan_of(detail))
+    assert_matches_sql(detail, tangled, statement("withholding_detail"))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_forces_no_broadcast_of_a_large_table(spark, tangled, as_if_large, name):
     assert "Broadcast" not in plan_of(BATCH_JOBS[name](spark, tangled))
