@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdback.storage.files import SharedPath
+from holdback.storage.publish import new_draft, publish, replacing
 
 PERIOD_COLUMN = "close_period"
 _COMPLETE = "_COMPLETE"
@@ -50,11 +51,14 @@ def is_complete(spark: SparkSession, root: str, report: str, period: int) -> boo
 def write_reports(
     reports: Mapping[str, DataFrame], root: str, period: int, fmt: str = "parquet"
 ) -> None:
-    """Store named reports for one period, as 'parquet' or 'csv', and mark them complete."""
+    """Store named reports for one period, as 'parquet' or 'csv', and mark them complete.
+
+    None of them replaces its earlier version until all have been written.
+    """
+    drafts = {name: new_draft(f"{root}/{name}") for name in reports}
     for name, report in reports.items():
-        writer = report.write.options(**_WRITE_OPTIONS[fmt]).mode("overwrite")
-        writer.save(report_folder(root, name, period), fmt)
-    _mark_complete(reports, root, [period])
+        report.write.options(**_WRITE_OPTIONS[fmt]).save(drafts[name], fmt)
+    _publish_period(reports, drafts, root, period)
 
 
 def write_report_periods(
@@ -64,30 +68,27 @@ def write_report_periods(
 
     Each row names its folder in the column ``close_period``.
     """
+    drafts = {name: new_draft(f"{root}/{name}") for name in reports}
     for name, report in reports.items():
-        spark = report.sparkSession
-        folders = [report_folder(root, name, period) for period in periods]
-        no_rows = report.drop(PERIOD_COLUMN).limit(0).write.mode("overwrite")
-        # The partitioned write visits only periods that have rows. So what an earlier attempt
-        # left is replaced beforehand, and periods without rows get their columns afterwards.
-        for folder in folders:
-            if SharedPath(spark, folder).exists():
-                no_rows.parquet(folder)
         rows = report.where(report[PERIOD_COLUMN].isin(list(periods)))
-        writer = rows.hint("rebalance", PERIOD_COLUMN).write.partitionBy(PERIOD_COLUMN)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/{name}", "overwrite")
-        for folder in folders:
-            if not SharedPath(spark, folder).exists():
-                no_rows.parquet(folder)
-    _mark_complete(reports, root, periods)
-
-
-def _mark_complete(reports: Mapping[str, DataFrame], root: str, periods: Sequence[int]) -> None:
-    # A mark lies inside its folder, so it goes as soon as that folder is written again.
+        rows.hint("rebalance", PERIOD_COLUMN).write.parquet(drafts[name], partitionBy=PERIOD_COLUMN)
     for period in periods:
+        folders = {name: f"{draft}/{PERIOD_COLUMN}={period}" for name, draft in drafts.items()}
         for name, report in reports.items():
-            mark = f"{report_folder(root, name, period)}/{_COMPLETE}"
-            SharedPath(report.sparkSession, mark).create()
+            # A period without rows got no folder, but is still stored with its columns.
+            if not SharedPath(report.sparkSession, folders[name]).exists():
+                report.drop(PERIOD_COLUMN).limit(0).write.parquet(folders[name])
+        _publish_period(reports, folders, root, period)
+
+
+def _publish_period(
+    reports: Mapping[str, DataFrame], drafts: Mapping[str, str], root: str, period: int
+) -> None:
+    for name, report in reports.items():
+        publish(report.sparkSession, drafts[name], report_folder(root, name, period))
+    # A mark lies inside its folder, so a period that is only partly replaced is not complete.
+    for name, report in reports.items():
+        SharedPath(report.sparkSession, f"{report_folder(root, name, period)}/{_COMPLETE}").create()
 
 
 def read_report(
@@ -106,5 +107,6 @@ def read_report(
 def store_table(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a table as ``<root>/<name>``, in place of an earlier one, and return it as stored."""
     path = f"{root}/{name}"
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with replacing(df.sparkSession, path) as draft:
+        df.write.parquet(draft, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

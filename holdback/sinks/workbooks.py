@@ -9,14 +9,14 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdback.errors import SheetLimitError
 from holdback.operators.sizing import spread
-from holdback.sources.inbox import file_name, read_folder
 from holdback.storage.files import SharedPath
+from holdback.storage.publish import replacing
 from holdback.storage.scratch import materialize
 from holdback.xlsx import MAX_ROWS, write_workbook
 
@@ -42,9 +42,8 @@ def write_workbooks(
     """Save ``<stem>-<value>.xlsx`` for each value of the integer column ``by`` and in ``always``.
 
     Every workbook gets all the sheets, each with its header even if it has no rows there. A file
-    takes its final name only once it is whole, so a lost task can simply run again. An earlier
-    workbook whose value no longer occurs is replaced by one with headers only: no outdated figure
-    stays behind, and nothing is deleted.
+    takes its name only once it is whole, so a lost task can simply run again. When all are saved,
+    they together replace the earlier ``folder``.
 
     Returns ``by`` and ``file_name`` of the current workbooks.
     """
@@ -57,27 +56,22 @@ def write_workbooks(
             f" {too_long['count'] + 1:,} rows, but a sheet holds {max_rows:,}"
         )
 
-    target = SharedPath(spark, folder)
-    target.make_folder()
     wanted = spark.range(1).select(F.explode(F.lit(list(always)).cast("array<long>")))
     books = rows.select("book").union(wanted).distinct()
     headers = F.posexplode(F.lit([list(sheet.headers.values()) for sheet in sheets]))
-    to_write = books.union(_earlier_books(spark, folder, stem)).distinct()
     name = F.format_string("%s-%d.xlsx", F.lit(stem), "book").alias("file_name")
     in_file_order = (
-        spread(rows.union(to_write.select("book", headers, F.lit(False))), "book")
+        spread(rows.union(books.select("book", headers, F.lit(False))), "book")
         .sortWithinPartitions("book", "sheet", "is_data", "cells")
         .select(name, "sheet", "is_data", "cells")
     )
-    _save(in_file_order, sheets, target.uri())
+    with replacing(spark, folder) as draft:
+        target = SharedPath(spark, draft)
+        target.make_folder()
+        _save(in_file_order, sheets, target.uri())
     return books.select(F.col("book").alias(by), name)
 
 
-def _earlier_books(spark: SparkSession, folder: str, stem: str) -> DataFrame:
-    number = F.regexp_extract(file_name(), rf"^\Q{stem}\E-(-?[0-9]+)\.xlsx$", 1)
-    return read_folder(spark, folder).select(number.try_cast("long").alias("book")).dropna()
-
-
 def _as_cells(sheet: Sheet, number: int, by: str) -> DataFrame:
     cells = ", ".join(f"CAST(`{column}` AS STRING)" for column in sheet.headers)
     return sheet.rows.selectExpr(

@@ -1 +1 @@
-"""Files on the cluster's shared storage: small markers, scratch tables and versioned tables."""
+"""Files on the cluster's shared storage: published output, scratch and versioned tables."""

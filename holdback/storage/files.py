@@ -9,6 +9,7 @@ class SharedPath:
     """A file or folder, reached through the same Hadoop file system that Spark reads with."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,6 +32,15 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Take a name that must not exist yet."""
+        target = SharedPath(self._spark, path)
+        if target.exists():
+            raise FileExistsError(path)
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be renamed to {path}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -40,24 +50,20 @@ class SharedPath:
 
     def create(self, text: str = "") -> None:
         """Make a small file that appears whole or not at all. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        draft = self._path.suffix(f".{uuid4().hex}.tmp")
-        stream = self._fs.create(draft)
+        draft = SharedPath(self._spark, f"{self.path}.{uuid4().hex}.tmp")
+        stream = self._fs.create(draft._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+        draft.move_to(self.path)
 
 
 class ScratchFolder(SharedPath):
     """A newly made folder with a random name. It goes when the application ends, if not sooner."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid4().hex}"
-        super().__init__(spark, self.path)
+        super().__init__(spark, f"{parent}/scratch-{uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

@@ -56,6 +56,19 @@ def test_a_rerun_replaces_its_own_period_and_no_other(spark, tangled, tmp_path):
     assert december.items() <= files_under(root).items()
 
 
+def test_earlier_output_survives_a_failed_rerun_and_is_kept_once_replaced(spark, tmp_path):
+    root, ids = str(tmp_path), spark.range(3)
+    write_reports({"one": ids, "other": ids}, root, 202501)
+    failing = ids.selectExpr("bigint(raise_error('disk lost')) AS id")
+    with pytest.raises(Exception, match="disk lost"):
+        write_reports({"one": ids.limit(1), "other": failing}, root, 202501)
+    assert is_complete(spark, root, "one", 202501) and spark.read.load(f"{root}/one").count() == 3
+
+    write_reports({"one": ids.limit(1)}, root, 202501)
+    (kept,) = tmp_path.glob("one/_replaced/*/*")
+    assert [spark.read.load(path).count() for path in (f"{root}/one", str(kept))] == [1, 3]
+
+
 def test_empty_reports_are_stored_with_their_columns(spark, empty, tmp_path):
     monthly_close(spark, empty, output=str(tmp_path))
     for report, headers in (("detail", DETAIL_HEADERS), ("summary", SUMMARY_HEADERS)):
@@ -73,8 +86,8 @@ def test_backfill_resumes_after_a_failure_without_redoing_complete_months(spark,
     assert is_complete(spark, root, "detail", 202407)
     assert not any(is_complete(spark, root, "detail", month) for month in (202408, 202501))
     january = files_under(report_folder(root, "detail", 202401))
-    # August has no rows, so nothing would be written over this leftover.
-    leftover = spark.read.parquet(report_folder(root, "detail", 202501))
+    # August has no rows of its own, but must still lose what an unfinished run put there.
+    leftover = spark.read.parquet(report_folder(root, "detail", 202401))
     leftover.write.parquet(report_folder(root, "detail", 202408), mode="append")
 
     resumed = close_backfill(spark, ledger, output=root)
@@ -141,20 +154,20 @@ def test_each_company_gets_one_workbook_with_both_sheets(spark, tangled, tmp_pat
         assert [cells["E"] for cells in summary] == balances
 
 
-def test_a_rerun_leaves_no_outdated_figure_in_any_workbook(spark, tangled, tmp_path):
+def test_a_rerun_leaves_only_the_current_workbooks(spark, tangled, tmp_path):
     monthly_close_workbooks(spark, tangled, output=str(tmp_path))
     narrowed = replace(DEFAULTS, summary_excluded=(101, 102), detail_excluded=(102,))
     listed = records(monthly_close_workbooks(spark, tangled, narrowed, str(tmp_path)))
     summaries = {book["company_id"]: book["summary_rows"] for book in listed}
     assert summaries[101] == 0 and 102 not in summaries
-    (dropped,) = tmp_path.rglob("company-102.xlsx")
-    assert [len(sheet) for sheet in sheets_of(dropped.read_bytes()).values()] == [1, 1]
+    folder = Path(report_folder(str(tmp_path), "workbooks", 202501))
+    assert {path.name for path in folder.iterdir()} == {book["file_name"] for book in listed}
 
 
 def test_a_task_that_dies_leaves_the_earlier_workbook_whole(spark, tmp_path, monkeypatch):
-    sheet = Sheet("ids", spark.range(1), {"id": "ID"})
-    write_workbooks([sheet], "id", str(tmp_path), "ids")
-    earlier = (tmp_path / "ids-0.xlsx").read_bytes()
+    sheet, folder = Sheet("ids", spark.range(1), {"id": "ID"}), tmp_path / "books"
+    write_workbooks([sheet], "id", str(folder), "ids")
+    earlier = files_under(folder)
 
     def die_halfway(stream, sheets):
         stream.write(b"PK")
@@ -162,8 +175,9 @@ def test_a_task_that_dies_leaves_the_earlier_workbook_whole(spark, tmp_path, mon
 
     monkeypatch.setattr("holdback.sinks.workbooks.write_workbook", die_halfway)
     with pytest.raises(Exception, match="executor lost"):
-        write_workbooks([sheet], "id", str(tmp_path), "ids")
-    assert [path.read_bytes() for path in tmp_path.glob("*.xlsx")] == [earlier]
+        write_workbooks([sheet], "id", str(folder), "ids")
+    assert files_under(folder) == earlier
+    assert list(tmp_path.rglob("*.xlsx")) == list(earlier)
 
 
 def test_a_sheet_over_the_limit_fails_before_anything_is_saved(spark, tmp_path):

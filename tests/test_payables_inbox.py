@@ -16,6 +16,7 @@ from holdback.plans.payables_inbox import (
 )
 from holdback.plans.steps import workbook_scan
 from holdback.schemas import PAYABLES_HEADERS
+from holdback.sinks.datasets import report_folder
 from holdback.sources.inbox import read_folder
 from holdback.statements import statement
 from tests.compare import assert_matches_sql, rows, run_sql
@@ -149,11 +150,12 @@ def test_the_report_equals_the_payables_detail_of_the_usable_lines(
         **{name: run_sql(sample, f"FROM {name}").to_pylist() for name in masters},
         payables=[line[2:6] for line in brute_force_lines(sample) if not line[6]],
     )
+    folder = Path(report_folder(str(tmp_path), "payables_workbooks", 202501))
     for max_rows in (101, 1000):
         report = payables_workbook_report(spark, sample, output=str(tmp_path), max_rows=max_rows)
         count = assert_matches_sql(report, as_table, statement("payables_detail"))
-        books = [sheets_of(path.read_bytes()) for path in sorted(tmp_path.rglob("*.xlsx"))]
-        filled = [len(sheet) - 1 for book in books for sheet in book.values() if len(sheet) > 1]
+        books = [sheets_of(path.read_bytes()) for path in sorted(folder.iterdir())]
+        filled = [len(sheet) - 1 for book in books for sheet in book.values()]
         assert filled == [max_rows - 1] * (count // (max_rows - 1)) + [count % (max_rows - 1)]
         assert list(books[0]["Sheet1"][1].values()) == list(PAYABLES_HEADERS.values())
 
