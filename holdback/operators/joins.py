@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdback.functions.parties import recode_party_type, tax_number
 from holdback.operators.filters import filter_equal, filter_present
 from holdback.operators.sizing import as_lookup, broadcast_if_small
-from holdback.schemas import ACCOUNT_KEY, LEDGER_KEY, PARTY_FIELDS
+from holdback.schemas import ACCOUNT_KEY, PARTY_FIELDS, SUBACCOUNT
 
 
 def join_parties(facts: DataFrame, parties: DataFrame, how: str = "left") -> DataFrame:
@@ -37,7 +37,8 @@ def join_accounts(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def join_balances(movements: DataFrame, balances: DataFrame) -> DataFrame:
     """Pair each row with every stored balance of its key. A null in the key matches nothing."""
-    return movements.join(balances, list(LEDGER_KEY), "left")
+    # A merge join sorts by its keys in turn, which leaves the rows ready to be stored by period.
+    return movements.join(balances, ["period", *SUBACCOUNT], "left")
 
 
 def keep_ruled(df: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Plain SQL that states what a job returns, for readers and for the tests.
 
 Each package keeps its statements in a ``sql`` folder, in DuckDB's dialect, over views named like
-the ledger's tables. ``{name}`` inside a statement stands for the statement of that name.
+the ledger's tables. They spell out the default settings. ``{name}`` inside a statement stands for
+the statement of that name.
 """
 
 import re

@@ -1,5 +1,6 @@
 """Each stream against a brute-force answer, with shuffled input, restarts and a repeated batch."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -92,6 +93,22 @@ def test_a_company_leaves_the_live_summary_when_it_is_settled(spark, make_ledger
         assert [row["balance"] for row in records(job.read())] == balances
 
 
+def test_a_running_job_picks_up_files_however_old_they_are(spark, make_ledger, tmp_path):
+    job = LiveSummary(Ledger(spark, make_ledger(**MASTER_TABLES)), f"{tmp_path}/out")
+    (tmp_path / "in").mkdir()
+    query = job.start(watch_table(spark, f"{tmp_path}/in", "balances"), every="100 milliseconds")
+    try:
+        for number, modified in enumerate((2e9, 1e9), start=1):
+            file = tmp_path / f"{number}.parquet"
+            pq.write_table(arrow_table("balances", [(101, 14, FEES, 1, 202501, 0, 1000)]), file)
+            os.utime(file, (modified, modified))
+            file.rename(tmp_path / "in" / file.name)
+            query.processAllAvailable()
+            assert [row["balance"] for row in records(job.read())] == [number * 1000]
+    finally:
+        query.stop()
+
+
 def test_late_lines_count_on_their_own_day_and_week(streamed, tangled):
     ruled = f"FROM movements JOIN ({statement('ruled_accounts')}) USING (account, chart_id)"
     days = defaultdict(lambda: [0, 0, 0])
