@@ -4,7 +4,7 @@ Every batch job is a function ``job(spark, source, settings)`` that returns a Da
 is the folder that holds the ledger's Parquet tables, or a :class:`Ledger` of DataFrames.
 """
 
-from holdback.settings import DEFAULTS, Merge, Settings
+from holdback.settings import DEFAULTS, Merge, PayablesCompany, Settings
 from holdback.sources.ledger import Ledger
 
-__all__ = ["DEFAULTS", "Ledger", "Merge", "Settings"]
+__all__ = ["DEFAULTS", "Ledger", "Merge", "PayablesCompany", "Settings"]

@@ -28,9 +28,9 @@ def withholding_forecast(
     """
     known = calendar_months(min(settings.period_range[0], settings.period), settings.period)
     ahead = calendar_months(known[-1], known[-1] + 100)[1]
-    movements = exclude_companies(
-        open_ledger(spark, source).movements, [settings.payables_company_id]
-    )
+    movements = open_ledger(spark, source).movements
+    if settings.payables_company:
+        movements = exclude_companies(movements, [settings.payables_company.company_id])
     series = materialize(
         company_months(movements, [*known, ahead], settings)
         .withColumn("months", F.lit(known))

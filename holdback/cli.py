@@ -1,4 +1,4 @@
-"""The command line: ``python -m holdback list | run | step | stream``."""
+"""The command line: ``python -m holdback list | run | step | deliver | stream``."""
 
 import argparse
 import inspect
@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 
 from holdback.catalog import BATCH_JOBS, STEPS, STREAM_JOBS
 from holdback.errors import HoldbackError
+from holdback.maintenance.detail_store import multi_period_store
 from holdback.session import build_session
-from holdback.settings import DEFAULTS, Settings
+from holdback.settings import Settings
 from holdback.sinks.datasets import read_report, write_reports
 from holdback.sources.database import database_tables
 from holdback.sources.inbox import read_folder
-from holdback.sources.ledger import Ledger
+from holdback.sources.ledger import Ledger, read_table
 from holdback.sources.rules import standard_rules
+from holdback.storage.tables import Step
 from holdback.streaming.base import watch_folder, watch_table
 
 
@@ -39,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--ledger", help="folder of the ledger's Parquet tables")
     shared.add_argument("--database", help="TOML file of tables to fetch from a database instead")
     shared.add_argument("--output", required=True, help="folder to store the results under")
-    shared.add_argument("--settings", help="TOML file of settings")
+    shared.add_argument("--settings", required=True, help="TOML file of settings")
     shared.add_argument("--period", type=int, help="month to close, as yyyymm")
     shared.add_argument(
         "--standard-rules", action="store_true", help="use the built-in rules as tax_rules"
@@ -51,12 +53,17 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, jobs, what in (("run", BATCH_JOBS, "a batch job"), ("step", STEPS, "one step alone")):
         batch = commands.add_parser(name, parents=[shared], help=f"run {what}")
-        batch.add_argument("job", choices=jobs, metavar="NAME")
+        batch.add_argument("name", choices=jobs, metavar="NAME")
         batch.add_argument("--inbox", help="folder of payables workbooks, in place of inbox_files")
         batch.set_defaults(command=_run, jobs=jobs)
 
+    deliver = commands.add_parser("deliver", parents=[shared], help="refresh the stored detail")
+    deliver.add_argument("name", metavar="NAME", help="a delivery of this name counts only once")
+    deliver.add_argument("--lines", required=True, help="Parquet file or folder of new movements")
+    deliver.set_defaults(command=_deliver)
+
     stream = commands.add_parser("stream", parents=[shared], help="run a streaming job")
-    stream.add_argument("job", choices=STREAM_JOBS, metavar="NAME")
+    stream.add_argument("name", choices=STREAM_JOBS, metavar="NAME")
     stream.add_argument("--watch", required=True, help="folder that the input arrives in")
     stream.add_argument("--every", help="keep running, with a batch this often, as in '1 minute'")
     stream.set_defaults(command=_stream)
@@ -70,10 +77,10 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, Ledger, Settings]:
-    settings = Settings.from_toml(options.settings) if options.settings else DEFAULTS
+    settings = Settings.from_toml(options.settings)
     if options.period:
         settings = replace(settings, period=options.period)
-    spark = build_session(f"holdback {options.job}")
+    spark = build_session(f"holdback {options.name}")
     fetched = database_tables(spark, options.database) if options.database else {}
     ledger = Ledger(spark, options.ledger, **fetched)
     if options.standard_rules:
@@ -86,19 +93,26 @@ def _run(options: argparse.Namespace) -> None:
     spark, ledger, settings = _open(options)
     if options.inbox:
         ledger = ledger.replace(inbox_files=read_folder(spark, options.inbox))
-    job = options.jobs[options.job]
+    job = options.jobs[options.name]
     accepted = inspect.signature(job).parameters
     offered = {"settings": settings, "output": options.output}
     result = job(spark, ledger, **{name: offered[name] for name in offered.keys() & accepted})
     if "output" not in accepted:
-        write_reports({options.job: result}, options.output, settings.period)
-        result = read_report(spark, options.output, options.job, settings.period, result.schema)
+        write_reports({options.name: result}, options.output, settings.period)
+        result = read_report(spark, options.output, options.name, settings.period, result.schema)
     result.show()
 
 
+def _deliver(options: argparse.Namespace) -> None:
+    spark, ledger, settings = _open(options)
+    store = multi_period_store(ledger, settings, options.output)
+    store.apply(read_table(spark, options.lines, "movements"), Step(options.name))
+    store.read().show()
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark, ledger, settings = _open(options)
-    job = STREAM_JOBS[options.job](ledger, options.output, settings)
+    job = STREAM_JOBS[options.name](ledger, options.output, settings)
     if job.input_table == "inbox_files":
         arriving = watch_folder(spark, options.watch)
     else:

@@ -196,9 +196,10 @@ def payables_ledger_reconciliation(
         .groupBy("account")
         .agg(total("amount").alias("payables_amount"))
     )
+    company = settings.require_payables_company()
     own_books = {
-        "company_id": settings.payables_company_id,
-        "chart_id": settings.payables_chart,
+        "company_id": company.company_id,
+        "chart_id": company.chart_id,
         "period": settings.period,
     }
     booked = (

@@ -75,7 +75,7 @@ def multi_period_store(ledger: Ledger, settings: Settings, output: str) -> Detai
     """A store that reads like ``detail_all_periods``."""
     return DetailStore(
         ledger,
-        f"{output}/detail_all_periods",
+        f"{output}/multi_period_store",
         lambda delivered: all_filers_scope(delivered, settings),
         lambda rows: rows.select(*MULTI_PERIOD_COLUMNS),
     )
@@ -85,7 +85,7 @@ def monthly_store(ledger: Ledger, settings: Settings, output: str) -> DetailStor
     """A store that reads like ``withholding_detail``."""
     return DetailStore(
         ledger,
-        f"{output}/withholding_detail",
+        f"{output}/monthly_store",
         lambda delivered: filer_scope(delivered, settings),
         lambda rows: report_layout(rows, settings),
     )

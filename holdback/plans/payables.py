@@ -34,17 +34,18 @@ def normalize_payables(payables: DataFrame, money_type: str = TOTAL) -> DataFram
 
 def payables_constants(settings: Settings) -> dict[str, tuple[object, str]]:
     """The detail's columns that payables lines do not carry, each with its value and type."""
+    company = settings.require_payables_company()
     return {
-        "company_id": (settings.payables_company_id, "bigint"),
-        "company_name": (settings.payables_company_name, "string"),
+        "company_id": (company.company_id, "bigint"),
+        "company_name": (company.company_name, "string"),
         "opening": (0, MONEY),
         "period": (settings.period, "int"),
-        "chart_id": (settings.payables_chart, "bigint"),
+        "chart_id": (company.chart_id, "bigint"),
     }
 
 
 def _described(lines: DataFrame, ledger: Ledger, settings: Settings) -> DataFrame:
-    chart = lookup_descriptions(ledger.accounts, settings.payables_chart)
+    chart = lookup_descriptions(ledger.accounts, settings.require_payables_company().chart_id)
     return lines.join(broadcast_if_small(chart), "account", "left")
 
 

@@ -168,7 +168,8 @@ def lookup_descriptions(
     """The descriptions of the accounts that the payables name."""
     ledger = open_ledger(spark, source)
     codes = aggregates.distinct_keys(normalize_payables(ledger.payables), "account")
-    return joins.lookup_descriptions(ledger.accounts, settings.payables_chart, codes)
+    chart = settings.require_payables_company().chart_id
+    return joins.lookup_descriptions(ledger.accounts, chart, codes)
 
 
 def enrich_last_wins(spark: SparkSession, source: Source) -> DataFrame:

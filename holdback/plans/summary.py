@@ -1,7 +1,5 @@
 """The summary: what each company owes according to its stored balances."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +18,9 @@ from holdback.operators.lines import tax_rows
 from holdback.operators.merges import merge_companies
 from holdback.operators.sizing import as_lookup
 from holdback.schemas import SUMMARY_HEADERS
-from holdback.settings import DEFAULTS, Merge, Settings
+from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Ledger, Source, open_ledger
 
-CONSOLIDATIONS = (
-    Merge("POOLED", 105, "TRUST MERGED"),
-    Merge("^TRUST ESCROW", 104, "TRUST ESCROWS"),
-    Merge("STAGE [0-9]", 103, "TRUST STAGES"),
-)
-
 
 def summary_accounts(balances: DataFrame, settings: Settings) -> DataFrame:
     """The balances that the summary adds up.
@@ -64,20 +56,17 @@ def summary_of_periods(ledger: Ledger, settings: Settings, periods: tuple[int, i
 
 
 def company_merges_in_order(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    merges: Sequence[Merge] = CONSOLIDATIONS,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Try out a list of merges: each company's balance per period beside that of its merged id."""
+    """Try out ``trial_merges``: each company's balance per period beside that of its merged id."""
     ledger = open_ledger(spark, source)
     originals = ledger.companies.selectExpr("company_id AS original", "company_id", "company_name")
-    targets = merge_companies(originals, merges).toDF("company_id", "merged_id", "merged_name")
+    targets = merge_companies(originals, settings.trial_merges)
     own = (
         filter_present(tax_rows(ledger.balances, settings), "period", "closing")
         .groupBy("company_id", "period")
         .agg(total("closing").alias("closing"))
-        .join(targets, "company_id")
+        .join(targets.toDF("company_id", "merged_id", "merged_name"), "company_id")
     )
     merged = own.groupBy("merged_id", "period").agg(total("closing").alias("merged_closing"))
     return own.join(as_lookup(merged), ["merged_id", "period"]).select(

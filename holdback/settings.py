@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from holdback.errors import SettingsError
 
@@ -18,17 +18,23 @@ class Merge:
 
 
 @dataclass(frozen=True)
-class Settings:
-    """Job parameters. Periods are integers ``yyyymm`` and ranges include both ends.
+class PayablesCompany:
+    """The company whose withholding arrives as accounts-payable lines, and its chart."""
+
+    company_id: int
+    company_name: str
+    chart_id: int
 
-    The default filer and companies are invented. Set your own, in code or in a TOML file.
-    """
 
-    # The month being closed, and the span that multi-period jobs cover.
-    period: int = 202501
-    period_range: tuple[int, int] = (202401, 202502)
-    tax_year: int = 2024
-    filer_tax_id: str = "900000001"
+@dataclass(frozen=True, kw_only=True)
+class Settings:
+    """Job parameters. Periods are integers ``yyyymm`` and ranges include both ends."""
+
+    filer_tax_id: str
+    # The month being closed, the span of multi-period jobs, and the year of the annual documents.
+    period: int
+    period_range: tuple[int, int]
+    tax_year: int
 
     # The chart of accounts. A code's prefixes are its parents.
     account_prefix: str = "2519"
@@ -38,16 +44,14 @@ class Settings:
     leaf_length: int = 12
 
     summary_account_range: tuple[int, int] = (2519, 251905059999)
-    summary_excluded: tuple[int, ...] = (106, 107)
+    summary_excluded: tuple[int, ...] = ()
 
-    detail_company_range: tuple[int, int] = (101, 10**18)
-    detail_excluded: tuple[int, ...] = (110,)
-    merges: tuple[Merge, ...] = (Merge("POOLED", 105, "TRUST MERGED"),)
+    detail_company_range: tuple[int, int] = (0, 2**63 - 1)
+    detail_excluded: tuple[int, ...] = ()
+    merges: tuple[Merge, ...] = ()
+    trial_merges: tuple[Merge, ...] = ()
 
-    # The company whose withholding arrives as accounts-payable lines.
-    payables_company_id: int = 110
-    payables_company_name: str = "TRUST PAYABLES"
-    payables_chart: int = 14
+    payables_company: PayablesCompany | None = None
     payables_file_marker: str = "Movimiento AP"
     payables_sheet: str = "AP"
 
@@ -55,6 +59,8 @@ class Settings:
     placeholder_tax_id: str = "9999999999"
 
     def __post_init__(self) -> None:
+        if not isinstance(self.filer_tax_id, str):
+            raise SettingsError("filer_tax_id must be text, since it is compared to the letter")
         for period in (self.period, *self.period_range):
             if not (1000 <= period // 100 <= 9999 and 1 <= period % 100 <= 13):
                 raise SettingsError(f"{period} is not a period of the form yyyymm")
@@ -63,17 +69,40 @@ class Settings:
             if low > high:
                 raise SettingsError(f"{name} ends before it starts: {low} to {high}")
 
+    def require_payables_company(self) -> PayablesCompany:
+        if self.payables_company is None:
+            raise SettingsError("this job needs the setting payables_company")
+        return self.payables_company
+
     @classmethod
     def from_toml(cls, path: str) -> Settings:
         """Read settings from a TOML file whose keys are the field names."""
-        with open(path, "rb") as file:
-            values = tomllib.load(file)
-        unknown = sorted(values.keys() - {field.name for field in fields(cls)})
-        if unknown:
-            raise SettingsError(f"unknown settings in {path}: {', '.join(unknown)}")
-        if "merges" in values:
-            values["merges"] = [Merge(**merge) for merge in values["merges"]]
-        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
-
-
-DEFAULTS = Settings()
+        try:
+            with open(path, "rb") as file:
+                values = tomllib.load(file)
+            for name in values.keys() & {"merges", "trial_merges"}:
+                values[name] = [Merge(**merge) for merge in values[name]]
+            if "payables_company" in values:
+                values["payables_company"] = PayablesCompany(**values["payables_company"])
+            return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in values.items()})
+        except (OSError, TypeError, ValueError) as error:
+            raise SettingsError(f"cannot use the settings in {path}: {error}") from error
+
+
+# What a job uses when it is given no settings: the invented filer of settings.example.toml.
+DEFAULTS = Settings(
+    filer_tax_id="900000001",
+    period=202501,
+    period_range=(202401, 202502),
+    tax_year=2024,
+    summary_excluded=(106, 107),
+    detail_company_range=(101, 10**18),
+    detail_excluded=(110,),
+    payables_company=PayablesCompany(110, "TRUST PAYABLES", 14),
+    merges=(Merge("POOLED", 105, "TRUST MERGED"),),
+    trial_merges=(
+        Merge("POOLED", 105, "TRUST MERGED"),
+        Merge("^TRUST ESCROW", 104, "TRUST ESCROWS"),
+        Merge("STAGE [0-9]", 103, "TRUST STAGES"),
+    ),
+)

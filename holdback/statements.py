@@ -11,6 +11,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The whole SQL text of the statement with this name."""
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):

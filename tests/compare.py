@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows."""
 
 import io
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from holdback.schemas import TABLE_SCHEMAS
 
+# Joins of all pairs, and Python called row by row.
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """How often each row occurs. Fractions are cut to 11 digits, and times are in UTC."""

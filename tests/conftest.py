@@ -9,6 +9,14 @@ from holdback.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from holdback.session import build_session, session_options
 from tests.ledgers import tangled_tables, write_ledger
 
+# Makes jobs take the plans meant for large input: nothing is broadcast, and groups are cut.
+AS_IF_LARGE = {
+    SMALL_INPUT_BYTES: -1,
+    ROWS_PER_TASK: 25,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -59,12 +67,13 @@ def empty(make_ledger: Callable[..., str]) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make jobs take the plans meant for large input: nothing is broadcast, and groups are cut."""
-    options = {
-        SMALL_INPUT_BYTES: -1,
-        ROWS_PER_TASK: 25,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with session_options(spark, options):
+    with session_options(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session

@@ -1,16 +1,25 @@
 import shutil
+from pathlib import Path
 
 import pytest
 
-from holdback import Merge, Settings
+from holdback import DEFAULTS, Ledger, Settings
 from holdback.catalog import BATCH_JOBS, STEPS, STREAM_JOBS
 from holdback.cli import main
 from holdback.errors import SettingsError
+from holdback.maintenance.detail_store import multi_period_store
 from holdback.session import RECOMMENDED, session_options
 from holdback.sinks.datasets import is_complete, report_folder
 from holdback.statements import statement
 from tests.compare import assert_matches_sql
 
+EXAMPLE = Path(__file__).parents[1] / "settings.example.toml"
+
+
+@pytest.fixture
+def common(tangled, tmp_path):
+    return ["--settings", str(EXAMPLE), "--ledger", tangled, "--output", str(tmp_path)]
+
 
 @pytest.fixture(autouse=True)
 def own_session_options(spark):
@@ -25,40 +34,58 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == 2 * len([*BATCH_JOBS, *STREAM_JOBS, *STEPS])
 
 
-def test_run_stores_a_result_or_lets_the_job_store_its_own(spark, tangled, tmp_path):
-    folders = ["--ledger", tangled, "--output", str(tmp_path)]
-    assert main(["run", "late_postings", *folders]) == 0
+def test_run_stores_a_result_or_lets_the_job_store_its_own(spark, tangled, tmp_path, common):
+    assert main(["run", "late_postings", *common]) == 0
     stored = spark.read.parquet(report_folder(str(tmp_path), "late_postings", 202501))
     assert_matches_sql(stored, tangled, statement("late_postings"))
-    assert main(["run", "monthly_close", "--period", "202412", *folders]) == 0
+    assert main(["run", "monthly_close", "--period", "202412", *common]) == 0
     assert is_complete(spark, str(tmp_path), "summary", 202412)
-    assert main(["step", "join_parties", *folders]) == 0
+    assert main(["step", "join_parties", *common]) == 0
     assert is_complete(spark, str(tmp_path), "join_parties", 202501)
 
 
-def test_stream_takes_in_what_has_arrived(tangled, tmp_path, capsys):
+def test_a_delivery_given_twice_counts_once(spark, tangled, tmp_path, common):
+    for _ in range(2):
+        assert main(["deliver", "first", "--lines", f"{tangled}/movements.parquet", *common]) == 0
+    store = multi_period_store(Ledger(spark, tangled), DEFAULTS, str(tmp_path))
+    assert_matches_sql(store.read(), tangled, statement("detail_all_periods"))
+
+
+def test_stream_takes_in_what_has_arrived(tangled, tmp_path, common, capsys):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{tangled}/balances.parquet", tmp_path / "in")
-    folders = ["--ledger", tangled, "--output", f"{tmp_path}/out", "--watch", f"{tmp_path}/in"]
-    assert main(["stream", "live_summary", *folders]) == 0
+    assert main(["stream", "live_summary", "--watch", f"{tmp_path}/in", *common]) == 0
     assert "900000001" in capsys.readouterr().out
 
 
-def test_a_missing_table_ends_with_a_message(tmp_path, capsys):
-    folders = ["--ledger", str(tmp_path), "--output", str(tmp_path)]
-    assert main(["run", "company_summary", *folders]) == 1
+def test_a_missing_table_ends_with_a_message(tmp_path, common, capsys):
+    assert main(["run", "company_summary", *common, "--ledger", str(tmp_path)]) == 1
     assert "table balances is missing" in capsys.readouterr().err
 
 
-def test_settings_are_read_from_toml_and_checked(tmp_path):
+def test_the_example_file_holds_the_default_settings():
+    assert Settings.from_toml(str(EXAMPLE)) == DEFAULTS
+
+
+def test_own_settings_take_over_no_example_company():
+    own = Settings(filer_tax_id="1", period=202601, period_range=(202601, 202612), tax_year=2025)
+    assert own.summary_excluded == own.detail_excluded == own.merges == ()
+    with pytest.raises(SettingsError, match="payables_company"):
+        own.require_payables_company()
+
+
+@pytest.mark.parametrize(
+    "right, wrong",
+    [
+        ("period =", "periodd ="),
+        ("tax_year = 2024", ""),
+        ("202501", "2025"),
+        ("[202401, 202502]", "[202502, 202401]"),
+        ('"900000001"', "900000001"),
+    ],
+)
+def test_a_mistake_in_the_settings_is_refused(tmp_path, right, wrong):
     path = tmp_path / "settings.toml"
-    path.write_text(
-        'period = 202412\nsummary_excluded = [1, 2]\n'
-        '[[merges]]\npattern = "^A"\ntarget_id = 7\ntarget_name = "SEVEN"\n'
-    )
-    expected = Settings(period=202412, summary_excluded=(1, 2), merges=(Merge("^A", 7, "SEVEN"),))
-    assert Settings.from_toml(str(path)) == expected
-    for mistake in ("periodd = 202412", "period = 2024", "period_range = [202502, 202401]"):
-        path.write_text(mistake)
-        with pytest.raises(SettingsError):
-            Settings.from_toml(str(path))
+    path.write_text(EXAMPLE.read_text().replace(right, wrong))
+    with pytest.raises(SettingsError):
+        Settings.from_toml(str(path))

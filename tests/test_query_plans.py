@@ -1,6 +1,5 @@
 """Properties of the physical plans that the jobs' scale depends on."""
 
-import inspect
 import re
 
 import pytest
@@ -11,13 +10,10 @@ from holdback.catalog import BATCH_JOBS
 from holdback.operators.sizing import as_lookup
 from holdback.schemas import LEDGER_KEY
 from holdback.session import session_options
-from holdback.statements import statement
-from tests.compare import assert_matches_sql, plan_of
+from holdback.statements import statement, statement_names
+from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of
 
 REPORTS = ("company_summary", "withholding_detail", "payables_detail")
-READ_ONLY = [
-    name for name, job in BATCH_JOBS.items() if "output" not in inspect.signature(job).parameters
-]
 
 
 def scan_of(plan: str, table: str) -> str:
@@ -25,10 +21,9 @@ def scan_of(plan: str, table: str) -> str:
     return scan
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_job_joins_all_pairs_or_calls_python_row_by_row(spark, tangled, name):
-    plan = plan_of(BATCH_JOBS[name](spark, tangled))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() - statement_names() - {"close_backfill"}))
+def test_a_job_without_a_statement_has_no_slow_operator_either(spark, tangled, name):
+    assert not SLOW_OPERATORS.search(plan_of(BATCH_JOBS[name](spark, tangled)))
 
 
 def test_the_detail_reads_each_fact_once_with_its_filters_pushed_down(spark, tangled):

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from holdback import DEFAULTS, Ledger, Merge
+from holdback import DEFAULTS, Ledger, Merge, PayablesCompany
 from holdback.errors import InputError
 from holdback.plans.detail import detail_all_periods, withholding_detail
 from holdback.plans.payables import payables_detail
@@ -148,7 +148,7 @@ def test_settings_choose_period_filer_exclusions_and_merges(spark, ledger):
     other = replace(DEFAULTS, filer_tax_id="900000002", summary_excluded=())
     assert rows(company_summary(spark, ledger, other), "company_id") == Counter([(109,)])
 
-    chart = replace(DEFAULTS, payables_chart=15, payables_company_id=8, period=202502)
+    chart = replace(DEFAULTS, payables_company=PayablesCompany(8, "EIGHT", 15), period=202502)
     assert set(rows(payables_detail(spark, ledger, chart), "company_id", "period", "concept")) == {
         (8, 202502, "RF COMPRAS")
     }

@@ -1,33 +1,47 @@
-"""Every job that has a SQL statement returns exactly what the statement says."""
+"""Every job that has a SQL statement returns exactly what the statement says.
 
-from pathlib import Path
+Each is run on a sample ledger, on an empty one, and on the tangled one with the plans meant for
+large input.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import holdback
 from holdback.catalog import BATCH_JOBS, STEPS
-from holdback.statements import statement
-from tests.compare import assert_matches_sql
-
-STATED = {path.stem for path in Path(holdback.__file__).parent.glob("*/sql/*.sql")}
-JOBS = [name for name in BATCH_JOBS if name in STATED]
+from holdback.statements import statement, statement_names
+from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_the_sample_ledger(spark, sample, name):
-    assert assert_matches_sql(BATCH_JOBS[name](spark, sample), sample, statement(name)) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spark_as_if_large, sample, tangled, empty):
+    """The selected cases, run a few at a time, since one small job leaves most cores idle."""
+    setups = {
+        "sample": (spark, sample),
+        "empty": (spark, empty),
+        "tangled": (spark_as_if_large, tangled),
+    }
 
+    def compare(name: str, ledger: str) -> int:
+        session, location = setups[ledger]
+        result = BATCH_JOBS[name](session, location)
+        assert not SLOW_OPERATORS.search(plan_of(result))
+        return assert_matches_sql(result, location, statement(name))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_tangled_rows_with_the_plans_for_large_input(spark, tangled, as_if_large, name):
-    assert assert_matches_sql(BATCH_JOBS[name](spark, tangled), tangled, statement(name)) > 0
+    selected = (item.callspec.params for item in request.session.items if item.obj is test_job)
+    cases = [(params["name"], params["ledger"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_on_an_empty_ledger(spark, empty, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, empty), empty, statement(name))
+@pytest.mark.parametrize("ledger", ["sample", "empty", "tangled"])
+@pytest.mark.parametrize("name", sorted(BATCH_JOBS.keys() & statement_names()))
+def test_job(comparisons, name, ledger):
+    compared_rows = comparisons[name, ledger].result()
+    assert compared_rows > 0 or ledger == "empty"
 
 
-@pytest.mark.parametrize("name", sorted(STEPS.keys() & STATED))
-def test_step_on_tangled_rows(spark, tangled, name):
+@pytest.mark.parametrize("name", sorted(STEPS.keys() & statement_names()))
+def test_step(spark, tangled, name):
     assert assert_matches_sql(STEPS[name](spark, tangled), tangled, statement(name)) > 0
