@@ -21,11 +21,16 @@ from holdback.sources import inbox, workbooks
 from holdback.sources.ledger import Ledger, Source, open_ledger
 from holdback.storage.scratch import output_folder
 
+LINE_COLUMNS = ("movement_id", *LEDGER_KEY, "amount")
 PARTIES_PER_WORKBOOK = 50_000
 
 
 def _lines(ledger: Ledger) -> DataFrame:
-    return ledger.movements.select("movement_id", *LEDGER_KEY, "amount")
+    return ledger.movements.select(*LINE_COLUMNS)
+
+
+def _in_front(joined: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
+    return joined.select(*columns, *joined.drop(*columns).columns)
 
 
 def select_files(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,37 +122,37 @@ def drop_zero_balances(spark: SparkSession, source: Source) -> DataFrame:
 def join_parties(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its party."""
     ledger = open_ledger(spark, source)
-    return joins.join_parties(_lines(ledger), ledger.parties)
+    return _in_front(joins.join_parties(_lines(ledger), ledger.parties))
 
 
 def join_companies(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its company."""
     ledger = open_ledger(spark, source)
-    return joins.join_companies(_lines(ledger), ledger.companies)
+    return _in_front(joins.join_companies(_lines(ledger), ledger.companies))
 
 
 def join_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its account's description."""
     ledger = open_ledger(spark, source)
-    return joins.join_accounts(_lines(ledger), ledger.accounts)
+    return _in_front(joins.join_accounts(_lines(ledger), ledger.accounts))
 
 
 def join_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with each stored balance of its key."""
     ledger = open_ledger(spark, source)
-    return joins.join_balances(_lines(ledger), ledger.balances)
+    return _in_front(joins.join_balances(_lines(ledger), ledger.balances))
 
 
 def keep_ruled(spark: SparkSession, source: Source) -> DataFrame:
     """The lines whose account's description has a rule."""
     ledger = open_ledger(spark, source)
-    return joins.keep_ruled(join_accounts(spark, ledger), ledger.tax_rules)
+    return _in_front(joins.keep_ruled(join_accounts(spark, ledger), ledger.tax_rules))
 
 
 def attach_rules(spark: SparkSession, source: Source) -> DataFrame:
     """The lines that have a rule, each with its rate, sign and concept."""
     ledger = open_ledger(spark, source)
-    return joins.attach_rules(join_accounts(spark, ledger), ledger.tax_rules)
+    return _in_front(joins.attach_rules(join_accounts(spark, ledger), ledger.tax_rules))
 
 
 def distinct_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -225,7 +230,8 @@ def net_balance(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     lines = tax_rows(ledger.movements, settings)
     moved = lines.groupBy(*LEDGER_KEY).agg(F.sum("amount").alias("moved"))
     balance = money.net_balance(F.col("moved"), F.col("opening"))
-    return joins.join_balances(moved, ledger.balances).withColumn("balance", balance)
+    paired = joins.join_balances(moved, ledger.balances)
+    return _in_front(paired, LEDGER_KEY).withColumn("balance", balance)
 
 
 def reportable_amount(spark: SparkSession, source: Source) -> DataFrame:

@@ -54,8 +54,9 @@ def run_sql(ledger: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, ledger: str, sql: str) -> int:
     """Check names, types and rows against a statement, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(ledger, sql)
-    assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
-    got, wanted = rows(actual), rows(expected, *actual.column_names)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    got, wanted = rows(actual), rows(expected)
     extra, missing = list(got - wanted)[:3], list(wanted - got)[:3]
     assert not extra and not missing, f"extra rows {extra}, missing rows {missing}"
     return actual.num_rows
