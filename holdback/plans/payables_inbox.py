@@ -148,18 +148,24 @@ def payables_workbook_report(
     ledger = open_ledger(spark, source)
     selected = select_files(ledger.inbox_files, settings.payables_file_marker)
     scan = materialize(scan_payables(selected, settings))
-    if scan.isEmpty():
+    scanned = scan.count()
+    if not scanned:
         raise InputError(f"no file in the inbox has '{settings.payables_file_marker}' in its name")
     root = output_folder(spark, output, "payables")
     write_reports({"payables_set_aside": set_aside(scan)}, root, settings.period)
 
     detail = payables_detail(spark, ledger.replace(payables=usable_lines(scan)), settings)
-    order = ["account", "party_tax_id", "party_name"]
-    parts = over_groups(detail, [], order, position=running_count()).withColumn(
-        "part", F.expr(f"(position - 1) DIV {max_rows - 1} + 1")
-    )
+    # The report has at most one row for each line, so a small inbox needs no numbering.
+    parts = detail.withColumn("part", F.lit(1)) if scanned < max_rows else _split(detail, max_rows)
     folder = report_folder(root, "payables_workbooks", settings.period)
     sheet = Sheet(REPORT_SHEET, parts, PAYABLES_HEADERS)
     write_workbooks([sheet], "part", folder, "payables", always=[1], max_rows=max_rows)
     saved = read_saved_sheet(read_folder(spark, folder), sheet.name, sheet.headers, detail.schema)
     return saved.drop("file_path")
+
+
+def _split(detail: DataFrame, max_rows: int) -> DataFrame:
+    """Give the sorted rows a ``part`` from 1, so that each part and its header fill one sheet."""
+    order = ["account", "party_tax_id", "party_name"]
+    numbered = over_groups(detail, [], order, position=running_count())
+    return numbered.withColumn("part", F.expr(f"(position - 1) DIV {max_rows - 1} + 1"))

@@ -12,8 +12,9 @@ from holdback.maintenance.register import STATE_COLUMNS, party_states
 from holdback.operators.filters import filter_present
 from holdback.operators.joins import join_filers
 from holdback.operators.lines import ruled_withholdings, tax_rows
+from holdback.plans.detail import filer_scope
 from holdback.plans.summary import summary_accounts
-from holdback.schemas import PARTY_FIELDS, TABLE_SCHEMAS
+from holdback.schemas import LEDGER_KEY, PARTY_FIELDS, TABLE_SCHEMAS
 from holdback.storage.files import SharedPath
 from holdback.storage.tables import Step
 from holdback.streaming.base import RunningAggregate, StreamJob
@@ -60,7 +61,9 @@ class LiveDetail(StreamJob):
     input_table = "movements"
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
-        return tax_rows(arriving, self.settings).drop("memo").writeStream.foreachBatch(self._apply)
+        # Only what is done before the batch is handed over can reach the scan of its files.
+        lines = filer_scope(self.ledger.replace(movements=arriving), self.settings).movements
+        return lines.select(*LEDGER_KEY, "amount").writeStream.foreachBatch(self._apply)
 
     def _apply(self, lines: DataFrame, batch_id: int) -> None:
         self._store().apply(lines, Step(self.name, batch_id))

@@ -151,7 +151,7 @@ def test_the_report_equals_the_payables_detail_of_the_usable_lines(
         payables=[line[2:6] for line in brute_force_lines(sample) if not line[6]],
     )
     folder = Path(report_folder(str(tmp_path), "payables_workbooks", 202501))
-    for max_rows in (101, 1000):
+    for max_rows in (101, 1_048_576):
         report = payables_workbook_report(spark, sample, output=str(tmp_path), max_rows=max_rows)
         count = assert_matches_sql(report, as_table, statement("payables_detail"))
         books = [sheets_of(path.read_bytes()) for path in sorted(folder.iterdir())]
