@@ -23,7 +23,7 @@ def withholding_forecast(
     """Forecast the month after ``settings.period`` by exponential smoothing of the months up to it.
 
     One company has too few months to tune the smoothing on, so all share the weight that would have
-    forecast their last months best. ``actual`` is there to judge the forecast and plays no part in
+    forecast their last months best. ``actual`` is there to check the forecast and plays no part in
     it. The payables company is left out, because it books in batches.
     """
     known = calendar_months(min(settings.period_range[0], settings.period), settings.period)
