@@ -180,6 +180,14 @@ def test_a_task_that_dies_leaves_the_earlier_workbook_whole(spark, tmp_path, mon
     assert list(tmp_path.rglob("*.xlsx")) == list(earlier)
 
 
+def test_damage_to_a_saved_workbook_is_not_passed_over(spark, tmp_path):
+    # A file cut off on purpose.
+    (tmp_path / "ids-0.xlsx").write_bytes(b"PK")
+    files = read_folder(spark, str(tmp_path))
+    with pytest.raises(Exception, match="ids-0.xlsx: unreadable"):
+        read_saved_sheet(files, "ids", {"id": "ID"}, spark.range(0).schema).collect()
+
+
 def test_a_sheet_over_the_limit_fails_before_anything_is_saved(spark, tmp_path):
     sheet = Sheet("ids", spark.range(1_048_576).withColumn("book", F.lit(7)), {"id": "ID"})
     with pytest.raises(SheetLimitError, match="sheet ids for book 7 needs 1,048,577 rows"):

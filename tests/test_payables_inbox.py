@@ -17,7 +17,7 @@ from holdback.plans.payables_inbox import (
 from holdback.plans.steps import workbook_scan
 from holdback.schemas import PAYABLES_HEADERS
 from holdback.sinks.datasets import report_folder
-from holdback.sources.inbox import read_folder
+from holdback.sources.inbox import file_name, read_folder
 from holdback.statements import statement
 from tests.compare import assert_matches_sql, rows, run_sql
 from tests.ledgers import FEES, MASTER_TABLES, NEW_YEAR
@@ -108,6 +108,14 @@ def test_lines_are_typed_and_what_is_set_aside_is_recorded(spark, inbox, tmp_pat
     assert ("cut off", None, "unreadable", 202501) in recorded
 
 
+def test_which_files_of_a_real_folder_are_seen(spark, tmp_path):
+    for name, content in (("~$lock 100%", b"x"), ("no length", b""), (".hidden", b"x")):
+        (tmp_path / name).write_bytes(content)
+    assert set(rows(read_folder(spark, str(tmp_path)).select(file_name()))) == {("~$lock 100%",)}
+    with pytest.raises(InputError, match="there is no folder"):
+        read_folder(spark, f"{tmp_path}/absent")
+
+
 def test_the_raw_scan_shows_cells_as_text(spark, inbox):
     scanned = by_short_name(workbook_scan(spark, inbox))
     assert ("shuffled", None, 7, "802-7", "BAD", "$ 5", FEES) in scanned

@@ -1,11 +1,12 @@
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdback.errors import InputError
+from holdback.errors import InputError, SettingsError
 from holdback.storage.scratch import materialize, shared_folder, temporary_tables
 from holdback.storage.tables import KeyedTable, Step, VersionedTable
 from tests.compare import rows
@@ -44,6 +45,18 @@ def test_upserts_removals_and_repeats_survive_folding(spark, tmp_path):
     assert len(VersionedTable(spark, str(tmp_path)).parts) <= 2
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        cluster.sparkContext.master = master
+        with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+            shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch"
+    assert shared_folder(cluster) == "hdfs:///scratch"
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     kept = materialize(spark.range(5))
     with temporary_tables(spark):
