@@ -162,24 +162,24 @@ def _detail_side(ledger: Ledger, settings: Settings) -> DataFrame:
         f"CAST(closing * copies AS {TOTAL}) AS closings",
         "balance IS NOT NULL AND closings IS NOT NULL AS complete",
     )
+    figures = {
+        "idle_balances": "closings",
+        "missing_balances": "if(complete, 0, nvl(balance, 0) - nvl(closings, 0))",
+        "rollforward_breaks": "openings + moved - closings",
+        "repeated_balances": "if(complete, opening - openings, 0)",
+        "unreported_movement": "if(opening IS NULL, moved, 0)",
+    }
     own = rows.groupBy("company_id", "company_name").agg(
-        total("closings").alias("idle_balances"),
-        total(F.expr("if(complete, 0, nvl(balance, 0) - nvl(closings, 0))")).alias(
-            "missing_balances"
-        ),
-        total(F.expr("openings + moved - closings")).alias("rollforward_breaks"),
-        total(F.expr("if(complete, opening - openings, 0)")).alias("repeated_balances"),
-        total(F.expr("if(opening IS NULL, moved, 0)")).alias("unreported_movement"),
+        *(total(F.expr(amount)).alias(name) for name, amount in figures.items()),
         total("balance").alias("balance"),
     )
     # Every company hands its total over to its target, which for most is the company itself.
-    stays = [name for name in own.columns[2:] if name != "balance"]
     return (
         merge_companies(own.withColumn("own_id", F.col("company_id")), settings.merges)
         .selectExpr("*", "explode(array(true, false)) AS gives")
         .selectExpr(
             "if(gives, own_id, company_id) AS company_id",
-            *(f"if(gives, {name}, 0) AS {name}" for name in stays),
+            *(f"if(gives, {name}, 0) AS {name}" for name in figures),
             "if(gives, -balance, balance) AS merges",
             "if(gives, 0, balance) AS detail_balance",
         )

@@ -17,7 +17,12 @@ from holdback.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, and how to continue it from one slice of a group to the others."""
+    """A window function, and how to continue it from one slice of a group to the others.
+
+    ``within`` is the function over a window of rows. ``summary`` aggregates one slice, given each
+    row's position. ``across`` gives what the other slices add to a slice, from a window over the
+    summaries, and ``combine`` joins that to the slice's own result.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
