@@ -83,7 +83,7 @@ def over_groups(
     ``order`` must tell the rows of a group apart. With no keys the whole table is one group.
     """
     if not keys:
-        return _sliced(df, keys, order, measures)
+        return over_large_groups(df, keys, order, **measures)
     if reads_little(df):
         return _windowed(df, keys, order, measures)
 
@@ -94,7 +94,8 @@ def over_groups(
     if hot.isEmpty():
         return _windowed(rows.drop("_group"), keys, order, measures)
     in_hot, others = (rows.join(hot, "_group", how).drop("_group") for how in ("semi", "anti"))
-    return _windowed(others, keys, order, measures).union(_sliced(in_hot, keys, order, measures))
+    sliced = over_large_groups(in_hot, keys, order, **measures)
+    return _windowed(others, keys, order, measures).union(sliced)
 
 
 def _windowed(
@@ -104,9 +105,10 @@ def _windowed(
     return df.withColumns({name: measure.within(rows) for name, measure in measures.items()})
 
 
-def _sliced(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+def over_large_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
+    """Like :func:`over_groups`, for groups known to be few and large: all of them are sliced."""
     # Range boundaries come from a sample, so the slices are stored before anything reads them.
     ranges = df.repartitionByRange(*keys, *order)
     rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -12,14 +12,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
-def reads_little(df: DataFrame) -> bool:
-    """Whether all the files behind a DataFrame together are small. No job is run to find out.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of all the files behind a DataFrame. No job is run to find out.
 
-    A source of unknown size, such as a database, never counts as small.
+    A source of unknown size, such as a database, counts as huge.
     """
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
     scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size())) <= limit
+    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether the input is so small that one task could take all of it."""
+    return input_bytes(df) <= int(df.sparkSession.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -45,5 +53,5 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     spark = df.sparkSession
     tasks = spark.sparkContext.defaultParallelism
     if not reads_little(df):
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(tasks, shuffle_partitions(spark))
     return df.repartition(tasks, column)
