@@ -11,7 +11,7 @@ _UNWANTED_TOPICS = (
     "casino poker slots bet bets betting jackpot roulette gambling lotto win bonus",
     "adult porn xxx sex escort nude erotic camgirls hookup fetish",
     "pills viagra cialis cheap meds steroids slimming replica",
-    "ads adserver track tracker popup banners clicks spam backlinks affiliate",
+    "ads adserver track tracker popup banners clicks spam backlinks farm affiliate",
     "warez torrent crack keygen pirate nulled",
     "payday loans cash forex prize giveaway rich",
 )

@@ -23,11 +23,11 @@ _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)(?![^=]*[\"'])|display\s*:\s*none", r
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _TEXT_BLOCKS = set(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "summary table tbody tfoot th thead tr ul".split()
 )
 _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section".split()
+    "section td".split()
 )
 _UNSEEN = set("audio button canvas object select svg template video".split())
 
@@ -75,8 +75,8 @@ def text_blocks(html: str) -> Iterator[Block]:
         if words := "".join(piece for piece, _ in pieces).split():
             text = " ".join(words)
             linked = " ".join(word for piece, in_link in pieces if in_link for word in piece.split())
-            # A division that holds text directly serves as a paragraph of the one around it.
-            container = element.containers[element.block_tag != "div"]
+            # A division or cell that holds text directly serves as a paragraph of the one around it.
+            container = element.containers[element.block_tag not in ("div", "td")]
             density = min(len(linked) / len(text), 1.0)
             yield Block(text, len(words), density, element.block_tag, element.zone, container)
 

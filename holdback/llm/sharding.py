@@ -5,7 +5,7 @@ partitions with the largest spread are combined, fullest part with emptiest, unt
 
 Where there are too many groups for one task, tasks do this for a bucket of groups each, and the
 parts that they make are the indivisible items of the next level. Heavy groups go up a level as
-they are, so that whole parts can offset them. So do the groups of one bucket, to fill the gaps.
+they are, so that whole parts can offset them. So do the groups of two buckets, to fill the gaps.
 """
 
 import heapq
@@ -99,9 +99,9 @@ def _balance(items: DataFrame, shards: int, per_task: int, level: int = 0) -> Da
         parts = _split_buckets(items.withColumn("bucket", F.lit(0)), shards)
         return parts.select("item", F.col("part").alias("shard"))
 
-    buckets = ceil(2 * count / per_task)
+    buckets = ceil(4 * count / per_task)
     bucketed = items.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "item"), buckets))
-    goes_up = (F.col("bucket") == 0) | (F.col("bytes") > total / (buckets * shards))
+    goes_up = (F.col("bucket") < 2) | (F.col("bytes") > total / (buckets * shards))
     parts = _split_buckets(bucketed.where(~goes_up), shards)
     packed = materialize(parts.withColumn("pack", F.xxhash64(F.lit(level), "bucket", "part")))
     members = packed.select("item", "pack", "bytes").union(
