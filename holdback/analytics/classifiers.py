@@ -1,21 +1,21 @@
 """Proposing the labels that the ledger lacks, from text, with naive Bayes.
 
 Every fifth labelled row is held out from training, and each job stores and logs its accuracy on
-those. Training only counts words, so a rerun gives the same model whatever the order of the rows.
+those. The model is a table of every word's counts, which texts are joined to, so it can be of any
+size. Weights add up as decimals, so a rerun gives the same result whatever the order of the rows.
 """
 
 import logging
+import math
+from decimal import Decimal
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.operators.filters import filter_present
 from holdback.operators.joins import attach_account_rules
 from holdback.operators.lines import each_line_once, withholdings
+from holdback.operators.skew import join_skewed
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
 from holdback.sources.ledger import Source, open_ledger
@@ -24,9 +24,8 @@ from holdback.storage.scratch import materialize, output_folder
 logger = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-SMOOTHING = 0.3
-# The model knows only this many of the commonest words, which fixes its size.
-VOCABULARY_SIZE = 2**14
+SMOOTHING = Decimal("0.3")
+_WEIGHT = "decimal(18,12)"
 
 
 def party_type_classifier(
@@ -82,30 +81,54 @@ def classify(examples: DataFrame) -> DataFrame:
     null if there is nothing to learn from.
     """
     kept = examples.drop("tokens").columns
-    # A token that every row has keeps the vocabulary from being empty.
-    examples = materialize(examples.withColumn("tokens", F.array_append("tokens", "")))
+    examples = materialize(
+        examples.withColumn("tokens", F.sort_array(F.array_distinct("tokens"))).withColumn(
+            "text_id", F.unhex(F.sha2(F.to_json("tokens"), 256))
+        )
+    )
     train = examples.where("split = 'train'")
-    sizes = dict(train.groupBy("label").count().collect())
+    sizes = dict(sorted(train.groupBy("label").count().collect()))
     if not sizes:
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted", "CAST(NULL AS map<string, double>) AS chances"
         )
-    labels = F.lit(sorted(sizes))
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        minDF=min(2, sum(sizes.values())),
-        vocabSize=VOCABULARY_SIZE,
+
+    texts = materialize(examples.select("text_id", "tokens").dropDuplicates(["text_id"]))
+    tokens = texts.select("text_id", F.explode_outer("tokens").alias("token"))
+    scores = (
+        F.coalesce(F.sum(F.col("weights")[number]).cast("double"), F.lit(0.0)) + math.log(size)
+        for number, size in enumerate(sizes.values())
     )
-    model = Pipeline(stages=[vectorizer, NaiveBayes(labelCol="class", smoothing=SMOOTHING)]).fit(
-        train.withColumn("class", F.array_position(labels, F.col("label")) - 1)
+    labels = F.lit(list(sizes))
+    predictions = (
+        join_skewed(tokens, _token_weights(train, list(sizes)), ["token"], "left")
+        .groupBy("text_id")
+        .agg(F.array(*scores).alias("scores"))
+        .selectExpr("text_id", "transform(scores, s -> exp(s - array_max(scores))) AS odds")
+        .withColumn("all_odds", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
+        .select(
+            "text_id",
+            labels[F.array_position("odds", 1.0) - 1].alias("predicted"),
+            F.map_from_arrays(
+                labels, F.expr("transform(odds, o -> o / all_odds)")
+            ).alias("chances"),
+        )
     )
-    return model.transform(examples).select(
-        *kept,
-        F.get(labels, F.col("prediction").cast("int")).alias("predicted"),
-        F.map_from_arrays(labels, vector_to_array("probability")).alias("chances"),
+    rows = join_skewed(examples.drop("tokens"), materialize(predictions), ["text_id"])
+    return rows.select(*kept, "predicted", "chances")
+
+
+def _token_weights(train: DataFrame, labels: list[str]) -> DataFrame:
+    """Every ``token`` of the training rows, with its smoothed log-probability under each label."""
+    counts = materialize(
+        train.select("label", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.array(*(F.count_if(F.col("label") == label) for label in labels)).alias("counts"))
     )
+    smoothed = [F.col("counts")[number] + F.lit(SMOOTHING) for number in range(len(labels))]
+    totals = counts.agg(*map(F.sum, smoothed)).first()
+    weights = (F.log(count) - math.log(total or 1) for count, total in zip(smoothed, totals))
+    return counts.select("token", F.array(*weights).cast(f"array<{_WEIGHT}>").alias("weights"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
