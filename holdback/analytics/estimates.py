@@ -1,21 +1,24 @@
 """Whole-ledger figures from summaries of fixed size, which tasks build alone and then merge."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdback.functions.money import to_money
 from holdback.functions.periods import period_year
 from holdback.operators.filters import filter_present
 from holdback.operators.joins import join_filers
 from holdback.operators.lines import ruled_withholdings, tax_rows, withholdings
+from holdback.operators.sizing import broadcast_if_small
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
 from holdback.sources.ledger import Source, open_ledger
-from holdback.storage.scratch import output_folder
+from holdback.storage.scratch import materialize, output_folder
 
 # 2**15 registers: at most 32 KB a sketch, for a standard error of 0.6%.
 SKETCH_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_distinct_parties(
@@ -56,14 +59,43 @@ def approx_withholding_quantiles(
 ) -> DataFrame:
     """About the median, the 90th and the 99th percentile of the amounts withheld, per concept.
 
-    Each is an amount that occurs, as long as amounts have at most fifteen digits.
+    Each is an amount that occurs. The sketch holds doubles, which tell apart amounts of up to
+    fifteen digits; only if an estimate is longer does a second scan find the amount behind it.
     """
-    quantiles = F.percentile_approx("withheld", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        ruled_withholdings(open_ledger(spark, source), settings)
-        .groupBy("concept")
-        .agg(F.count("*").alias("line_count"), quantiles.alias("q"))
-        .selectExpr("concept", "line_count", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    lines = ruled_withholdings(open_ledger(spark, source), settings).select("concept", "withheld")
+    sketched = F.percentile_approx(
+        F.expr("double(withheld)"), [*QUANTILES.values()], QUANTILE_ACCURACY
+    )
+    estimates = materialize(
+        lines.groupBy("concept").agg(F.count("*").alias("line_count"), sketched.alias("estimates"))
+    )
+    if not estimates.where("array_max(estimates) >= 1e13").isEmpty():
+        return _amounts_behind(estimates, lines)
+    amounts = (to_money(F.col("estimates")[at]).alias(name) for at, name in enumerate(QUANTILES))
+    return estimates.select("concept", "line_count", *amounts)
+
+
+def _amounts_behind(estimates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Of the few hundred amounts that round to an estimate, the one nearest the quantile's rank."""
+    in_order = Window.partitionBy("concept").orderBy("estimates_below", "amount")
+    counted = (
+        lines.join(broadcast_if_small(estimates), "concept")
+        .groupBy(
+            *estimates.columns,
+            F.expr("size(filter(estimates, e -> e < double(withheld))) AS estimates_below"),
+            F.expr("if(array_contains(estimates, double(withheld)), withheld, NULL) AS amount"),
+        )
+        .count()
+        .withColumn("last_rank", F.sum("count").over(in_order))
+    )
+
+    def nearest(at: int, share: float) -> Column:
+        amount = F.expr(f"if(double(amount) = estimates[{at}], amount, NULL)")
+        reaches = F.col("last_rank") >= share * F.col("line_count")
+        return F.coalesce(F.min(F.when(reaches, amount)), F.max(amount))
+
+    return counted.groupBy("concept", "line_count").agg(
+        *(nearest(at, share).alias(name) for at, (name, share) in enumerate(QUANTILES.items()))
     )
 
 

@@ -1,6 +1,7 @@
 """Estimates against exact answers, and models against rows that they were not trained on."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from statistics import mode
 
 import numpy as np
@@ -192,3 +193,27 @@ def test_a_model_gives_the_same_result_for_reordered_rows(spark, sample, job):
 @pytest.mark.parametrize("job", MODELS + ESTIMATES)
 def test_an_empty_ledger_gives_no_rows(spark, empty, job):
     assert not records(job(spark, empty))
+
+
+def test_every_word_counts_however_many_there_are(spark):
+    parties = spark.range(200_000).selectExpr(
+        "id AS party_id",
+        "'1' AS party_tax_id",
+        "concat('name', id DIV 5) AS party_name",
+        "if(xxhash64(id DIV 5) < 0, 'J', 'N') AS party_type",
+    )
+    in_two, in_three = (
+        party_type_classifier(spark, Ledger(spark, parties=parties.repartition(n))) for n in (2, 3)
+    )
+    assert in_two.where("split = 'test' AND predicted = label").count() == 40_000
+    assert in_two.exceptAll(in_three).isEmpty()
+
+
+def test_quantiles_of_eighteen_digits_are_exact_amounts(spark, make_ledger):
+    largest = Decimal("9999999999999999.99")
+    lines = [line(n, Decimal(n) / 100 - largest) for n in range(100)] + [
+        line(-1, -5, account=GOODS)
+    ]
+    estimates = approx_withholding_quantiles(spark, make_ledger(**MASTER_TABLES, movements=lines))
+    expected = (largest - Decimal(cents) / 100 for cents in (50, 10, 1))
+    assert rows(estimates) == Counter([("FEES", 100, *expected), ("GOODS", 1, 5, 5, 5)])
