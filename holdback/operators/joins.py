@@ -1,7 +1,8 @@
 """Joins between the ledger's facts and its master tables.
 
 The chart of accounts and the rules are broadcast after a check of their size. Companies, parties
-and balances grow with the ledger, so Spark chooses how to join them and splits their hot keys.
+and balances grow with the ledger, so Spark chooses how to join them. Facts that have not been
+summed may have hot keys, and are joined with ``skewed=True``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,23 @@ from pyspark.sql import functions as F
 from holdback.functions.parties import recode_party_type, tax_number
 from holdback.operators.filters import filter_equal, filter_present
 from holdback.operators.sizing import as_lookup, broadcast_if_small
+from holdback.operators.skew import join_skewed
 from holdback.schemas import ACCOUNT_KEY, PARTY_FIELDS, SUBACCOUNT
 
 
-def join_parties(facts: DataFrame, parties: DataFrame, how: str = "left") -> DataFrame:
+def join_parties(
+    facts: DataFrame, parties: DataFrame, how: str = "left", *, skewed: bool = False
+) -> DataFrame:
     """Add each party's tax id, name and type."""
-    return facts.join(parties.select("party_id", *PARTY_FIELDS), "party_id", how)
+    return _join(facts, parties.select("party_id", *PARTY_FIELDS), ["party_id"], how, skewed)
 
 
-def join_companies(facts: DataFrame, companies: DataFrame, how: str = "left") -> DataFrame:
+def join_companies(
+    facts: DataFrame, companies: DataFrame, how: str = "left", *, skewed: bool = False
+) -> DataFrame:
     """Add each company's name and filer."""
     named = companies.select("company_id", "company_name", "filer_tax_id")
-    return facts.join(named, "company_id", how)
+    return _join(facts, named, ["company_id"], how, skewed)
 
 
 def join_filers(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -35,10 +41,14 @@ def join_accounts(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     return facts.join(broadcast_if_small(accounts), list(ACCOUNT_KEY), "left")
 
 
-def join_balances(movements: DataFrame, balances: DataFrame) -> DataFrame:
+def join_balances(movements: DataFrame, balances: DataFrame, *, skewed: bool = False) -> DataFrame:
     """Pair each row with every stored balance of its key. A null in the key matches nothing."""
     # A merge join sorts by its keys in turn, which leaves the rows ready to be stored by period.
-    return movements.join(balances, ["period", *SUBACCOUNT], "left")
+    return _join(movements, balances, ["period", *SUBACCOUNT], "left", skewed)
+
+
+def _join(facts: DataFrame, other: DataFrame, keys: list[str], how: str, skewed: bool) -> DataFrame:
+    return join_skewed(facts, other, keys, how) if skewed else facts.join(other, keys, how)
 
 
 def keep_ruled(df: DataFrame, rules: DataFrame) -> DataFrame:

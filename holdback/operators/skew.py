@@ -6,7 +6,7 @@ Here they are found by their share of the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdback.operators.sizing import input_bytes, reads_little, shuffle_partitions
@@ -21,17 +21,14 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join that leaves the rows of hot keys where they are.
 
-    A key, null or not, is hot if it would fill more than half a shuffle partition, so there are at
-    most twice as many hot keys as partitions. Their partners are broadcast after a check of their
-    size; beyond it, adaptive execution splits the join. The result is that of a plain join.
+    The partners of those few keys are broadcast after a check of their size; beyond it, adaptive
+    execution splits the join. The result is that of a plain join.
     Both sides are read more than once, so store one that is costly to compute.
     """
     keys = list(keys)
-    hot = [] if reads_little(rows) else _hot_key_hashes(rows, keys)
-    if not hot:
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
         return rows.join(partners, keys, how)
-    typed_keys = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
-    is_hot = F.xxhash64(*typed_keys).isin(hot)
     few = materialize(partners.dropna(subset=keys).where(is_hot))
     if input_bytes(few) <= _MAX_HOT_PARTNER_BYTES:
         few = F.broadcast(few)
@@ -39,10 +36,19 @@ def join_skewed(
     return ordinary.union(rows.where(is_hot).join(few, keys, how))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    # A sample is enough, since the answer only chooses each key's way through the join.
+def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Column | None:
+    """A test, for any table with these columns, of whether its key is hot in ``rows``.
+
+    A key, null or not, is hot if it has over ``min_rows`` and would fill more than half a shuffle
+    partition, so there are at most twice as many hot keys as partitions. Without any, or if one
+    task could take all the rows, the result is None.
+    """
+    if reads_little(rows):
+        return None
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     partitions, total = shuffle_partitions(rows.sparkSession), rows.count()
-    sampled = min(total, _SAMPLE_PER_PARTITION * partitions)
-    sample = rows.sample(sampled / max(total, 1), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count()
-    return [key for key, _ in counts.where(F.col("count") > sampled / partitions / 2).collect()]
+    # A sample is enough, since the answer only chooses each key's way through a join.
+    fraction = min(_SAMPLE_PER_PARTITION * partitions / max(total, 1), 1.0)
+    counts = rows.sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") > fraction * max(total / partitions / 2, min_rows)).collect()
+    return key.isin([value for value, _ in hot]) if hot else None

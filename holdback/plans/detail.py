@@ -30,14 +30,17 @@ from holdback.operators.joins import (
     join_balances,
     join_companies,
     join_parties,
+    keep_ruled,
 )
 from holdback.operators.lines import leaf_tax_rows
 from holdback.operators.merges import merge_companies
-from holdback.schemas import DETAIL_HEADERS, LEDGER_KEY, PARTY_FIELDS, TOTAL
+from holdback.operators.sizing import reads_little, rows_per_task
+from holdback.operators.skew import hot_key_test
+from holdback.schemas import ACCOUNT_KEY, DETAIL_HEADERS, LEDGER_KEY, PARTY_FIELDS, TOTAL
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
 from holdback.sources.ledger import Ledger, Source, open_ledger
-from holdback.storage.scratch import output_folder
+from holdback.storage.scratch import materialize, output_folder
 
 MULTI_PERIOD_COLUMNS = (
     "filer_tax_id",
@@ -118,33 +121,58 @@ def all_filers_scope(ledger: Ledger, settings: Settings) -> Ledger:
 def paired_movements(scope: Ledger, by: Sequence[str] = ()) -> DataFrame:
     """Each ledger key's movements paired with each of its stored balances, company and party.
 
-    Both facts are summed before they meet, so a busy key is one row by the time it is joined. A
-    balance stored several times makes its movements count as often, which ``copies`` records.
+    Movements are summed first, so a busy key is one row by the time it is joined. A balance stored
+    several times makes its movements count as often; a row may stand for several ``copies`` of it.
     """
     moved = scope.movements.groupBy(*LEDGER_KEY, *by).agg(F.sum("amount").alias("amount"))
-    stored = scope.balances.groupBy(*LEDGER_KEY, "opening", "closing").agg(
-        F.count("*").alias("copies")
-    )
-    paired = join_balances(moved, stored).withColumn(
+    paired = _join_counted_balances(moved, scope.balances).withColumn(
         "amount", F.expr("amount * coalesce(copies, 1)").cast(TOTAL)
     )
     return join_parties(join_companies(paired, scope.companies, "inner"), scope.parties)
 
 
+def _join_counted_balances(moved: DataFrame, balances: DataFrame) -> DataFrame:
+    """Balances are shuffled once, as they are. Only those of a hot key are first collapsed."""
+    single = balances.withColumn("copies", F.lit(1).cast("long"))
+    is_hot = hot_key_test(balances, LEDGER_KEY, rows_per_task(balances.sparkSession))
+    if is_hot is None:
+        return join_balances(moved, single)
+    collapsed = balances.where(is_hot).groupBy(*balances.columns).count()
+    ordinary = join_balances(moved.where(~is_hot), single.where(~is_hot))
+    return ordinary.union(join_balances(moved.where(is_hot), collapsed))
+
+
 def detail_groups(scope: Ledger, by: Sequence[str] = ()) -> DataFrame:
     """The amount ``moved`` per row of the detail, kept apart by the movement columns ``by``.
 
     These sums are additive: those of two sets of movements add up to those of both together.
     """
-    return sum_movements(paired_movements(scope, by), by=by)
+    return sum_movements(paired_movements(_narrowed_at_scan(scope), by), by=by)
+
+
+def _narrowed_at_scan(scope: Ledger) -> Ledger:
+    """Drop, before any shuffle, the facts of accounts without a rule and of other companies.
+
+    That takes a broadcast of the wanted keys. Where they are too many, the later joins do it.
+    """
+    ruled = keep_ruled(scope.accounts, scope.tax_rules).select(*ACCOUNT_KEY)
+    facts = {"movements": scope.movements, "balances": scope.balances}
+    for wanted in filter(reads_little, (ruled, scope.companies.select("company_id"))):
+        for name, rows in facts.items():
+            facts[name] = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return scope.replace(**facts)
 
 
 def apply_rules(groups: DataFrame, ledger: Ledger) -> DataFrame:
     """Work out the tax of the groups whose account has a rule and whose balance is not settled."""
+    return drop_zero_balances(taxed_groups(groups, ledger))
+
+
+def taxed_groups(groups: DataFrame, ledger: Ledger) -> DataFrame:
+    """The groups whose account has a rule, settled or not, with their balance and tax."""
     ruled = attach_account_rules(groups, ledger.accounts, ledger.tax_rules)
     netted = ruled.withColumn("balance", net_balance(F.col("moved"), F.col("opening")))
-    unsettled = drop_zero_balances(netted)
-    return with_tax(unsettled.withColumn("amount", reportable_amount(F.col("balance"))))
+    return with_tax(netted.withColumn("amount", reportable_amount(F.col("balance"))))
 
 
 def with_tax(ruled: DataFrame) -> DataFrame:
@@ -177,9 +205,16 @@ def enriched_movements(
     A line appears once for each stored balance of its key, just as the detail counts it.
     """
     ledger = open_ledger(spark, source)
+
+    def stored(joined: DataFrame) -> DataFrame:
+        # Looking for the next join's hot keys must not repeat this one.
+        return joined if reads_little(joined) else materialize(joined)
+
     # The lines are narrowest before the names are added, so the largest join comes first.
-    lines = join_balances(ledger.movements, ledger.balances)
-    lines = join_parties(join_companies(lines, ledger.companies), ledger.parties)
+    lines = ledger.movements.select("movement_id", *LEDGER_KEY, "amount")
+    lines = join_balances(lines, ledger.balances, skewed=True)
+    lines = join_companies(stored(lines), ledger.companies, skewed=True)
+    lines = join_parties(stored(lines), ledger.parties, skewed=True)
     lines = attach_account_rules(lines, ledger.accounts, ledger.tax_rules, "left").select(
         "movement_id",
         "company_id",

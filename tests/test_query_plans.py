@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdback import Ledger
-from holdback.catalog import BATCH_JOBS
+from holdback.catalog import BATCH_JOBS, STEPS
 from holdback.operators.sizing import as_lookup
 from holdback.schemas import LEDGER_KEY
 from holdback.session import session_options
 from holdback.statements import statement, statement_names
-from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of
+from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of, rows
 
 REPORTS = ("company_summary", "withholding_detail", "payables_detail")
 
@@ -74,3 +74,33 @@ def test_a_hot_key_is_split_when_joined_to_a_lookup_but_not_to_a_bare_aggregate(
             joined = lines.join(other_side, "key")
             joined.toArrow()
             assert ("skew=true" in plan_of(joined)) == is_split
+
+
+def test_the_detail_drops_unruled_facts_at_the_scan_and_shuffles_balances_once(spark, tangled):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(BATCH_JOBS["withholding_detail"](spark, tangled))
+    # Operators are listed from the scans upwards.
+    for table in ("movements", "balances"):
+        below_first_shuffle = re.split(
+            r"\(\d+\) Exchange", plan.partition(f"/{table}.parquet")[2]
+        )[0]
+        assert re.search(
+            r"Left keys \[2\]: \[account#.*\n.*\nJoin type: LeftSemi", below_first_shuffle
+        )
+    assert not re.search(r"hashpartitioning\([^)]*party_id#[^)]*closing#", plan)
+
+
+@pytest.mark.parametrize("name", ["join_parties", "join_companies", "join_balances"])
+def test_copies_a_hot_company_and_null_parties_spread_over_tasks(spark, tangled, as_if_large, name):
+    lines = spark.range(0, 24_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0L, id) AS movement_id",
+        "if(id % 3 < 2, 101L, id) AS company_id",
+        "14L AS chart_id",
+        "'251905050002' AS account",
+        "if(id % 3 = 0, 2L, if(id % 2 = 0, NULL, id)) AS party_id",
+        "202407 AS period",
+        "1.00 AS amount",
+    )
+    joined = STEPS[name](spark, Ledger(spark, tangled, movements=lines))
+    per_task = rows(joined.select("*", F.spark_partition_id().alias("task")), "task")
+    assert per_task.total() >= 24_000 and max(per_task.values()) < 0.1 * per_task.total()
