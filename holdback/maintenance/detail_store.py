@@ -4,27 +4,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from holdback.operators.aggregates import distinct_keys, sum_movements
+from holdback.operators.aggregates import DETAIL_GROUP, distinct_keys, sum_movements
 from holdback.plans.detail import (
     MULTI_PERIOD_COLUMNS,
     all_filers_scope,
-    apply_rules,
     detail_groups,
     filer_scope,
     report_layout,
+    taxed_groups,
 )
 from holdback.settings import Settings
 from holdback.sources.ledger import Ledger
 from holdback.storage.scratch import materialize, temporary_tables
-from holdback.storage.tables import Step, VersionedTable
+from holdback.storage.tables import KeyedTable, Step
 
 
 class DetailStore:
     """The detail stored by period, beside the sums of movements that it is worked out from.
 
-    Earlier lines are never read again: a delivery is summed on its own and added to the periods it
-    touches. A row that is settled leaves the detail, but its sum is kept, because a later line must
-    start from it. ``ledger`` supplies every table other than the movements.
+    Earlier lines are never read again: a delivery is summed on its own, and only the sums and rows
+    that it changes are written. A row that is settled leaves the detail, but its sum is kept,
+    because a later line must start from it. ``ledger`` supplies every table other than the
+    movements.
     """
 
     def __init__(
@@ -39,36 +40,36 @@ class DetailStore:
         self._scope = scope
         self._layout = layout
 
-    def table(self) -> VersionedTable:
-        """The stored detail as it stands now."""
-        return VersionedTable(self._ledger.spark, f"{self._root}/detail")
-
     def read(self) -> DataFrame:
         """The detail of all lines delivered so far."""
-        return self.table().read()
+        return self._layout(self._table("detail").read())
 
     def apply(self, movements: DataFrame, delivery: Step) -> None:
         """Merge a delivery of lines. Applying it again only finishes what a stop left undone."""
-        sums = VersionedTable(self._ledger.spark, f"{self._root}/sums")
+        sums = self._table("sums")
         if not sums.has_applied(delivery):
             self._add(sums, movements, delivery)
         self._catch_up(sums)
 
-    def _add(self, sums: VersionedTable, movements: DataFrame, delivery: Step) -> None:
-        rows = detail_groups(self._scope(self._ledger.replace(movements=movements)))
+    def _table(self, name: str) -> KeyedTable:
+        root = f"{self._root}/{name}"
+        return KeyedTable(self._ledger.spark, root, DETAIL_GROUP, divide_by="period")
+
+    def _add(self, sums: KeyedTable, movements: DataFrame, delivery: Step) -> None:
         with temporary_tables(self._ledger.spark):
-            if sums.parts:
+            rows = detail_groups(self._scope(self._ledger.replace(movements=movements)))
+            if sums.exists():
                 added = materialize(rows)
-                touched = [row.period for row in distinct_keys(added, "period").collect()]
-                rows = sum_movements(sums.read(touched).unionByName(added), amount="moved")
-            sums.replace_parts(rows, "period", delivery)
+                periods = [row.period for row in distinct_keys(added, "period").collect()]
+                earlier = sums.read(added.select(*DETAIL_GROUP), periods)
+                rows = sum_movements(earlier.unionByName(added), amount="moved")
+            sums.upsert(rows, delivery)
 
-    def _catch_up(self, sums: VersionedTable) -> None:
-        detail, step = self.table(), Step("sums", sums.version)
+    def _catch_up(self, sums: KeyedTable) -> None:
+        detail, step = self._table("detail"), Step("sums", sums.log.version)
         if not detail.has_applied(step):
-            periods = sums.changed_since(detail.last_applied(step.origin))
-            rows = self._layout(apply_rules(sums.read(periods), self._ledger))
-            detail.replace_parts(rows, "period", step, outdated=periods)
+            changed = sums.changed_since(detail.log.last_applied(step.origin))
+            detail.upsert(taxed_groups(changed, self._ledger), step, remove_if="balance = 0")
 
 
 def multi_period_store(ledger: Ledger, settings: Settings, output: str) -> DetailStore:

@@ -6,8 +6,10 @@ a job can read the table that it is replacing, and nothing is ever deleted. One
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +42,6 @@ class VersionedTable:
         """The folder under the root that holds each part. Any other data folder is outdated."""
         return dict(self._state["parts"])
 
-    def changed_since(self, version: int) -> list[str]:
-        """The parts that have been written after a version."""
-        earlier = self._state_at(version)["parts"]
-        return [name for name, folder in self.parts.items() if earlier.get(name) != folder]
-
     def last_applied(self, origin: str) -> int:
         """The number of the last step from an origin, or -1."""
         return self._state["applied"].get(origin, -1)
@@ -52,12 +49,12 @@ class VersionedTable:
     def has_applied(self, step: Step) -> bool:
         return self.last_applied(step.origin) >= step.number
 
-    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the named parts."""
         if not self.version:
             raise InputError(f"nothing has been stored at {self.root} yet")
         stored = self.parts
-        names = stored if parts is None else stored.keys() & {str(part) for part in parts}
+        names = stored if parts is None else parts
         schema = StructType.fromJson(self._state["schema"])
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{stored[n]}" for n in names))
 
@@ -65,26 +62,30 @@ class VersionedTable:
         """Make these rows the whole table."""
         self._commit({"all": self._write(rows)}, rows, step)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add these rows as a further part."""
-        self._commit({**self.parts, f"added-{self.version + 1}": self._write(rows)}, rows, step)
-
-    def replace_parts(
-        self, rows: DataFrame, column: str, step: Step | None = None, outdated: Sequence[str] = ()
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        divide_by: str | None = None,
+        outdated: Sequence[str] = (),
     ) -> None:
-        """Replace the parts named by the values that an integer column takes in these rows.
+        """Add these rows, in place of the ``outdated`` parts, as a part ``<division>@<version>``.
 
-        The ``outdated`` parts leave the table even if no row takes their place.
+        With ``divide_by``, each value of that integer column is a division and gets its own part.
         """
-        gathered = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
-        folder = self._write(gathered, partition_by="part")
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in SharedPath(self.spark, f"{self.root}/{folder}").names()
-            if name.startswith("part=")
-        }
+        if divide_by:
+            gathered = rows.withColumn("part", F.col(divide_by)).hint("rebalance", "part")
+            folder = self._write(gathered, partition_by="part")
+            written = {
+                name.removeprefix("part="): f"{folder}/{name}"
+                for name in SharedPath(self.spark, f"{self.root}/{folder}").names()
+                if name.startswith("part=")
+            }
+        else:
+            written = {"all": self._write(rows)}
         kept = {name: folder for name, folder in self.parts.items() if name not in outdated}
-        self._commit(kept | written, rows, step)
+        added = {f"{division}@{self.version + 1}": folder for division, folder in written.items()}
+        self._commit(kept | added, rows, step)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{self.version + 1}-{uuid4().hex}"
@@ -119,42 +120,70 @@ class VersionedTable:
 class KeyedTable:
     """A table with one row per key, where a step costs only as much as the rows that it changes.
 
-    Changes are appended and the newest of a key wins on reading. After ``max_parts`` steps they
-    are folded into one part, which keeps reading cheap.
+    Changes are appended and the newest of a key wins on reading. Beyond ``max_parts`` steps they
+    are folded into one part, which keeps reading cheap. ``divide_by`` names an integer column that
+    never changes for a key; each of its values is then stored, read and folded apart.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], max_parts: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        max_parts: int = 16,
+        divide_by: str | None = None,
     ) -> None:
-        self._log = VersionedTable(spark, root)
+        self.log = VersionedTable(spark, root)
         self._keys = list(keys)
         self._max_parts = max_parts
+        self._divide_by = divide_by
 
     def exists(self) -> bool:
-        return self._log.version > 0
+        return self.log.version > 0
 
     def has_applied(self, step: Step) -> bool:
-        return self._log.has_applied(step)
+        return self.log.has_applied(step)
 
     def upsert(self, changes: DataFrame, step: Step, remove_if: str = "false") -> None:
         """Insert or replace one row per key, or remove the key if its row meets ``remove_if``."""
         if self.has_applied(step):
             return
         stamped = changes.selectExpr(
-            "*", f"({remove_if}) <=> true AS _removed", f"{self._log.version + 1}L AS _version"
+            "*", f"({remove_if}) <=> true AS _removed", f"{self.log.version + 1}L AS _version"
         )
-        if len(self._log.parts) < self._max_parts:
-            self._log.append(stamped, step)
-        else:
-            self._log.replace(self._newest(self._log.read().unionByName(stamped)), step)
+        self.log.append(stamped, step, self._divide_by)
+        crowded = [own for own in self._divisions().values() if len(own) > self._max_parts]
+        if parts := list(chain(*crowded)):
+            self.log.append(self._newest(self.log.read(parts)), None, self._divide_by, parts)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``'s key columns."""
-        log = self._log.read()
+    def read(
+        self, matching: DataFrame | None = None, divisions: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``matching``'s key columns.
+
+        Null agrees with null. With ``divisions``, the files of all others stay unread.
+        """
+        stored = self._divisions()
+        log = self.log.read(
+            None if divisions is None else chain(*(stored[str(d)] for d in divisions))
+        )
         if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi").select(*log.columns)
+            wanted = matching.select(F.struct("*").alias("_wanted"))
+            log = log.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
         return self._newest(log).drop("_removed", "_version")
 
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows that have been inserted or replaced after a version of the log."""
+        later = [name for name in self.log.parts if int(name.partition("@")[2]) > version]
+        changes = self.log.read(later).where(F.col("_version") > version)
+        return self._newest(changes).drop("_removed", "_version")
+
+    def _divisions(self) -> defaultdict[str, list[str]]:
+        parts = defaultdict(list)
+        for name in self.log.parts:
+            parts[name.partition("@")[0]].append(name)
+        return parts
+
     def _newest(self, log: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in log.columns if column not in self._keys))
         newest = log.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("newest"))
