@@ -25,10 +25,9 @@ from holdback.sinks.datasets import (
     write_reports,
 )
 from holdback.sinks.workbooks import Sheet, write_workbooks
-from holdback.sources.inbox import file_name, read_folder
 from holdback.sources.ledger import Source, open_ledger
-from holdback.sources.workbooks import read_saved_sheet
-from holdback.storage.scratch import output_folder
+from holdback.sources.workbooks import read_saved_sheets
+from holdback.storage.scratch import materialize, output_folder
 
 DETAIL_SHEET = "Generico_Datos"
 SUMMARY_SHEET = "Generico_Consolidado"
@@ -70,23 +69,24 @@ def monthly_close_workbooks(
 ) -> DataFrame:
     """Save one workbook per company, with its detail and its summary, and list what each holds."""
     ledger = open_ledger(spark, source)
-    detail = Sheet(DETAIL_SHEET, withholding_detail(spark, ledger, settings), DETAIL_HEADERS)
-    summary = Sheet(SUMMARY_SHEET, company_summary(spark, ledger, settings), SUMMARY_HEADERS)
+    reports = withholding_detail(spark, ledger, settings), company_summary(spark, ledger, settings)
     folder = report_folder(output_folder(spark, output, "close"), "workbooks", settings.period)
-    books = write_workbooks([detail, summary], "company_id", folder, "company")
+    books, detail, summary = save_company_workbooks(*reports, folder)
+    held = _contents("file_path", books, detail, summary)
+    return books.join(held, "file_path").drop("file_path")
 
-    files = read_folder(spark, folder)
 
-    def saved(sheet: Sheet, *columns: str) -> DataFrame:
-        # The company's cell is never blank, so rows without amounts are still seen.
-        schema = sheet.rows.select("company_id", *columns).schema
-        rows = read_saved_sheet(files, sheet.name, sheet.headers, schema)
-        return rows.withColumn("file_name", file_name())
-
-    held = _contents(
-        "file_name", books, saved(detail, "base", "withheld"), saved(summary, "balance")
+def save_company_workbooks(
+    detail: DataFrame, summary: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Save a two-sheet workbook per company. Returns the files, and both reports as saved."""
+    sheets = Sheet(DETAIL_SHEET, detail, DETAIL_HEADERS), Sheet(
+        SUMMARY_SHEET, summary, SUMMARY_HEADERS
     )
-    return books.join(held, "file_name").select("company_id", *held.columns)
+    books = write_workbooks(sheets, "company_id", folder, "company")
+    saved = materialize(read_saved_sheets(books, {sheet.name: sheet.schema for sheet in sheets}))
+    names = (sheet.name for sheet in sheets)
+    return books, *(saved.dropna(subset=name).select("file_path", f"{name}.*") for name in names)
 
 
 def close_backfill(

@@ -4,7 +4,7 @@ The inbox is the ledger's ``inbox_files`` table. To use a real folder instead, p
 ``Ledger(spark, location, inbox_files=read_folder(spark, folder))`` as the source.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.errors import InputError
@@ -15,9 +15,9 @@ from holdback.schemas import PAYABLES_HEADERS
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import report_folder, write_reports
 from holdback.sinks.workbooks import Sheet, write_workbooks
-from holdback.sources.inbox import file_name, read_folder, select_files
+from holdback.sources.inbox import describe_files, file_name, select_files
 from holdback.sources.ledger import Source, open_ledger
-from holdback.sources.workbooks import read_saved_sheet, workbook_scan
+from holdback.sources.workbooks import workbook_scan
 from holdback.storage.scratch import materialize, output_folder
 from holdback.xlsx import MAX_ROWS
 
@@ -36,7 +36,7 @@ def scan_payables(files: DataFrame, settings: Settings) -> DataFrame:
     """The typed lines of the given workbooks, and a row with a ``problem`` for each without any.
 
     Text in a number column counts as a number if it is plainly one. Any other text gives null and
-    adds to the line's ``bad_cells``.
+    adds to the line's ``bad_cells``. Empty text, as a formula may leave, is a blank cell.
     """
     cells = workbook_scan(files, settings.payables_sheet, TITLE_ROWS, INPUT_HEADERS)
     numbers = {name: _number(F.col(name)) for name in ("party_tax_id", "amount", "account")}
@@ -65,11 +65,6 @@ def usable_lines(scan: DataFrame) -> DataFrame:
     return scan.where("problem IS NULL AND bad_cells = 0").select(*INPUT_HEADERS)
 
 
-def content_digest() -> Column:
-    """What identifies a file's bytes, so that the bytes themselves need not be shuffled."""
-    return F.sha2("file_bytes", 256).alias("digest")
-
-
 def first_copies(files: DataFrame) -> DataFrame:
     """The path of each ``digest``'s ``original``: the oldest file, then the first by name."""
     first = F.min(F.struct("modified_at", "file_path"))["file_path"]
@@ -81,19 +76,13 @@ def select_payables_files(
 ) -> DataFrame:
     """The inbox's payables workbooks. ``copy_of`` marks a copy that would be counted again."""
     selected = select_files(open_ledger(spark, source).inbox_files, settings.payables_file_marker)
-    listed = materialize(
-        selected.select(
-            "file_path",
-            file_name().alias("file_name"),
-            "modified_at",
-            F.length("file_bytes").cast("long").alias("size_bytes"),
-            content_digest(),
-        )
-    )
-    return (
-        listed.join(as_lookup(first_copies(listed)), "digest")
-        .withColumn("copy_of", F.nullif("original", "file_path"))
-        .drop("digest", "original")
+    listed = materialize(describe_files(selected))
+    return listed.join(as_lookup(first_copies(listed)), "digest").select(
+        "file_path",
+        file_name().alias("file_name"),
+        "modified_at",
+        "size_bytes",
+        F.nullif("original", "file_path").alias("copy_of"),
     )
 
 
@@ -140,28 +129,30 @@ def payables_workbook_report(
     output: str | None = None,
     max_rows: int = MAX_ROWS,
 ) -> DataFrame:
-    """Compute the payables detail from the inbox, save it as workbooks and return what they hold.
+    """Compute the payables detail from the inbox, save it as workbooks and return the rows saved.
 
     The rows are sorted and go on in a further workbook whenever a sheet is full. Unusable files
     and bad lines add nothing and are recorded in the report ``payables_set_aside``.
     """
     ledger = open_ledger(spark, source)
     selected = select_files(ledger.inbox_files, settings.payables_file_marker)
-    scan = materialize(scan_payables(selected, settings))
-    scanned = scan.count()
+    counted = Observation()
+    scan = materialize(scan_payables(selected, settings).observe(counted, F.expr("count(*) AS n")))
+    scanned = counted.get.get("n")
     if not scanned:
         raise InputError(f"no file in the inbox has '{settings.payables_file_marker}' in its name")
     root = output_folder(spark, output, "payables")
     write_reports({"payables_set_aside": set_aside(scan)}, root, settings.period)
 
-    detail = payables_detail(spark, ledger.replace(payables=usable_lines(scan)), settings)
+    lines = ledger.replace(payables=usable_lines(scan))
+    detail = materialize(payables_detail(spark, lines, settings))
     # The report has at most one row for each line, so a small inbox needs no numbering.
     parts = detail.withColumn("part", F.lit(1)) if scanned < max_rows else _split(detail, max_rows)
     folder = report_folder(root, "payables_workbooks", settings.period)
     sheet = Sheet(REPORT_SHEET, parts, PAYABLES_HEADERS)
-    write_workbooks([sheet], "part", folder, "payables", always=[1], max_rows=max_rows)
-    saved = read_saved_sheet(read_folder(spark, folder), sheet.name, sheet.headers, detail.schema)
-    return saved.drop("file_path")
+    fits = max_rows <= MAX_ROWS
+    write_workbooks([sheet], "part", folder, "payables", always=[1], known_to_fit=fits)
+    return detail
 
 
 def _split(detail: DataFrame, max_rows: int) -> DataFrame:

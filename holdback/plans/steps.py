@@ -62,10 +62,8 @@ def write_workbooks(spark: SparkSession, source: Source, output: str | None = No
     dealt = register.withColumn("part", F.pmod(F.xxhash64("party_id"), books))
     sheet = workbook_sink.Sheet("parties", dealt, {column: column for column in register.columns})
     folder = f"{output_folder(spark, output, 'steps')}/parties"
-    workbook_sink.write_workbooks([sheet], "part", folder, "parties")
-    files = inbox.read_folder(spark, folder)
-    saved = workbooks.read_saved_sheet(files, sheet.name, sheet.headers, register.schema)
-    return saved.drop("file_path")
+    books = workbook_sink.write_workbooks([sheet], "part", folder, "parties")
+    return workbooks.read_saved_sheets(books, {sheet.name: register.schema}).select("parties.*")
 
 
 def project(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -122,13 +120,13 @@ def drop_zero_balances(spark: SparkSession, source: Source) -> DataFrame:
 def join_parties(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its party."""
     ledger = open_ledger(spark, source)
-    return _in_front(joins.join_parties(_lines(ledger), ledger.parties))
+    return _in_front(joins.join_parties(_lines(ledger), ledger.parties, skewed=True))
 
 
 def join_companies(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with its company."""
     ledger = open_ledger(spark, source)
-    return _in_front(joins.join_companies(_lines(ledger), ledger.companies))
+    return _in_front(joins.join_companies(_lines(ledger), ledger.companies, skewed=True))
 
 
 def join_accounts(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,7 +138,7 @@ def join_accounts(spark: SparkSession, source: Source) -> DataFrame:
 def join_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with each stored balance of its key."""
     ledger = open_ledger(spark, source)
-    return _in_front(joins.join_balances(_lines(ledger), ledger.balances))
+    return _in_front(joins.join_balances(_lines(ledger), ledger.balances, skewed=True))
 
 
 def keep_ruled(spark: SparkSession, source: Source) -> DataFrame:

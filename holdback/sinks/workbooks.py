@@ -8,16 +8,16 @@ from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from holdback.errors import SheetLimitError
 from holdback.operators.sizing import spread
 from holdback.storage.files import SharedPath
 from holdback.storage.publish import replacing
 from holdback.storage.scratch import materialize
+from holdback.storage.task_files import TaskFiles
 from holdback.xlsx import MAX_ROWS, write_workbook
 
 
@@ -29,6 +29,10 @@ class Sheet:
     rows: DataFrame
     headers: Mapping[str, str]
 
+    @property
+    def schema(self) -> StructType:
+        return self.rows.select(*self.headers).schema
+
 
 def write_workbooks(
     sheets: Sequence[Sheet],
@@ -37,7 +41,7 @@ def write_workbooks(
     stem: str,
     *,
     always: Sequence[int] = (),
-    max_rows: int = MAX_ROWS,
+    known_to_fit: bool = False,
 ) -> DataFrame:
     """Save ``<stem>-<value>.xlsx`` for each value of the integer column ``by`` and in ``always``.
 
@@ -45,18 +49,24 @@ def write_workbooks(
     takes its name only once it is whole, so a lost task can simply run again. When all are saved,
     they together replace the earlier ``folder``.
 
-    Returns ``by`` and ``file_name`` of the current workbooks.
+    The rows are stored and counted first, to fail early if a sheet is too long. A caller whose rows
+    are stored already, and cut to size, can spare that with ``known_to_fit``.
+
+    Returns ``by``, ``file_name`` and ``file_path`` of the current workbooks.
     """
     spark = sheets[0].rows.sparkSession
-    rows = materialize(reduce(DataFrame.union, (_as_cells(s, n, by) for n, s in enumerate(sheets))))
-    too_long = rows.groupBy("book", "sheet").count().where(F.col("count") >= max_rows).first()
-    if too_long:
-        raise SheetLimitError(
-            f"sheet {sheets[too_long['sheet']].name} for {by} {too_long['book']} needs"
-            f" {too_long['count'] + 1:,} rows, but a sheet holds {max_rows:,}"
-        )
-
-    wanted = spark.range(1).select(F.explode(F.lit(list(always)).cast("array<long>")))
+    rows = reduce(DataFrame.union, (_as_cells(sheet, n, by) for n, sheet in enumerate(sheets)))
+    if not known_to_fit:
+        rows = materialize(rows)
+        if long := rows.groupBy("book", "sheet").count().where(F.col("count") >= MAX_ROWS).first():
+            raise SheetLimitError(
+                f"sheet {sheets[long['sheet']].name} for {by} {long['book']} needs"
+                f" {long['count'] + 1:,} rows, but a sheet holds {MAX_ROWS:,}"
+            )
+
+    wanted = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(always)).cast("array<long>"))
+    )
     books = rows.select("book").union(wanted).distinct()
     headers = F.posexplode(F.lit([list(sheet.headers.values()) for sheet in sheets]))
     name = F.format_string("%s-%d.xlsx", F.lit(stem), "book").alias("file_name")
@@ -68,8 +78,9 @@ def write_workbooks(
     with replacing(spark, folder) as draft:
         target = SharedPath(spark, draft)
         target.make_folder()
-        _save(in_file_order, sheets, target.uri())
-    return books.select(F.col("book").alias(by), name)
+        _save(in_file_order, sheets, target.address())
+    path = F.concat(F.lit(f"{SharedPath(spark, folder).address()}/"), name).alias("file_path")
+    return books.select(F.col("book").alias(by), name, path)
 
 
 def _as_cells(sheet: Sheet, number: int, by: str) -> DataFrame:
@@ -82,19 +93,16 @@ def _as_cells(sheet: Sheet, number: int, by: str) -> DataFrame:
     )
 
 
-def _save(in_file_order: DataFrame, sheets: Sequence[Sheet], folder_uri: str) -> None:
+def _save(in_file_order: DataFrame, sheets: Sequence[Sheet], address: str) -> None:
     """Stream each task's sorted rows into files, starting a new file where the name changes."""
     names = [sheet.name for sheet in sheets]
-    numeric = [
-        [isinstance(sheet.rows.schema[column].dataType, NumericType) for column in sheet.headers]
-        for sheet in sheets
-    ]
+    numeric = [[isinstance(f.dataType, NumericType) for f in sheet.schema] for sheet in sheets]
 
     def typed_cells(row: dict) -> Iterator[tuple]:
         return zip(row["cells"], (row["is_data"] and flag for flag in numeric[row["sheet"]]))
 
     def save_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+        files, folder = TaskFiles().locate(address)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, book in groupby(rows, itemgetter("file_name")):
             draft = f"{folder}/.{name}.{uuid4().hex}.tmp"

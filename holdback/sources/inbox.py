@@ -1,27 +1,87 @@
-"""Files as rows: a path, the time of the last change and the content."""
+"""Files as rows: a path, the time of the last change and, in a table, the content.
 
+The rows of a real folder have no ``file_bytes``. A task opens such a file when it comes to read it,
+so a file that a job does not select is never opened.
+"""
+
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdback.errors import InputError
+from holdback.operators.sizing import reads_little, spread
 from holdback.storage.files import SharedPath
+from holdback.storage.scratch import materialize
+from holdback.storage.task_files import TaskFiles, file_contents
+
+_ENTRIES = "file_path string, modified_at timestamp, is_folder boolean"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A real folder and its subfolders in the shape of the ``inbox_files`` table.
+    """Every file in a real folder and its subfolders, whatever its name or length.
 
-    Spark passes over files of no length and names that start with a dot or an underscore.
+    The result can take the place of ``inbox_files``. Executors list the folders, level by level.
     """
-    if not SharedPath(spark, folder).exists():
+    root = SharedPath(spark, folder)
+    if not root.exists():
         raise InputError(f"there is no folder {folder}")
-    return as_inbox(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True))
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(root.address()))
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(_entries(folders.toDF("file_path"))))
+        folders = spread(levels[-1].where("is_folder").select("file_path"), "file_path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
+def _entries(folders: DataFrame) -> DataFrame:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = TaskFiles()
+        for address in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            files, path = stores.locate(address)
+            if found := files.get_file_info(FileSelector(path)):
+                yield pa.record_batch(
+                    {
+                        "file_path": [f"{address.rstrip('/')}/{e.base_name}" for e in found],
+                        "modified_at": pa.array(
+                            [e.mtime for e in found], pa.timestamp("us", "UTC")
+                        ),
+                        "is_folder": [e.type == FileType.Directory for e in found],
+                    }
+                )
+
+    return folders.mapInArrow(list_folders, _ENTRIES)
+
+
+def holds_content(files: DataFrame) -> bool:
+    return "file_bytes" in files.columns
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files out to all cores. The bytes of a large table stay in the tasks that scan them."""
+    files = files.select("file_path", *["file_bytes"] * holds_content(files))
+    return files if holds_content(files) and not reads_little(files) else spread(files, "file_path")
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """``file_path``, ``modified_at``, ``size_bytes`` and a ``digest`` that identifies the bytes."""
+    if holds_content(files):
+        size, digest = "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS digest"
+        return files.selectExpr("file_path", "modified_at", size, digest)
 
+    @F.arrow_udf("size_bytes bigint, digest string")
+    def measure(paths: pa.Array) -> pa.Array:
+        contents = (
+            content for _, content in file_contents([pa.record_batch({"file_path": paths})])
+        )
+        measured = [(len(content), hashlib.sha256(content).hexdigest()) for content in contents]
+        return pa.array(measured, pa.struct({"size_bytes": pa.int64(), "digest": pa.string()}))
 
-def as_inbox(binary_files: DataFrame) -> DataFrame:
-    """Rename the columns of Spark's ``binaryFile`` source to those of ``inbox_files``."""
-    return binary_files.selectExpr(
-        "path AS file_path", "modificationTime AS modified_at", "content AS file_bytes"
-    )
+    measured = spread(files, "file_path").withColumn("content", measure("file_path"))
+    return measured.select("file_path", "modified_at", "content.*")
 
 
 def file_name(path: Column | str = "file_path") -> Column:

@@ -1,13 +1,15 @@
 """Many workbooks read in parallel as one table."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdback.operators.sizing import spread
+from holdback.sources.inbox import spread_files
+from holdback.storage.task_files import file_contents
 from holdback.xlsx import NoSuchSheet, read_sheet
 
 _ROWS_PER_BATCH = 10_000
@@ -20,7 +22,8 @@ def workbook_scan(
 
     ``columns`` maps each column's name to its header; of a repeated header the leftmost counts.
     The result has ``file_path``, ``problem``, ``row_no`` and, for each column, a struct of the
-    cell's ``text`` and whether it ``is_number``. Rows with none of the cells filled are left out.
+    cell's ``text`` and whether it ``is_number``. Rows with none of the cells filled are left out,
+    and empty text fills no cell.
 
     A file without rows appears once, with a null ``row_no`` and one of the problems 'unreadable',
     'no_sheet', 'missing_header' or 'empty'. No file's content stops the job.
@@ -36,41 +39,39 @@ def workbook_scan(
         }
     )
 
-    def read_file(content: bytes) -> tuple[str | None, list[tuple]]:
-        # Damage may show only at a file's end, so its rows are held back until then. The format's
-        # limit on rows bounds how many those are.
-        positions, rows = [None], []
-        try:
+    def read_file(path: str, content: bytes) -> list[pa.RecordBatch]:
+        positions = [None]
+
+        def filled_rows() -> Iterator[tuple]:
             for row_no, cells in read_sheet(content, sheet):
                 if row_no == skip_rows + 1:
                     found = {cells[column][0]: column for column in sorted(cells, reverse=True)}
-                    positions = [found.get(header) for header in headers]
-                elif any(position in cells for position in positions):
-                    picked = (cells.get(position, (None, False)) for position in positions)
-                    rows.append((row_no, *zip(*picked)))
+                    positions[:] = [found.get(header) for header in headers]
+                else:
+                    texts, numbers = zip(*[cells.get(at, (None, False)) for at in positions])
+                    if any(texts):
+                        yield path, None, row_no, texts, numbers
+
+        try:
+            # Damage may show only at a file's end, so its rows are held back, packed, until then.
+            packed = [pack(rows) for rows in batched(filled_rows(), _ROWS_PER_BATCH)]
+            problem = "missing_header" if None in positions else None if packed else "empty"
         except NoSuchSheet:
-            return "no_sheet", []
+            problem = "no_sheet"
         except MemoryError:
             raise
         except Exception:
-            return "unreadable", []
-        if None in positions:
-            return "missing_header", []
-        return (None if rows else "empty"), rows
+            problem = "unreadable"
+        return [pack([(path, problem, None, None, None)])] if problem else packed
+
+    def pack(rows: Sequence[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*rows)), schema=layout)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                problem, rows = read_file(content.as_py())
-                pending.extend((path, problem, *row) for row in rows or [(None, None, None)])
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield pa.record_batch(list(zip(*pending)), schema=layout)
-                    pending = []
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), schema=layout)
-
-    rows = spread(files.select("file_path", "file_bytes"), "file_path").mapInArrow(
+        for path, content in file_contents(batches):
+            yield from read_file(path, content)
+
+    rows = spread_files(files).mapInArrow(
         read_files,
         "file_path string, problem string, row_no int, texts array<string>, numbers array<boolean>",
     )
@@ -81,16 +82,35 @@ def workbook_scan(
     return rows.selectExpr("file_path", "problem", "row_no", *cells)
 
 
-def read_saved_sheet(
-    files: DataFrame, sheet: str, headers: Mapping[str, str], schema: StructType
-) -> DataFrame:
-    """The typed rows of a sheet that this library saved, each with its ``file_path``.
+def read_saved_sheets(files: DataFrame, sheets: Mapping[str, StructType]) -> DataFrame:
+    """The typed rows of workbooks that this library saved, opening each file once.
 
-    Damage to such a file is a failure, not something to pass over.
+    ``sheets`` gives each sheet's columns in order. The result has ``file_path`` and a struct named
+    after each sheet, null in the rows of the others. Damage to such a file is a failure.
     """
-    rows = workbook_scan(files, sheet, 0, {name: headers[name] for name in schema.names})
-    damaged = F.raise_error(F.format_string("saved workbook %s: %s", "file_path", "problem"))
-    is_row = F.when(F.col("problem") != "empty", damaged).otherwise(F.isnull("problem"))
-    return rows.where(is_row).select(
-        "file_path", *(F.col(f.name)["text"].cast(f.dataType).alias(f.name) for f in schema)
+    widths = {name: len(schema) for name, schema in sheets.items()}
+    layout = pa.schema(
+        {"file_path": pa.string(), "sheet": pa.string(), "cells": pa.list_(pa.string())}
+    )
+
+    def data_rows(path: str, content: bytes) -> Iterator[tuple]:
+        try:
+            for name, width in widths.items():
+                for _, cells in islice(read_sheet(content, name), 1, None):
+                    yield path, name, [cells.get(at + 1, (None,))[0] for at in range(width)]
+        except Exception as error:
+            raise OSError(f"saved workbook {path}: unreadable") from error
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for file in file_contents(batches) for row in data_rows(*file))
+        for some in batched(rows, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=layout)
+
+    def typed(name: str, schema: StructType) -> Column:
+        cells = (F.col("cells")[at].cast(f.dataType).alias(f.name) for at, f in enumerate(schema))
+        return F.when(F.col("sheet") == name, F.struct(*cells)).alias(name)
+
+    rows = spread_files(files).mapInArrow(
+        read_files, "file_path string, sheet string, cells array<string>"
     )
+    return rows.select("file_path", *(typed(name, schema) for name, schema in sheets.items()))

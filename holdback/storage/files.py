@@ -21,9 +21,10 @@ class SharedPath:
         """The time of the last change, in milliseconds."""
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def uri(self) -> str:
-        """The full address, which means the same on every machine."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+    def address(self) -> str:
+        """The full address, which means the same on every machine. Nothing in it is escaped."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
     def names(self) -> list[str]:
         """The names of the entries directly inside a folder."""

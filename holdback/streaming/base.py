@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -11,7 +12,6 @@ from holdback.schemas import TABLE_SCHEMAS
 from holdback.session import session_options
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
-from holdback.sources.inbox import as_inbox
 from holdback.sources.ledger import Ledger
 from holdback.storage.files import SharedPath
 from holdback.storage.tables import KeyedTable, Step
@@ -36,11 +36,14 @@ def watch_table(
     return reader.schema(TABLE_SCHEMAS[table]).parquet(folder)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The files of any kind that arrive under a folder, as a stream shaped like ``inbox_files``."""
-    reader = spark.readStream.options(**_WATCH, maxFilesPerTrigger=files_per_batch)
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    return as_inbox(reader.load(folder, "binaryFile", schema))
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream whose every batch is one row that names a ``folder`` for the job to list.
+
+    Spark's own file source would pass over empty files and names that start with a dot or an
+    underscore, and would load every file before its name could be tested.
+    """
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(F.lit(folder).alias("folder"))
 
 
 class StreamJob(ABC):
@@ -103,20 +106,25 @@ class RunningAggregate(StreamJob):
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, so that a repeated batch replaces itself."""
+    """An append-only table with one folder per batch, so that a repeated batch replaces itself.
+
+    A batch is written as a draft and enters by one rename, so a write that died is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str) -> None:
         self._spark = spark
         self._root = root
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        return store_table(rows.select(*self._schema.names), self._root, f"batch={batch_id}")
+        rows = rows.select(*self._schema.names)
+        return store_table(rows, self._root, f"batch={batch_id}", partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
         SharedPath(self._spark, self._root).make_folder()
         schema = StructType([*self._schema, StructField("batch", LongType())])
         rows = self._spark.read.schema(schema).parquet(self._root)
-        return (rows if before is None else rows.where(f"batch < {before}")).drop("batch")
+        rows = rows if before is None else rows.where(f"batch < {before}")
+        return rows.select(*self._schema.names)

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdback.functions.money import total
 from holdback.operators.aggregates import PAYABLES_GROUP, sum_payables
 from holdback.operators.lines import tax_rows
-from holdback.operators.sizing import as_lookup
+from holdback.operators.sizing import broadcast_if_small, reads_little
 from holdback.plans.payables import normalize_payables
-from holdback.plans.payables_inbox import content_digest, first_copies, scan_payables, usable_lines
-from holdback.sources.inbox import select_files
+from holdback.plans.payables_inbox import first_copies, scan_payables, usable_lines
+from holdback.sources.inbox import describe_files, holds_content, read_folder, select_files
 from holdback.storage.scratch import materialize, temporary_tables
 from holdback.storage.tables import KeyedTable, Step
 from holdback.streaming.base import BatchLog, StreamJob
@@ -20,7 +20,8 @@ class PayablesInbox(StreamJob):
     """Adds each new payables workbook to the totals per vendor and withholding account.
 
     A workbook whose bytes have been seen before is skipped without being parsed. :meth:`files`
-    tells what became of every file.
+    tells what became of every file. In a watched folder, a file counts once under its path; one
+    that was unusable, perhaps because it was still being copied, is tried again when it changes.
     """
 
     name = "payables_inbox"
@@ -37,27 +38,47 @@ class PayablesInbox(StreamJob):
         return KeyedTable(self.spark, f"{self.root}/table", PAYABLES_GROUP)
 
     def _file_log(self) -> BatchLog:
-        schema = "file_path string, digest string, status string, bad_lines bigint"
+        schema = (
+            "file_path string, modified_at timestamp, digest string, status string, bad_lines long"
+        )
         return BatchLog(self.spark, f"{self.root}/files", schema)
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
+        if "folder" in arriving.columns:
+            return arriving.writeStream.foreachBatch(self._look_into_folder)
         files = select_files(arriving, self.settings.payables_file_marker)
         return files.writeStream.foreachBatch(self._apply)
 
+    def _look_into_folder(self, batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(self.spark):
+            present = read_folder(self.spark, batch.first().folder)
+            files = select_files(present, self.settings.payables_file_marker).alias("now")
+            is_known = F.expr(
+                "now.file_path = earlier.file_path"
+                " AND (status = 'read' OR now.modified_at = earlier.modified_at)"
+            )
+            earlier = self._file_log().read(before=batch_id).alias("earlier")
+            if not (new := materialize(files.join(earlier, is_known, "left_anti"))).isEmpty():
+                self._apply(new, batch_id)
+
+    def _scan(self, files: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The lines of the files whose path is wanted, without a shuffle of any file's bytes."""
+        if holds_content(files) and not reads_little(wanted):
+            return scan_payables(files, self.settings).join(wanted, "file_path", "left_semi")
+        chosen = files.join(broadcast_if_small(wanted), "file_path", "left_semi")
+        return scan_payables(chosen, self.settings)
+
     def _apply(self, files: DataFrame, batch_id: int) -> None:
         totals, log, step = self._totals(), self._file_log(), Step(self.name, batch_id)
         if totals.has_applied(step):
             return
         with temporary_tables(self.spark):
-            listed = materialize(files.select("file_path", "modified_at", content_digest()))
+            listed = materialize(describe_files(files))
             seen = log.read(before=batch_id).where("status <> 'copy'")
-            new = (
-                first_copies(listed)
-                .join(seen, "digest", "left_anti")
-                .selectExpr("original AS file_path")
+            new = first_copies(listed).join(seen, "digest", "left_anti")
+            scan = materialize(
+                self._scan(files, materialize(new.select("original").toDF("file_path")))
             )
-            unread = files.join(as_lookup(new), "file_path", "left_semi")
-            scan = materialize(scan_payables(unread, self.settings))
             outcomes = scan.groupBy("file_path", F.expr("nvl(problem, 'read') AS status")).agg(
                 F.expr("count_if(bad_cells > 0) AS bad_lines")
             )

@@ -8,6 +8,7 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
@@ -129,24 +130,26 @@ def write_workbook(
             part = archive.open(f"xl/worksheets/sheet{len(names)}.xml", "w")
             with io.TextIOWrapper(part, encoding="utf-8", newline="") as xml:
                 xml.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>')
-                xml.writelines(_row_xml(row_no, row) for row_no, row in enumerate(rows, start=1))
+                xml.writelines(_rows_xml(rows))
                 xml.write("</sheetData></worksheet>")
         for part_name, xml in _index_parts(names).items():
             archive.writestr(part_name, _PROLOG + xml)
 
 
-def _row_xml(row_no: int, cells: Iterable[Cell | tuple[None, bool]]) -> str:
-    xml = [f'<row r="{row_no}">']
-    for column, (text, is_number) in enumerate(cells, start=1):
-        if text is None:
-            continue
-        xml.append(f'<c r="{_column_letters(column)}{row_no}"')
-        if is_number:
-            xml.append(f"><v>{text}</v></c>")
-        else:
-            safe = escape(_TO_SPELL.sub(lambda match: f"_x{ord(match[0]):04X}_", text))
-            xml.append(f' t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>')
-    return "".join(xml) + "</row>"
+def _rows_xml(rows: Iterable[Iterable[Cell | tuple[None, bool]]]) -> Iterator[str]:
+    letters = cache(_column_letters)
+    for row_no, cells in enumerate(rows, start=1):
+        xml = [f'<row r="{row_no}">']
+        for column, (text, is_number) in enumerate(cells, start=1):
+            if text is None:
+                continue
+            xml.append(f'<c r="{letters(column)}{row_no}"')
+            if is_number:
+                xml.append(f"><v>{text}</v></c>")
+            else:
+                safe = escape(_TO_SPELL.sub(lambda match: f"_x{ord(match[0]):04X}_", text))
+                xml.append(f' t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>')
+        yield "".join(xml) + "</row>"
 
 
 def _index_parts(names: Sequence[str]) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """Reading payables workbooks, sound and damaged. All files here are made up for the test."""
 
+import os
 import re
 from collections import Counter
 from pathlib import Path
@@ -17,9 +18,10 @@ from holdback.plans.payables_inbox import (
 from holdback.plans.steps import workbook_scan
 from holdback.schemas import PAYABLES_HEADERS
 from holdback.sinks.datasets import report_folder
-from holdback.sources.inbox import file_name, read_folder
+from holdback.sources.inbox import read_folder
+from holdback.sources.workbooks import read_saved_sheets
 from holdback.statements import statement
-from tests.compare import assert_matches_sql, rows, run_sql
+from tests.compare import assert_matches_sql, plan_of, rows, run_sql
 from tests.ledgers import FEES, MASTER_TABLES, NEW_YEAR
 from tests.spreadsheets import HEADER, RawCell, payables_workbook, sheets_of, workbook
 
@@ -108,10 +110,38 @@ def test_lines_are_typed_and_what_is_set_aside_is_recorded(spark, inbox, tmp_pat
     assert ("cut off", None, "unreadable", 202501) in recorded
 
 
-def test_which_files_of_a_real_folder_are_seen(spark, tmp_path):
-    for name, content in (("~$lock 100%", b"x"), ("no length", b""), (".hidden", b"x")):
+def test_a_real_folder_and_a_table_of_the_same_files_agree(spark, make_ledger, tmp_path):
+    files = {
+        "_Movimiento AP 100%.xlsx": PLAIN,
+        "_late/.deep/.Movimiento AP #2?.xlsx": FILES["shuffled"],
+        "Movimiento AP of no length.xlsx": b"",
+        "backup.zip": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    assert set(rows(read_folder(spark, str(tmp_path)).select(file_name()))) == {("~$lock 100%",)}
+        os.utime(tmp_path / name, (0, NEW_YEAR.timestamp()))
+    folder = Ledger(spark, inbox_files=read_folder(spark, str(tmp_path)))
+    table = make_ledger(inbox_files=[(f"file://{tmp_path}/{n}", NEW_YEAR, files[n]) for n in files])
+    # Any attempt to open the file that does not match would now fail.
+    (tmp_path / "backup.zip").unlink()
+    for job, count in ((select_payables_files, 3), (payables_workbook_validation, 4)):
+        listed = rows(job(spark, folder))
+        assert listed == rows(job(spark, table)) and listed.total() == count
+
+
+def test_a_large_inbox_is_parsed_where_it_is_scanned(spark, inbox, as_if_large):
+    assert "Exchange" not in plan_of(workbook_scan(spark, inbox))
+
+
+def test_empty_text_is_a_blank_cell(spark, make_ledger):
+    content = payables_workbook((None, None, "", None), ("", "ALFA", 10, ACCOUNT))
+    location = make_ledger(inbox_files=[("Movimiento AP 1", NEW_YEAR, content)])
+    lines = payables_workbook_lines(spark, location)
+    assert by_short_name(lines) == Counter([("1", 4, None, "ALFA", 10, ACCOUNT, 0)])
+
+
+def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="there is no folder"):
         read_folder(spark, f"{tmp_path}/absent")
 
@@ -166,6 +196,8 @@ def test_the_report_equals_the_payables_detail_of_the_usable_lines(
         filled = [len(sheet) - 1 for book in books for sheet in book.values()]
         assert filled == [max_rows - 1] * (count // (max_rows - 1)) + [count % (max_rows - 1)]
         assert list(books[0]["Sheet1"][1].values()) == list(PAYABLES_HEADERS.values())
+        saved = read_saved_sheets(read_folder(spark, str(folder)), {"Sheet1": report.schema})
+        assert rows(saved.select("Sheet1.*")) == rows(report)
 
 
 def test_a_report_without_rows_is_still_saved(spark, make_ledger, tmp_path):
