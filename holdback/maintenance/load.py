@@ -1,5 +1,7 @@
 """Loading raw extracts of ledger lines into a clean table and a quarantine."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from holdback.functions.money import total
 from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Source, open_ledger
 from holdback.storage.files import SharedPath
+from holdback.storage.publish import new_draft
 from holdback.storage.scratch import output_folder
 
 
@@ -16,9 +19,12 @@ def movements_validated_load(
     """Add an extract's new lines to the store, and count all stored lines by period and status.
 
     Usable lines go to ``movements/outcome=clean`` and the rest to ``movements/outcome=quarantine``,
-    both divided by period. Beside its own columns a line keeps its ``status`` and the number of
-    ``repeats`` that its extract held. Lines already stored are passed over, so loading an extract
-    again adds nothing, and completes it if the first attempt was cut short.
+    both divided by load and period. Beside its own columns a line keeps its ``status`` and the
+    number of ``repeats`` that its extract held.
+
+    A load is written as a draft and enters each table by one rename, so the files of a write that
+    died are never read. Lines already stored are passed over: loading an extract again adds
+    nothing, and completes it if the first attempt was cut short.
     """
     ledger = open_ledger(spark, source)
     path = f"{output_folder(spark, output, 'load')}/movements"
@@ -39,10 +45,14 @@ def movements_validated_load(
         .withColumn("outcome", F.expr("if(status = 'loaded', 'clean', 'quarantine')"))
     )
     store = spark.read.schema(lines.schema)
-    if SharedPath(spark, path).exists():
-        lines = lines.join(store.parquet(path), "movement_id", "left_anti")
-    folders = ["outcome", "period"]
-    lines.hint("rebalance", *folders).write.parquet(path, mode="append", partitionBy=folders)
+    SharedPath(spark, path).make_folder()
+    new = lines.join(store.parquet(path), "movement_id", "left_anti")
+    draft, folders = new_draft(path), ["outcome", "period"]
+    new.hint("rebalance", *folders).write.parquet(draft, partitionBy=folders)
+    load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    for table in SharedPath(spark, draft).names():
+        if table.startswith("outcome="):
+            SharedPath(spark, f"{draft}/{table}").move_to(f"{path}/{table}/{load}")
     return (
         store.parquet(path)
         .groupBy("period", "status")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from holdback.functions.money import round_to_thousand, total
 from holdback.functions.periods import utc_date
@@ -15,27 +14,27 @@ from holdback.operators.lines import ruled_withholdings, tax_rows
 from holdback.plans.detail import filer_scope
 from holdback.plans.summary import summary_accounts
 from holdback.schemas import LEDGER_KEY, PARTY_FIELDS, TABLE_SCHEMAS
-from holdback.storage.files import SharedPath
 from holdback.storage.tables import Step
-from holdback.streaming.base import RunningAggregate, StreamJob
+from holdback.streaming.base import BatchLog, RunningAggregate, StreamJob
 
 WEEK_DAYS = 7
 
 
 class MovementIngest(StreamJob):
-    """Appends each withholding line exactly once to a table divided by period.
+    """Appends each withholding line exactly once to a table divided by batch and period.
 
     A copy may come at any later time. Rather than hold every id in the state store for ever, a
-    batch checks its lines against the table itself. That also makes a repeated batch harmless.
+    batch checks its lines against the earlier batches in the table itself.
     """
 
     name = "movement_ingest"
     input_table = "movements"
 
     def read(self) -> DataFrame:
-        SharedPath(self.spark, f"{self.root}/table").make_folder()
-        schema = StructType.fromDDL(TABLE_SCHEMAS[self.input_table])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/table").select(*schema.names)
+        return self._table().read()
+
+    def _table(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/table", TABLE_SCHEMAS[self.input_table])
 
     def _writer(self, arriving: DataFrame) -> DataStreamWriter:
         return tax_rows(arriving, self.settings).writeStream.foreachBatch(self._apply)
@@ -46,12 +45,13 @@ class MovementIngest(StreamJob):
         ).first()
         # A copy has its original's period and id, so most of the table is skipped unread.
         nearby = (
-            self.read()
+            self._table()
+            .read(before=batch_id)
             .where(F.col("period").isin(periods) | F.isnull("period"))
             .where(F.col("movement_id").between(F.lit(low), F.lit(high)))
         )
         new = lines.distinct().join(nearby, "movement_id", "left_anti").hint("rebalance", "period")
-        new.write.parquet(f"{self.root}/table", mode="append", partitionBy="period")
+        self._table().write(new, batch_id, partition_by="period")
 
 
 class LiveDetail(StreamJob):

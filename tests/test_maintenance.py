@@ -2,17 +2,19 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from holdback import DEFAULTS, Ledger
-from holdback.maintenance.detail_store import multi_period_store
+from holdback.maintenance.detail_store import monthly_store, multi_period_store
 from holdback.maintenance.load import movements_validated_load
 from holdback.maintenance.register import party_register_upsert
 from holdback.statements import statement
 from holdback.storage.tables import Step
 from tests.compare import assert_matches_sql, rows
-from tests.ledgers import FEES, MASTER_TABLES, line
+from tests.failures import dying_before_commit
+from tests.ledgers import FEES, GOODS, MASTER_TABLES, line
 
 
 def test_overlapping_and_repeated_extracts_store_each_line_once(spark, tangled, tmp_path):
@@ -49,13 +51,29 @@ def test_a_delivery_settles_and_revives_rows_in_its_own_periods_only(spark, make
     ledger = Ledger(spark, location)
     store = multi_period_store(ledger, DEFAULTS, str(tmp_path))
     deliveries = {"movement_id < 2": [-25], "movement_id = 2": [], "movement_id = 3": [-1]}
-    december_folders = set()
     for delivery, january in {**deliveries, "false": [-1]}.items():
         store.apply(ledger.movements.where(delivery), Step(delivery))
         expected = [(202412, -8), *((202501, balance) for balance in january)]
         assert rows(store.read(), "period", "balance") == Counter(expected)
-        december_folders.add(store.table().parts["202412"])
-    assert len(december_folders) == 1
+    assert len(list(tmp_path.glob("*/detail/data/*/part=202412"))) == 1
+
+
+def test_a_delivery_of_one_line_writes_one_sum_and_one_row(spark, tangled, make_ledger, tmp_path):
+    ledger = Ledger(spark, tangled)
+    store = monthly_store(ledger, DEFAULTS, str(tmp_path))
+    store.apply(ledger.movements, Step("all"))
+    earlier = set(tmp_path.rglob("*.parquet"))
+    one_line = make_ledger(movements=[line(9000, -1, company_id=102, account=GOODS, party_id=77)])
+    store.apply(Ledger(spark, one_line).movements, Step("one"))
+    written = set(tmp_path.rglob("*.parquet")) - earlier
+    assert [pq.read_metadata(path).num_rows for path in written] == [1, 1]
+
+
+def test_a_load_that_died_while_writing_stores_each_line_once(spark, tangled, tmp_path):
+    with dying_before_commit(tmp_path):
+        movements_validated_load(spark, tangled, output=str(tmp_path))
+    stored = movements_validated_load(spark, tangled, output=str(tmp_path))
+    assert_matches_sql(stored, tangled, statement("movements_validated_load"))
 
 
 def test_a_delivery_that_stopped_halfway_is_finished_and_not_doubled(spark, tangled, tmp_path):
