@@ -65,6 +65,16 @@ def preceding(column: str) -> Measure:
     )
 
 
+def preceding_max(column: str) -> Measure:
+    """The column's greatest value among the group's earlier rows."""
+    return Measure(
+        within=lambda rows: F.max(column).over(_earlier(rows)),
+        summary=lambda position: F.max(column),
+        across=lambda summary, slices: F.max(summary).over(_earlier(slices)),
+        combine=F.greatest,
+    )
+
+
 def following(column: str) -> Measure:
     """The column's value in the group's next row. Only a group's first row may hold a null."""
     return Measure(

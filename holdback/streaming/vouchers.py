@@ -17,6 +17,7 @@ from holdback.schemas import MONEY, SUBACCOUNT
 from holdback.storage.scratch import materialize, temporary_tables
 from holdback.storage.tables import KeyedTable, Step
 from holdback.streaming.base import BatchLog, StreamJob
+from holdback.streaming.lookback import within_spans
 
 SAME_WITHHOLDING = [*SUBACCOUNT, "withheld"]
 BURST_KEY = [*SAME_WITHHOLDING, "first_at"]
@@ -51,13 +52,17 @@ class VoucherTaxMatch(StreamJob):
         lines = BatchLog(self.spark, f"{self.root}/lines", batch.schema)
         with temporary_tables(self.spark):
             arrived = materialize(batch.distinct())
-            low, high = arrived.agg(F.min("voucher_id"), F.max("voucher_id")).first()
-            # Vouchers are numbered roughly in time order, so this skips most older files unread.
-            in_span = F.col("voucher_id").between(F.lit(low), F.lit(high))
-            earlier = lines.read(before=batch_id).where(in_span)
-            new = lines.write(arrived.join(earlier, "movement_id", "left_anti"), batch_id)
-        pairs = _match(new, earlier.union(new)).union(_match(earlier, new))
-        self._pairs().write(pairs, batch_id)
+            vouchers = arrived.selectExpr(
+                "voucher_id", "voucher_id AS since", "voucher_id AS until"
+            )
+            # Vouchers are numbered roughly in time order, so most older files are skipped unread.
+            nearby = within_spans(lines.read(before=batch_id), "voucher_id", vouchers)
+            touched = as_lookup(vouchers.select("voucher_id").distinct())
+            earlier = materialize(nearby.join(touched, "voucher_id", "left_semi"))
+            unseen = arrived.join(earlier, "movement_id", "left_anti")
+            new = lines.write(unseen.sortWithinPartitions("voucher_id"), batch_id)
+            pairs = _match(new, earlier.unionByName(new)).union(_match(earlier, new))
+            self._pairs().write(pairs, batch_id)
 
 
 def _match(tax_side: DataFrame, expense_side: DataFrame) -> DataFrame:
@@ -100,23 +105,21 @@ class DoublePostingAlerts(StreamJob):
         if bursts.has_applied(step):
             return
         lines = BatchLog(self.spark, f"{self.root}/lines", batch.schema)
-        new = lines.write(batch.distinct(), batch_id)
+        new = lines.write(batch.distinct().sortWithinPartitions("at"), batch_id)
         if not bursts.exists():
             bursts.upsert(_bursts_of(new), step)
             return
         with temporary_tables(self.spark):
-            near = _span(new, f"at - {BURST_GAP}", f"at + {BURST_GAP}")
+            near = materialize(_span(new, f"at - {BURST_GAP}", f"at + {BURST_GAP}"))
             reached = materialize(
-                bursts.read()
-                .join(as_lookup(near), SAME_WITHHOLDING)
+                bursts.read(matching=near.select(*SAME_WITHHOLDING))
+                .join(near, SAME_WITHHOLDING)
                 .where("first_at <= until AND last_at >= since")
                 .selectExpr(*SAME_WITHHOLDING, "first_at AS since", "last_at AS until")
             )
             stretches = materialize(_span(near.union(reached), "since", "until"))
-            start = stretches.agg(F.min("since")).first()[0]
             earlier = (
-                lines.read(before=batch_id)
-                .where(F.col("at") >= F.lit(start))
+                within_spans(lines.read(before=batch_id), "at", stretches)
                 .join(stretches, SAME_WITHHOLDING)
                 .where("at BETWEEN since AND until")
             )

@@ -15,8 +15,10 @@ import pytest
 from holdback import Ledger
 from holdback.schemas import PARTY_FIELDS, SUBACCOUNT
 from holdback.statements import statement
+from holdback.storage.scratch import materialize
 from holdback.streaming.base import StreamJob, watch_folder, watch_table
 from holdback.streaming.inbox import PayablesInbox
+from holdback.streaming.lookback import within_spans
 from holdback.streaming.reports import (
     DailyWithholding,
     LiveDetail,
@@ -25,8 +27,10 @@ from holdback.streaming.reports import (
     PartyLatestState,
 )
 from holdback.streaming.vouchers import DoublePostingAlerts, VoucherTaxMatch
-from tests.compare import assert_matches_sql, records, rows, run_sql
+from tests.compare import assert_matches_sql, plan_of, records, rows, run_sql
+from tests.failures import dying_before_commit
 from tests.ledgers import FEES, GOODS, MASTER_TABLES, NEW_YEAR, arrow_table, line
+from tests.spreadsheets import payables_workbook
 
 
 def table_of(ledger: str, sql: str) -> list[dict]:
@@ -71,6 +75,36 @@ def test_ingest_stores_each_line_once(streamed, tangled):
     assert_matches_sql(streamed(MovementIngest), tangled, statement("tax_lines"))
 
 
+def test_an_ingest_that_died_while_writing_stores_each_line_once(spark, tangled, tmp_path):
+    job = MovementIngest(Ledger(spark, tangled), str(tmp_path))
+    with dying_before_commit(tmp_path):
+        deliver(job, table_of(tangled, "FROM movements"))
+    deliver(job, [])
+    assert_matches_sql(job.read(), tangled, statement("tax_lines"))
+
+
+def test_one_late_line_adds_only_its_own_stretch_of_the_log(spark, as_if_large):
+    log = materialize(spark.range(10_000).toDF("at"))
+    spans = spark.sql(
+        "VALUES (5L, 6L), (9990L, 9995L), (9991L, 9992L), (9994L, 9996L) t(since, until)"
+    )
+    needed = within_spans(log, "at", spans)
+    assert sorted(at for (at,) in rows(needed)) == [5, 6, *range(9990, 9997)]
+    assert "Or(LessThanOrEqual(at,6),GreaterThanOrEqual(at,9990))" in plan_of(needed)
+
+
+def test_a_file_caught_while_being_copied_is_read_once_it_is_whole(spark, tangled, tmp_path):
+    job, path = PayablesInbox(
+        Ledger(spark, tangled), f"{tmp_path}/out"
+    ), tmp_path / "in/_Movimiento AP"
+    path.parent.mkdir()
+    for content in (b"", payables_workbook((801, "ALFA", 5, int(FEES)))):
+        path.write_bytes(content)
+        job.start(watch_folder(spark, str(path.parent))).awaitTermination()
+    assert rows(job.files(), "status") == Counter([("unreadable",), ("read",)])
+    assert rows(job.read()) == Counter([("801", "ALFA", FEES, 1, 5)])
+
+
 def test_the_live_detail_ends_as_the_batch_detail(streamed, tangled):
     assert_matches_sql(streamed(LiveDetail), tangled, statement("withholding_detail"))
 
@@ -131,7 +165,7 @@ def test_an_older_change_never_overwrites_a_newer_one(streamed, tangled):
     assert rows(streamed(PartyLatestState)) == Counter((k, *v) for k, v in last.items())
 
 
-def test_each_tax_and_expense_pair_is_appended_once(streamed, tangled):
+def test_each_tax_and_expense_pair_is_appended_once(streamed, tangled, as_if_large):
     lines = table_of(tangled, "SELECT DISTINCT * FROM movements WHERE amount <> 0 AND account > ''")
     taxes, costs = ([r for r in lines if r["account"].startswith(p)] for p in ("2519", "5"))
     expected = Counter(
@@ -171,7 +205,7 @@ def test_a_late_line_joins_two_alerts_into_one(spark, empty, tmp_path):
     assert rows(job.read(), "first_at", "voucher_count") == Counter([(NEW_YEAR, 5)])
 
 
-def test_a_burst_is_followed_back_beyond_the_gap(spark, empty, tmp_path):
+def test_a_burst_is_followed_back_beyond_the_gap(spark, empty, tmp_path, as_if_large):
     job = DoublePostingAlerts(Ledger(spark, empty), str(tmp_path))
     long_ago = [line(-1, -5, hours=-900), line(-2, -5, hours=-899)]
     deliver(job, long_ago + [line(n, -5, hours=70 * n, voucher_id=0) for n in range(6)])
