@@ -4,87 +4,140 @@ Cut a name into pieces. Two edits can spoil at most two of them, so a name that
 all the other pieces, in order and nearly in place. A *signature* is a name with two pieces left
 out, and only names that share a signature are compared.
 
-Few pieces make few signatures, but leave much out: many names that start with the same word then
-share one. Names that meet such a crowd are tried again with twice as many pieces.
+Many names that differ only in one place share a signature. Such a crowd is not compared. Its
+members agree in all but the text left out, so the same search is run again within the crowd, on
+just the stretch of that text in which they differ.
 """
 
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.operators.sizing import as_lookup, reads_little, spread
+from holdback.operators.sizing import reads_little, spread
+from holdback.operators.skew import join_skewed
 from holdback.storage.scratch import materialize
 
-PIECES = (4, 8, 16, 32)
+PIECES = 4
+MAX_EDITS = 2
 
 
 def names_within_two_edits(names: DataFrame, known: DataFrame, patience: float = 4) -> DataFrame:
     """Every ``name``, known ``match`` and their Levenshtein ``distance``, where that is at most 2.
 
-    Both inputs have one column of distinct texts. A name moves on to finer pieces if it faces more
-    than ``patience`` comparisons for each signature that those would take. That changes the cost,
-    never the result.
+    Both inputs have one column of distinct texts. A signature is crowded if it means more than
+    ``patience`` comparisons for each signature that searching within it would take. That changes
+    the cost, never the result.
     """
-    pending, known = names.toDF("name").dropna(), known.toDF("match").dropna()
+    sought, held = (
+        side.toDF("name").dropna().selectExpr("name", "0L AS signature", "name AS text")
+        for side in (names, known)
+    )
     found = []
-    for pieces in PIECES:
-        entries = _signatures(known, "match", pieces, edited=False)
-        probes = _signatures(pending, "name", pieces, edited=True)
-        holders = entries.groupBy("signature").count()
+    while True:
+        probes, entries = _signatures(sought, edited=True), _signatures(held, edited=False)
         # Spark sizes signatures by the names that they come from, and so might broadcast them.
-        hits = materialize(probes.hint("merge").join(holders, "signature"))
-        budget = patience * len(_ways_to_leave_out(2 * pieces, edited=True))
-        comparisons = hits.groupBy("name").agg(F.sum("count").alias("count"))
-        crowded = comparisons.where(F.col("count") > budget).select("name")
-        if pieces == PIECES[-1] or crowded.isEmpty():
-            found.append(_compare(hits, entries))
+        met = materialize(
+            _tally(probes, "probes").hint("merge").join(_tally(entries, "entries"), "signature")
+        )
+        judged = met.select("signature", *_crowding(patience))
+        probes, entries = (materialize(_join_signatures(s, judged)) for s in (probes, entries))
+        found.append(_compare(probes.where("NOT crowded"), entries.where("NOT crowded")))
+        if judged.where("crowded").isEmpty():
             break
-        pending = materialize(crowded)
-        found.append(_compare(hits.join(pending, "name", "left_anti"), entries))
-        met = as_lookup(hits.join(pending, "name", "left_semi").select("signature").distinct())
-        known = materialize(entries.join(met, "signature", "left_semi").select("match").distinct())
+        differing = "substr(text, prefix + 1, length(text) - prefix - suffix) AS text"
+        sought, held = (
+            side.where("crowded").selectExpr("name", "signature", differing).distinct()
+            for side in (probes, entries)
+        )
     pairs = reduce(DataFrame.union, found).distinct()
-    return pairs.withColumn("distance", F.levenshtein("name", "match")).where("distance <= 2")
+    distance = F.levenshtein("name", "match", MAX_EDITS)
+    return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
-def _compare(hits: DataFrame, entries: DataFrame) -> DataFrame:
-    pairs = entries.join(hits.hint("broadcast" if reads_little(hits) else "merge"), "signature")
+def _tally(signatures: DataFrame, name: str) -> DataFrame:
+    """Each signature's number of texts, and their extremes in length and in both orders."""
+    measures = {"size": F.length("text"), "text": F.col("text"), "reversed": F.reverse("text")}
+    ranges = (F.array(F.min(value), F.max(value)).alias(key) for key, value in measures.items())
+    return signatures.groupBy("signature").agg(
+        F.struct(F.count("*").alias("n"), *ranges).alias(name)
+    )
+
+
+def _crowding(patience: float) -> tuple[Column, Column, Column]:
+    """Whether a signature is ``crowded``, and its texts' common ``prefix`` and ``suffix``."""
+    probes, entries = F.col("probes"), F.col("entries")
+
+    def shared_start(field: str) -> Column:
+        # All texts share what the first and the last in order share.
+        extremes = F.concat(probes[field], entries[field])
+        first, last = (F.split(pick(extremes), "") for pick in (F.array_min, F.array_max))
+        agree = F.zip_with(first, last, lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+    sizes = F.concat(probes["size"], entries["size"])
+    finer = probes["n"] * len(_ways_to_leave_out(True)) + entries["n"] * len(
+        _ways_to_leave_out(False)
+    )
+    is_costly = probes["n"].cast("double") * entries["n"] > patience * finer
+    # Leaving two pieces out of a text of two characters could leave out all of it, for ever.
+    crowded = is_costly & (F.array_max(entries["size"]) > MAX_EDITS)
+    prefix = F.least(shared_start("text"), F.array_min(sizes))
+    suffix = F.least(shared_start("reversed"), F.array_min(sizes) - prefix)
+    return (
+        crowded.alias("crowded"),
+        F.when(crowded, prefix).alias("prefix"),
+        F.when(crowded, suffix).alias("suffix"),
+    )
+
+
+def _join_signatures(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    if reads_little(stored):
+        return rows.join(F.broadcast(stored), "signature")
+    return join_skewed(rows, stored.hint("merge"), ["signature"])
+
+
+def _compare(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    matches = entries.selectExpr("signature", "name AS match", "text AS match_text")
+    pairs = _join_signatures(matches, probes.select("signature", "name", "text"))
     # The names agree in everything else, so the short texts left out reject most pairs cheaply.
-    return pairs.where(F.levenshtein("name_rest", "match_rest") <= 2).select("name", "match")
+    return pairs.where(F.levenshtein("text", "match_text", MAX_EDITS) >= 0).select("name", "match")
 
 
-def _signatures(names: DataFrame, column: str, pieces: int, edited: bool) -> DataFrame:
-    """A name's own signatures or, if ``edited``, those of every name it could be an edit of."""
-    ways = ", ".join(f"struct{way}" for way in _ways_to_leave_out(pieces, edited))
-    # The cuts lie where they do in the known name, whose length is ``size``.
+def _signatures(texts: DataFrame, edited: bool) -> DataFrame:
+    """Each text's own signatures or, if ``edited``, those of every text it could be an edit of.
+
+    They refine the ``signature`` that it came with, and ``text`` becomes what they leave out.
+    """
+    ways = ", ".join(f"struct{way}" for way in _ways_to_leave_out(edited))
+    # The cuts lie where they do in the known text, whose length is ``size``.
     start, after_one, before_other, end = (
-        f"int(({piece}) * size DIV {pieces})" for piece in ("one", "one + 1", "other", "other + 1")
+        f"int(({piece}) * size DIV {PIECES})" for piece in ("one", "one + 1", "other", "other + 1")
     )
     middle_size = f"{before_other} - {after_one}"
-    middle = f"substr({column}, {after_one} + shift + 1, {middle_size})"
-    kept = f"left({column}, {start}), {middle}, right({column}, size - {end})"
-    span = f"substr({column}, {start} + 1, {end} + growth - {start})"
+    middle = f"substr(text, {after_one} + shift + 1, {middle_size})"
+    kept = f"left(text, {start}), {middle}, right(text, size - {end})"
+    span = f"substr(text, {start} + 1, {end} + growth - {start})"
     left_out = f"overlay({span}, '', {after_one} + shift - {start} + 1, {middle_size})"
     return (
-        spread(names, column)
-        .selectExpr(column, f"length({column}) AS own_size")
+        spread(texts, "name")
+        .selectExpr("*", "length(text) AS own_size")
         .selectExpr("*", f"inline(array({ways})) AS (one, other, shift, growth)")
         .withColumn("size", F.expr("own_size - growth"))
         .where("size >= 0")
         .selectExpr(
-            column,
-            f"xxhash64(size, one, other, {kept}) AS signature",
-            f"{left_out} AS {column}_rest",
+            "name",
+            f"xxhash64(signature, size, one, other, {kept}) AS signature",
+            f"{left_out} AS text",
         )
     )
 
 
-def _ways_to_leave_out(pieces: int, edited: bool) -> list[tuple[int, int, int, int]]:
+def _ways_to_leave_out(edited: bool) -> list[tuple[int, int, int, int]]:
     """The two pieces left out, how far the text between them moved, and how much the name grew."""
     ways = []
-    for one, other in combinations(range(pieces), 2):
+    for one, other in combinations(range(PIECES), 2):
         if not edited:
             changes = [(0, 0)]
         elif other == one + 1:
