@@ -33,6 +33,7 @@ TABLE_SCHEMAS = {
         "update_id bigint, party_id bigint, changed_at timestamp, op string,"
         " party_tax_id string, party_name string, party_type string"
     ),
+    "party_tax_forms": "form_id bigint, party_id bigint, received_at timestamp, check_digit string",
 }
 
 # The three reports do without these, so a ledger may lack them. Only the jobs that use them fail.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType
 
 from holdback.errors import InputError
 from holdback.schemas import OPTIONAL_COLUMNS, TABLE_SCHEMAS
@@ -29,6 +29,7 @@ class Ledger:
     payables: DataFrame
     inbox_files: DataFrame
     party_updates: DataFrame
+    party_tax_forms: DataFrame
 
     def __init__(self, spark: SparkSession, location: str | None = None, **tables: DataFrame):
         unknown = sorted(tables.keys() - TABLE_SCHEMAS.keys())
@@ -70,25 +71,49 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     stored = SharedPath(spark, path)
     if not stored.exists():
         raise InputError(f"table {name} is missing: there is nothing at {path}")
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    present = _stored_columns(spark, path, stored.modified())
-    absent = [column for column in table.columns if column not in present]
-    return conform(table.drop(*absent), name) if absent else table
+    schema, is_as_declared = _schema_to_read(spark, path, name, stored.modified())
+    table = spark.read.schema(schema).parquet(path)
+    return table if is_as_declared else conform(table, name)
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:
-    """Give a table from any source the columns and types declared for it, or say what it lacks."""
+    """Give a table from any source the columns and types declared for it, or say what it lacks.
+
+    Keys may come as numbers of any type or as text. A tax id or account code that comes as a number
+    becomes its plain digits, so that 900000001.0000000000 equals '900000001'.
+    """
     declared = StructType.fromDDL(TABLE_SCHEMAS[name])
     missing = [c for c in declared.names if c not in table.columns and c not in OPTIONAL_COLUMNS]
     if missing:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
-    types = {field.name: field.dataType for field in declared if field.name in table.columns}
+    present = (field for field in declared if field.name in table.columns)
+    return table.select(*(as_declared(f, table.schema[f.name].dataType) for f in present))
+
+
+def as_declared(field: StructField, given: DataType) -> Column:
+    """A column of the given type in the field's type. A number becomes text as its whole digits."""
+    column = F.col(field.name)
     # Even a cast from text to text would keep a filter on that column from reaching a database.
-    casts = {c: F.col(c).cast(to) for c, to in types.items() if table.schema[c].dataType != to}
-    return table.select(*(casts.get(column, column) for column in types))
+    if given == field.dataType:
+        return column
+    if isinstance(given, NumericType) and isinstance(field.dataType, StringType):
+        column = (column - column % 1).try_cast("decimal(38,0)")
+    return column.cast(field.dataType).alias(field.name)
 
 
 @lru_cache(maxsize=256)
-def _stored_columns(spark: SparkSession, path: str, modified: int) -> frozenset[str]:
-    """Looking inside the files takes a job, so it is done once for each state of a table."""
-    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+def _schema_to_read(
+    spark: SparkSession, path: str, name: str, modified: int
+) -> tuple[StructType, bool]:
+    """The declared columns that the files have, and whether that is just what is declared.
+
+    Numbers and text are read in their stored type. Looking inside the files takes a job, so it is
+    done once for each state of a table.
+    """
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    declared, to_read = StructType.fromDDL(TABLE_SCHEMAS[name]), StructType()
+    for field in declared:
+        if given := stored.get(field.name):
+            is_plain = isinstance(given, NumericType | StringType)
+            to_read.add(field.name, given if is_plain else field.dataType)
+    return to_read, to_read == declared

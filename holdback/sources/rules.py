@@ -19,18 +19,14 @@ HONORARIOS 10% | 0.1 | 1 | RF HONORARIOS
 HONORARIOS 11% | 0.11 | 1 | RF HONORARIOS
 HONORARIOS 3.5% | 0.035 | 1 | RF HONORARIOS
 OTROS INGRESOS TRIBUTARIOS 2.5% DECLARANTE | 0.025 | 1 | OTROS INGRESOS TRIBUTARIOS 2.5% DECLARANTE
-OTROS INGRESOS TRIBUTARIOS DECLARANTES FIDEICOMISOS 2.5% | 0.025 | 1 | OTROS INGRESOS TRIBUTARIOS 2.5% DECLARANTE
-PAGOS AL EXTERIOR 15% | 0.15 | 1 | PAGOS AL EXTERIOR 15%
-PAGOS AL EXTERIOR 20% | 0.2 | 1 | PAGOS AL EXTERIOR 20%
-RENDIMIENTOS FINANCIEROS 2.5% | 0.025 | 1 | RF RENDIMIENTOS FINANCIEROS
-RENDIMIENTOS FINANCIEROS 4% | 0.04 | 1 | RF RENDIMIENTOS FINANCIEROS
-RENDIMIENTOS FINANCIEROS 7% | 0.07 | 1 | RF RENDIMIENTOS FINANCIEROS
-RETEFUENTE IVA PAGOS AL EXTERIOR 19% | 0.19 | 1 | RETEFUENTE IVA PAGOS AL EXTERIOR 19%
-RETENCIONES PRACTICADAS EN EXCESO O INDEBIDAS | 0 | -1 | RETENCIONES PRACTICADAS EN EXCESO O INDEBIDAS
-SERVICIOS 1% | 0.01 | 1 | RF SERVICIOS
-SERVICIOS 2% | 0.02 | 1 | RF SERVICIOS
-SERVICIOS 3.5% | 0.035 | 1 | RF SERVICIOS
-SERVICIOS 4 % | 0.04 | 1 | RF SERVICIOS
+OTROS INGRESOS TRIBUTARIOS DECLARANTES FIDEICOMISOS 2.5% | 0.025 | 1 | OTROS INGRESOS TRIBUTARIOS
+2.5% DECLARANTE PAGOS AL EXTERIOR 15% | 0.15 | 1 | PAGOS AL EXTERIOR 15% PAGOS AL EXTERIOR 20% | 0.2
+| 1 | PAGOS AL EXTERIOR 20% RENDIMIENTOS FINANCIEROS 2.5% | 0.025 | 1 | RF RENDIMIENTOS FINANCIEROS
+RENDIMIENTOS FINANCIEROS 4% | 0.04 | 1 | RF RENDIMIENTOS FINANCIEROS RENDIMIENTOS FINANCIEROS 7% |
+0.07 | 1 | RF RENDIMIENTOS FINANCIEROS RETEFUENTE IVA PAGOS AL EXTERIOR 19% | 0.19 | 1 | RETEFUENTE
+IVA PAGOS AL EXTERIOR 19% RETENCIONES PRACTICADAS EN EXCESO O INDEBIDAS | 0 | -1 | RETENCIONES
+PRACTICADAS EN EXCESO O INDEBIDAS SERVICIOS 1% | 0.01 | 1 | RF SERVICIOS SERVICIOS 2% | 0.02 | 1 |
+RF SERVICIOS SERVICIOS 3.5% | 0.035 | 1 | RF SERVICIOS SERVICIOS 4 % | 0.04 | 1 | RF SERVICIOS
 SERVICIOS 6 % | 0.06 | 1 | RF SERVICIOS
 """
 
