@@ -1,4 +1,4 @@
-"""The command line: ``python -m holdback list | run | step | deliver | stream``."""
+"""The command line: ``python -m holdback list | run | step | package | deliver | stream``."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from holdback.catalog import BATCH_JOBS, STEPS, STREAM_JOBS
 from holdback.errors import HoldbackError
 from holdback.maintenance.detail_store import multi_period_store
+from holdback.plans.package import FORMATS, close_package
 from holdback.session import build_session
 from holdback.settings import Settings
 from holdback.sinks.datasets import read_report, write_reports
@@ -43,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="folder to store the results under")
     shared.add_argument("--settings", required=True, help="TOML file of settings")
     shared.add_argument("--period", type=int, help="month to close, as yyyymm")
+    shared.add_argument("--filer", dest="filer_tax_id", help="tax id of the filer")
     shared.add_argument(
         "--standard-rules", action="store_true", help="use the built-in rules as tax_rules"
     )
@@ -57,6 +59,13 @@ def _parser() -> argparse.ArgumentParser:
         batch.add_argument("--inbox", help="folder of payables workbooks, in place of inbox_files")
         batch.set_defaults(command=_run, jobs=jobs)
 
+    package = commands.add_parser(
+        "package", parents=[shared], help="deliver a close in all formats"
+    )
+    package.add_argument("--from", dest="package_from", type=int, help="first period of the detail")
+    package.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
+    package.set_defaults(command=_package, name="package")
+
     deliver = commands.add_parser("deliver", parents=[shared], help="refresh the stored detail")
     deliver.add_argument("name", metavar="NAME", help="a delivery of this name counts only once")
     deliver.add_argument("--lines", required=True, help="Parquet file or folder of new movements")
@@ -77,9 +86,9 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, Ledger, Settings]:
-    settings = Settings.from_toml(options.settings)
-    if options.period:
-        settings = replace(settings, period=options.period)
+    overrides = {key: vars(options).get(key) for key in ("period", "filer_tax_id", "package_from")}
+    given = {key: value for key, value in overrides.items() if value}
+    settings = replace(Settings.from_toml(options.settings), **given)
     spark = build_session(f"holdback {options.name}")
     fetched = database_tables(spark, options.database) if options.database else {}
     ledger = Ledger(spark, options.ledger, **fetched)
@@ -103,6 +112,10 @@ def _run(options: argparse.Namespace) -> None:
     result.show()
 
 
+def _package(options: argparse.Namespace) -> None:
+    close_package(*_open(options), options.output, options.formats).show()
+
+
 def _deliver(options: argparse.Namespace) -> None:
     spark, ledger, settings = _open(options)
     store = multi_period_store(ledger, settings, options.output)

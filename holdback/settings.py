@@ -35,6 +35,8 @@ class Settings:
     period: int
     period_range: tuple[int, int]
     tax_year: int
+    # The first period whose detail a close package holds. By default it holds only the last.
+    package_from: int | None = None
 
     # The chart of accounts. A code's prefixes are its parents.
     account_prefix: str = "2519"
@@ -61,7 +63,7 @@ class Settings:
     def __post_init__(self) -> None:
         if not isinstance(self.filer_tax_id, str):
             raise SettingsError("filer_tax_id must be text, since it is compared to the letter")
-        for period in (self.period, *self.period_range):
+        for period in (*self.package_range, *self.period_range):
             if not (1000 <= period // 100 <= 9999 and 1 <= period % 100 <= 13):
                 raise SettingsError(f"{period} is not a period of the form yyyymm")
         for name in ("period_range", "summary_account_range", "detail_company_range"):
@@ -69,6 +71,10 @@ class Settings:
             if low > high:
                 raise SettingsError(f"{name} ends before it starts: {low} to {high}")
 
+    @property
+    def package_range(self) -> tuple[int, int]:
+        return self.package_from or self.period, self.period
+
     def require_payables_company(self) -> PayablesCompany:
         if self.payables_company is None:
             raise SettingsError("this job needs the setting payables_company")
@@ -95,6 +101,7 @@ DEFAULTS = Settings(
     period=202501,
     period_range=(202401, 202502),
     tax_year=2024,
+    package_from=202411,
     summary_excluded=(106, 107),
     detail_company_range=(101, 10**18),
     detail_excluded=(110,),

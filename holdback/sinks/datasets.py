@@ -104,6 +104,14 @@ def read_report(
     return reader.load(report_folder(root, report, period), fmt)
 
 
+def write_by_period(report: DataFrame, folder: str, fmt: str) -> DataFrame:
+    """Store a report in a new folder, divided by its ``close_period``, and return it as stored."""
+    writer = report.hint("rebalance", PERIOD_COLUMN).write.options(**_WRITE_OPTIONS[fmt])
+    writer.save(folder, fmt, partitionBy=PERIOD_COLUMN)
+    reader = report.sparkSession.read.schema(report.schema).options(**_READ_OPTIONS[fmt])
+    return reader.load(folder, fmt).select(*report.columns)
+
+
 def store_table(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a table as ``<root>/<name>``, in place of an earlier one, and return it as stored."""
     path = f"{root}/{name}"

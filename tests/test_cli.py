@@ -89,3 +89,15 @@ def test_a_mistake_in_the_settings_is_refused(tmp_path, right, wrong):
     path.write_text(EXAMPLE.read_text().replace(right, wrong))
     with pytest.raises(SettingsError):
         Settings.from_toml(str(path))
+
+
+def test_package_takes_its_filer_periods_and_formats(spark, tmp_path, common):
+    chosen = [
+        "--filer", "900000002", "--from", "202412", "--period", "202501", "--formats", "parquet"
+    ]
+    assert main(["package", *chosen, *common]) == 0
+    contents = spark.read.parquet(f"{tmp_path}/package/contents").collect()
+    assert {(row.format, row.report, row.company_id) for row in contents} == {
+        ("parquet", "detail", 105),
+        ("parquet", "summary", 109),
+    }

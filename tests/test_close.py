@@ -18,11 +18,12 @@ from holdback.plans.close import (
     monthly_close,
     monthly_close_workbooks,
 )
+from holdback.plans.package import close_package
 from holdback.schemas import DETAIL_HEADERS, SUMMARY_HEADERS
 from holdback.sinks.datasets import is_complete, read_report, report_folder, write_reports
 from holdback.sinks.workbooks import Sheet, write_workbooks
 from holdback.sources.inbox import read_folder
-from holdback.sources.workbooks import read_saved_sheet
+from holdback.sources.workbooks import read_saved_sheets
 from holdback.statements import statement
 from tests.compare import assert_matches_sql, records, rows, run_sql
 from tests.spreadsheets import sheets_of
@@ -123,8 +124,8 @@ def test_workbooks_keep_every_character_and_tell_null_from_empty(spark, awkward_
     headers = {column: column.upper() for column in awkward_texts.columns}
     sheet = Sheet("A & B", awkward_texts.withColumn("part", F.expr("id DIV 1500")), headers)
     assert write_workbooks([sheet], "part", folder, "texts").count() == 3
-    saved = read_saved_sheet(read_folder(spark, folder), sheet.name, headers, awkward_texts.schema)
-    assert rows(saved.drop("file_path")) == rows(awkward_texts)
+    saved = read_saved_sheets(read_folder(spark, folder), {sheet.name: sheet.schema})
+    assert rows(saved.select("`A & B`.*")) == rows(awkward_texts)
 
 
 def test_each_company_gets_one_workbook_with_both_sheets(spark, tangled, tmp_path):
@@ -185,7 +186,7 @@ def test_damage_to_a_saved_workbook_is_not_passed_over(spark, tmp_path):
     (tmp_path / "ids-0.xlsx").write_bytes(b"PK")
     files = read_folder(spark, str(tmp_path))
     with pytest.raises(Exception, match="ids-0.xlsx: unreadable"):
-        read_saved_sheet(files, "ids", {"id": "ID"}, spark.range(0).schema).collect()
+        read_saved_sheets(files, {"ids": spark.range(0).schema}).collect()
 
 
 def test_a_sheet_over_the_limit_fails_before_anything_is_saved(spark, tmp_path):
@@ -193,3 +194,17 @@ def test_a_sheet_over_the_limit_fails_before_anything_is_saved(spark, tmp_path):
     with pytest.raises(SheetLimitError, match="sheet ids for book 7 needs 1,048,577 rows"):
         write_workbooks([sheet], "book", str(tmp_path), "ids")
     assert not files_under(tmp_path)
+
+
+def test_a_package_agrees_with_itself_while_the_ledger_changes(spark, tangled, tmp_path):
+    ledger = Ledger(spark, tangled)
+    # Every reading of these lines gives other amounts.
+    clock = F.expr("CAST(bigint(reflect('java.lang.System', 'nanoTime')) % 9973 AS decimal(18,2))")
+    changing = ledger.replace(movements=ledger.movements.withColumn("amount", clock))
+    contents = close_package(spark, changing, output=str(tmp_path))
+    assert set(rows(contents.drop("format")).values()) == {3}
+    header = next((tmp_path / "package/csv/summary/close_period=202501").glob("*.csv")).read_text()
+    assert header.startswith("COD,NOM,NIT,CTA,SALD\n")
+
+    close_package(spark, ledger, output=str(tmp_path), formats=["csv"])
+    assert {path.name for path in (tmp_path / "package").iterdir()} == {"csv", "contents"}
