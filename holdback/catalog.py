@@ -18,12 +18,13 @@ from holdback.controls import (
     parties,
     reconciliation,
     settlement,
+    splitting,
     vendors,
     vouchers,
 )
-from holdback.filing import annual, returns
+from holdback.filing import annual, remittance, returns
 from holdback.maintenance import load, rebuild, register
-from holdback.plans import close, detail, payables, payables_inbox, steps, summary
+from holdback.plans import close, detail, package, payables, payables_inbox, steps, summary
 from holdback.streaming.inbox import PayablesInbox
 from holdback.streaming.reports import (
     DailyWithholding,
@@ -42,6 +43,7 @@ BATCH_JOBS = {
         close.detail_csv_export,
         close.close_backfill,
         close.close_backfill_resume,
+        package.close_package,
         summary.company_summary,
         summary.company_merges_in_order,
         detail.withholding_detail,
@@ -60,6 +62,7 @@ BATCH_JOBS = {
         returns.detail_amendments,
         returns.rounding_allocation,
         returns.excess_credit_carryforward,
+        remittance.remittance_entries,
         annual.withholding_certificates,
         annual.annual_party_report,
         reconciliation.summary_detail_reconciliation,
@@ -75,6 +78,7 @@ BATCH_JOBS = {
         vouchers.voucher_rate_check,
         vouchers.payments_without_withholding,
         vouchers.late_postings,
+        splitting.split_invoices,
         settlement.reversal_pairs,
         settlement.unremitted_tax_ageing,
         settlement.remittance_shortfalls,
@@ -90,6 +94,7 @@ BATCH_JOBS = {
         parties.party_tax_id_conflicts,
         parties.party_identity_clusters,
         parties.untyped_party_worklist,
+        parties.tax_id_check_digits,
         load.movements_validated_load,
         rebuild.rebuild_monthly_balances,
         register.party_register_upsert,

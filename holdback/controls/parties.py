@@ -1,10 +1,17 @@
-"""Third parties that are registered more than once, or without a usable type."""
+"""Third parties that are registered more than once, or without a usable type or tax id."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdback.filing.annual import certified_amounts
 from holdback.functions.money import total
-from holdback.functions.parties import comparable_name, lenient_tax_number, recode_party_type
+from holdback.functions.parties import (
+    appended_check_digit,
+    check_digit,
+    comparable_name,
+    lenient_tax_number,
+    recode_party_type,
+)
 from holdback.operators.graphs import connected_components
 from holdback.operators.joins import enrich_last_wins, join_parties
 from holdback.operators.lines import each_line_once, withholdings
@@ -104,3 +111,37 @@ def untyped_party_worklist(
         "withheld",
         "if(party_type = 'P', 'J', twin_type) AS suggested_type",
     )
+
+
+def tax_id_check_digits(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Parties whose stated check digit does not fit their tax id, and the certificates they await.
+
+    The stated digit is that of the party's latest form that has one, or else the one after a hyphen
+    in the tax id itself. A tax id that is no number has no expected digit, so any digit misfits.
+    """
+    ledger = open_ledger(spark, source)
+    on_forms = (
+        ledger.party_tax_forms.where("trim(check_digit) <> ''")
+        .groupBy("party_id")
+        .agg(F.expr("max_by(trim(check_digit), (received_at, form_id)) AS on_form"))
+    )
+    certificates = (
+        certified_amounts(ledger, settings)
+        .groupBy("party_id")
+        .agg(F.count_distinct("company_id").alias("certificate_count"))
+    )
+    return (
+        ledger.parties.join(on_forms, "party_id", "left")
+        .select(
+            "party_id",
+            "party_tax_id",
+            "party_name",
+            F.coalesce("on_form", appended_check_digit("party_tax_id")).alias("stated_digit"),
+            check_digit("party_tax_id").alias("expected_digit"),
+        )
+        .where("stated_digit <> nvl(string(expected_digit), '')")
+        .join(certificates, "party_id", "left")
+        .fillna({"certificate_count": 0})
+    )

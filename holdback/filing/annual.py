@@ -17,7 +17,7 @@ from holdback.operators.ordered import over_groups, running_count
 from holdback.operators.sizing import broadcast_if_small
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
-from holdback.sources.ledger import Source, open_ledger
+from holdback.sources.ledger import Ledger, Source, open_ledger
 from holdback.storage.scratch import output_folder
 
 
@@ -26,6 +26,19 @@ def _lines_of_year(movements: DataFrame, settings: Settings) -> DataFrame:
     return filter_present(tax_rows(year, settings), "company_id", "amount")
 
 
+def certified_amounts(ledger: Ledger, settings: Settings) -> DataFrame:
+    """What each company ``withheld`` from each party under each rule in the year, if not 0."""
+    lines = filter_leaf_accounts(_lines_of_year(ledger.movements, settings), settings.leaf_length)
+    ruled = attach_account_rules(lines, ledger.accounts, ledger.tax_rules)
+    remitted = remittances(ledger.movements, settings)
+    return (
+        once_outside_vouchers(ruled, remitted, "company_id", "party_id", "rule_no", "amount")
+        .groupBy("company_id", "party_id", "rule_no")
+        .agg(total(-F.col("amount")).alias("withheld"))
+        .where("withheld <> 0")
+    )
+
+
 def withholding_certificates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -34,15 +47,9 @@ def withholding_certificates(
     A company numbers its certificates from 1 without gaps, in order of party id.
     """
     ledger = open_ledger(spark, source)
-    lines = filter_leaf_accounts(_lines_of_year(ledger.movements, settings), settings.leaf_length)
-    ruled = attach_account_rules(lines, ledger.accounts, ledger.tax_rules)
-    remitted = remittances(ledger.movements, settings)
     # A certificate travels as one row, with at most one entry for each rule, until it is numbered.
     certificates = (
-        once_outside_vouchers(ruled, remitted, "company_id", "party_id", "rule_no", "amount")
-        .groupBy("company_id", "party_id", "rule_no")
-        .agg(total(-F.col("amount")).alias("withheld"))
-        .where("withheld <> 0")
+        certified_amounts(ledger, settings)
         .groupBy("company_id", "party_id")
         .agg(
             F.collect_list(F.struct("rule_no", "withheld")).alias("entries"),

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 # How the tax return names a legal entity, an individual and an undetermined party.
 PARTY_CLASSES = {"J": "JURIDICA", "N": "NATURAL", "F": "POR DETERMINAR"}
 
+# The weights of a tax id's digits, from the right, in its modulus-11 check.
+CHECK_WEIGHTS = [3, 7, 13, 17, 19, 23, 29, 37, 41, 43, 47, 53, 59, 67, 71]
+_CHECKABLE = r"^ *([0-9]{1,15})(?:\.[0-9]+|-([0-9]))? *\z"
+
 
 def integer_text(number: Column) -> Column:
     """A spreadsheet number as digits, fraction cut; null if not finite or over 18 digits."""
@@ -30,6 +34,19 @@ def lenient_tax_number(tax_id: Column | str) -> Column:
     return _first_group(tax_id, r"^ *0*([0-9]+)(?:\.[0-9]+|-[0-9])? *\z")
 
 
+def check_digit(tax_id: Column | str) -> Column:
+    """The check digit that fits a tax id; null unless that is a number of up to fifteen digits."""
+    digits = F.reverse(F.split(_first_group(tax_id, _CHECKABLE), "").cast("array<int>"))
+    weighted = F.transform(digits, lambda digit, place: digit * F.lit(CHECK_WEIGHTS)[place])
+    remainder = F.aggregate(weighted, F.lit(0), lambda a, b: a + b) % 11
+    return F.when(remainder < 2, remainder).otherwise(11 - remainder)
+
+
+def appended_check_digit(tax_id: Column | str) -> Column:
+    """The digit that a tax id states after a hyphen, if it does."""
+    return F.nullif(F.regexp_extract(tax_id, _CHECKABLE, 2), F.lit(""))
+
+
 def _first_group(text: Column | str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 

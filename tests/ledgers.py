@@ -135,6 +135,7 @@ def tangled_tables(seed: int = 1) -> dict[str, list]:
         movements.append(line(number - 9, **row, voucher_id=voucher, posted_at=instant()))
     movements = [row for row in movements if (row["voucher_id"], row["account"]) != (-1, BANK)]
     movements += draw.sample(movements, 80) + [movements[0]] * 60
+    movements += [line(n, 600_000, hours=n - 2000, account=EXPENSE) for n in (2001, 2002)]
 
     balances = [{**key(), "opening": money(), "closing": money()} for _ in range(500)]
     for month in (202409, 202411, 202412, 202501):
@@ -162,6 +163,7 @@ def tangled_tables(seed: int = 1) -> dict[str, list]:
 
     first = payables_workbook((801, "ALFA", 10.005, int(FEES)), (802, "BETA", "x", int(FEES)))
     second = payables_workbook((801, "ALFA", 5, int(FEES)), (None, "NO ID", 1, GOODS), shared=True)
+    stated_digits = [*"0123456789", " 7 ", "07", "N/A", " ", None]
     for table in (movements, balances):
         draw.shuffle(table)
     return {
@@ -200,4 +202,9 @@ def tangled_tables(seed: int = 1) -> dict[str, list]:
             ("~$Movimiento AP 4.xlsx", NEW_YEAR, b"lock"),
         ],
         "party_updates": updates + draw.sample(updates, 30),
+        "party_tax_forms": [
+            (number, pick(1, draw.randrange(70)), instant(), draw.choice(stated_digits))
+            for number in range(200)
+        ]
+        * 2,
     }
