@@ -28,13 +28,15 @@ _STYLES = (
         "comments": 'div class="comment-list"',
     },
     {"article": "main"},
+    {"middle": "main", "side": "aside", "advert": 'div class="ad"', "bottom": "footer"},
+    {"middle": 'div id="content"', "comments": 'div id="comments"'},
     {"menu": "nav", "side": "aside", "comments": 'div class="comments"', "bottom": "footer"},
     {},
 )
 _MAIN, _OTHER = "a", "b"
 
 
-def page_examples(spark: SparkSession, count: int = 150, seed: int = 0) -> DataFrame:
+def page_examples(spark: SparkSession, count: int = 280, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text``."""
     random = Random(seed)
     pages = (_page(_STYLES[number % len(_STYLES)], random) for number in range(count))
@@ -58,7 +60,9 @@ def _page(style: dict[str, str], random: Random) -> str:
         return html if random.random() < chance else ""
 
     def links(most_words: int) -> str:
-        items = [f"<a href=/>{words(_OTHER, 1, most_words)}</a>" for _ in range(random.randint(2, 6))]
+        items = [
+            f"<a href=/>{words(_OTHER, 1, most_words)}</a>" for _ in range(random.randint(2, 6))
+        ]
         return random.choice([f"<ul><li>{'<li>'.join(items)}</ul>", f"<div>{''.join(items)}</div>"])
 
     def passage() -> str:
@@ -75,24 +79,31 @@ def _page(style: dict[str, str], random: Random) -> str:
         )
 
     def comment() -> str:
-        return f"<div><div>{words(_OTHER, 1, 4)}</div><p>{words(_OTHER, 3, 45)}</p></div>"
+        return f"<div><div>{maybe(words(_OTHER, 1, 4))}</div><p>{words(_OTHER, 3, 45)}</p></div>"
 
     advert = part("advert", words(_OTHER, 2, 30))
     body = [passage() for _ in range(random.randint(1, 9))]
+    if "article" in style and random.random() < 0.4:
+        body = [f"<section>{own}</section>" for own in body]
     body.insert(random.randint(1, len(body)), maybe(advert, 0.4 * ("advert" in style)))
-    title = maybe(f"<h1>{words(_MAIN, 1, 12)}</h1>", 0.9)
+    title = maybe(f"<h1>{words(_MAIN, 1, 12)}</h1>", 0.75)
     if style.get("article") == "article" and random.random() < 0.3:
         title = f"<header>{title}<p>{words(_OTHER, 2, 8)}</p></header>"
+    if random.random() < 0.15:
+        return part("article", "".join(body[: random.randint(1, 2)]))
     comments = "".join(comment() for _ in range(random.randint(1, 4)))
+    middle = [
+        part("article", title + "".join(body) + maybe(links(3), 0.2)),
+        maybe(part("comments", f"<h3>{words(_OTHER, 0, 2)}</h3>{comments}")),
+        maybe(part("side", f"<h3>{_OTHER}</h3>{links(8)}<p>{words(_OTHER, 0, 40)}</p>")),
+    ]
     return "".join(
         [
             maybe(part("notice", f"<p>{words(_OTHER, 8, 35)}</p>"), 0.4),
             maybe(part("top", f"<h1>{words(_OTHER, 1, 4)}</h1><p>{words(_OTHER, 0, 9)}</p>")),
             maybe(part("menu", links(2)), 0.9),
             maybe(advert),
-            part("article", title + "".join(body) + maybe(links(3), 0.2)),
-            maybe(part("comments", f"<h3>{words(_OTHER, 1, 3)}</h3>{comments}")),
-            maybe(part("side", f"<h3>{_OTHER}</h3>{links(8)}<p>{words(_OTHER, 0, 40)}</p>")),
+            part("middle", "".join(middle)),
             maybe(f"<form><p>{words(_OTHER, 3, 25)}</p><input></form>", 0.3),
             maybe(part("bottom", f"{maybe(links(2))}<p>{words(_OTHER, 3, 30)}</p>"), 0.9),
         ]

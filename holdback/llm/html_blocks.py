@@ -29,6 +29,9 @@ _CONTAINERS = set(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
     "section td".split()
 )
+_BLOCKS = _TEXT_BLOCKS | _CONTAINERS
+# Some end tags are optional. Every block ends an open paragraph, and these also end their peers.
+_ALSO_ENDS = {"li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 _UNSEEN = set("audio button canvas object select svg template video".split())
 
 # Tags and words of class names that mark what surrounds an article, what is often so named but
@@ -62,7 +65,6 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
-    breaks: bool = True
     zone: int = UNMARKED
     containers: tuple[int, int] = (0, 0)
     in_link: bool = False
@@ -74,8 +76,10 @@ def text_blocks(html: str) -> Iterator[Block]:
     for element, pieces in _runs(html):
         if words := "".join(piece for piece, _ in pieces).split():
             text = " ".join(words)
-            linked = " ".join(word for piece, in_link in pieces if in_link for word in piece.split())
-            # A division or cell that holds text directly serves as a paragraph of the one around it.
+            linked = " ".join(
+                word for piece, in_link in pieces if in_link for word in piece.split()
+            )
+            # A division or cell that holds text directly is a paragraph of the one around it.
             container = element.containers[element.block_tag not in ("div", "td")]
             density = min(len(linked) / len(text), 1.0)
             yield Block(text, len(words), density, element.block_tag, element.zone, container)
@@ -90,18 +94,19 @@ def _runs(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
             if not current.unseen:
                 pieces.append((_decode(token["text"] or " "), current.in_link))
             continue
-        breaks = tag in _TEXT_BLOCKS or tag in _CONTAINERS
-        # A paragraph needs no end tag: the next block ends it.
-        closed = tag if token["end"] else "p" if breaks else None
-        remaining = open_tags[closed] - 1
-        while open_tags[closed] > remaining >= 0:
-            breaks |= stack[-1].breaks
-            open_tags[stack.pop().tag] -= 1
+        breaks = tag in _BLOCKS
+        if token["end"]:
+            outer = open_tags[tag] - 1
+            while open_tags[tag] > outer >= 0:
+                breaks |= stack[-1].tag in _BLOCKS
+                open_tags[stack.pop().tag] -= 1
+        elif breaks:
+            while stack[-1].block_tag in ("p", *_ALSO_ENDS.get(tag, ())):
+                open_tags[stack.pop().tag] -= 1
         is_empty = tag in _VOID or not breaks and tag != "a" and token[0].endswith("/>")
         if tag and not token["end"] and not is_empty:
             stack.append(_open(tag, token["attributes"], stack[-1], token.end()))
             open_tags[tag] += 1
-            breaks |= stack[-1].breaks
         if breaks and pieces:
             yield current, pieces
             pieces = []
@@ -109,12 +114,11 @@ def _runs(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
 
 
 def _open(tag: str, attributes: str, parent: _Element, position: int) -> _Element:
-    is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
+    is_block = tag in _BLOCKS
     zone = _zone(tag, attributes, parent.zone) if is_block else parent.zone
     return _Element(
         tag=tag,
         block_tag=tag if is_block else parent.block_tag,
-        breaks=is_block,
         zone=zone,
         containers=(parent.containers[1], position) if tag in _CONTAINERS else parent.containers,
         in_link=parent.in_link or tag == "a" and "href" in attributes.lower(),

@@ -19,10 +19,12 @@ from holdback.llm.columns import let, record, unused_name
 from holdback.llm.html_blocks import UNMARKED, text_blocks
 from holdback.llm.trees import Tree, fit_tree, sum_of_trees
 
-_BLOCKS = "array<struct<text string, words int, link_density double, tag string, zone int, bulk double>>"
+_BLOCKS = (
+    "array<struct<text string, words int, link_density double, tag string, zone int, bulk double>>"
+)
 
 
-def train_block_tree(examples: DataFrame, depth: int = 7, max_blocks: int = 50_000) -> Tree:
+def train_block_tree(examples: DataFrame, depth: int = 5, max_blocks: int = 50_000) -> Tree:
     """Learn from ``html`` with its known ``main_text``, such as ``examples.pages.page_examples``.
 
     A block is labelled as main if its text occurs there. At most ``max_blocks`` are used, chosen by
@@ -78,7 +80,11 @@ def _blocks() -> Column:
 
 
 def _features(blocks: Column) -> Column:
-    """An array of numbers for each block. Zone and bulk are measured against the page's best."""
+    """An array of numbers for each block.
+
+    Zone and bulk are measured against the page's best container: the bulkiest one, where each
+    stronger claim of the markup to be the article doubles the bulk.
+    """
 
     def describe(block: Column, at: Column, best: Column) -> Column:
         def measures(one: Column) -> list[Column]:
@@ -88,7 +94,7 @@ def _features(blocks: Column) -> Column:
 
         own = measures(block)
         values = (
-            own[0] * F.signum(block["zone"]),
+            own[0] * block["zone"],
             *own,
             *measures(F.get(blocks, at - 1)),
             *measures(F.get(blocks, at + 1)),
@@ -97,6 +103,10 @@ def _features(blocks: Column) -> Column:
         )
         return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
 
-    ranks = F.transform(blocks, lambda block: record(zone=block["zone"], bulk=block["bulk"]))
-    best = F.greatest(F.array_max(ranks), record(zone=F.lit(UNMARKED), bulk=F.lit(0.0)))
+    def claim(block: Column) -> Column:
+        weight = block["bulk"] * F.pow(F.lit(2), block["zone"])
+        return record(weight=weight, zone=block["zone"], bulk=block["bulk"])
+
+    eligible = F.filter(blocks, lambda block: block["zone"] >= UNMARKED)
+    best = F.array_max(F.transform(eligible, claim))
     return let(best, lambda top: F.transform(blocks, lambda block, at: describe(block, at, top)))

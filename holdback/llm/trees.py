@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from holdback.llm.columns import constant, let
 
 _TREE_TYPE = "struct<features array<int>, thresholds array<double>, leaves array<double>>"
+_MIN_LEAF = 5
 _NEVER = float(np.finfo(np.float64).max)
 
 
 class Tree(NamedTuple):
-    """A full binary tree. Node i leads to 2i + 2 if its feature is above its threshold, else 2i + 1."""
+    """A full binary tree. Node i leads to 2i + 1, or to 2i + 2 above its feature's threshold."""
 
     features: list[int]
     thresholds: list[float]
@@ -45,13 +46,14 @@ def fit_tree(
         return target_sum**2 / (weight_sum + damping)
 
     def best_split(inside: np.ndarray) -> tuple[int, float]:
-        if len(inside) < 2:
+        if len(inside) < 2 * _MIN_LEAF:
             return 0, _NEVER
         order = inside[np.argsort(rows[inside], axis=0, kind="stable")]
         values = np.take_along_axis(rows, order, axis=0)
         t, w = targets[order].cumsum(axis=0), weights[order].cumsum(axis=0)
         gains = (merit(t, w) + merit(t[-1] - t, w[-1] - w) - merit(t[-1], w[-1]))[:-1].round(9)
         gains[values[:-1] == values[1:]] = 0
+        gains[: _MIN_LEAF - 1] = gains[len(inside) - _MIN_LEAF :] = 0
         feature, cut = np.unravel_index(gains.T.argmax(), gains.T.shape)
         if gains[cut, feature] <= 0:
             return 0, _NEVER
