@@ -38,7 +38,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def sweep(partial: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+            partial, lambda own, i: F.when(i < reach, own).otherwise(
+                combine(partial[i - reach], own)
+            )
         )
 
     def sweeps(array: Column) -> Column:

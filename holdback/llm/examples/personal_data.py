@@ -49,7 +49,15 @@ _OTHER_FORMATS = (
     *("N# ### ###", "N#.###.###", "N##-N##", "N###.##", "N#.######", "## ## ##", "N# N# N# N# N#"),
     *("978##########", "978-#-###-#####-#", "1#########", "16###########", "N###############"),
     *("N###-####", "N###-####-####", "N####-####", "1#.##.####", "N##.9##.N##.N##", "AB-N######"),
-    *("1#:N#:N#", "HH:HH:HH:HH:HH:HH", "N:N:N", "W at W.W", "W at W.html", "$N#####", "N####### km"),
+    *(
+        "1#:N#:N#",
+        "HH:HH:HH:HH:HH:HH",
+        "N:N:N",
+        "W at W.W",
+        "W at W.html",
+        "$N#####",
+        "N####### km",
+    ),
 )
 
 _KIND_LEADS = {
@@ -59,7 +67,9 @@ _KIND_LEADS = {
     "phone": ("Phone:", "Call me on", "Tel.", "His mobile is", "Fax", "Téléphone :", "Please dial"),
 }
 _PLAIN_LEADS = ("", "It was", "and then", "See also", "Das ist", "que la", "Note:", "in the")
-_OTHER_LEADS = ("Order", "Invoice no.", "ISBN", "Version", "Serial", "Total:", "Tracking id", "Date:")
+_OTHER_LEADS = (
+    "Order", "Invoice no.", "ISBN", "Version", "Serial", "Total:", "Tracking id", "Date:"
+)
 _ENDINGS = ("", ".", ", thanks.", " or ask us", " and so on", "\nNext line", ")")
 _WORDS = ("ana", "smith", "mail", "example", "jo", "office", "home", "look", "available", "the")
 

@@ -28,8 +28,9 @@ _RULES = {
 }
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| at | @ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_LABEL = rf"(?:[a-z0-9-]{{1,63}}+{_DOT})"
 _GENERATORS = {
-    "email": rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}(?:[a-z0-9-]{{1,63}}+{_DOT}){{1,4}}[a-z]{{2,6}}\b",
+    "email": rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}{{1,4}}[a-z]{{2,6}}\b",
     "ip": r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}\b|\b\d{1,3}(?:\[?\.\]?\d{1,3}){3}\b",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{1,4})?)(?!\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\) ?)?\d{2,5}(?:[ ./-]?\d{2,4}){1,4}(?!\d)",
@@ -155,7 +156,7 @@ def _candidates(text: Column) -> Column:
     return let(
         text.rlike("[0-9]"),
         lambda has_digit: F.concat(
-            propose("email", text.rlike(rf"(?i)[ \[({{](?:at|@)[ \])}}] ?[a-z0-9-]{{1,63}}+{_DOT}[a-z]")),
+            propose("email", text.rlike(rf"(?i)[ \[({{](?:at|@)[ \])}}] ?{_LABEL}[a-z]")),
             propose("ip", has_digit | text.contains(":")),
             propose("card", has_digit),
             propose("phone", has_digit),

@@ -17,7 +17,9 @@ from holdback.llm.spans import add_uncovered, as_spans, matches, sorted_by
 
 KINDS = ("assign", "access", "hex", "entropy")
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
@@ -38,12 +40,13 @@ CLASSES = (
     CharacterClass(f"{_TOKEN_CHARACTER}+", 20, 3.65),
 )
 
+_CAPITALISED = "[A-Z][a-z]{2,}+|I[dfns]|O[fnr]|A[st]|By|To"
 # Tokens that vary much but are not secret. Each pattern may match anywhere in the token.
 ALLOWED_TOKENS = (
     # Numbers and dates.
     r"^[0-9+/_-]++$",
     # Words, names in camel case, slugs and paths, with numbers only at the ends of their parts.
-    r"^(?:(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+|I[dfns]|O[fnr]|A[st]|By|To)*+)[0-9]*+(?:[+/_-]|$))++$",
+    rf"^(?:(?:[A-Z]++|[a-z]*+(?:{_CAPITALISED})*+)[0-9]*+(?:[+/_-]|$))++$",
     r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|sample|dummy|changeme|placeholder|redacted|xxxxxx|abcdefgh|01234567|12345678",
     # Subresource integrity hashes.
@@ -123,7 +126,9 @@ def peak_entropy(token: Column, window: int) -> Column:
     def slide(codes: Column) -> Column:
         def close_window(state: Column, at: Column) -> Column:
             noted = state.withField("least", F.least(state["least"], state["total"]))
-            return F.when(at < window - 1, state).otherwise(count(noted, codes[at - window + 1], -1))
+            return F.when(at < window - 1, state).otherwise(
+                count(noted, codes[at - window + 1], -1)
+            )
 
         def step(state: Column, at: Column) -> Column:
             return let(count(state, codes[at], 1), lambda entered: close_window(entered, at))

@@ -51,7 +51,9 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         name, F.explode(F.array_distinct(substrings)).alias("word")
     )
     known = F.collect_list(F.when(F.isnotnull("cost"), F.struct("word", "cost")))
-    lattices = join_skewed(pieces, unigrams, ["word"], "left").groupBy(name).agg(known.alias("known"))
+    lattices = join_skewed(
+        pieces, unigrams, ["word"], "left"
+    ).groupBy(name).agg(known.alias("known"))
 
     @F.arrow_udf("array<string>")
     def best_words(runs: pa.Array, costs: pa.Array) -> pa.Array:

@@ -78,7 +78,7 @@ class Similarity:
         return alike(one, other)
 
     def largest_partner(self, size: Column, shared: Column) -> Column:
-        """The greatest size of a set that is like one of ``size`` with only ``shared`` in common."""
+        """The greatest size of a set that is like one of ``size``, with ``shared`` in common."""
         return F.floor(shared * (100 + self.percent) / self.percent) - size
 
     def _hashes(self, text: bytes) -> np.ndarray:

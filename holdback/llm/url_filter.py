@@ -77,7 +77,9 @@ def judge_urls(
     """
     parsed = with_fields(pages.drop("host_words"), _host_and_path())
     with_words = join_skewed(parsed, _host_words(parsed, model.unigrams), ["host"])
-    log_odds = model.prior + _total_weight(F.concat("host_words", letter_runs("path")), model.weights)
+    log_odds = model.prior + _total_weight(
+        F.concat("host_words", letter_runs("path")), model.weights
+    )
     scored = with_words.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
     by_model = F.when(F.col("block_probability") >= threshold, "block").otherwise("allow")
     decision = let(
@@ -97,7 +99,9 @@ def _host_and_path() -> Column:
 def _host_words(parsed: DataFrame, unigrams: DataFrame) -> DataFrame:
     """The ``host_words`` of each distinct ``host``, in order."""
     hosts = parsed.select("host").distinct()
-    names = materialize(hosts.select("host", F.posexplode_outer(letter_runs("host")).alias("at", "name")))
+    names = materialize(
+        hosts.select("host", F.posexplode_outer(letter_runs("host")).alias("at", "name"))
+    )
     split = materialize(segment(names.dropna(), unigrams))
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("words"), F.struct("at", "words"))))
     per_host = join_skewed(names, split, ["name"], "left").groupBy("host")

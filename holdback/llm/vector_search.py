@@ -38,7 +38,9 @@ def top_k_search(
     indexed, asked = _integer_vectors(vectors, scale), _integer_vectors(queries, scale)
     shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (indexed, asked)]
     width = max(longest or 1 for _, longest in shapes)
-    index_blocks, query_blocks = (ceil(rows * width / components_per_block) or 1 for rows, _ in shapes)
+    index_blocks, query_blocks = (
+        ceil(rows * width / components_per_block) or 1 for rows, _ in shapes
+    )
 
     def own(blocks: int) -> Column:
         return F.pmod(F.hash("id"), blocks)
@@ -49,13 +51,17 @@ def top_k_search(
     def search(block: pa.Table, questions: pa.Table) -> pa.Table:
         index = ImpactIndex(block["id"].to_numpy(), _matrix(block["vector"], width))
         found = [np.empty((3, 0), np.int64)]
-        for query_id, query in zip(questions["id"].to_pylist(), _matrix(questions["vector"], width)):
+        for query_id, query in zip(
+            questions["id"].to_pylist(), _matrix(questions["vector"], width)
+        ):
             ids, scores = index.top(query, k, query_id if skip_own_id else None)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
     tile = ("index_block", "query_block")
-    indexed = indexed.withColumn(tile[0], own(index_blocks)).withColumn(tile[1], every(query_blocks))
+    indexed = indexed.withColumn(tile[0], own(index_blocks)).withColumn(
+        tile[1], every(query_blocks)
+    )
     asked = asked.withColumn(tile[0], every(index_blocks)).withColumn(tile[1], own(query_blocks))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (

@@ -9,13 +9,17 @@ from pyspark.sql.types import StructType
 
 
 @pytest.fixture(scope="session")
-def table(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+def table(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., DataFrame]:
     """Store rows as a Parquet file and read it. By default they are ids and texts."""
 
     def make(rows: Sequence[tuple], fields: str = "doc_id bigint, text string") -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(fields))
         path = str(tmp_path_factory.mktemp("table") / "rows.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path
+        )
         return spark.read.schema(fields).parquet(path)
 
     return make

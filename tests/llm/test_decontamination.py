@@ -53,9 +53,18 @@ def test_search_finds_every_occurrence(length, words, seed):
 
 
 def test_the_sample_matches_brute_force_without_a_shuffle(spark, sample, sample_rows):
-    found = brute_force(sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text"))
+    found = brute_force(
+        sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    )
     expected = Counter(
-        (n, words, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), 20 * len(hit) >= max(words, 1))
+        (
+            n,
+            words,
+            len(hit),
+            len(ids),
+            sha256(",".join(ids).encode()).hexdigest(),
+            20 * len(hit) >= max(words, 1),
+        )
         for n, words, hit, ids in found
     )
     result = benchmark_overlap(spark, sample)
@@ -83,5 +92,7 @@ def test_a_twentieth_is_contaminated_and_clashing_columns_stay(table):
 
 
 def test_empty_tables(table):
-    assert rows(find_contamination(table([(1, "a")]), table([], ITEMS)), "contaminated") == {(False,): 1}
+    assert rows(
+        find_contamination(table([(1, "a")]), table([], ITEMS)), "contaminated"
+    ) == {(False,): 1}
     assert not records(find_contamination(table([]), table([(1, "a")], ITEMS)))

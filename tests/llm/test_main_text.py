@@ -25,8 +25,9 @@ LAYOUTS = {
         <aside>{COMMENT}</aside><section class="comments"><article><p>{COMMENT}</article></section>
         </article><div>{COMMENT}</div></main><footer>{COMMENT}</footer>""",
     "class names": f"""<body class="sidebar"><div id="cookieBar">{COMMENT}</div>
-        <div class="wrap has-sidebar"><div class="entry-content">{STORY}<div class="ad">{COMMENT}</div>
-        </div><div id="sidebar"><p>{COMMENT * 9}</div></div><form><p>{COMMENT}</form>""",
+        <div class="wrap has-sidebar"><div class="entry-content">{STORY}
+        <div class="ad">{COMMENT}</div></div>
+        <div id="sidebar"><p>{COMMENT * 9}</div></div><form><p>{COMMENT}</form>""",
     "bare divisions": f"""<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div>
         <div><div>Sam</div><p>{COMMENT}</p></div><div>© 2024 The Gazette</div>""",
     "one form": f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>",
@@ -83,7 +84,9 @@ def test_only_the_article_is_left_of_any_layout(table, tree):
 
 def test_held_out_examples(spark, tree):
     pages = records(extract_main_text(page_examples(spark, 100, seed=1), tree))
-    wanted, got = (Counter(" ".join(p[name] for p in pages).split()) for name in ("main_text", "text"))
+    wanted, got = (
+        Counter(" ".join(p[name] for p in pages).split()) for name in ("main_text", "text")
+    )
     assert (wanted & got).total() >= 0.97 * max(wanted.total(), got.total())
 
 

@@ -48,7 +48,9 @@ def test_stopping_early_changes_no_signature():
 
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     unions = np.random.default_rng(1).integers(0, 2**64, (2000, 40), np.uint64)
-    estimates = (signatures(list(unions[:, :35]), 160) == signatures(list(unions[:, 5:]), 160)).mean(1)
+    estimates = (
+        signatures(list(unions[:, :35]), 160) == signatures(list(unions[:, 5:]), 160)
+    ).mean(1)
     assert abs(estimates.mean() - 0.75) < 0.003
     assert estimates.var() < 0.6 * 0.75 * 0.25 / 160
 
@@ -80,13 +82,22 @@ def test_no_link_is_lost_in_crowded_buckets(table, as_if_large):
 
 def test_odd_rows(table):
     long = prose("long", 0, 150_000)
-    texts = [(1, None), (2, None), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "É"), (7, "é")]
-    texts += [(8, long), (9, f"{long} more"), (None, "two words"), (None, "alone"), (6, "É"), (1, None)]
+    texts = [
+        (1, None), (2, None), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "É"), (7, "é")
+    ]
+    texts += [
+        (8, long), (9, f"{long} more"), (None, "two words"), (None, "alone"), (6, "É"), (1, None)
+    ]
     docs = table([(*row, "mine") for row in texts], "doc_id bigint, text string, kept string")
     assert rows(near_duplicate_groups(docs), *RESULT) == Counter(
         [(1, 0, 1, True), (6, 1, 6, True)] * 2
         + [(2, 0, 2, True), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (7, 1, 7, True)]
-        + [(8, 149_996, 8, True), (9, 149_997, 8, False), (None, 1, 4, False), (None, 1, None, True)]
+        + [
+            (8, 149_996, 8, True),
+            (9, 149_997, 8, False),
+            (None, 1, 4, False),
+            (None, 1, None, True),
+        ]
     )
     kept = Counter((doc_id, "mine") for doc_id in (1, 2, 3, 4, 6, 7, 8, None))
     assert rows(drop_near_duplicates(docs), "doc_id", "kept") == kept

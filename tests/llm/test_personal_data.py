@@ -61,7 +61,17 @@ def test_the_sample_matches_the_plain_rules_without_python(spark, sample, sample
 
 def test_tangled_texts_match_the_plain_rules(table, model):
     random = Random(5)
-    pieces = [*"a_.@+- (é😀\x01", "b@c.d", "1.2", ".255", ".256", ".0007", "+1 555", "4111 1111", "11111111"]
+    pieces = [
+        *"a_.@+- (é😀\x01",
+        "b@c.d",
+        "1.2",
+        ".255",
+        ".256",
+        ".0007",
+        "+1 555",
+        "4111 1111",
+        "11111111",
+    ]
     texts = ["".join(random.choices(pieces, k=40)) for _ in range(1500)]
     found = records(find_personal_data(table(list(enumerate(texts))), model))
     assert [row["rule_spans"] for row in found] == [rule_spans(text) for text in texts]

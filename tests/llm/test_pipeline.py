@@ -13,7 +13,9 @@ FIELDS = "doc_id bigint, text string, source string, score int, kept int, copies
 
 def test_what_reaches_the_shards_is_good_distinct_and_clean(spark, sample, sample_rows):
     result = run(spark, sample)
-    assert result.columns == [*read_table(spark, sample, "documents").columns, "size", "shard", "slot"]
+    assert result.columns == [
+        *read_table(spark, sample, "documents").columns, "size", "shard", "slot"
+    ]
     copies = rows(result, "doc_id", "text")
     docs, labels = list(copies), dict(sample_rows("labels", "doc_id", "quality"))
     assert len(docs) > 400 and max(copies.values()) == 3

@@ -38,7 +38,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample, tmp_path):
 
 
 def test_odd_rows(table):
-    texts = [(1, GOOD), (2, BAD), (2, BAD), (3, None), (4, " "), (None, GOOD), (5, f"{BAD} " * 10**5)]
+    texts = [
+        (1, GOOD), (2, BAD), (2, BAD), (3, None), (4, " "), (None, GOOD), (5, f"{BAD} " * 10**5)
+    ]
     docs = table([(*row, "mine") for row in texts], "doc_id bigint, text string, score string")
     labels = table([(1, 1), (1, 1), (2, 0), (3, 1), (4, None), (None, 0), (99, 1)], LABELS)
     model = train_quality_model(docs, labels)

@@ -15,7 +15,9 @@ from holdback.llm.secret_scan import find_secrets, peak_entropy
 from tests.compare import plan_of, records
 
 RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
@@ -60,14 +62,18 @@ def test_incremental_entropy_equals_that_of_the_best_window(table):
     random = Random(7)
     tokens = ["".join(random.choices("aaabcZ9+/", k=length)) for length in range(7, 90)]
     found = table(list(enumerate(tokens))).select(peak_entropy(F.col("text"), 8).alias("bits"))
-    expected = [max((entropy(t[n : n + 8]) for n in range(len(t) - 7)), default=None) for t in tokens]
+    expected = [
+        max((entropy(t[n : n + 8]) for n in range(len(t) - 7)), default=None) for t in tokens
+    ]
     assert [row["bits"] for row in records(found)] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("letters", ["ABCDEF", string.ascii_lowercase, string.ascii_letters + "+/"])
 def test_random_tokens_of_each_class_are_found(table, letters):
     random = Random(8)
-    docs = [(n, f"use {''.join(random.choices(letters + string.digits, k=32))}.") for n in range(300)]
+    docs = [
+        (n, f"use {''.join(random.choices(letters + string.digits, k=32))}.") for n in range(300)
+    ]
     spans = [row["spans"] for row in records(find_secrets(table(docs)))]
     assert spans.count([{"start": 4, "end": 36, "kind": "entropy"}]) >= 294
 

@@ -53,7 +53,10 @@ def test_levels_offset_a_heavy_group_under_any_partitioning(spark, table):
 
 def test_odd_rows_each_get_a_slot(table):
     texts = [(1, None), (2, None), (3, ""), (None, "é"), (None, "é"), (4, "x" * 10**6), (4, "y")]
-    docs = table([(*row, "old", "mine") for row in texts], "doc_id int, text string, shard string, item string")
+    docs = table(
+        [(*row, "old", "mine") for row in texts],
+        "doc_id int, text string, shard string, item string",
+    )
     assigned = assign_shards(docs, 3)
     assert assigned.columns == ["doc_id", "text", "shard", "item", "size", "slot"]
     assert shard_bytes(records(assigned)) == [5, 6, 10**6 + 1]

@@ -24,7 +24,9 @@ def test_matches_are_placed_by_code_point_with_their_context(table):
 
 
 def test_proposals_inside_other_spans_are_left_out(table):
-    certain, proposed = [(2, 9, "a"), (3, 4, "b")], [(2, 9, "c"), (5, 6, "d"), (8, 12, "f"), (8, 12, "e")]
+    certain, proposed = [(2, 9, "a"), (3, 4, "b")], [
+        (2, 9, "c"), (5, 6, "d"), (8, 12, "f"), (8, 12, "e")
+    ]
     both = table([(certain, proposed)], f"certain {SPANS}, proposed {SPANS}")
     merged = listed(add_uncovered(F.col("certain"), F.col("proposed")))
     assert column(both, merged) == ["a:2:9,b:3:4,f:8:12"]

@@ -38,12 +38,16 @@ def test_viterbi_finds_the_cheapest_split():
     costs = {"a": 3.1, "b": 3.3, "ab": 4.7, "ba": 2.9, "aba": 5.3, "bb": 7.9}
 
     def cheapest(name: str) -> float:
-        options = (cost + cheapest(name[len(w) :]) for w, cost in costs.items() if name.startswith(w))
+        options = (
+            cost + cheapest(name[len(w) :]) for w, cost in costs.items() if name.startswith(w)
+        )
         return min(options, default=0)
 
     for name in map("".join, product("ab", repeat=6)):
         words = viterbi(name, costs)
-        assert "".join(words) == name and sum(map(costs.get, words)) == pytest.approx(cheapest(name))
+        assert "".join(words) == name and sum(
+            map(costs.get, words)
+        ) == pytest.approx(cheapest(name))
     assert viterbi("abaqzxv", costs) == ["aba", "qzxv"]
 
 
@@ -66,7 +70,9 @@ def test_the_sample_follows_the_rules_and_blocks_its_spam_hosts(spark, sample, s
 def test_names_are_split_into_whole_words(table, model):
     hosts = ["bestpokerbonus", "middlesexnews", "windowsdownloads", "alphabetbooks"]
     pages = table([(f"https://{host}.example/",) for host in hosts], "url string")
-    judged = {" ".join(r["host_words"][:-1]): r["verdict"] for r in records(judge_urls(pages, model))}
+    judged = {
+        " ".join(r["host_words"][:-1]): r["verdict"] for r in records(judge_urls(pages, model))
+    }
     assert judged == {
         "best poker bonus": "block",
         "middlesex news": "allow",

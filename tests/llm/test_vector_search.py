@@ -18,7 +18,9 @@ def brute_force(vectors: dict, query_ids: list[int], k: int) -> Counter:
     scaled = {n: [math.floor(1024 * x) for x in vector] for n, vector in vectors.items()}
     expected = Counter()
     for q in query_ids:
-        losses = [(-sum(a * b for a, b in zip(scaled[q], v)), n) for n, v in scaled.items() if n != q]
+        losses = [
+            (-sum(a * b for a, b in zip(scaled[q], v)), n) for n, v in scaled.items() if n != q
+        ]
         expected.update((q, rank, n, -loss) for rank, (loss, n) in enumerate(sorted(losses)[:k], 1))
     return expected
 
