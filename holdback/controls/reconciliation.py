@@ -123,7 +123,7 @@ def _stored_side(ledger: Ledger, settings: Settings) -> DataFrame:
     closings = month.groupBy("company_id", "chart_id", "account").agg(
         total("closing").alias("closing")
     )
-    companies = filter_equal(ledger.companies, {"filer_tax_id": settings.filer_tax_id})
+    companies = filter_equal(ledger.companies, {"filer_tax_id": settings.require_filer()})
     rows = attach_account_rules(
         join_companies(closings, companies, "inner"), ledger.accounts, ledger.tax_rules, "left"
     )
@@ -246,7 +246,7 @@ def detail_exclusion_funnel(
     )
     reason = (
         F.when(~undecided, F.col("own_reason"))
-        .when(_fails(F.col("filer_tax_id") == settings.filer_tax_id), "filer")
+        .when(_fails(F.col("filer_tax_id") == settings.require_filer()), "filer")
         .when(F.isnull("description"), "no_description")
         .when(F.isnull("rule_no"), "no_rule")
         .when(company.isin(list(settings.detail_excluded)), "excluded")

@@ -101,7 +101,7 @@ def filer_scope(
     return ledger.replace(
         movements=narrow(ledger.movements),
         balances=narrow(ledger.balances),
-        companies=filter_equal(ledger.companies, {"filer_tax_id": settings.filer_tax_id}),
+        companies=filter_equal(ledger.companies, {"filer_tax_id": settings.require_filer()}),
     )
 
 

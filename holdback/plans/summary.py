@@ -47,7 +47,7 @@ def summary_of_periods(ledger: Ledger, settings: Settings, periods: tuple[int, i
     balances = summary_accounts(filter_range(ledger.balances, "period", *periods), settings)
     balances = exclude_companies(balances, settings.summary_excluded)
     owed = having_nonzero(sum_closing_balances(balances, settings.group_length))
-    companies = filter_equal(ledger.companies, {"filer_tax_id": settings.filer_tax_id})
+    companies = filter_equal(ledger.companies, {"filer_tax_id": settings.require_filer()})
     return (
         join_companies(owed, companies, "inner")
         .withColumn("balance", round_to_thousand(F.col("balance")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+import warnings
 from dataclasses import dataclass
 
 from holdback.errors import SettingsError
@@ -75,11 +76,23 @@ class Settings:
     def package_range(self) -> tuple[int, int]:
         return self.package_from or self.period, self.period
 
+    def require_filer(self) -> str:
+        self._warn_if_example()
+        return self.filer_tax_id
+
     def require_payables_company(self) -> PayablesCompany:
+        self._warn_if_example()
         if self.payables_company is None:
             raise SettingsError("this job needs the setting payables_company")
         return self.payables_company
 
+    def _warn_if_example(self) -> None:
+        if self is DEFAULTS:
+            warnings.warn(
+                "this job runs with the example settings, whose filer and companies are invented;"
+                " pass your own as settings"
+            )
+
     @classmethod
     def from_toml(cls, path: str) -> Settings:
         """Read settings from a TOML file whose keys are the field names."""

@@ -19,14 +19,14 @@ _block_scratch: ContextVar[ScratchFolder | None] = ContextVar("block_scratch", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session gets one made for it."""
+    """The session's checkpoint folder. Only a local session gets one made, until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdback-"))
+    context.setCheckpointDir(ScratchFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 

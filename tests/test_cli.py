@@ -91,6 +91,11 @@ def test_a_mistake_in_the_settings_is_refused(tmp_path, right, wrong):
         Settings.from_toml(str(path))
 
 
+def test_falling_back_on_the_example_settings_is_not_silent(spark, tangled):
+    with pytest.warns(UserWarning, match="example settings"):
+        BATCH_JOBS["company_summary"](spark, tangled)
+
+
 def test_package_takes_its_filer_periods_and_formats(spark, tmp_path, common):
     chosen = [
         "--filer", "900000002", "--from", "202412", "--period", "202501", "--formats", "parquet"
