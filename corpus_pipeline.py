@@ -1,9 +1,14 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Nulls, repeated rows, extra columns and
+empty input are treated as each stage's operator describes.
+
+``python corpus_pipeline.py TABLES OUTPUT`` stores the shards in the new folder ``OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdback.llm.decontamination import drop_contaminated
@@ -11,7 +16,8 @@ from holdback.llm.mixing import mix_sources
 from holdback.llm.near_duplicates import drop_near_duplicates
 from holdback.llm.quality import drop_low_quality
 from holdback.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_model, read_table
-from holdback.llm.sharding import assign_shards
+from holdback.llm.sharding import assign_shards, write_shards
+from holdback.session import build_session
 from holdback.storage.scratch import materialize
 
 
@@ -55,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
