@@ -63,9 +63,8 @@ def sequence_hashes(sequences: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each sequence of integers along the last axis."""
     hashes = np.zeros(sequences.shape[:-1], np.uint64)
     for position in range(sequences.shape[-1]):
-        hashes = hashes * 0x9E3779B97F4A7C15 + sequences[..., position].astype(
-            np.uint64, copy=False
-        )
+        members = sequences[..., position].astype(np.uint64, copy=False)
+        hashes = hashes * 0x9E3779B97F4A7C15 + members
     return scramble(hashes)
 
 

@@ -37,11 +37,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def sweep(partial: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(
-                combine(partial[i - reach], own)
-            )
-        )
+
+        def widened(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(partial[at - reach], own))
+
+        return F.transform(partial, widened)
 
     def sweeps(array: Column) -> Column:
         last_power = F.log2(F.greatest(F.size(array) - 1, F.lit(1))).cast("int")

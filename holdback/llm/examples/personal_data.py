@@ -44,32 +44,23 @@ _DOUBTFUL_FORMATS = {
     "email": ("W at W.com", "W.W at W.org"),
     "phone": ("N#########", "N##-####", "N## ### ###", "0N########", "N## N## ####"),
 }
-_OTHER_FORMATS = (
-    *("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "19##", "N###", "N####", "N#.##"),
-    *("N# ### ###", "N#.###.###", "N##-N##", "N###.##", "N#.######", "## ## ##", "N# N# N# N# N#"),
-    *("978##########", "978-#-###-#####-#", "1#########", "16###########", "N###############"),
-    *("N###-####", "N###-####-####", "N####-####", "1#.##.####", "N##.9##.N##.N##", "AB-N######"),
-    *(
-        "1#:N#:N#",
-        "HH:HH:HH:HH:HH:HH",
-        "N:N:N",
-        "W at W.W",
-        "W at W.html",
-        "$N#####",
-        "N####### km",
-    ),
-)
+# These never are.
+_TIMES = ("20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "19##", "1#:N#:N#")
+_AMOUNTS = ("N###", "N####", "N#.##", "N###.##", "N#.######", "N# ### ###", "N#.###.###", "$N#####")
+_SERIES = ("N##-N##", "## ## ##", "N# N# N# N# N#", "N:N:N", "1#.##.####", "N##.9##.N##.N##")
+_CODES = ("978##########", "978-#-###-#####-#", "1#########", "N###############", "AB-N######")
+_PARTS = ("N###-####", "N###-####-####", "N####-####", "HH:HH:HH:HH:HH:HH", "16###########")
+_PHRASES = ("W at W.W", "W at W.html", "N####### km")
+_OTHER_FORMATS = _TIMES + _AMOUNTS + _SERIES + _CODES + _PARTS + _PHRASES
 
 _KIND_LEADS = {
-    "email": ("E-mail:", "Write to", "Contact me:", "You can reach her as", "Correo:"),
+    "email": ("E-mail:", "Write to", "Contact me:", "You can reach me as", "Correo:"),
     "ip": ("IP address", "Failed login from", "The client", "Connected to host"),
     "card": ("Card number:", "Paid by Visa", "My credit card is", "Amex", "Tarjeta"),
-    "phone": ("Phone:", "Call me on", "Tel.", "His mobile is", "Fax", "Téléphone :", "Please dial"),
+    "phone": ("Phone:", "Call me on", "Tel.", "My mobile is", "Fax", "Téléphone :", "Please dial"),
 }
 _PLAIN_LEADS = ("", "It was", "and then", "See also", "Das ist", "que la", "Note:", "in the")
-_OTHER_LEADS = (
-    "Order", "Invoice no.", "ISBN", "Version", "Serial", "Total:", "Tracking id", "Date:"
-)
+_OTHER_LEADS = ("Order", "Invoice", "ISBN", "Version", "Serial", "Total:", "Tracking id", "Date:")
 _ENDINGS = ("", ".", ", thanks.", " or ask us", " and so on", "\nNext line", ")")
 _WORDS = ("ana", "smith", "mail", "example", "jo", "office", "home", "look", "available", "the")
 

@@ -21,7 +21,7 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
         values = vectors.astype(np.float64)
-        self._longest = np.linalg.norm(values, axis=1).max(initial=0)
+        self._norms = np.linalg.norm(values, axis=1)
         self._unit = max(np.ceil(np.abs(values).max(initial=0) / _LEVELS), 1)
         levels = np.rint(values / self._unit).astype(np.int64)
         rows, dimensions = np.nonzero(levels)
@@ -33,10 +33,10 @@ class ImpactIndex:
 
     def top(self, query: np.ndarray, k: int, without: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The best ids other than ``without`` and their exact scores. Ties go to smaller ids."""
-        weights = query.astype(np.float64)
-        if np.linalg.norm(weights) * self._longest >= 2**63:
+        weights, eligible = query.astype(np.float64), self._ids != without
+        if np.linalg.norm(weights) * self._norms[eligible].max(initial=0) >= 2**63:
             raise OverflowError("scores may not fit 64 bits; choose a smaller scale")
-        rows = self.possible_members(weights, k, self._ids != without)
+        rows = self.possible_members(weights, k, eligible)
         scores = self._vectors[rows] @ query
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]

@@ -16,12 +16,14 @@ from pyspark.sql.types import DataType
 
 from holdback.llm.batches import text_function
 from holdback.llm.columns import let, record, unused_name
-from holdback.llm.html_blocks import UNMARKED, text_blocks
+from holdback.llm.html_blocks import FRAME, UNMARKED, text_blocks
 from holdback.llm.trees import Tree, fit_tree, sum_of_trees
 
 _BLOCKS = (
     "array<struct<text string, words int, link_density double, tag string, zone int, bulk double>>"
 )
+# A form or a "sidebar" with far more words than this may just be wrapped around the article.
+_USUAL_FRAME_WORDS = 80
 
 
 def train_block_tree(examples: DataFrame, depth: int = 5, max_blocks: int = 50_000) -> Tree:
@@ -104,9 +106,10 @@ def _features(blocks: Column) -> Column:
         return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
 
     def claim(block: Column) -> Column:
-        weight = block["bulk"] * F.pow(F.lit(2), block["zone"])
-        return record(weight=weight, zone=block["zone"], bulk=block["bulk"])
+        zone, bulk = block["zone"], block["bulk"]
+        as_frame = F.when(zone == FRAME, (bulk - _USUAL_FRAME_WORDS) / 8)
+        weight = F.when(zone >= UNMARKED, bulk * F.pow(F.lit(2), zone)).otherwise(as_frame)
+        return F.when(weight > 0, record(weight=weight, zone=zone, bulk=bulk))
 
-    eligible = F.filter(blocks, lambda block: block["zone"] >= UNMARKED)
-    best = F.array_max(F.transform(eligible, claim))
+    best = F.array_max(F.transform(blocks, claim))
     return let(best, lambda top: F.transform(blocks, lambda block, at: describe(block, at, top)))

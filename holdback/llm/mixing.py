@@ -18,9 +18,10 @@ from holdback.storage.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_PLAN = ("size", "source_size", "target", "taken", "copies")
 _WORD = r"[^\x20\x09-\x0D]+"
 # Decimals add up alike in any order, so neighbours agree on where one ends and the next begins.
-_COPIES = "decimal(18,12)"
+_COPIES, _SUM_OF_COPIES = "decimal(18,12)", "decimal(28,12)"
 
 
 def plan_mix(
@@ -38,7 +39,7 @@ def plan_mix(
     in size fall by a hash of seed, id and text, so reruns agree under any partitioning. Columns
     named like the added ones are replaced. An empty table gives an empty plan.
     """
-    return _sample(docs, weights, share, max_epochs, seed, lambda plan: plan)
+    return _sample(docs, weights, share, max_epochs, seed, dict(zip(_PLAN, _PLAN)))
 
 
 def mix_sources(
@@ -46,11 +47,19 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as often as :func:`plan_mix` says."""
     copies = unused_name()
-    planned = _sample(docs, weights, share, max_epochs, seed, lambda plan: {copies: plan["copies"]})
+    planned = _sample(docs, weights, share, max_epochs, seed, {"copies": copies})
     return planned.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies))).drop(copies)
 
 
-def _sample(docs, weights, share, max_epochs, seed, choose) -> DataFrame:
+def _sample(
+    docs: DataFrame,
+    weights: Weights,
+    share: float,
+    max_epochs: float,
+    seed: int,
+    columns: Mapping[str, str],
+) -> DataFrame:
+    """Add the chosen parts of each row's plan, under the names that ``columns`` maps them to."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs <= 0:
         raise ValueError("a mix needs weights and a share of 0 or more, and max_epochs above 0")
@@ -76,16 +85,17 @@ def _sample(docs, weights, share, max_epochs, seed, choose) -> DataFrame:
         ["size", "tie_range"],
         through=running_sum(expected),
     )
-    starts = (F.col("through") - expected + F.col("offset")).cast("decimal(28,12)")
+    before = F.col("through").cast(_SUM_OF_COPIES) - expected
+    started = summed.withColumn("start", (before + F.col("offset")).cast(_SUM_OF_COPIES))
 
     def describe(cell: Column, index: Column) -> Column:
         start = cell["start"] + cell["rate"] * index
         copies = (F.floor(start + cell["rate"]) - F.floor(start)).cast("int")
         plan = {name: cell[name] for name in ("size", "source_size", "target")}
-        return record(**choose(plan | {"taken": copies * cell["size"], "copies": copies}))
+        plan |= {"taken": copies * cell["size"], "copies": copies}
+        return record(**{name: plan[part] for part, name in columns.items()})
 
-    narrowed = summed.withColumn("through", F.col("through").cast("decimal(28,12)"))
-    return cells.describe_rows(narrowed.withColumn("start", starts), describe)
+    return cells.describe_rows(started, describe)
 
 
 def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -41,9 +41,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     model = train_url_model(url_examples(spark), read_table(spark, folder, "documents"))
-    judged = judge_urls(
-        read_table(spark, folder, "pages").select("page_id", "url"), model, URL_RULES
-    )
+    addresses = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = judge_urls(addresses, model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 

@@ -126,9 +126,8 @@ def peak_entropy(token: Column, window: int) -> Column:
     def slide(codes: Column) -> Column:
         def close_window(state: Column, at: Column) -> Column:
             noted = state.withField("least", F.least(state["least"], state["total"]))
-            return F.when(at < window - 1, state).otherwise(
-                count(noted, codes[at - window + 1], -1)
-            )
+            leaving = codes[at - window + 1]
+            return F.when(at < window - 1, state).otherwise(count(noted, leaving, -1))
 
         def step(state: Column, at: Column) -> Column:
             return let(count(state, codes[at], 1), lambda entered: close_window(entered, at))

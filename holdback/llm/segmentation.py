@@ -5,6 +5,7 @@ Viterbi search gets only the words that occur in that name.
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,14 +29,14 @@ def unigram_model(*corpora: DataFrame) -> DataFrame:
 
     Every corpus weighs the same, so a small one of special terms is not drowned by a large one.
     """
-    shares = None
+    shares = []
     for corpus in corpora:
         words = corpus.select(F.explode(letter_runs("text")).alias("word"))
         counts = materialize(words.groupBy("word").count())
         total = counts.agg(F.sum("count")).first()[0] or 1
-        own = counts.select("word", (F.col("count") / total / len(corpora)).alias("share"))
-        shares = own if shares is None else shares.union(own)
-    return materialize(shares.groupBy("word").agg((-F.log(F.sum("share"))).alias("cost")))
+        shares.append(counts.select("word", (F.col("count") / total / len(corpora)).alias("share")))
+    mixed = reduce(DataFrame.union, shares).groupBy("word")
+    return materialize(mixed.agg((-F.log(F.sum("share"))).alias("cost")))
 
 
 def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
@@ -51,9 +52,8 @@ def segment(names: DataFrame, unigrams: DataFrame) -> DataFrame:
         name, F.explode(F.array_distinct(substrings)).alias("word")
     )
     known = F.collect_list(F.when(F.isnotnull("cost"), F.struct("word", "cost")))
-    lattices = join_skewed(
-        pieces, unigrams, ["word"], "left"
-    ).groupBy(name).agg(known.alias("known"))
+    priced = join_skewed(pieces, unigrams, ["word"], "left")
+    lattices = priced.groupBy(name).agg(known.alias("known"))
 
     @F.arrow_udf("array<string>")
     def best_words(runs: pa.Array, costs: pa.Array) -> pa.Array:

@@ -77,9 +77,8 @@ def judge_urls(
     """
     parsed = with_fields(pages.drop("host_words"), _host_and_path())
     with_words = join_skewed(parsed, _host_words(parsed, model.unigrams), ["host"])
-    log_odds = model.prior + _total_weight(
-        F.concat("host_words", letter_runs("path")), model.weights
-    )
+    words = F.concat("host_words", letter_runs("path"))
+    log_odds = model.prior + _total_weight(words, model.weights)
     scored = with_words.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
     by_model = F.when(F.col("block_probability") >= threshold, "block").otherwise("allow")
     decision = let(

@@ -51,18 +51,15 @@ def top_k_search(
     def search(block: pa.Table, questions: pa.Table) -> pa.Table:
         index = ImpactIndex(block["id"].to_numpy(), _matrix(block["vector"], width))
         found = [np.empty((3, 0), np.int64)]
-        for query_id, query in zip(
-            questions["id"].to_pylist(), _matrix(questions["vector"], width)
-        ):
+        query_ids = questions["id"].to_pylist()
+        for query_id, query in zip(query_ids, _matrix(questions["vector"], width)):
             ids, scores = index.top(query, k, query_id if skip_own_id else None)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
     tile = ("index_block", "query_block")
-    indexed = indexed.withColumn(tile[0], own(index_blocks)).withColumn(
-        tile[1], every(query_blocks)
-    )
-    asked = asked.withColumn(tile[0], every(index_blocks)).withColumn(tile[1], own(query_blocks))
+    indexed = indexed.withColumns(dict(zip(tile, (own(index_blocks), every(query_blocks)))))
+    asked = asked.withColumns(dict(zip(tile, (every(index_blocks), own(query_blocks)))))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         indexed.groupBy(*tile)

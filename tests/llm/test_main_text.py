@@ -31,6 +31,7 @@ LAYOUTS = {
     "bare divisions": f"""<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div>
         <div><div>Sam</div><p>{COMMENT}</p></div><div>© 2024 The Gazette</div>""",
     "one form": f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>",
+    "misleading wrapper": f"<div class=sidebar-layout>{LINKS}<div>{STORY}</div></div>",
     "layout table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{COMMENT}<tr><td>© The Gazette</table>",
 }
 
