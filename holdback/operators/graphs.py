@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdback.operators.sizing import as_lookup
+from holdback.operators.sizing import as_lookup, rows_per_task
+from holdback.operators.skew import join_skewed
 from holdback.storage.scratch import materialize
 
 _SUM = "decimal(38,2)"
@@ -21,21 +22,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node``, the smallest node of its ``component``, and the component's ``size``.
 
     ``links`` has two columns of 64-bit ids. Nodes linked only to themselves are left out.
+    """
+    labels = component_labels(links)
+    components = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return labels.join(as_lookup(components), "label").select("node", "component", "size")
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """A stored table of each linked ``node`` and a ``label``: some one node of its component.
 
     Each pass lets every node choose a representative among those it is known to be connected to,
     and goes on with the much smaller graph of representatives. The choice is by a fresh hash, so
-    long chains shrink by a steady factor however their ids run.
+    long chains shrink by a steady factor however their ids run. Once the links that are left are
+    few enough for one task, that task's union-find is the last pass.
     """
-    graph = _store_links(links)
-    choices = []
-    while not graph.isEmpty():
-        choice = materialize(_choose_representatives(graph, seed=len(choices)))
-        choices.append(choice)
-        graph = _store_links(
-            graph.join(choice.toDF("a", "new_a"), "a")
-            .join(choice.toDF("b", "new_b"), "b")
-            .select("new_a", "new_b")
-        )
+    graph, choices = _store_links(links), []
+    while left := graph.count():
+        is_last = left <= rows_per_task(links.sparkSession)
+        choice = _choose_representatives(graph.coalesce(1) if is_last else graph, seed=len(choices))
+        choices.append(choice := materialize(choice))
+        if is_last:
+            break
+        half_done = join_skewed(graph, choice.toDF("a", "new_a"), ["a"])
+        renamed = join_skewed(materialize(half_done), choice.toDF("b", "new_b"), ["b"])
+        graph = _store_links(renamed.select("new_a", "new_b"))
 
     labels = choices.pop() if choices else graph.toDF("node", "label")
     for choice in reversed(choices):
@@ -44,10 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "node", "nvl(later, label) AS label"
             )
         )
-    components = labels.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return labels.join(as_lookup(components), "label").select("node", "component", "size")
+    return labels
 
 
 def _store_links(links: DataFrame) -> DataFrame:
@@ -56,9 +65,21 @@ def _store_links(links: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(graph: DataFrame, seed: int) -> DataFrame:
+    at_once = rows_per_task(graph.sparkSession)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each node in a batch of links, the best-ranked node that these links lead to."""
-        for batch in batches:
+        for batch in gathered(batches):
             ends = np.concatenate([batch["a"], batch["b"]])
             ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
             nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
