@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdback.llm.shingles import Similarity
-from holdback.operators.graphs import connected_components
+from holdback.operators.graphs import component_labels
 from holdback.operators.skew import join_skewed
 from holdback.storage.scratch import materialize
 
@@ -33,12 +33,13 @@ def link_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     ``texts`` has the ``text`` of each such ``node``. Both should be stored tables.
     """
     sweeps = _Sweeps(texts, similarity)
-    left = sweeps.compare(sweeps.open_buckets(members.withColumn("rarer", F.lit(0))), effort=0)
-    undecided = texts.join(sweeps.open_buckets(left), "node", "semi")
-    members, effort = _rare_shingle_buckets(undecided, similarity), 0
-    while not (contested := sweeps.open_buckets(members)).isEmpty():
-        members = sweeps.compare(contested, effort)
-        effort = _GROWTH * max(effort, 1)
+    by_band = materialize(sweeps.open_buckets(members.withColumn("rarer", F.lit(0))))
+    undecided = sweeps.open_buckets(sweeps.compare(by_band, effort=0)).select("node")
+    members, effort = _rare_shingle_buckets(texts.join(undecided, "node", "semi"), similarity), 0
+    while not (contested := materialize(sweeps.open_buckets(members))).isEmpty():
+        members, effort = sweeps.compare(contested, effort), _GROWTH * max(effort, 1)
+        if members.isEmpty():
+            break
     return sweeps.groups
 
 
@@ -71,11 +72,11 @@ class _Sweeps:
     def open_buckets(self, members: DataFrame) -> DataFrame:
         """The members of buckets that span several groups, but for those that can have no link."""
         reach = self._similarity.largest_partner(F.col("size"), F.col("size") - F.col("rarer"))
-        grouped = materialize(
-            members.join(self.groups, "node", "left").withColumns(
-                {"group": F.coalesce("group", "node"), "reach": reach}
-            )
+        grouped = members.join(self.groups, "node", "left").withColumns(
+            {"group": F.coalesce("group", "node"), "reach": reach}
         )
+        if self._links:
+            grouped = materialize(grouped)
         parts = grouped.groupBy("bucket", "group").agg(
             F.count("*").cast("double").alias("n"),
             F.min("size").alias("smallest"),
@@ -91,7 +92,7 @@ class _Sweeps:
             F.min("plainest")["node"].alias("plainest"),
         )
         contested = join_skewed(grouped, materialize(buckets.where("groups > 1")), ["bucket"])
-        return materialize(contested.where("reach >= smallest"))
+        return contested.where("reach >= smallest")
 
     def compare(self, contested: DataFrame, effort: int) -> DataFrame:
         """Compare pivots with the other groups' members, and return the members that remain.
@@ -132,5 +133,5 @@ class _Sweeps:
     def _merge(self, links: DataFrame) -> None:
         self._links.append(links)
         if not links.isEmpty():
-            components = connected_components(reduce(DataFrame.union, self._links))
-            self.groups = materialize(components.select("node", F.col("component").alias("group")))
+            links = reduce(DataFrame.union, self._links)
+            self.groups = component_labels(links).toDF("node", "group")
