@@ -16,7 +16,7 @@ from holdback.storage.scratch import materialize
 
 
 class Cells:
-    """``counts`` is a stored table of the given values, ``tie_range`` and the number of ``rows``."""
+    """``counts`` is a stored table of the given values, ``tie_range`` and their ``rows``."""
 
     def __init__(self, df: DataFrame, tie_hash: Column, **values: Column) -> None:
         range_bits = shuffle_partitions(df.sparkSession).bit_length()
@@ -32,8 +32,10 @@ class Cells:
         """Add to every row the fields of ``describe(its row of cells, its index in the cell)``."""
         key, tie, cell, index = (unused_name() for _ in range(4))
         lookup = cells.select(F.struct(*self._values).alias(key), F.struct("*").alias(cell))
+        # With the very same type on both sides, the join can keep the window's partitioning.
+        own_cell = record(**self._values).cast(lookup.schema[key].dataType)
         placed = (
-            self._df.withColumns({key: record(**self._values), tie: self._tie_hash})
+            self._df.withColumns({key: own_cell, tie: self._tie_hash})
             .withColumn(index, F.row_number().over(Window.partitionBy(key).orderBy(tie)) - 1)
             .join(lookup, key)
         )

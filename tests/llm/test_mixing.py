@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -44,7 +45,9 @@ def odd_docs() -> list[tuple]:
     random = Random(1)
     sources = ["hot"] * 6 + ["é", "Z", "", None]
     docs = [(n, "w " * random.randint(1, 30), random.choice(sources)) for n in range(300)]
-    odd = [(300, None, "hot"), (301, "", "void"), (None, "a\xa0b\x0bc", "A"), (302, "w " * 10**5, "z")]
+    odd = [
+        (300, None, "hot"), (301, "", "void"), (None, "a\xa0b\x0bc", "A"), (302, "w " * 10**5, "z")
+    ]
     return docs + odd + [docs[0]] * 40
 
 
@@ -62,11 +65,18 @@ def test_odd_rows_get_the_same_plan_under_any_partitioning(spark, table, odd_doc
 
 
 def test_the_mix_repeats_rows_and_keeps_clashing_columns(table):
-    docs = [(1, "a b", "small", "x", 7), (2, "a b c d", "large", "y", 8), (3, "a b c", None, "z", 9)]
+    docs = [
+        (1, "a b", "small", "x", 7), (2, "a b c d", "large", "y", 8), (3, "a b c", None, "z", 9)
+    ]
     mixed = mix_sources(table(docs, f"{FIELDS}, copies string, size int"), {"small": 2, None: 1})
     assert rows(mixed) == {docs[0]: 3, docs[2]: 1}
 
 
+def test_texts_are_shuffled_once(table, as_if_large):
+    plan = plan_of(mix_sources(table([(1, "a", "b")], FIELDS), (1,)))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
 def test_an_empty_table_gives_an_empty_mix(table):
     assert mix_sources(table([], FIELDS), (1,)).count() == 0
 
