@@ -23,6 +23,7 @@ _ASSIGNMENT = (
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_RUN = "[0-9a-f]{24,}"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+_STRETCH = 128
 
 
 class CharacterClass(NamedTuple):
@@ -142,10 +143,21 @@ def peak_entropy(token: Column, window: int) -> Column:
 def _looks_random(token: Column, classes: Sequence[CharacterClass]) -> Column:
     verdict = F.lit(False)
     for kind in reversed(classes):
-        is_random = peak_entropy(token, kind.window) >= kind.bits
-        verdict = F.when(token.rlike(f"^(?:{kind.pattern})$"), is_random).otherwise(verdict)
+        fits = token.rlike(f"^(?:{kind.pattern})$")
+        verdict = F.when(fits, _has_random_window(token, kind)).otherwise(verdict)
     return verdict
 
 
+def _has_random_window(token: Column, kind: CharacterClass) -> Column:
+    """A long token is taken in overlapping stretches, so that the first random one settles it."""
+
+    def is_random(stretch: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= 2**kind.bits
+        return is_varied & (peak_entropy(stretch, kind.window) >= kind.bits)
+
+    overlapping = f"(?=(.{{{kind.window},{_STRETCH + kind.window - 1}}})).{{1,{_STRETCH}}}"
+    return F.exists(F.regexp_extract_all(token, F.lit(overlapping), 1), is_random)
+
+
 def _matches_any(text: Column, patterns: Sequence[str]) -> Column:
     return text.rlike("|".join(f"(?:{pattern})" for pattern in patterns) or "(?!)")

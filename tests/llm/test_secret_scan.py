@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdback.llm.queries import secrets_report
-from holdback.llm.secret_scan import find_secrets, peak_entropy
+from holdback.llm.secret_scan import CharacterClass, find_secrets, peak_entropy
 from tests.compare import plan_of, records
 
 RULES = {
@@ -78,6 +78,13 @@ def test_random_tokens_of_each_class_are_found(table, letters):
     assert spans.count([{"start": 4, "end": 36, "kind": "entropy"}]) >= 294
 
 
+def test_a_random_window_is_found_wherever_it_lies_in_a_long_token(table):
+    tokens = [f"{'a' * before}9fQ2zR7xW4vB1nM6kJ0p{'a' * 40}" for before in range(300)]
+    strict = [CharacterClass(r"\w+", 20, math.log2(20) - 1e-9)]
+    found = find_secrets(table(list(enumerate(tokens))), strict, allowed_tokens=())
+    assert all(row["spans"] for row in records(found))
+
+
 def test_the_allow_list_spares_harmless_tokens_but_not_rule_matches(table):
     harmless = [
         "Geschwindigkeitsbegrenzung",
