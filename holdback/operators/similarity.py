@@ -34,62 +34,49 @@ def names_within_two_edits(names: DataFrame, known: DataFrame, patience: float =
         side.toDF("name").dropna().selectExpr("name", "0L AS signature", "name AS text")
         for side in (names, known)
     )
+    probe_ways, entry_ways = (len(_ways_to_leave_out(edited)) for edited in (True, False))
+    is_costly = f"probes * entries > {patience} * (probes * {probe_ways} + entries * {entry_ways})"
+    # Leaving two pieces out of a text of two characters could leave out all of it, for ever.
+    is_crowded = f"{is_costly} AND longest > {MAX_EDITS} AS crowded"
     found = []
     while True:
         probes, entries = _signatures(sought, edited=True), _signatures(held, edited=False)
-        # Spark sizes signatures by the names that they come from, and so might broadcast them.
-        met = materialize(
-            _tally(probes, "probes").hint("merge").join(_tally(entries, "entries"), "signature")
+        probed = probes.groupBy("signature").agg(F.expr("double(count(*)) AS probes"))
+        entered = entries.groupBy("signature").agg(
+            F.count("*").alias("entries"), F.max(F.length("text")).alias("longest")
         )
-        judged = met.select("signature", *_crowding(patience))
+        # Spark sizes signatures by the names that they come from, and so might broadcast them.
+        met = probed.hint("merge").join(entered, "signature")
+        judged = materialize(met.selectExpr("signature", is_crowded))
         probes, entries = (materialize(_join_signatures(s, judged)) for s in (probes, entries))
         found.append(_compare(probes.where("NOT crowded"), entries.where("NOT crowded")))
         if judged.where("crowded").isEmpty():
             break
-        differing = "substr(text, prefix + 1, length(text) - prefix - suffix) AS text"
-        sought, held = (
-            side.where("crowded").selectExpr("name", "signature", differing).distinct()
-            for side in (probes, entries)
-        )
+        sought, held = _differing_stretches(probes.where("crowded"), entries.where("crowded"))
     pairs = reduce(DataFrame.union, found).distinct()
     distance = F.levenshtein("name", "match", MAX_EDITS)
     return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
-def _tally(signatures: DataFrame, name: str) -> DataFrame:
-    """Each signature's number of texts, and their extremes in length and in both orders."""
-    measures = {"size": F.length("text"), "text": F.col("text"), "reversed": F.reverse("text")}
-    ranges = (F.array(F.min(value), F.max(value)).alias(key) for key, value in measures.items())
-    return signatures.groupBy("signature").agg(
-        F.struct(F.count("*").alias("n"), *ranges).alias(name)
-    )
-
+def _differing_stretches(*sides: DataFrame) -> list[DataFrame]:
+    """Take off each ``text`` the start and the end that all texts of its signature share."""
 
-def _crowding(patience: float) -> tuple[Column, Column, Column]:
-    """Whether a signature is ``crowded``, and its texts' common ``prefix`` and ``suffix``."""
-    probes, entries = F.col("probes"), F.col("entries")
-
-    def shared_start(field: str) -> Column:
+    def shared_start(text: Column) -> Column:
         # All texts share what the first and the last in order share.
-        extremes = F.concat(probes[field], entries[field])
-        first, last = (F.split(pick(extremes), "") for pick in (F.array_min, F.array_max))
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
         agree = F.zip_with(first, last, lambda a, b: a.eqNullSafe(b))
         return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
 
-    sizes = F.concat(probes["size"], entries["size"])
-    finer = probes["n"] * len(_ways_to_leave_out(True)) + entries["n"] * len(
-        _ways_to_leave_out(False)
-    )
-    is_costly = probes["n"].cast("double") * entries["n"] > patience * finer
-    # Leaving two pieces out of a text of two characters could leave out all of it, for ever.
-    crowded = is_costly & (F.array_max(entries["size"]) > MAX_EDITS)
-    prefix = F.least(shared_start("text"), F.array_min(sizes))
-    suffix = F.least(shared_start("reversed"), F.array_min(sizes) - prefix)
-    return (
-        crowded.alias("crowded"),
-        F.when(crowded, prefix).alias("prefix"),
-        F.when(crowded, suffix).alias("suffix"),
-    )
+    shortest = F.min(F.length("text"))
+    prefix = F.least(shared_start(F.col("text")), shortest)
+    suffix = F.least(shared_start(F.reverse("text")), shortest - prefix)
+    crowds = reduce(DataFrame.union, sides).groupBy("signature")
+    shared = materialize(crowds.agg(prefix.alias("prefix"), suffix.alias("suffix")))
+    stretch = "substr(text, prefix + 1, length(text) - prefix - suffix) AS text"
+    return [
+        _join_signatures(side, shared).selectExpr("name", "signature", stretch).distinct()
+        for side in sides
+    ]
 
 
 def _join_signatures(rows: DataFrame, stored: DataFrame) -> DataFrame:

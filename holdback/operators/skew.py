@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdback.operators.sizing import input_bytes, reads_little, shuffle_partitions
 from holdback.storage.scratch import materialize
 
-_SAMPLE_PER_PARTITION = 400
+_SAMPLED_PER_HOT_KEY = 200
 _MAX_HOT_PARTNER_BYTES = 32 * 2**20
 
 
@@ -36,19 +36,20 @@ def join_skewed(
     return ordinary.union(rows.where(is_hot).join(few, keys, how))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int = 0) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
     """A test, for any table with these columns, of whether its key is hot in ``rows``.
 
-    A key, null or not, is hot if it has over ``min_rows`` and would fill more than half a shuffle
-    partition, so there are at most twice as many hot keys as partitions. Without any, or if one
-    task could take all the rows, the result is None.
+    A key, null or not, is hot if it has more than ``limit`` rows; by default, half the rows of a
+    shuffle partition. At most the largest two for each partition are chosen. Without any hot key,
+    or if one task could take all the rows, the result is None.
     """
     if reads_little(rows):
         return None
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    partitions, total = shuffle_partitions(rows.sparkSession), rows.count()
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    limit = limit or max(rows.count() / most, 1)
     # A sample is enough, since the answer only chooses each key's way through a join.
-    fraction = min(_SAMPLE_PER_PARTITION * partitions / max(total, 1), 1.0)
+    fraction = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
     counts = rows.sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > fraction * max(total / partitions / 2, min_rows)).collect()
+    hot = counts.where(F.col("count") > fraction * limit).orderBy(F.desc("count")).take(most)
     return key.isin([value for value, _ in hot]) if hot else None
