@@ -9,7 +9,6 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdback.errors import InputError
+from holdback.operators.sizing import input_bytes
 from holdback.storage.files import SharedPath
 
 
@@ -121,8 +121,9 @@ class KeyedTable:
     """A table with one row per key, where a step costs only as much as the rows that it changes.
 
     Changes are appended and the newest of a key wins on reading. Beyond ``max_parts`` steps they
-    are folded into one part, which keeps reading cheap. ``divide_by`` names an integer column that
-    never changes for a key; each of its values is then stored, read and folded apart.
+    are folded together, which keeps reading cheap. The oldest part is rewritten only once the
+    changes have outgrown it. ``divide_by`` names an integer column that never changes for a key;
+    each of its values is then stored, read and folded apart.
     """
 
     def __init__(
@@ -152,9 +153,9 @@ class KeyedTable:
             "*", f"({remove_if}) <=> true AS _removed", f"{self.log.version + 1}L AS _version"
         )
         self.log.append(stamped, step, self._divide_by)
-        crowded = [own for own in self._divisions().values() if len(own) > self._max_parts]
-        if parts := list(chain(*crowded)):
-            self.log.append(self._newest(self.log.read(parts)), None, self._divide_by, parts)
+        for parts in self._divisions().values():
+            if len(parts) > self._max_parts:
+                self._fold(*parts)
 
     def read(
         self, matching: DataFrame | None = None, divisions: Iterable[int] | None = None
@@ -164,19 +165,26 @@ class KeyedTable:
         Null agrees with null. With ``divisions``, the files of all others stay unread.
         """
         stored = self._divisions()
-        log = self.log.read(
-            None if divisions is None else chain(*(stored[str(d)] for d in divisions))
-        )
+        wanted_divisions = stored if divisions is None else map(str, divisions)
+        log = self.log.read([part for name in wanted_divisions for part in stored[name]])
         if matching is not None:
             wanted = matching.select(F.struct("*").alias("_wanted"))
             log = log.join(wanted, F.struct(*matching.columns) == F.col("_wanted"), "left_semi")
-        return self._newest(log).drop("_removed", "_version")
+        return self._current(log)
 
     def changed_since(self, version: int) -> DataFrame:
         """The current rows that have been inserted or replaced after a version of the log."""
         later = [name for name in self.log.parts if int(name.partition("@")[2]) > version]
         changes = self.log.read(later).where(F.col("_version") > version)
-        return self._newest(changes).drop("_removed", "_version")
+        return self._current(changes)
+
+    def _fold(self, oldest: str, *later: str) -> None:
+        if input_bytes(self.log.read(later)) < input_bytes(self.log.read([oldest])):
+            parts, rows = later, self._newest(self.log.read(later))
+        else:
+            parts = (oldest, *later)
+            rows = self._newest(self.log.read(parts)).where("NOT _removed")
+        self.log.append(rows, divide_by=self._divide_by, outdated=parts)
 
     def _divisions(self) -> defaultdict[str, list[str]]:
         parts = defaultdict(list)
@@ -184,7 +192,10 @@ class KeyedTable:
             parts[name.partition("@")[0]].append(name)
         return parts
 
+    def _current(self, log: DataFrame) -> DataFrame:
+        return self._newest(log).where("NOT _removed").drop("_removed", "_version")
+
     def _newest(self, log: DataFrame) -> DataFrame:
         values = F.struct(*(column for column in log.columns if column not in self._keys))
         newest = log.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("newest"))
-        return newest.select(*self._keys, "newest.*").where("NOT _removed").select(*log.columns)
+        return newest.select(*self._keys, "newest.*").select(*log.columns)

@@ -45,6 +45,16 @@ def test_upserts_removals_and_repeats_survive_folding(spark, tmp_path):
     assert len(VersionedTable(spark, str(tmp_path)).parts) <= 2
 
 
+def test_small_changes_are_folded_without_rewriting_the_bulk(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=2)
+    table.upsert(spark.range(50_000), Step("feed", 0))
+    bulk = table.log.parts
+    for batch in (1, 2, 3):
+        table.upsert(spark.range(batch, batch + 1), Step("feed", batch), remove_if="id < 3")
+    assert bulk.items() < table.log.parts.items() and len(table.log.parts) == 2
+    assert table.read().count() == 49_998
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(conf={})
     cluster.sparkContext.getCheckpointDir.return_value = None
