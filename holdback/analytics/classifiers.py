@@ -81,11 +81,8 @@ def classify(examples: DataFrame) -> DataFrame:
     null if there is nothing to learn from.
     """
     kept = examples.drop("tokens").columns
-    examples = materialize(
-        examples.withColumn("tokens", F.sort_array(F.array_distinct("tokens"))).withColumn(
-            "text_id", F.unhex(F.sha2(F.to_json("tokens"), 256))
-        )
-    )
+    as_sets = examples.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    examples = materialize(as_sets.withColumn("text_id", F.unhex(F.sha2(F.to_json("tokens"), 256))))
     train = examples.where("split = 'train'")
     sizes = dict(sorted(train.groupBy("label").count().collect()))
     if not sizes:
@@ -106,12 +103,11 @@ def classify(examples: DataFrame) -> DataFrame:
         .agg(F.array(*scores).alias("scores"))
         .selectExpr("text_id", "transform(scores, s -> exp(s - array_max(scores))) AS odds")
         .withColumn("all_odds", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
+        .withColumn("chances", F.expr("transform(odds, o -> o / all_odds)"))
         .select(
             "text_id",
             labels[F.array_position("odds", 1.0) - 1].alias("predicted"),
-            F.map_from_arrays(
-                labels, F.expr("transform(odds, o -> o / all_odds)")
-            ).alias("chances"),
+            F.map_from_arrays(labels, "chances").alias("chances"),
         )
     )
     rows = join_skewed(examples.drop("tokens"), materialize(predictions), ["text_id"])

@@ -59,9 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         batch.add_argument("--inbox", help="folder of payables workbooks, in place of inbox_files")
         batch.set_defaults(command=_run, jobs=jobs)
 
-    package = commands.add_parser(
-        "package", parents=[shared], help="deliver a close in all formats"
-    )
+    package = commands.add_parser("package", parents=[shared], help="save a close in all formats")
     package.add_argument("--from", dest="package_from", type=int, help="first period of the detail")
     package.add_argument("--formats", nargs="+", choices=FORMATS, default=FORMATS)
     package.set_defaults(command=_package, name="package")

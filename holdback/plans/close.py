@@ -80,9 +80,10 @@ def save_company_workbooks(
     detail: DataFrame, summary: DataFrame, folder: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Save a two-sheet workbook per company. Returns the files, and both reports as saved."""
-    sheets = Sheet(DETAIL_SHEET, detail, DETAIL_HEADERS), Sheet(
-        SUMMARY_SHEET, summary, SUMMARY_HEADERS
-    )
+    sheets = [
+        Sheet(DETAIL_SHEET, detail, DETAIL_HEADERS),
+        Sheet(SUMMARY_SHEET, summary, SUMMARY_HEADERS),
+    ]
     books = write_workbooks(sheets, "company_id", folder, "company")
     saved = materialize(read_saved_sheets(books, {sheet.name: sheet.schema for sheet in sheets}))
     names = (sheet.name for sheet in sheets)

@@ -71,17 +71,15 @@ def _save(reports: dict[str, DataFrame], folder: str, fmt: str, last: int) -> It
         return
     for name, report in reports.items():
         headers = _HEADERS[name].values() if fmt == "csv" else report.columns
-        stored = write_by_period(
-            dated(report).toDF(*headers, PERIOD_COLUMN), f"{folder}/{name}", fmt
-        )
+        headed = dated(report).toDF(*headers, PERIOD_COLUMN)
+        stored = write_by_period(headed, f"{folder}/{name}", fmt)
         yield stored.toDF(*report.columns, PERIOD_COLUMN)
 
 
 def _contents(saved: DataFrame) -> DataFrame:
     is_detail = F.col("report") == "detail"
-    return saved.groupBy(
-        "format", "report", F.col(PERIOD_COLUMN).alias("period"), "company_id"
-    ).agg(
+    period = F.col(PERIOD_COLUMN).alias("period")
+    return saved.groupBy("format", "report", period, "company_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("balance")).alias("open_rows"),
         total("balance").alias("balance"),

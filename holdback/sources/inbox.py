@@ -5,6 +5,7 @@ so a file that a job does not select is never opened.
 """
 
 import hashlib
+import posixpath
 from collections.abc import Iterator
 from functools import reduce
 
@@ -43,13 +44,12 @@ def _entries(folders: DataFrame) -> DataFrame:
         for address in (path for batch in batches for path in batch["file_path"].to_pylist()):
             files, path = stores.locate(address)
             if found := files.get_file_info(FileSelector(path)):
+                times = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
                 yield pa.record_batch(
                     {
-                        "file_path": [f"{address.rstrip('/')}/{e.base_name}" for e in found],
-                        "modified_at": pa.array(
-                            [e.mtime for e in found], pa.timestamp("us", "UTC")
-                        ),
-                        "is_folder": [e.type == FileType.Directory for e in found],
+                        "file_path": [posixpath.join(address, entry.base_name) for entry in found],
+                        "modified_at": times,
+                        "is_folder": [entry.type == FileType.Directory for entry in found],
                     }
                 )
 
@@ -62,8 +62,10 @@ def holds_content(files: DataFrame) -> bool:
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out to all cores. The bytes of a large table stay in the tasks that scan them."""
-    files = files.select("file_path", *["file_bytes"] * holds_content(files))
-    return files if holds_content(files) and not reads_little(files) else spread(files, "file_path")
+    if not holds_content(files):
+        return spread(files.select("file_path"), "file_path")
+    table = files.select("file_path", "file_bytes")
+    return spread(table, "file_path") if reads_little(table) else table
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -74,10 +76,8 @@ def describe_files(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf("size_bytes bigint, digest string")
     def measure(paths: pa.Array) -> pa.Array:
-        contents = (
-            content for _, content in file_contents([pa.record_batch({"file_path": paths})])
-        )
-        measured = [(len(content), hashlib.sha256(content).hexdigest()) for content in contents]
+        opened = file_contents([pa.record_batch({"file_path": paths})])
+        measured = [(len(content), hashlib.sha256(content).hexdigest()) for _, content in opened]
         return pa.array(measured, pa.struct({"size_bytes": pa.int64(), "digest": pa.string()}))
 
     measured = spread(files, "file_path").withColumn("content", measure("file_path"))

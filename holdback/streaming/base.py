@@ -121,6 +121,9 @@ class BatchLog:
         rows = rows.select(*self._schema.names)
         return store_table(rows, self._root, f"batch={batch_id}", partition_by)
 
+    def has(self, batch_id: int) -> bool:
+        return SharedPath(self._spark, f"{self._root}/batch={batch_id}").exists()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
         SharedPath(self._spark, self._root).make_folder()

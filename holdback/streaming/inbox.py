@@ -58,7 +58,9 @@ class PayablesInbox(StreamJob):
                 " AND (status = 'read' OR now.modified_at = earlier.modified_at)"
             )
             earlier = self._file_log().read(before=batch_id).alias("earlier")
-            if not (new := materialize(files.join(earlier, is_known, "left_anti"))).isEmpty():
+            new = materialize(files.join(earlier, is_known, "left_anti"))
+            # What a failed attempt at this batch recorded must be replaced, even by nothing.
+            if not new.isEmpty() or self._file_log().has(batch_id):
                 self._apply(new, batch_id)
 
     def _scan(self, files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -76,9 +78,8 @@ class PayablesInbox(StreamJob):
             listed = materialize(describe_files(files))
             seen = log.read(before=batch_id).where("status <> 'copy'")
             new = first_copies(listed).join(seen, "digest", "left_anti")
-            scan = materialize(
-                self._scan(files, materialize(new.select("original").toDF("file_path")))
-            )
+            paths = materialize(new.selectExpr("original AS file_path"))
+            scan = materialize(self._scan(files, paths))
             outcomes = scan.groupBy("file_path", F.expr("nvl(problem, 'read') AS status")).agg(
                 F.expr("count_if(bad_cells > 0) AS bad_lines")
             )
