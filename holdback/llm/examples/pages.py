@@ -36,7 +36,7 @@ _STYLES = (
 _MAIN, _OTHER = "a", "b"
 
 
-def page_examples(spark: SparkSession, count: int = 280, seed: int = 0) -> DataFrame:
+def page_examples(spark: SparkSession, count: int = 420, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text``."""
     random = Random(seed)
     pages = (_page(_STYLES[number % len(_STYLES)], random) for number in range(count))
@@ -79,12 +79,14 @@ def _page(style: dict[str, str], random: Random) -> str:
         )
 
     def comment() -> str:
-        return f"<div><div>{maybe(words(_OTHER, 1, 4))}</div><p>{words(_OTHER, 3, 45)}</p></div>"
+        return f"<div><div>{maybe(words(_OTHER, 1, 4))}</div><p>{words(_OTHER, 3, 55)}</p></div>"
 
     advert = part("advert", words(_OTHER, 2, 30))
     body = [passage() for _ in range(random.randint(1, 9))]
-    if "article" in style and random.random() < 0.4:
-        body = [f"<section>{own}</section>" for own in body]
+    if "article" in style and random.random() < 0.3:
+        body = [f"<section>{own}{maybe(passage())}</section>" for own in body]
+    elif random.random() < 0.15:
+        body = [words(_MAIN, 60, 300)]
     body.insert(random.randint(1, len(body)), maybe(advert, 0.4 * ("advert" in style)))
     title = maybe(f"<h1>{words(_MAIN, 1, 12)}</h1>", 0.75)
     if style.get("article") == "article" and random.random() < 0.3:
@@ -94,6 +96,7 @@ def _page(style: dict[str, str], random: Random) -> str:
     comments = "".join(comment() for _ in range(random.randint(1, 4)))
     middle = [
         part("article", title + "".join(body) + maybe(links(3), 0.2)),
+        maybe(part("article", f"<p>{words(_OTHER, 5, 25)}</p>") * 3, 0.3 * (len(body) > 3)),
         maybe(part("comments", f"<h3>{words(_OTHER, 0, 2)}</h3>{comments}")),
         maybe(part("side", f"<h3>{_OTHER}</h3>{links(8)}<p>{words(_OTHER, 0, 40)}</p>")),
     ]

@@ -49,17 +49,22 @@ _FRAME_MARKS = set(
 _ARTICLE_MARKS = set("article content entry main post story".split())
 
 ASIDE, FRAME, UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(-2, 4)
+_MOSTLY_LINKS = 0.6
 
 
 class Block(NamedTuple):
-    """``zone`` is what the markup around the block claims it to be."""
+    """``zone`` is what the markup around the block claims it to be.
+
+    ``bulk`` counts the unlinked words of its run: the blocks of its zone that follow each other in
+    one container, with no list of links between them. An article element is a single run.
+    """
 
     text: str
     words: int
     link_density: float
     tag: str
     zone: int
-    container: int
+    bulk: float = 0.0
 
 
 class _Element(NamedTuple):
@@ -71,21 +76,26 @@ class _Element(NamedTuple):
     unseen: bool = False
 
 
-def text_blocks(html: str) -> Iterator[Block]:
+def text_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed."""
-    for element, pieces in _runs(html):
-        if words := "".join(piece for piece, _ in pieces).split():
-            text = " ".join(words)
-            linked = " ".join(
-                word for piece, in_link in pieces if in_link for word in piece.split()
-            )
-            # A division or cell that holds text directly is a paragraph of the one around it.
-            container = element.containers[element.block_tag not in ("div", "td")]
-            density = min(len(linked) / len(text), 1.0)
-            yield Block(text, len(words), density, element.block_tag, element.zone, container)
-
-
-def _runs(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
+    placed, bulk, open_runs = [], Counter(), {}
+    for element, pieces in _pieces(html):
+        if not (words := "".join(piece for piece, _ in pieces).split()):
+            continue
+        linked = "".join(piece for piece, in_link in pieces if in_link).split()
+        density, zone = sum(map(len, linked)) / sum(map(len, words)), element.zone
+        # A division or cell that holds text directly is a paragraph of the one around it.
+        container = element.containers[element.block_tag not in ("div", "td")]
+        place = container, zone != ARTICLE and density > _MOSTLY_LINKS
+        if zone not in open_runs or open_runs[zone][0] != place:
+            open_runs[zone] = place, len(placed)
+        bulk[open_runs[zone]] += len(words) * (1 - density)
+        block = Block(" ".join(words), len(words), density, element.block_tag, zone)
+        placed.append((block, open_runs[zone]))
+    return [block._replace(bulk=bulk[run]) for block, run in placed]
+
+
+def _pieces(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
     """The pieces of text between block boundaries, each marked if it is inside a link."""
     stack, open_tags, pieces = [_Element()], Counter(), []
     for token in _MARKUP.finditer(html):
@@ -116,11 +126,16 @@ def _runs(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
 def _open(tag: str, attributes: str, parent: _Element, position: int) -> _Element:
     is_block = tag in _BLOCKS
     zone = _zone(tag, attributes, parent.zone) if is_block else parent.zone
+    containers = parent.containers
+    if tag == "article":
+        containers = position, position
+    elif tag in _CONTAINERS and zone != ARTICLE:
+        containers = containers[1], position
     return _Element(
         tag=tag,
         block_tag=tag if is_block else parent.block_tag,
         zone=zone,
-        containers=(parent.containers[1], position) if tag in _CONTAINERS else parent.containers,
+        containers=containers,
         in_link=parent.in_link or tag == "a" and "href" in attributes.lower(),
         unseen=parent.unseen or tag in _UNSEEN or bool(attributes and _HIDDEN.search(attributes)),
     )

@@ -5,8 +5,6 @@ density, those of its two neighbours, and what the markup around it claims. Only
 Python; features, tree and joining are column expressions, and nothing is shuffled.
 """
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -69,22 +67,18 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
 
 
 def _blocks() -> Column:
-    """A page's blocks. ``bulk`` is the number of unlinked words in the block's container."""
     arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS))
 
-    def cut(html: bytes) -> list[tuple]:
-        blocks, bulk = list(text_blocks(html.decode(errors="replace"))), Counter()
-        for block in blocks:
-            bulk[block.container, block.zone] += block.words * (1 - block.link_density)
-        return [(*block[:-1], bulk[block.container, block.zone]) for block in blocks]
+    def cut(pages: list[bytes]) -> pa.Array:
+        return pa.array([text_blocks(html.decode(errors="replace")) for html in pages], arrow_type)
 
-    return text_function(lambda pages: pa.array(map(cut, pages), arrow_type), _BLOCKS)("html")
+    return text_function(cut, _BLOCKS)("html")
 
 
 def _features(blocks: Column) -> Column:
     """An array of numbers for each block.
 
-    Zone and bulk are measured against the page's best container: the bulkiest one, where each
+    Zone and bulk are measured against the page's best run of blocks: the bulkiest one, where each
     stronger claim of the markup to be the article doubles the bulk.
     """
 
