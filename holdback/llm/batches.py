@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 _CHUNK_BYTES = 2**20
 _CHUNK_ROWS = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_function(
@@ -17,8 +18,12 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that hands ``compute`` whole texts in UTF-8, with null as empty.
 
-    A chunk holds about a megabyte, or one text if that is longer.
+    A chunk holds about a megabyte, or one text if that is longer. Spark's far larger batches would
+    only take up memory, so a session that has not chosen their size gets one of a few chunks.
     """
+    options = SparkSession.active().conf
+    if options.get(_BATCH_BYTES, None) is None:
+        options.set(_BATCH_BYTES, str(4 * _CHUNK_BYTES))
 
     @F.arrow_udf(result_type)
     def over_chunks(texts: pa.Array) -> pa.Array:

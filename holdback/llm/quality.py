@@ -6,6 +6,7 @@ examples' vectors are broadcast, and every document is compared with all of them
 """
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.llm.batches import list_array, text_function, word_hashes
+from holdback.llm.batches import text_function, word_hashes
 
 _WORD_TERMS, _PATTERN_TERMS, _DISTANCE_TERMS = 1024, 512, 8
 _TERMS = _WORD_TERMS + _PATTERN_TERMS + _DISTANCE_TERMS
-_DOCUMENTS_PER_BLOCK = 128
+_DOCUMENTS_PER_BLOCK = 64
 # Similarities closer than this are tied; they may differ by rounding alone.
 _TIE = 1e-9
 
@@ -51,7 +52,7 @@ def train_quality_model(
     """Learn from the ``docs`` (``doc_id``, ``text``) that ``labels`` gives a ``quality`` of 0 or 1.
 
     At most ``max_examples`` are used, chosen by a hash of the id. That bounds the model and what
-    is collected to fit it, 6 kB an example. Null ids, null labels and texts without words are
+    is collected to fit it, 1.5 kB an example. Null ids, null labels and texts without words are
     passed over. Repeated labels of an id are averaged, and of its texts the least counts.
     """
     chosen = (
@@ -63,8 +64,7 @@ def train_quality_model(
         .limit(max_examples)
     )
     to_terms = text_function(
-        lambda texts: list_array(np.float32(_term_matrix(texts)).ravel(), [_TERMS] * len(texts)),
-        "array<float>",
+        lambda texts: pa.array(map(bytes, _term_matrix(texts)), pa.binary()), "binary"
     )
     examples = (
         docs.select("doc_id", "text")
@@ -72,14 +72,12 @@ def train_quality_model(
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "label", to_terms("text").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
     )
-    terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    has_words = terms.any(axis=1)
+    usable = [row for row in sorted(examples.collect()) if any(row.terms)]
+    terms = np.frombuffer(b"".join(row.terms for row in usable), np.uint8).reshape(-1, _TERMS)
     axes = _latent_axes(terms, dimensions)
-    vectors = np.concatenate([_unit(block @ axes) for block in np.array_split(terms, 16)])
-    return QualityModel(axes, vectors[has_words], examples["label"].to_numpy()[has_words])
+    vectors = np.concatenate([_unit(block @ axes) for block in _blocks(terms)])
+    return QualityModel(axes, vectors, np.array([row.label for row in usable]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 7) -> DataFrame:
@@ -105,9 +103,8 @@ def _score(docs: DataFrame, model: QualityModel, neighbours: int) -> Column:
     def score(texts: list[bytes]) -> pa.Array:
         axes, examples, labels = shared.value
         terms = _term_matrix(texts)
-        vectors = _unit(terms @ axes)
-        blocks = np.split(vectors, range(_DOCUMENTS_PER_BLOCK, len(texts), _DOCUMENTS_PER_BLOCK))
-        votes = np.concatenate([vote(block @ examples.T, labels, neighbours) for block in blocks])
+        products = (_unit(block @ axes) @ examples.T for block in _blocks(terms))
+        votes = np.concatenate([vote(cosines, labels, neighbours) for cosines in products])
         return pa.array(np.where(terms.any(axis=1), votes.round(9), 0.0))
 
     return text_function(score, "double")("text")
@@ -128,15 +125,16 @@ def vote(similarities: np.ndarray, labels: np.ndarray, neighbours: int) -> np.nd
 
 
 def _term_matrix(texts: list[bytes]) -> np.ndarray:
-    """A row for each text: the square root of each term's share within its family of terms."""
-    matrix = np.zeros((len(texts), _TERMS))
+    """A row for each text: the square root of each term's share of its family, in 255ths."""
+    matrix = np.zeros((len(texts), _TERMS), np.uint8)
     for row, text in zip(matrix, texts):
         words = word_hashes(text)
         if len(words):
             word_counts = np.bincount(np.int64(words % _WORD_TERMS), minlength=_WORD_TERMS)
             families = (word_counts, _pattern_counts(text), _distance_counts(words))
-            row[:] = np.concatenate([counts / counts.sum() for counts in families])
-    return np.sqrt(matrix)
+            shares = np.concatenate([counts / counts.sum() for counts in families])
+            row[:] = np.rint(255 * np.sqrt(shares))
+    return matrix
 
 
 def _pattern_counts(text: bytes) -> np.ndarray:
@@ -156,11 +154,19 @@ def _distance_counts(words: np.ndarray) -> np.ndarray:
 
 def _latent_axes(terms: np.ndarray, dimensions: int) -> np.ndarray:
     """The leading right singular vectors of the term matrix, by randomised subspace iteration."""
-    basis = np.random.default_rng(0).standard_normal((_TERMS, 2 * dimensions), np.float32)
+
+    def gram_times(basis: np.ndarray) -> np.ndarray:
+        return sum(block.T @ (block @ basis) for block in _blocks(terms))
+
+    basis = np.random.default_rng(0).standard_normal((_TERMS, 2 * dimensions))
     for _ in range(4):
-        basis = np.linalg.qr(terms.T @ np.linalg.qr(terms @ basis).Q).Q
-    rotation = np.linalg.svd(terms @ basis, full_matrices=False).Vh[:dimensions].T
-    return np.float64(basis) @ rotation
+        basis = np.linalg.qr(gram_times(basis)).Q
+    return basis @ np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors[:, -dimensions:]
+
+
+def _blocks(terms: np.ndarray) -> Iterator[np.ndarray]:
+    for start in range(0, max(len(terms), 1), _DOCUMENTS_PER_BLOCK):
+        yield terms[start : start + _DOCUMENTS_PER_BLOCK].astype(np.float64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
