@@ -41,8 +41,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     graph, choices = _store_links(links), []
     while left := graph.count():
         is_last = left <= rows_per_task(links.sparkSession)
-        choice = _choose_representatives(graph.coalesce(1) if is_last else graph, seed=len(choices))
-        choices.append(choice := materialize(choice))
+        in_tasks = graph.coalesce(1) if is_last else graph
+        choice = materialize(_choose_representatives(in_tasks, seed=len(choices)))
+        choices.append(choice)
         if is_last:
             break
         half_done = join_skewed(graph, choice.toDF("a", "new_a"), ["a"])
@@ -51,11 +52,8 @@ def component_labels(links: DataFrame) -> DataFrame:
 
     labels = choices.pop() if choices else graph.toDF("node", "label")
     for choice in reversed(choices):
-        labels = materialize(
-            choice.join(labels.toDF("label", "later"), "label", "left").selectExpr(
-                "node", "nvl(later, label) AS label"
-            )
-        )
+        onward = join_skewed(choice, labels.toDF("label", "later"), ["label"], "left")
+        labels = materialize(onward.selectExpr("node", "nvl(later, label) AS label"))
     return labels
 
 

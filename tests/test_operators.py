@@ -20,6 +20,7 @@ from holdback.operators.ordered import (
     running_sum,
 )
 from holdback.operators.similarity import names_within_two_edits
+from holdback.operators.sizing import ROWS_PER_TASK
 from holdback.session import session_options
 from tests.compare import edit_distance, rows
 
@@ -84,7 +85,8 @@ def test_components_of_chains_stars_and_random_links(spark, links_per_batch):
         joined = members.get(a, {a}) | members.get(b, {b})
         members.update(dict.fromkeys(joined, joined))
 
-    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+    limits = ["spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_TASK]
+    with session_options(spark, dict.fromkeys(limits, links_per_batch)):
         result = rows(connected_components(frame(spark, links, "a long, b long")))
     assert result == Counter((n, min(own), len(own)) for n, own in members.items() if len(own) > 1)
 
