@@ -4,7 +4,7 @@ Intermediate results are written there as tables, so losing an executor never lo
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -37,25 +37,31 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return it as a stored table, with no lineage and a true size."""
-    spark = df.sparkSession
-    folder = _block_scratch.get() or _application_scratch(spark)
-    path = f"{folder.path}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, _block_scratch.get())
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Discard at the end of a block all that it materialized, as a long-running job must."""
-    folder = ScratchFolder(spark, shared_folder(spark))
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard at the end of a block all that it materialized, as a long-running job must.
+
+    The block is given a function that materializes a result which is to outlast it.
+    """
+    folder, outer = ScratchFolder(spark, shared_folder(spark)), _block_scratch.get()
     token = _block_scratch.set(folder)
     try:
-        yield
+        yield lambda df: _store(df, outer)
     finally:
         _block_scratch.reset(token)
         folder.discard()
 
 
+def _store(df: DataFrame, folder: ScratchFolder | None) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{(folder or _application_scratch(spark)).path}/{uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @cache
 def _application_scratch(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark))
