@@ -14,7 +14,7 @@ from holdback.llm.shingles import Similarity
 from holdback.operators.sizing import reads_little
 from holdback.operators.skew import join_skewed
 from holdback.session import session_options
-from holdback.storage.scratch import materialize
+from holdback.storage.scratch import materialize, temporary_tables
 
 # Every step's result is stored, so its shuffle files can go as soon as it ends.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -31,25 +31,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     repeated rows get the same result. A row without an id is kept only if its component has no id
     at all. An empty table gives an empty result.
     """
-    with session_options(docs.sparkSession, _FREE_SHUFFLES):
+    spark = docs.sparkSession
+    with session_options(spark, _FREE_SHUFFLES), temporary_tables(spark) as keep:
         sketched = docs.select(_identity().alias("row"), similarity.sketch("text").alias("sketch"))
-        rows = materialize(sketched.select("row.*", "sketch.*"))
-        nodes = materialize(
-            rows.where("size > 0")
-            .groupBy("digest", "size")
-            .agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                F.first("bands").alias("bands"),
-            )
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        sketches = materialize(sketched.select("row.*", "sketch.*"))
+        nodes = _distinct_texts(sketches)
         members = _shared_buckets(nodes)
         texts = _texts_of(nodes.join(members.select("node").distinct(), "node", "semi"), docs)
         components = _smallest_ids(nodes, link_groups(members, texts, similarity))
+        rows = keep(join_skewed(sketches.drop("bands"), components, ["digest"], "left"))
 
     component = F.coalesce("component_id", "doc_id")
-    return join_skewed(rows.drop("bands"), components, ["digest"], "left").select(
+    return rows.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -85,6 +78,19 @@ def _join_corpus(docs: DataFrame, stored: DataFrame, key: str, how: str) -> Data
     return join_skewed(docs, stored, [key], how)
 
 
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    return materialize(
+        sketches.where("size > 0")
+        .groupBy("digest", "size")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("bands").alias("bands"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
