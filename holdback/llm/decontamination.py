@@ -1,11 +1,12 @@
 """Finding passages of benchmarks in training documents.
 
-The benchmark's windows are indexed for Wu-Manber search and broadcast, so the corpus is only
-scanned, never shuffled. Words are coded by a dictionary, not a hash, so matches are exact.
+The benchmark's windows are indexed for Wu-Manber search and broadcast, so the search only scans
+the corpus. Words are coded by a dictionary, not a hash, so matches are exact.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 
 from holdback.llm.batches import list_array, struct_array, text_function
 from holdback.llm.columns import record, unused_name, with_fields
+from holdback.llm.text_keys import join_corpus, text_digest
 from holdback.llm.wu_manber import PatternTable, build_table, search
 from holdback.operators.ordered import over_large_groups, running_sum
-from holdback.storage.scratch import materialize
+from holdback.storage.scratch import materialize, temporary_tables
 
 # Lower-cases A to Z, and turns all other ASCII characters but letters and digits into spaces.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
+_HITS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -40,7 +43,8 @@ def find_contamination(
     A document is contaminated if it has hits, and they are ``min_percent`` of its words or more.
 
     At most ``bytes_per_pass`` of the benchmark, plus one item, are broadcast at a time. A larger
-    one takes several passes over the corpus, with the same result.
+    one takes several scans of the corpus, with the same result. Only their hits are stored, and
+    those are joined to the corpus once.
 
     Null and empty texts have no words, on either side. An item without an id marks words but is
     not listed, and a repeated item is listed once. Each row of ``docs`` is judged alone, on its
@@ -80,13 +84,36 @@ def _is_contaminated(found: Column, min_percent: int) -> Column:
 def _scan(
     docs: DataFrame, benchmark: DataFrame, window: int, bytes_per_pass: int, name: str
 ) -> DataFrame:
-    parts = _benchmark_parts(benchmark, bytes_per_pass)
-    scanned = docs.withColumn(name, _occurrences(next(parts), window))
-    for part in parts:
-        earlier, more = F.col(name), _occurrences(part, window)
-        merged = {key: F.array_union(earlier[key], more[key]) for key in ("hit_words", "item_ids")}
-        scanned = materialize(scanned).withColumn(name, record(n_words=more["n_words"], **merged))
-    return scanned
+    first, *others = _benchmark_parts(benchmark, bytes_per_pass)
+    if not others:
+        return docs.withColumn(name, _occurrences(first, window))
+
+    digest, earlier = unused_name(), unused_name()
+    hits = _hits_by_text(docs, others, window).toDF(digest, earlier)
+    joined = join_corpus(docs.withColumn(digest, text_digest()), hits, digest, "left")
+    own = F.col(name)
+    merged = {key: F.nvl(F.array_union(own[key], F.col(earlier)[key]), own[key]) for key in _HITS}
+    return (
+        joined.withColumn(name, _occurrences(first, window))
+        .withColumn(name, record(n_words=own["n_words"], **merged))
+        .drop(digest, earlier)
+    )
+
+
+def _hits_by_text(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The digest and the hits of each text in which some part of the benchmark occurs."""
+
+    def hits_of(part: DataFrame) -> DataFrame:
+        # A plain filter would be pushed below the search, and Spark would then search twice.
+        if_any = F.filter(F.array(_occurrences(part, window)), lambda f: F.size(f["hit_words"]) > 0)
+        found = docs.select("text", F.inline(if_any)).select(text_digest().alias("digest"), *_HITS)
+        return materialize(found.dropDuplicates(["digest"]))
+
+    # A text has at most one row for each part, however many copies of it there are.
+    merged = {key: F.array_distinct(F.flatten(F.collect_list(key))) for key in _HITS}
+    with temporary_tables(docs.sparkSession) as keep:
+        by_part = reduce(DataFrame.union, map(hits_of, parts))
+        return keep(by_part.groupBy("digest").agg(record(**merged).alias("hits")))
 
 
 def _benchmark_parts(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:

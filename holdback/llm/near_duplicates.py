@@ -8,10 +8,10 @@ again, to be verified and grouped by :mod:`holdback.llm.linking`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.llm.columns import record, text_or_empty, unused_name
+from holdback.llm.columns import record, unused_name
 from holdback.llm.linking import link_groups
 from holdback.llm.shingles import Similarity
-from holdback.operators.sizing import reads_little
+from holdback.llm.text_keys import join_corpus, text_digest
 from holdback.operators.skew import join_skewed
 from holdback.session import session_options
 from holdback.storage.scratch import materialize, temporary_tables
@@ -61,21 +61,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     verdicts = near_duplicate_groups(docs, similarity).groupBy(identity, "kept").count()
     surplus = materialize(verdicts.where("NOT kept OR count > 1"))
     keyed = docs.withColumn(key, _identity())
-    result = _join_corpus(keyed, surplus.select(key), key, "anti")
+    result = join_corpus(keyed, surplus.select(key), key, "anti")
     if not (repeated := surplus.where("kept").select(key)).isEmpty():
-        result = result.union(_join_corpus(keyed, repeated, key, "semi").dropDuplicates([key]))
+        result = result.union(join_corpus(keyed, repeated, key, "semi").dropDuplicates([key]))
     return result.drop(key)
 
 
 def _identity() -> Column:
-    return record(doc_id=F.col("doc_id"), digest=F.unhex(F.sha2(text_or_empty("text"), 256)))
-
-
-def _join_corpus(docs: DataFrame, stored: DataFrame, key: str, how: str) -> DataFrame:
-    """Spare the texts a shuffle where the other side is small enough to broadcast."""
-    if reads_little(stored):
-        return docs.join(F.broadcast(stored), key, how)
-    return join_skewed(docs, stored, [key], how)
+    return record(doc_id=F.col("doc_id"), digest=text_digest())
 
 
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
@@ -99,7 +92,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = materialize(nodes.select(F.struct("doc_id", "digest").alias("row"), "node"))
-    found = _join_corpus(docs.select(_identity().alias("row"), "text"), wanted, "row", "inner")
+    found = join_corpus(docs.select(_identity().alias("row"), "text"), wanted, "row", "inner")
     return materialize(found.select("node", "text").distinct())
 
 

@@ -1,9 +1,12 @@
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from hypothesis import strategies as st
 from holdback.llm.decontamination import drop_contaminated, find_contamination
 from holdback.llm.queries import benchmark_overlap
 from holdback.llm.wu_manber import build_table, search
+from holdback.storage.scratch import shared_folder
 from tests.compare import plan_of, records, rows
 
 ITEMS = "item_id bigint, text string"
@@ -85,6 +89,21 @@ def test_odd_rows_match_brute_force_in_one_pass_or_many(table, bytes_per_pass):
     assert sorted(got, key=repr) == sorted(brute_force(docs, items), key=repr)
 
 
+def test_many_passes_store_no_text_and_spread_a_group_of_copies(spark, table, as_if_large):
+    items = [(n, f"question {n} of the test") for n in range(4)]
+    quoting = f"{items[0][1]} and {items[3][1]}"
+    docs = spark.range(0, 6_000, 1, 6).selectExpr(f"if(id % 3 = 0, '{quoting}', string(id)) text")
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("*.parquet"))
+    found = find_contamination(docs, table(items, ITEMS), bytes_per_pass=30)
+    stored = set(folder.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in stored) < 100
+
+    hit = found.selectExpr("*", "spark_partition_id() AS task").where("contaminated")
+    assert rows(hit.selectExpr("n_hit", "array_join(item_ids, ',')")) == {(10, "0,3"): 2_000}
+    assert max(rows(hit, "task").values()) < 500
+
+
 def test_a_twentieth_is_contaminated_and_clashing_columns_stay(table):
     docs = [(1, "hit" + " x" * 19, "a"), (2, "hit" + " x" * 20, "b"), (3, None, "c")]
     given_docs = table(docs, "doc_id int, text string, contaminated string")
