@@ -10,7 +10,15 @@ from holdback.llm.columns import constant_table
 # In a format, # is any digit, N a digit from 2 up, H a hex digit, W a word and L a Luhn digit.
 # These are personal wherever they stand.
 _TELLING_FORMATS = {
-    "email": ("W [at] W [dot] com", "W.W(at)W.org", "W at W dot net", "W##[at]W.W.de", "W @ W.com"),
+    "email": (
+        "W [at] W [dot] com",
+        "W.W(at)W.org",
+        "W at W dot net",
+        "W##[at]W.W.de",
+        "W @ W.com",
+        "Wé@W.fr",
+        "W.W@müW.example",
+    ),
     "ip": (
         "2001:db8:HHHH:HHH:HHHH:HH:HHHH:HHHH",
         "2001:db8:HHHH::HHH:HHHH",

@@ -29,6 +29,11 @@ _RULES = {
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| at | @ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 _LABEL = rf"(?:[a-z0-9-]{{1,63}}+{_DOT})"
+# An address with a plain at sign and a letter that is not ASCII.
+_INTERNATIONAL_EMAIL = (
+    r"(?<![\p{L}\w.%+-])(?=[\w.%+@-]{0,128}+\p{L})"
+    r"[\p{L}\w.%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,4}\p{L}{2,24}"
+)
 _GENERATORS = {
     "email": rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}{{1,4}}[a-z]{{2,6}}\b",
     "ip": r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}\b|\b\d{1,3}(?:\[?\.\]?\d{1,3}){3}\b",
@@ -149,14 +154,15 @@ def _rule_spans(text: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    def propose(kind: str, possible: Column) -> Column:
-        found = matches(text, _GENERATORS[kind], possible)
+    def propose(kind: str, possible: Column, pattern: str | None = None) -> Column:
+        found = matches(text, pattern or _GENERATORS[kind], possible)
         return F.transform(found, lambda match: match.withField("kind", F.lit(kind)))
 
     return let(
         text.rlike("[0-9]"),
         lambda has_digit: F.concat(
             propose("email", text.rlike(rf"(?i)[ \[({{](?:at|@)[ \])}}] ?{_LABEL}[a-z]")),
+            propose("email", text.contains("@"), _INTERNATIONAL_EMAIL),
             propose("ip", has_digit | text.contains(":")),
             propose("card", has_digit),
             propose("phone", has_digit),
@@ -167,7 +173,7 @@ def _candidates(text: Column) -> Column:
 def _features(candidate: Column) -> Column:
     text, before, after = candidate["text"], candidate["before"], candidate["after"]
     cues = constant({kind: rf"(?iu)\b(?:{_CUES[kind]})" for kind in KINDS}, "map<string, string>")
-    counted = (r"\d", "[A-Za-z]", r"\d+", r"\.", "-", " ", ":", "/")
+    counted = (r"\d", "[A-Za-z]", r"\d+", r"\.", "-", " ", ":", "/", "@")
     shapes = (
         r"^\+",
         r"^\(?0",

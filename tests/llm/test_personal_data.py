@@ -93,6 +93,8 @@ def test_context_tells_personal_numbers_from_others(table, model):
         "Your order 2025550143 has left.": None,
         "Desk (202) 555-0143, or kim [at] example [dot] org": "Desk [phone], or [email]",
         "Charged to 3782 822463 10005 from 2001:db8::8a2e:370:7334": "Charged to [card] from [ip]",
+        "Ask josé@exämple.org, or иван@пример.example.": "Ask [email], or [email].",
+        "See françois.dupont@example.com": "See [email]",
         "+1 (202) 555-0143 4111111111111111": "[phone] [card]",
         "On 2021-03-14 at 10:30:15 some 1 250 000 people looked at index.html": None,
     }
