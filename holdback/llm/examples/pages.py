@@ -31,12 +31,13 @@ _STYLES = (
     {"middle": "main", "side": "aside", "advert": 'div class="ad"', "bottom": "footer"},
     {"middle": 'div id="content"', "comments": 'div id="comments"'},
     {"menu": "nav", "side": "aside", "comments": 'div class="comments"', "bottom": "footer"},
+    {"middle": "table", "article": "td", "side": "td", "comments": "td"},
     {},
 )
 _MAIN, _OTHER = "a", "b"
 
 
-def page_examples(spark: SparkSession, count: int = 420, seed: int = 0) -> DataFrame:
+def page_examples(spark: SparkSession, count: int = 960, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text``."""
     random = Random(seed)
     pages = (_page(_STYLES[number % len(_STYLES)], random) for number in range(count))
@@ -63,7 +64,8 @@ def _page(style: dict[str, str], random: Random) -> str:
         items = [
             f"<a href=/>{words(_OTHER, 1, most_words)}</a>" for _ in range(random.randint(2, 6))
         ]
-        return random.choice([f"<ul><li>{'<li>'.join(items)}</ul>", f"<div>{''.join(items)}</div>"])
+        tag = random.choice(["ul", "ul", "div", "p"])
+        return f"<{tag}>{('<li>' if tag == 'ul' else '').join(['', *items])}</{tag}>"
 
     def passage() -> str:
         return random.choice(
@@ -83,16 +85,26 @@ def _page(style: dict[str, str], random: Random) -> str:
 
     advert = part("advert", words(_OTHER, 2, 30))
     body = [passage() for _ in range(random.randint(1, 9))]
-    if "article" in style and random.random() < 0.3:
-        body = [f"<section>{own}{maybe(passage())}</section>" for own in body]
+    if random.random() < 0.3:
+        wrapper = random.choice(["<section>{}</section>", "<div class=part>{}</div>"])
+        body = [wrapper.format(own + maybe(passage())) for own in body]
     elif random.random() < 0.15:
         body = [words(_MAIN, 60, 300)]
+    elif random.random() < 0.4:
+        body.append(f"<p>{words(_MAIN, 40, 90)}</p>{links(8)}<p>{words(_MAIN, 40, 90)}</p>")
+        body += [passage() for _ in range(random.randint(0, 4))]
     body.insert(random.randint(1, len(body)), maybe(advert, 0.4 * ("advert" in style)))
     title = maybe(f"<h1>{words(_MAIN, 1, 12)}</h1>", 0.75)
     if style.get("article") == "article" and random.random() < 0.3:
         title = f"<header>{title}<p>{words(_OTHER, 2, 8)}</p></header>"
     if random.random() < 0.15:
         return part("article", "".join(body[: random.randint(1, 2)]))
+    if random.random() < 0.2:
+        # No containers at all: only the lists of links set the article apart.
+        notice, bottom = (f"<p>{words(_OTHER, 3, 28)}</p>" for _ in range(2))
+        return f"{notice}{links(2)}{title}{''.join(passage() for _ in range(5))}{links(2)}{bottom}"
+    motto = maybe(f"<p>{words(_OTHER, 1, 9)}</p>")
+    top = [maybe(part("top", f"<h1>{words(_OTHER, 1, 4)}</h1>{motto}")), part("menu", links(2))]
     comments = "".join(comment() for _ in range(random.randint(1, 4)))
     middle = [
         part("article", title + "".join(body) + maybe(links(3), 0.2)),
@@ -103,8 +115,7 @@ def _page(style: dict[str, str], random: Random) -> str:
     return "".join(
         [
             maybe(part("notice", f"<p>{words(_OTHER, 8, 35)}</p>"), 0.4),
-            maybe(part("top", f"<h1>{words(_OTHER, 1, 4)}</h1><p>{words(_OTHER, 0, 9)}</p>")),
-            maybe(part("menu", links(2)), 0.9),
+            *random.sample(top, random.randint(1, 2)),
             maybe(advert),
             part("middle", "".join(middle)),
             maybe(f"<form><p>{words(_OTHER, 3, 25)}</p><input></form>", 0.3),

@@ -15,8 +15,11 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# "has-sidebar" and "tag-social" describe what is near or in an element, not the element.
-_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# "has-sidebar" and "comments-open" describe what is near or in an element, not the element.
+_DESCRIPTIVE = re.compile(
+    r"(?<![a-z])(?:(?:has|with|no|tag|category)[-_]\S+|[a-z]++[-_](?:open|closed|enabled|free)\b)"
+)
 _HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)(?![^=]*[\"'])|display\s*:\s*none", re.IGNORECASE)
 
 # The elements of HTML by how they lay out text.
@@ -40,11 +43,13 @@ _ASIDE_MARKS = set(
     "aside comment comments complementary contentinfo dialog discussion disqus footer nav "
     "navigation related replies reply respond".split()
 )
-_FRAME_MARKS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs consent "
-    "cookie cookies copyright disclaimer foot form gdpr header legal login masthead menu modal "
-    "navbar newsletter notice pagination popup promo recommended search share side sidebar signup "
-    "social sponsor sponsored subscribe topbar widget".split()
+_ADVERT_MARKS = set(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+_FRAME_MARKS = _ADVERT_MARKS | set(
+    "address alert banner breadcrumb breadcrumbs consent cookie cookies copyright disclaimer foot "
+    "form gdpr header legal login masthead menu modal navbar newsletter notice pagination popup "
+    "recommended search share side sidebar signup social subscribe topbar widget".split()
 )
 _ARTICLE_MARKS = set("article content entry main post story".split())
 
@@ -56,7 +61,8 @@ class Block(NamedTuple):
     """``zone`` is what the markup around the block claims it to be.
 
     ``bulk`` counts the unlinked words of its run: the blocks of its zone that follow each other in
-    one container, with no list of links between them. An article element is a single run.
+    one ``container``, with no list of links between them. An article element is a single run.
+    Sibling sections count as one container, and so do siblings of the same tag and class.
     """
 
     text: str
@@ -64,13 +70,16 @@ class Block(NamedTuple):
     link_density: float
     tag: str
     zone: int
+    container: int
     bulk: float = 0.0
 
 
 class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
+    position: int = 0
     zone: int = UNMARKED
+    title_zone: int = UNMARKED
     containers: tuple[int, int] = (0, 0)
     in_link: bool = False
     unseen: bool = False
@@ -90,14 +99,14 @@ def text_blocks(html: str) -> list[Block]:
         if zone not in open_runs or open_runs[zone][0] != place:
             open_runs[zone] = place, len(placed)
         bulk[open_runs[zone]] += len(words) * (1 - density)
-        block = Block(" ".join(words), len(words), density, element.block_tag, zone)
+        block = Block(" ".join(words), len(words), density, element.block_tag, zone, container)
         placed.append((block, open_runs[zone]))
     return [block._replace(bulk=bulk[run]) for block, run in placed]
 
 
 def _pieces(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
     """The pieces of text between block boundaries, each marked if it is inside a link."""
-    stack, open_tags, pieces = [_Element()], Counter(), []
+    stack, open_tags, first_alike, pieces = [_Element()], Counter(), {}, []
     for token in _MARKUP.finditer(html):
         current, tag = stack[-1], (token["tag"] or "").lower()
         if token["text"] or tag == "br":
@@ -115,7 +124,7 @@ def _pieces(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
                 open_tags[stack.pop().tag] -= 1
         is_empty = tag in _VOID or not breaks and tag != "a" and token[0].endswith("/>")
         if tag and not token["end"] and not is_empty:
-            stack.append(_open(tag, token["attributes"], stack[-1], token.end()))
+            stack.append(_open(tag, token["attributes"], stack[-1], token.end(), first_alike))
             open_tags[tag] += 1
         if breaks and pieces:
             yield current, pieces
@@ -123,29 +132,44 @@ def _pieces(html: str) -> Iterator[tuple[_Element, list[tuple[str, bool]]]]:
     yield stack[-1], pieces
 
 
-def _open(tag: str, attributes: str, parent: _Element, position: int) -> _Element:
+def _open(
+    tag: str, attributes: str, parent: _Element, position: int, first_alike: dict[tuple, int]
+) -> _Element:
+    """``first_alike`` remembers where each parent's first container of each look was opened."""
     is_block = tag in _BLOCKS
-    zone = _zone(tag, attributes, parent.zone) if is_block else parent.zone
-    containers = parent.containers
+    names = _names(tag, attributes) if is_block or tag in ("span", "ins") else ""
+    marks = {tag, *(word.lower() for word in _NAME_WORDS.findall(names))}
+    zone, title_zone, containers = parent.zone, parent.title_zone, parent.containers
+    if is_block:
+        # An article's own header is no part of its text, but the title in that header is.
+        title_zone = _zone(tag, marks - {"header"} if title_zone > UNMARKED else marks, title_zone)
+        zone = title_zone if tag == "h1" else _zone(tag, marks, zone)
     if tag == "article":
         containers = position, position
-    elif tag in _CONTAINERS and zone != ARTICLE:
-        containers = containers[1], position
+    elif tag in _CONTAINERS and title_zone != ARTICLE:
+        look = parent.position, tag, names
+        own = first_alike.setdefault(look, position) if names or tag == "section" else position
+        containers = containers[1], own
+    is_hidden = tag in _UNSEEN or bool(attributes and _HIDDEN.search(attributes))
     return _Element(
         tag=tag,
         block_tag=tag if is_block else parent.block_tag,
+        position=position,
         zone=zone,
+        title_zone=title_zone,
         containers=containers,
         in_link=parent.in_link or tag == "a" and "href" in attributes.lower(),
-        unseen=parent.unseen or tag in _UNSEEN or bool(attributes and _HIDDEN.search(attributes)),
+        unseen=parent.unseen or is_hidden or not (is_block or marks.isdisjoint(_ADVERT_MARKS)),
     )
 
 
-def _zone(tag: str, attributes: str, outer: int) -> int:
-    marks = {tag}
-    if attributes and tag not in ("html", "body"):
-        names = _DESCRIPTIVE.sub("", " ".join(_NAMES.findall(attributes)))
-        marks.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+def _names(tag: str, attributes: str) -> str:
+    if not attributes or tag in ("html", "body"):
+        return ""
+    return _DESCRIPTIVE.sub("", " ".join(_NAMES.findall(attributes)))
+
+
+def _zone(tag: str, marks: set[str], outer: int) -> int:
     if outer == ASIDE or marks & _ASIDE_MARKS:
         return ASIDE
     if tag in ("main", "article"):

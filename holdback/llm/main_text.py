@@ -18,13 +18,16 @@ from holdback.llm.html_blocks import FRAME, UNMARKED, text_blocks
 from holdback.llm.trees import Tree, fit_tree, sum_of_trees
 
 _BLOCKS = (
-    "array<struct<text string, words int, link_density double, tag string, zone int, bulk double>>"
+    "array<struct<text string, words int, link_density double, tag string, zone int,"
+    " container int, bulk double>>"
 )
 # A form or a "sidebar" with far more words than this may just be wrapped around the article.
 _USUAL_FRAME_WORDS = 80
+# A split that sets fewer blocks right than this is learning the accidents of a few pages.
+_MIN_GAIN = 6
 
 
-def train_block_tree(examples: DataFrame, depth: int = 5, max_blocks: int = 50_000) -> Tree:
+def train_block_tree(examples: DataFrame, depth: int = 7, max_blocks: int = 50_000) -> Tree:
     """Learn from ``html`` with its known ``main_text``, such as ``examples.pages.page_examples``.
 
     A block is labelled as main if its text occurs there. At most ``max_blocks`` are used, chosen by
@@ -46,7 +49,7 @@ def train_block_tree(examples: DataFrame, depth: int = 5, max_blocks: int = 50_0
     if not sample:
         return Tree([], [], [1.0])
     _, features, labels = map(np.array, zip(*sample))
-    return fit_tree(features, labels, np.ones(len(labels)), depth)
+    return fit_tree(features, labels, np.ones(len(labels)), depth, min_gain=_MIN_GAIN)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -78,15 +81,17 @@ def _blocks() -> Column:
 def _features(blocks: Column) -> Column:
     """An array of numbers for each block.
 
-    Zone and bulk are measured against the page's best run of blocks: the bulkiest one, where each
-    stronger claim of the markup to be the article doubles the bulk.
+    Zone, container and bulk are measured against the page's best run of blocks: the bulkiest one,
+    where each stronger claim of the markup to be the article doubles the bulk.
     """
 
     def describe(block: Column, at: Column, best: Column) -> Column:
         def measures(one: Column) -> list[Column]:
             in_best_zone = (one["zone"] == best["zone"]).cast("int")
             share = in_best_zone * F.try_divide(one["bulk"], best["bulk"])
-            return [in_best_zone, one["words"], one["link_density"], share]
+            beside_best = in_best_zone * (one["container"] == best["container"]).cast("int")
+            sizes = [one["words"], one["link_density"], share, beside_best * one["bulk"]]
+            return [in_best_zone, *sizes]
 
         own = measures(block)
         values = (
@@ -103,7 +108,8 @@ def _features(blocks: Column) -> Column:
         zone, bulk = block["zone"], block["bulk"]
         as_frame = F.when(zone == FRAME, (bulk - _USUAL_FRAME_WORDS) / 8)
         weight = F.when(zone >= UNMARKED, bulk * F.pow(F.lit(2), zone)).otherwise(as_frame)
-        return F.when(weight > 0, record(weight=weight, zone=zone, bulk=bulk))
+        run = record(weight=weight, zone=zone, bulk=bulk, container=block["container"])
+        return F.when(weight > 0, run)
 
     best = F.array_max(F.transform(blocks, claim))
     return let(best, lambda top: F.transform(blocks, lambda block, at: describe(block, at, top)))

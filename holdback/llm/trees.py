@@ -34,12 +34,18 @@ class Tree(NamedTuple):
 
 
 def fit_tree(
-    rows: np.ndarray, targets: np.ndarray, weights: np.ndarray, depth: int, damping: float = 1e-9
+    rows: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    depth: int,
+    damping: float = 1e-9,
+    min_gain: float = 0.0,
 ) -> Tree:
     """Grow a tree whose leaves hold ``sum(targets) / (sum(weights) + damping)``.
 
     With labels as targets and weights of 1, splits minimise Gini impurity and a leaf is the share
     of positives. With a loss's negative gradients and its Hessians, a leaf is a Newton step.
+    A split must gain more than ``min_gain``; with labels, setting n rows right gains about n.
     """
 
     def merit(target_sum: np.ndarray, weight_sum: np.ndarray) -> np.ndarray:
@@ -55,7 +61,7 @@ def fit_tree(
         gains[values[:-1] == values[1:]] = 0
         gains[: _MIN_LEAF - 1] = gains[len(inside) - _MIN_LEAF :] = 0
         feature, cut = np.unravel_index(gains.T.argmax(), gains.T.shape)
-        if gains[cut, feature] <= 0:
+        if gains[cut, feature] <= min_gain:
             return 0, _NEVER
         return int(feature), float(values[cut : cut + 2, feature].mean())
 

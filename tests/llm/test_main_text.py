@@ -19,7 +19,9 @@ FIRST = "The harbour reopened on Monday after three weeks of repairs to the oute
 SECOND = "Crews worked through the nights, and the first ferry left on time with a full deck. " * 3
 COMMENT = "I was on that ferry and I must say that the coffee has not improved at all since then."
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a><li><a href=/c>Sport</a></ul>"
-STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>It held.</p><p>{SECOND}<a href=/m>See the map</a>.</p>"
+HEADING = f"<h1>{TITLE}</h1>"
+PARAGRAPHS = [f"<p>{FIRST}</p>", "<p>It held.</p>", f"<p>{SECOND}<a href=/m>See the map</a>.</p>"]
+STORY = HEADING + "".join(PARAGRAPHS)
 LAYOUTS = {
     "tags": f"""<header><h1>The Gazette</h1>{LINKS}</header><main><article>{STORY}
         <aside>{COMMENT}</aside><section class="comments"><article><p>{COMMENT}</article></section>
@@ -33,6 +35,16 @@ LAYOUTS = {
     "one form": f"<form><nav>{LINKS}</nav><main>{STORY}</main></form>",
     "misleading wrapper": f"<div class=sidebar-layout>{LINKS}<div>{STORY}</div></div>",
     "layout table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{COMMENT}<tr><td>© The Gazette</table>",
+    "title in a header": f"""<header><h1>The Gazette</h1></header>
+        <article><header>{HEADING}<p>By Sam</p></header>{"".join(PARAGRAPHS)}</article>""",
+    "wrapped paragraphs": f"""{LINKS}<div>{HEADING}
+        {"".join(f"<div class=q>{own}</div>" for own in PARAGRAPHS)}</div><div>{COMMENT}</div>""",
+    "sections": f"""<main>{HEADING}
+        {"".join(f"<section>{own}</section>" for own in PARAGRAPHS)}</main><p>{COMMENT}""",
+    "links midway": f"""<div>{HEADING}{PARAGRAPHS[0]}{LINKS}{"".join(PARAGRAPHS[1:])}</div>
+        <div>{COMMENT}</div>""",
+    "inline advert": f"<article>{STORY}<span class=advert>{COMMENT}</span></article>",
+    "open to comments": f"<div class='post comments-open'>{STORY}</div><address>{COMMENT}",
 }
 
 
