@@ -137,7 +137,9 @@ def over_large_groups(
         .where("_pieces > 1")
     )
 
-    local = _windowed(rows, ["_slice", *keys], order, measures)
+    # One task for each stored slice. A hash would give some tasks several and others none.
+    apart = rows.repartitionById(len(rows.inputFiles()) or 1, "_slice")
+    local = _windowed(apart, ["_slice", *keys], order, measures)
     continued = {
         name: m.combine(F.col(name), F.col("_carry")[name]).cast(local.schema[name].dataType)
         for name, m in measures.items()
