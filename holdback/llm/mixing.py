@@ -21,7 +21,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 _PLAN = ("size", "source_size", "target", "taken", "copies")
 _WORD = r"[^\x20\x09-\x0D]+"
 # Decimals add up alike in any order, so neighbours agree on where one ends and the next begins.
-_COPIES, _SUM_OF_COPIES = "decimal(18,12)", "decimal(28,12)"
+_ROWS, _COPIES, _SUM_OF_COPIES = "decimal(14,0)", "decimal(18,12)", "decimal(28,12)"
 
 
 def plan_mix(
@@ -78,7 +78,7 @@ def _sample(
             "offset": (F.pmod(F.xxhash64(F.lit(seed), "source"), 10**12) / 10**12).cast(_COPIES),
         }
     )
-    expected = F.col("rate") * F.col("rows").cast("decimal(14,0)")
+    expected = F.col("rate") * F.col("rows").cast(_ROWS)
     summed = over_large_groups(
         join_skewed(cells.counts, rates, ["source"]),
         ["source"],
@@ -89,7 +89,7 @@ def _sample(
     started = summed.withColumn("start", (before + F.col("offset")).cast(_SUM_OF_COPIES))
 
     def describe(cell: Column, index: Column) -> Column:
-        start = cell["start"] + cell["rate"] * index
+        start = cell["start"] + cell["rate"] * index.cast(_ROWS)
         copies = (F.floor(start + cell["rate"]) - F.floor(start)).cast("int")
         plan = {name: cell[name] for name in ("size", "source_size", "target")}
         plan |= {"taken": copies * cell["size"], "copies": copies}
