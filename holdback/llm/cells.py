@@ -2,8 +2,7 @@
 
 Rows are first counted per cell: the values that they are ordered by, and a range of a hash that
 breaks ties. Running totals are taken over these narrow counts. Each row then only needs its place
-within its own cell. The order does not depend on how many ranges there are. Rows that agree even in
-that hash can crowd a cell, which is then numbered in slices by many tasks.
+within its own cell. The order does not depend on how many ranges there are.
 """
 
 from collections.abc import Callable
@@ -12,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdback.llm.columns import record, unused_name, with_fields
-from holdback.operators.ordered import over_large_groups, running_count
-from holdback.operators.sizing import rows_per_task, shuffle_partitions
+from holdback.operators.sizing import shuffle_partitions
 from holdback.storage.scratch import materialize
 
 
@@ -36,30 +34,9 @@ class Cells:
         lookup = cells.select(F.struct(*self._values).alias(key), F.struct("*").alias(cell))
         # With the very same type on both sides, the join can keep the window's partitioning.
         own_cell = record(**self._values).cast(lookup.schema[key].dataType)
-        keyed = self._df.withColumns({key: own_cell, tie: self._tie_hash})
-        place = F.row_number().over(Window.partitionBy(key).orderBy(tie)) - 1
-        crowded = self._crowded_cells()
-        is_crowded = F.xxhash64(key).isin(crowded)
-        placed = keyed.where(~is_crowded).withColumn(index, place).join(lookup, key)
-        if crowded:
-            sliced = _number_in_slices(keyed.where(is_crowded), key, tie, index)
-            placed = placed.union(sliced.join(F.broadcast(lookup.where(is_crowded)), key))
+        placed = (
+            self._df.withColumns({key: own_cell, tie: self._tie_hash})
+            .withColumn(index, F.row_number().over(Window.partitionBy(key).orderBy(tie)) - 1)
+            .join(lookup, key)
+        )
         return with_fields(placed, describe(F.col(cell), F.col(index))).drop(key, tie, cell, index)
-
-    def _crowded_cells(self) -> list[int]:
-        """The hashes of the cells that are too large for a task.
-
-        The largest two for each partition will do: any other has under half a partition's rows.
-        """
-        spark = self._df.sparkSession
-        largest = self.counts.where(F.col("rows") > rows_per_task(spark)).orderBy(F.desc("rows"))
-        hashes = largest.select(F.xxhash64(F.struct(*self._values)))
-        return [value for (value,) in hashes.take(2 * shuffle_partitions(spark))]
-
-
-def _number_in_slices(df: DataFrame, key: str, tie: str, index: str) -> DataFrame:
-    # Stored serial numbers tell repeated rows apart, and stay the same if a task is run again.
-    serial = F.monotonically_increasing_id().alias("serial")
-    packed = materialize(df.select(key, tie, serial, F.struct("*").alias("row")))
-    numbered = over_large_groups(packed, [key], [tie, "serial"], place=running_count())
-    return numbered.select("row.*", (F.col("place") - 1).alias(index))

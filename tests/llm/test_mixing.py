@@ -6,7 +6,6 @@ import pytest
 
 from holdback.llm.mixing import mix_sources, plan_mix
 from holdback.llm.queries import source_mix
-from holdback.operators.sizing import ROWS_PER_TASK
 from holdback.session import session_options
 from tests.compare import plan_of, records, rows
 
@@ -65,14 +64,6 @@ def test_odd_rows_get_the_same_plan_under_any_partitioning(spark, table, odd_doc
         assert rows(plan_mix(table(odd_docs[::-1], FIELDS).repartition(5), (5, 2, 1))) == rows(plan)
 
 
-def test_a_crowd_of_repeated_rows_gets_the_same_plan_when_it_is_sliced(spark, table, odd_docs):
-    docs = table(odd_docs, FIELDS)
-    with session_options(spark, {ROWS_PER_TASK: 10}):
-        sliced = plan_mix(docs, (5, 2, 1))
-    assert "Union" in plan_of(sliced) and "Python" not in plan_of(sliced)
-    assert rows(sliced) == rows(plan_mix(docs, (5, 2, 1)))
-
-
 def test_the_mix_repeats_rows_and_keeps_clashing_columns(table):
     docs = [
         (1, "a b", "small", "x", 7), (2, "a b c d", "large", "y", 8), (3, "a b c", None, "z", 9)

@@ -63,15 +63,6 @@ def test_odd_rows_each_get_a_slot(table):
     assert rows(assigned, "item") == {("mine",): 7}
 
 
-def test_one_row_repeated_many_times_is_numbered_by_many_tasks(table, as_if_large):
-    docs = [(n, f"text {n}", n) for n in range(800)] + [(None, "x", n) for n in range(400)]
-    assigned = assign_shards(table(docs, "doc_id int, text string, `a.row` int"))
-    placed = records(assigned.selectExpr("*", "spark_partition_id() AS task"))
-    assert len(shard_bytes(placed)) == 8
-    assert Counter((r["doc_id"], r["text"], r["a.row"]) for r in placed) == Counter(docs)
-    assert max(Counter(row["task"] for row in placed if row["text"] == "x").values()) < 100
-
-
 def test_an_empty_table_gives_no_rows(table):
     assert assign_shards(table([])).count() == 0
 
