@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdback.llm.shingles import Similarity
 from holdback.operators.graphs import component_labels
-from holdback.operators.skew import join_skewed
+from holdback.operators.skew import join_repeated, join_skewed
 from holdback.storage.scratch import materialize
 
 # A bucket with no more undecided pairs than this is finished in one sweep.
@@ -48,14 +48,13 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
 
     ``rarer`` counts the text's shingles that come before it, none of which the two would share.
     """
-    sets = materialize(texts.select("node", similarity.shingles("text").alias("shingles")))
-    shingles = sets.select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("bucket")
-    )
-    repeated = materialize(shingles.groupBy("bucket").count().where("count > 1"))
+    sets = texts.select("node", similarity.shingles("text").alias("shingles"))
+    sets = materialize(sets.withColumn("size", F.size("shingles").cast("long")))
+    shingles = sets.select("node", "size", F.explode("shingles").alias("bucket"))
+    total = sets.agg(F.sum("size")).first()[0] or 0
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (
-        join_skewed(shingles, repeated, ["bucket"])
+        join_repeated(shingles, ["bucket"], total)
         .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         .where(100 * F.col("rest") >= similarity.percent * F.col("size"))
         .select("bucket", "node", "size", (F.col("size") - F.col("rest")).alias("rarer"))

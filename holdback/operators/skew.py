@@ -25,8 +25,28 @@ def join_skewed(
     execution splits the join. The result is that of a plain join.
     Both sides are read more than once, so store one that is costly to compute.
     """
-    keys = list(keys)
-    is_hot = hot_key_test(rows, keys)
+    return _join(rows, partners, list(keys), how, hot_key_test(rows, keys))
+
+
+def join_repeated(
+    rows: DataFrame, keys: Sequence[str], total: int, how: str = "inner"
+) -> DataFrame:
+    """The rows whose key occurs more than once, with that ``count`` unless the join is semi.
+
+    As shares of the ``total`` number of rows, those counts also show the hot keys. So the rows are
+    not computed twice more, to be counted and sampled, as :func:`join_skewed` would have them.
+    """
+    counts = materialize(rows.groupBy(*keys).count().where("count > 1"))
+    is_hot = None
+    if not reads_little(rows):
+        key, most = _hashed(rows, keys), 2 * shuffle_partitions(rows.sparkSession)
+        is_hot = _among_largest(key, counts.select(key, "count"), total / most, most)
+    return _join(rows, counts, list(keys), how, is_hot)
+
+
+def _join(
+    rows: DataFrame, partners: DataFrame, keys: list[str], how: str, is_hot: Column | None
+) -> DataFrame:
     if is_hot is None:
         return rows.join(partners, keys, how)
     few = materialize(partners.dropna(subset=keys).where(is_hot))
@@ -45,11 +65,18 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: float | None = Non
     """
     if reads_little(rows):
         return None
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    key, most = _hashed(rows, keys), 2 * shuffle_partitions(rows.sparkSession)
     limit = limit or max(rows.count() / most, 1)
     # A sample is enough, since the answer only chooses each key's way through a join.
     fraction = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
     counts = rows.sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > fraction * limit).orderBy(F.desc("count")).take(most)
+    return _among_largest(key, counts, fraction * limit, most)
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+
+
+def _among_largest(key: Column, counts: DataFrame, limit: float, most: int) -> Column | None:
+    hot = counts.where(F.col("count") > limit).orderBy(F.desc("count")).take(most)
     return key.isin([value for value, _ in hot]) if hot else None

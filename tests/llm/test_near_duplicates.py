@@ -3,10 +3,12 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from holdback.llm.batches import scramble
 from holdback.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from holdback.llm.queries import duplicate_components
+from holdback.llm.shingles import Similarity
 from holdback.llm.superminhash import signatures
 from tests.compare import rows
 
@@ -80,6 +82,20 @@ def test_no_link_is_lost_in_crowded_buckets(table, as_if_large):
     assert rows(near_duplicate_groups(table(docs)), *RESULT) == brute_force(docs)
 
 
+def test_bands_are_listed_only_to_be_counted_and_joined(spark, table, as_if_large, monkeypatch):
+    listed, explode = spark.sparkContext.accumulator(0), F.explode
+
+    @F.udf("array<bigint>")
+    def counted(bands):
+        listed.add(len(bands))
+        return bands
+
+    monkeypatch.setattr(F, "explode", lambda of: explode(counted(of) if str(of) == "bands" else of))
+    docs = [(n, prose(n // 2, 0, 40 + n % 2)) for n in range(60)]
+    assert rows(near_duplicate_groups(table(docs)), *RESULT) == brute_force(docs)
+    assert listed.value == 2 * len(docs) * Similarity().bands
+
+
 def test_odd_rows(table):
     long = prose("long", 0, 150_000)
     texts = [

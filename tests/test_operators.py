@@ -21,6 +21,7 @@ from holdback.operators.ordered import (
 )
 from holdback.operators.similarity import names_within_two_edits
 from holdback.operators.sizing import ROWS_PER_TASK
+from holdback.operators.skew import join_repeated
 from holdback.session import session_options
 from tests.compare import edit_distance, rows
 
@@ -145,3 +146,12 @@ def test_a_long_list_of_merges_applies_in_order(spark):
     companies = frame(spark, data, "company_id long, company_name string").repartition(1)
     merged = merge_companies(companies, merges).where("company_id > 0")
     assert rows(merged) == Counter([(129, "STEP 30"), (129, "STEP 30"), (2, "STEP 30"), (3, None)])
+
+
+def test_repeated_keys_are_counted_and_a_hot_one_stays_spread(spark, as_if_large):
+    keys = spark.range(0, 8_000, 1, 8).selectExpr("if(id % 2 = 0, -1, id % 7000) AS key")
+    repeated = join_repeated(keys, ["key"], 8_000).withColumn("task", F.spark_partition_id())
+    result = repeated.toArrow()
+    expected = {(-1, 4_000): 4_000} | {(key, 2): 2 for key in range(1, 1_000, 2)}
+    assert rows(result, "key", "count") == expected
+    assert max(rows(result, "task").values()) == 500
