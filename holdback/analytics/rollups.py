@@ -9,7 +9,8 @@ from holdback.functions.money import total
 from holdback.operators.filters import filter_equal, filter_present
 from holdback.operators.graphs import roll_up
 from holdback.operators.joins import join_accounts
-from holdback.operators.lines import each_line_once, leaf_tax_rows
+from holdback.operators.lines import leaf_tax_rows, sum_each_line_once
+from holdback.operators.sizing import gather
 from holdback.schemas import TOTAL
 from holdback.settings import DEFAULTS, Settings
 from holdback.sources.ledger import Source, open_ledger
@@ -27,18 +28,17 @@ def trial_balance_by_level(
     """
     ledger = open_ledger(spark, source)
     key = ("company_id", "period", "chart_id", "account")
-    per_account = (
-        each_line_once(filter_present(ledger.movements, *key, "amount"), *key, "amount")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("lines"),
-            F.expr("sum(if(amount > 0, amount, NULL)) AS debits"),
-            F.expr("sum(if(amount < 0, -amount, NULL)) AS credits"),
-        )
+    per_account = sum_each_line_once(
+        filter_present(ledger.movements, *key, "amount"),
+        key,
+        ["amount"],
+        F.count("*").alias("lines"),
+        F.expr("sum(if(amount > 0, amount, NULL)) AS debits"),
+        F.expr("sum(if(amount < 0, -amount, NULL)) AS credits"),
     )
     # Gathering each company's month first spares the much larger shuffle of every level's rows.
     per_level = (
-        per_account.repartition("company_id", "period", "chart_id")
+        gather(per_account, "company_id", "period", "chart_id", source=ledger.movements)
         .withColumn("level", F.explode(F.lit(list(levels))))
         .where("level <= length(account)")
         .withColumn("account", F.left("account", "level"))

@@ -1,11 +1,14 @@
 """The selections of ledger lines that filings, controls and analyses start from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from holdback.operators.aggregates import distinct_keys
 from holdback.operators.filters import filter_account_prefix, filter_leaf_accounts
 from holdback.operators.joins import attach_account_rules
 from holdback.operators.sizing import as_lookup
+from holdback.operators.skew import group_in_portions
 from holdback.settings import Settings
 from holdback.sources.ledger import Ledger
 
@@ -35,9 +38,30 @@ def each_line_once(movements: DataFrame, *columns: str) -> DataFrame:
     """``movement_id`` and the given columns, without the copies of a line delivered again.
 
     Copies are equal in every column, so a plain ``distinct`` finds them. It shuffles only the
-    columns asked for, and spreads them evenly whatever company or party they belong to.
+    columns asked for, and spreads them evenly whatever company or party they belong to. A larger
+    ledger gets more tasks, not larger ones.
     """
-    return movements.select("movement_id", *columns).distinct()
+    lines = movements.select("movement_id", *columns)
+    return group_in_portions(lines, ["movement_id"], DataFrame.distinct, DataFrame.distinct)
+
+
+def sum_each_line_once(
+    movements: DataFrame, keys: Sequence[str], columns: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Totals per key over :func:`each_line_once`, for keys whose number grows with the ledger.
+
+    A line's copies share its key, so one shuffle by the key serves to drop them and to sum.
+    """
+
+    def summed(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*keys).agg(*totals)
+
+    return group_in_portions(
+        movements.select("movement_id", *keys, *columns),
+        keys,
+        together=lambda lines: summed(lines.distinct()),
+        scattered=lambda lines: summed(each_line_once(lines, *keys, *columns)),
+    )
 
 
 def vouchers_touching(movements: DataFrame, prefix: str) -> DataFrame:

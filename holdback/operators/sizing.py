@@ -1,5 +1,7 @@
 """Size checks that choose between a cheap plan for small input and one that holds at any size."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks to keep every core busy, and each within :func:`rows_per_task` on average."""
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / rows_per_task(spark)))
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of all the files behind a DataFrame. No job is run to find out.
 
@@ -55,3 +62,10 @@ def spread(df: DataFrame, column: str) -> DataFrame:
     if not reads_little(df):
         tasks = max(tasks, shuffle_partitions(spark))
     return df.repartition(tasks, column)
+
+
+def gather(df: DataFrame, *keys: str, source: DataFrame) -> DataFrame:
+    """Bring each key's rows together, in as many tasks as the table that they sum up needs."""
+    if reads_little(source):
+        return df.repartition(*keys)
+    return df.repartition(tasks_for(df.sparkSession, source.count()), *keys)

@@ -1,17 +1,25 @@
-"""Joins in which one key may hold a large share of all rows.
+"""Joins and groupings in which one key may hold a large share of all rows.
 
 Adaptive execution finds hot keys by compressed bytes, and misses those whose rows are much alike.
 Here they are found by their share of the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdback.operators.sizing import input_bytes, reads_little, shuffle_partitions
+from holdback.operators.sizing import (
+    input_bytes,
+    reads_little,
+    rows_per_task,
+    shuffle_partitions,
+    tasks_for,
+)
 from holdback.storage.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 _SAMPLED_PER_HOT_KEY = 200
 _MAX_HOT_PARTNER_BYTES = 32 * 2**20
 
@@ -56,6 +64,30 @@ def _join(
     return ordinary.union(rows.where(is_hot).join(few, keys, how))
 
 
+def group_in_portions(
+    rows: DataFrame, keys: Sequence[str], together: Step, scattered: Step
+) -> DataFrame:
+    """A grouping within keys, in tasks whose number grows with the rows while their size does not.
+
+    Adaptive execution sizes tasks by compressed bytes, a small part of what a hash table of nearly
+    distinct rows takes. Here ``together`` gets rows dealt out by key, about ``rows_per_task`` to a
+    task. ``scattered`` must give the same result from rows that lie anywhere: it gets those of the
+    keys that are too large for one task, and all of a small input.
+    """
+    if reads_little(rows):
+        return scattered(rows)
+    key, limit = _hashed(rows, keys), rows_per_task(rows.sparkSession)
+    fraction = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)
+    counts = rows.sample(fraction, seed=0).groupBy(key.alias("key")).count()
+    large = F.when(F.col("count") > fraction * limit, F.col("key"))
+    sampled, hot = counts.agg(F.sum("count"), F.collect_list(large)).first()
+    tasks = tasks_for(rows.sparkSession, (sampled or 0) / fraction)
+    if not hot:
+        return together(rows.repartition(tasks, *keys))
+    ordinary = together(rows.where(~key.isin(hot)).repartition(tasks, *keys))
+    return ordinary.unionByName(scattered(rows.where(key.isin(hot))))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
     """A test, for any table with these columns, of whether its key is hot in ``rows``.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from holdback import Ledger
 from holdback.catalog import BATCH_JOBS, STEPS
-from holdback.operators.sizing import as_lookup
+from holdback.operators.lines import each_line_once
+from holdback.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES, as_lookup
 from holdback.schemas import LEDGER_KEY
 from holdback.session import session_options
 from holdback.statements import statement, statement_names
@@ -104,3 +105,36 @@ def test_copies_a_hot_company_and_null_parties_spread_over_tasks(spark, tangled,
     joined = STEPS[name](spark, Ledger(spark, tangled, movements=lines))
     per_task = rows(joined.select("*", F.spark_partition_id().alias("task")), "task")
     assert per_task.total() >= 24_000 and max(per_task.values()) < 0.1 * per_task.total()
+
+
+@pytest.fixture
+def many_lines(spark):
+    """2,000 vouchers of one line each, the first delivered 501 times, for tasks of 100 rows."""
+    ids = spark.range(-500, 2_000, 1, 4).selectExpr("greatest(id, 0) AS movement_id")
+    with session_options(spark, {SMALL_INPUT_BYTES: -1, ROWS_PER_TASK: 100}):
+        yield ids.selectExpr(
+            "movement_id",
+            "movement_id AS voucher_id",
+            "movement_id AS company_id",
+            "14L AS chart_id",
+            "'251905050002' AS account",
+            "202407 AS period",
+            "1.00 AS amount",
+        )
+
+
+def most_in_a_task(result) -> int:
+    return max(rows(result.select("*", F.spark_partition_id().alias("task")), "task").values())
+
+
+def test_copies_of_lines_are_dropped_in_tasks_of_bounded_size(many_lines):
+    once = each_line_once(many_lines, "amount")
+    assert rows(once) == {(n, 1): 1 for n in range(2_000)}
+    assert most_in_a_task(once) < 150
+
+
+def test_the_trial_balance_is_summed_in_tasks_of_bounded_size(spark, tangled, many_lines):
+    ledger = Ledger(spark, tangled, movements=many_lines)
+    levels = BATCH_JOBS["trial_balance_by_level"](spark, ledger)
+    assert rows(levels, "company_id", "line_count", "net") == {(n, 1, 1): 6 for n in range(2_000)}
+    assert most_in_a_task(levels) < 6 * 150
