@@ -13,6 +13,7 @@ from holdback.operators.lines import (
     each_line_once,
     once_outside_vouchers,
     ruled_withholdings,
+    sum_each_line_once,
     tax_rows,
     vouchers_touching,
 )
@@ -28,20 +29,19 @@ def unbalanced_vouchers(
     """Vouchers whose debits and credits differ, or that have a line without an amount."""
     is_tax = F.col("account").startswith(settings.account_prefix).eqNullSafe(True)
     lines = open_ledger(spark, source).movements.withColumn("is_tax", is_tax)
-    return (
-        each_line_once(lines, "voucher_id", "company_id", "amount", "is_tax")
-        .groupBy("voucher_id")
-        .agg(
-            F.min("company_id").alias("company_id"),
-            F.count("*").alias("line_count"),
-            F.count_if(F.isnull("amount")).alias("null_amounts"),
-            total(F.expr("if(amount > 0, amount, NULL)")).alias("debits"),
-            total(F.expr("if(amount < 0, -amount, NULL)")).alias("credits"),
-            F.expr("debits - credits").cast(TOTAL).alias("difference"),
-            F.bool_or("is_tax").alias("has_tax"),
-        )
-        .where("difference <> 0 OR null_amounts > 0")
+    vouchers = sum_each_line_once(
+        lines,
+        ["voucher_id"],
+        ["company_id", "amount", "is_tax"],
+        F.min("company_id").alias("company_id"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.isnull("amount")).alias("null_amounts"),
+        total(F.expr("if(amount > 0, amount, NULL)")).alias("debits"),
+        total(F.expr("if(amount < 0, -amount, NULL)")).alias("credits"),
+        F.expr("debits - credits").cast(TOTAL).alias("difference"),
+        F.bool_or("is_tax").alias("has_tax"),
     )
+    return vouchers.where("difference <> 0 OR null_amounts > 0")
 
 
 def voucher_rate_check(

@@ -138,3 +138,10 @@ def test_the_trial_balance_is_summed_in_tasks_of_bounded_size(spark, tangled, ma
     levels = BATCH_JOBS["trial_balance_by_level"](spark, ledger)
     assert rows(levels, "company_id", "line_count", "net") == {(n, 1, 1): 6 for n in range(2_000)}
     assert most_in_a_task(levels) < 6 * 150
+
+
+def test_vouchers_are_balanced_in_tasks_of_bounded_size(spark, many_lines):
+    vouchers = BATCH_JOBS["unbalanced_vouchers"](spark, Ledger(spark, movements=many_lines))
+    expected = {(n, 1, 1): 1 for n in range(2_000)}
+    assert rows(vouchers, "voucher_id", "line_count", "difference") == expected
+    assert most_in_a_task(vouchers) < 150
