Join the lines of enriched_movements in one pass

Symptom: enriched_movements scanned the ledger's lines eleven times and stored them twice on the way to its table.
Evidence: each of its three joins counted and sampled its input to find hot keys, and two read it once for hot rows and once for the rest; 3.3 million movements took 41,881,117 rows read in 33 stages.
Fix: one sample of the keys serves all joins and hot keys are salted, so the joins run as one plan; broadcast names are added last, and parties are joined by hash while each task's share is small.
Effect: at 1 GB of input CPU 970 -> 862 s, shuffle 2.51 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 1.95 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 908 -> 784 MB; at 6 GB of input CPU 4609 -> 3750 s, shuffle 15.44 -> 13.58 GB, spill 0.00 -> 0.00 GB, read 33.31 -> 12.08 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 639 -> 820 MB; with hot keys, at 1 GB of input CPU 1159 -> 844 s, shuffle 2.27 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.85 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 908 -> 851 MB.

@@ -2,7 +2,8 @@
 
 The chart of accounts and the rules are broadcast after a check of their size. Companies, parties
 and balances grow with the ledger, so Spark chooses how to join them. Facts that have not been
-summed may have hot keys, and are joined with ``skewed=True``.
+summed may have hot keys, and are joined with ``skewed=True``. A chain of such joins also passes
+one ``sample`` of the facts' keys to each, so that none of them repeats those before it.
 """
 
 from pyspark.sql import DataFrame
@@ -11,23 +12,34 @@ from pyspark.sql import functions as F
 from holdback.functions.parties import recode_party_type, tax_number
 from holdback.operators.filters import filter_equal, filter_present
 from holdback.operators.sizing import as_lookup, broadcast_if_small
-from holdback.operators.skew import join_skewed
+from holdback.operators.skew import KeySample, join_skewed
 from holdback.schemas import ACCOUNT_KEY, PARTY_FIELDS, SUBACCOUNT
 
 
 def join_parties(
-    facts: DataFrame, parties: DataFrame, how: str = "left", *, skewed: bool = False
+    facts: DataFrame,
+    parties: DataFrame,
+    how: str = "left",
+    *,
+    skewed: bool = False,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Add each party's tax id, name and type."""
-    return _join(facts, parties.select("party_id", *PARTY_FIELDS), ["party_id"], how, skewed)
+    named = parties.select("party_id", *PARTY_FIELDS)
+    return _join(facts, named, ["party_id"], how, skewed, sample)
 
 
 def join_companies(
-    facts: DataFrame, companies: DataFrame, how: str = "left", *, skewed: bool = False
+    facts: DataFrame,
+    companies: DataFrame,
+    how: str = "left",
+    *,
+    skewed: bool = False,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Add each company's name and filer."""
     named = companies.select("company_id", "company_name", "filer_tax_id")
-    return _join(facts, named, ["company_id"], how, skewed)
+    return _join(facts, named, ["company_id"], how, skewed, sample)
 
 
 def join_filers(facts: DataFrame, companies: DataFrame) -> DataFrame:
@@ -41,14 +53,27 @@ def join_accounts(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     return facts.join(broadcast_if_small(accounts), list(ACCOUNT_KEY), "left")
 
 
-def join_balances(movements: DataFrame, balances: DataFrame, *, skewed: bool = False) -> DataFrame:
+def join_balances(
+    movements: DataFrame,
+    balances: DataFrame,
+    *,
+    skewed: bool = False,
+    sample: KeySample | None = None,
+) -> DataFrame:
     """Pair each row with every stored balance of its key. A null in the key matches nothing."""
     # A merge join sorts by its keys in turn, which leaves the rows ready to be stored by period.
-    return _join(movements, balances, ["period", *SUBACCOUNT], "left", skewed)
+    return _join(movements, balances, ["period", *SUBACCOUNT], "left", skewed, sample)
 
 
-def _join(facts: DataFrame, other: DataFrame, keys: list[str], how: str, skewed: bool) -> DataFrame:
-    return join_skewed(facts, other, keys, how) if skewed else facts.join(other, keys, how)
+def _join(
+    facts: DataFrame,
+    other: DataFrame,
+    keys: list[str],
+    how: str,
+    skewed: bool,
+    sample: KeySample | None,
+) -> DataFrame:
+    return join_skewed(facts, other, keys, how, sample) if skewed else facts.join(other, keys, how)
 
 
 def keep_ruled(df: DataFrame, rules: DataFrame) -> DataFrame:

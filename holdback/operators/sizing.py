@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 SMALL_INPUT_BYTES = "spark.holdback.smallInputBytes"
 ROWS_PER_TASK = "spark.holdback.rowsPerTask"
 
+_MAX_HASHED_BYTES_PER_TASK = 4 * 2**20
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given."""
@@ -42,6 +44,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if reads_little(table) else table
 
 
+def spark_broadcasts(table: DataFrame) -> bool:
+    """Whether a table's files are within the size up to which Spark broadcasts without a hint."""
+    options = table.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(table) <= options.autoBroadcastJoinThreshold()
+
+
+def hash_if_it_fits(table: DataFrame) -> DataFrame:
+    """Have a table with unique keys joined by hash, which spares sorting the other side.
+
+    A hash table cannot spill, so each task's share must be small. A larger table is left to
+    Spark's planner, and so is one that it would broadcast.
+    """
+    fits = input_bytes(table) <= _MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash") if fits and not spark_broadcasts(table) else table
+
+
 def as_lookup(per_key: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join, on its grouping key, to rows that may have a hot key.
 

@@ -5,6 +5,7 @@ Here they are found by their share of the rows.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,47 @@ _SAMPLED_PER_HOT_KEY = 200
 _MAX_HOT_PARTNER_BYTES = 32 * 2**20
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """The key columns of ``size`` rows drawn from a table."""
+
+    rows: DataFrame
+    size: int
+
+
+def sample_keys(rows: DataFrame, columns: Sequence[str]) -> KeySample:
+    """Draw, in one scan, a sample that shows the hot keys of a join on any of these columns.
+
+    It is empty if one task could take all the rows.
+    """
+    keys = rows.select(*columns)
+    if reads_little(rows):
+        return KeySample(keys.limit(0), 0)
+    fraction = min(_SAMPLED_PER_HOT_KEY / rows_per_task(rows.sparkSession), 1.0)
+    drawn = materialize(keys.sample(fraction, seed=0))
+    return KeySample(drawn, drawn.count())
+
+
 def join_skewed(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that leaves the rows of hot keys where they are.
 
     The partners of those few keys are broadcast after a check of their size; beyond it, adaptive
     execution splits the join. The result is that of a plain join.
     Both sides are read more than once, so store one that is costly to compute.
+
+    Given a ``sample`` of the rows' keys, each side is read only once, so joins can be chained with
+    nothing stored in between. The rows of a hot key are then shuffled too, to many tasks.
     """
-    return _join(rows, partners, list(keys), how, hot_key_test(rows, keys))
+    is_hot = hot_key_test(rows, keys, sample=sample)
+    if sample is not None and is_hot is not None:
+        return _join_salted(rows, partners, list(keys), how, is_hot)
+    return _join(rows, partners, list(keys), how, is_hot)
 
 
 def join_repeated(
@@ -64,6 +96,19 @@ def _join(
     return ordinary.union(rows.where(is_hot).join(few, keys, how))
 
 
+def _join_salted(
+    rows: DataFrame, partners: DataFrame, keys: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    """Divide a hot key's rows by the task they come from, and give every share all its partners.
+
+    Unlike a hash of the row, this parts copies. Unlike a random number, it is the same on a retry.
+    """
+    shares = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % shares)
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def group_in_portions(
     rows: DataFrame, keys: Sequence[str], together: Step, scattered: Step
 ) -> DataFrame:
@@ -88,16 +133,25 @@ def group_in_portions(
     return ordinary.unionByName(scattered(rows.where(key.isin(hot))))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], limit: float | None = None) -> Column | None:
+def hot_key_test(
+    rows: DataFrame,
+    keys: Sequence[str],
+    limit: float | None = None,
+    sample: KeySample | None = None,
+) -> Column | None:
     """A test, for any table with these columns, of whether its key is hot in ``rows``.
 
     A key, null or not, is hot if it has more than ``limit`` rows; by default, half the rows of a
     shuffle partition. At most the largest two for each partition are chosen. Without any hot key,
-    or if one task could take all the rows, the result is None.
+    or if one task could take all the rows, the result is None. A ``sample`` is counted in place of
+    the rows, which then stay unread.
     """
     if reads_little(rows):
         return None
     key, most = _hashed(rows, keys), 2 * shuffle_partitions(rows.sparkSession)
+    if sample is not None:
+        counts = sample.rows.groupBy(key).count()
+        return _among_largest(key, counts, limit or max(sample.size / most, 1), most)
     limit = limit or max(rows.count() / most, 1)
     # A sample is enough, since the answer only chooses each key's way through a join.
     fraction = min(_SAMPLED_PER_HOT_KEY / limit, 1.0)

@@ -34,13 +34,13 @@ from holdback.operators.joins import (
 )
 from holdback.operators.lines import leaf_tax_rows
 from holdback.operators.merges import merge_companies
-from holdback.operators.sizing import reads_little, rows_per_task
-from holdback.operators.skew import hot_key_test
+from holdback.operators.sizing import hash_if_it_fits, reads_little, rows_per_task, spark_broadcasts
+from holdback.operators.skew import hot_key_test, sample_keys
 from holdback.schemas import ACCOUNT_KEY, DETAIL_HEADERS, LEDGER_KEY, PARTY_FIELDS, TOTAL
 from holdback.settings import DEFAULTS, Settings
 from holdback.sinks.datasets import store_table
 from holdback.sources.ledger import Ledger, Source, open_ledger
-from holdback.storage.scratch import materialize, output_folder
+from holdback.storage.scratch import output_folder
 
 MULTI_PERIOD_COLUMNS = (
     "filer_tax_id",
@@ -205,16 +205,14 @@ def enriched_movements(
     A line appears once for each stored balance of its key, just as the detail counts it.
     """
     ledger = open_ledger(spark, source)
-
-    def stored(joined: DataFrame) -> DataFrame:
-        # Looking for the next join's hot keys must not repeat this one.
-        return joined if reads_little(joined) else materialize(joined)
-
-    # The lines are narrowest before the names are added, so the largest join comes first.
     lines = ledger.movements.select("movement_id", *LEDGER_KEY, "amount")
-    lines = join_balances(lines, ledger.balances, skewed=True)
-    lines = join_companies(stored(lines), ledger.companies, skewed=True)
-    lines = join_parties(stored(lines), ledger.parties, skewed=True)
+    sample = sample_keys(lines, LEDGER_KEY)
+    # The lines are narrowest before the names are added, so the largest join comes first. Names
+    # that come by broadcast are added last, where no shuffle has to carry them.
+    lines = join_balances(lines, ledger.balances, skewed=True, sample=sample)
+    names = [(join_companies, ledger.companies), (join_parties, hash_if_it_fits(ledger.parties))]
+    for join, table in sorted(names, key=lambda pair: spark_broadcasts(pair[1])):
+        lines = join(lines, table, skewed=not spark_broadcasts(table), sample=sample)
     lines = attach_account_rules(lines, ledger.accounts, ledger.tax_rules, "left").select(
         "movement_id",
         "company_id",

@@ -3,11 +3,13 @@
 import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from holdback.schemas import TABLE_SCHEMAS
 
@@ -38,6 +40,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of every Parquet table that the block writes, temporary ones too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
+def scans_in(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Scan ", plan, re.MULTILINE))
+
+
 def connect() -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from holdback import Ledger
 from holdback.catalog import BATCH_JOBS, STEPS
 from holdback.operators.lines import each_line_once
-from holdback.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES, as_lookup
+from holdback.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES, as_lookup, hash_if_it_fits
+from holdback.operators.skew import join_skewed, sample_keys
 from holdback.schemas import LEDGER_KEY
 from holdback.session import session_options
 from holdback.statements import statement, statement_names
-from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of, rows
+from tests.compare import SLOW_OPERATORS, assert_matches_sql, plan_of, rows, scans_in, written_plans
 
 REPORTS = ("company_summary", "withholding_detail", "payables_detail")
 
@@ -107,6 +108,37 @@ def test_copies_a_hot_company_and_null_parties_spread_over_tasks(spark, tangled,
     assert per_task.total() >= 24_000 and max(per_task.values()) < 0.1 * per_task.total()
 
 
+def test_lines_are_enriched_in_one_pass_after_one_sample(spark, tangled, as_if_large):
+    with written_plans() as plans:
+        enriched = BATCH_JOBS["enriched_movements"](spark, tangled)
+    assert [scans_in(plan) for plan in plans] == [1, 6]
+    assert assert_matches_sql(enriched, tangled, statement("enriched_movements"))
+
+
+def test_a_ledger_without_lines_is_enriched_from_an_empty_sample(spark, empty, as_if_large):
+    assert BATCH_JOBS["enriched_movements"](spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_sampled_join_spreads_copies_and_gives_each_all_its_partners(spark, as_if_large, hot):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.col("id"))
+    lines = spark.range(0, 3_200, 1, 32).select(key.alias("key"))
+    partners = spark.sql("VALUES (7L, 1), (7L, 1), (7L, 2), (9L, 3), (NULL, 4) t(key, value)")
+    with session_options(spark, {"spark.sql.shuffle.partitions": 32}):
+        joined = join_skewed(lines, partners, ["key"], "left", sample_keys(lines, ["key"]))
+        expected = rows(lines.join(partners, "key", "left"))
+        assert rows(joined) == expected
+        assert most_in_a_task(joined) < 0.2 * expected.total()
+
+
+@pytest.mark.parametrize(
+    ("size", "method"), [(10, "BroadcastHash"), (2 * 10**6, "ShuffledHash"), (10**8, "SortMerge")]
+)
+def test_a_table_is_hashed_only_if_each_share_of_it_fits(spark, size, method):
+    joined = spark.range(10**9).join(hash_if_it_fits(spark.range(size)), "id", "left")
+    assert f"{method}Join" in plan_of(joined)
+
+
 @pytest.fixture
 def many_lines(spark):
     """2,000 vouchers of one line each, the first delivered 501 times, for tasks of 100 rows."""
