Reread each batch less in stream_voucher_tax_match

Symptom: stream_voucher_tax_match went over each batch's lines again and again, even when no earlier lines existed.
Evidence: 33,793,821 rows read for 3.3 million movements; the look-back sorted and stored a row per voucher to find 48 gaps, and pairing read all new lines three times.
Fix: the look-back reads its spans once and searches blocks of vouchers, lines are stored by kind so that pairing skips the other kind's pages, and the first batch goes straight to the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 939 -> 648 s, shuffle 2.50 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3988 -> 2561 s, shuffle 15.48 -> 12.37 GB, spill 0.00 -> 0.00 GB, read 30.15 -> 24.96 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 748 -> 664 s, shuffle 2.50 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.15 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,20 +9,27 @@ from holdback.operators.sizing import reads_little
 MAX_GAPS = 48
 
 
-def within_spans(log: DataFrame, column: str, spans: DataFrame) -> DataFrame:
+def within_spans(log: DataFrame, column: str, spans: DataFrame, grain: int = 1) -> DataFrame:
     """At least the rows whose integer column lies in some span from ``since`` to ``until``.
 
     The filter leaves out all beyond the spans and the widest gaps between them, so one very late
     line adds only its own span. It reaches the scan, which skips files and pages by it if the log
     was written in that column's order. A small log is not worth the search for gaps.
+
+    Spans that start within the same block of ``grain`` values count as one, so the search handles
+    a row per block and not a row per span.
     """
     if reads_little(log):
         return log
-    spans = spans.select("since", "until")
-    low, high = spans.agg(F.min("since"), F.max("until")).first()
+    blocks = (
+        spans.groupBy(F.expr(f"since div {grain}"))
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .select("since", "until")
+    )
+    in_order = over_large_groups(blocks, [], ["since"], reach=preceding_max("until"))
+    low, high = in_order.agg(F.min("since"), F.max("until")).first()
     gaps = (
-        over_large_groups(spans.distinct(), [], spans.columns, reach=preceding_max("until"))
-        .where("since > reach")
+        in_order.where("since > reach")
         .orderBy(F.expr("double(reach) - double(since)"))
         .take(MAX_GAPS)
     )

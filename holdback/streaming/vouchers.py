@@ -23,6 +23,8 @@ SAME_WITHHOLDING = [*SUBACCOUNT, "withheld"]
 BURST_KEY = [*SAME_WITHHOLDING, "first_at"]
 # The pause between two lines that ends a burst, in microseconds.
 BURST_GAP = timedelta(hours=72) // timedelta(microseconds=1)
+# A gap of fewer vouchers is far less than a Parquet page of 20,000 rows, the least a scan can skip.
+VOUCHER_GRAIN = 1000
 
 
 class VoucherTaxMatch(StreamJob):
@@ -51,20 +53,26 @@ class VoucherTaxMatch(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = BatchLog(self.spark, f"{self.root}/lines", batch.schema)
         with temporary_tables(self.spark):
-            arrived = materialize(batch.distinct())
-            vouchers = arrived.selectExpr(
-                "voucher_id", "voucher_id AS since", "voucher_id AS until"
-            )
-            # Vouchers are numbered roughly in time order, so most older files are skipped unread.
-            nearby = within_spans(lines.read(before=batch_id), "voucher_id", vouchers)
-            touched = as_lookup(vouchers.select("voucher_id").distinct())
-            earlier = materialize(nearby.join(touched, "voucher_id", "left_semi"))
-            unseen = arrived.join(earlier, "movement_id", "left_anti")
-            new = lines.write(unseen.sortWithinPartitions("voucher_id"), batch_id)
+            unseen, earlier = batch.distinct(), lines.read(before=batch_id)
+            # The first batch, often a whole backlog, has no earlier lines to be compared with.
+            if batch_id > 0:
+                arrived = materialize(unseen)
+                earlier = materialize(_in_same_vouchers(earlier, arrived))
+                unseen = arrived.join(earlier, "movement_id", "left_anti")
+            # In this order, a scan for one kind of line skips the pages of the other.
+            new = lines.write(unseen.sortWithinPartitions("is_tax", "voucher_id"), batch_id)
             pairs = _match(new, earlier.unionByName(new)).union(_match(earlier, new))
             self._pairs().write(pairs, batch_id)
 
 
+def _in_same_vouchers(log: DataFrame, arrived: DataFrame) -> DataFrame:
+    vouchers = arrived.selectExpr("voucher_id", "voucher_id AS since", "voucher_id AS until")
+    # Vouchers are numbered roughly in time order, so most older files are skipped unread.
+    nearby = within_spans(log, "voucher_id", vouchers, VOUCHER_GRAIN)
+    touched = as_lookup(vouchers.select("voucher_id").distinct())
+    return nearby.join(touched, "voucher_id", "left_semi")
+
+
 def _match(tax_side: DataFrame, expense_side: DataFrame) -> DataFrame:
     taxes = tax_side.where("is_tax").selectExpr(
         "voucher_id", "movement_id AS tax_movement_id", "-amount AS withheld"

@@ -27,9 +27,9 @@ from holdback.streaming.reports import (
     PartyLatestState,
 )
 from holdback.streaming.vouchers import DoublePostingAlerts, VoucherTaxMatch
-from tests.compare import assert_matches_sql, plan_of, records, rows, run_sql
+from tests.compare import assert_matches_sql, plan_of, records, rows, run_sql, written_plans
 from tests.failures import dying_before_commit
-from tests.ledgers import FEES, GOODS, MASTER_TABLES, NEW_YEAR, arrow_table, line
+from tests.ledgers import EXPENSE, FEES, GOODS, MASTER_TABLES, NEW_YEAR, arrow_table, line
 from tests.spreadsheets import payables_workbook
 
 
@@ -93,6 +93,13 @@ def test_one_late_line_adds_only_its_own_stretch_of_the_log(spark, as_if_large):
     assert "Or(LessThanOrEqual(at,6),GreaterThanOrEqual(at,9990))" in plan_of(needed)
 
 
+def test_close_spans_are_searched_as_one_and_null_spans_add_nothing(spark, as_if_large):
+    log = materialize(spark.range(1_000).toDF("at"))
+    spans = spark.sql("VALUES (1L, 1L), (4L, 5L), (NULL, NULL), (900L, 901L) t(since, until)")
+    needed = within_spans(log, "at", spans, grain=10)
+    assert sorted(at for (at,) in rows(needed)) == [1, 2, 3, 4, 5, 900, 901]
+
+
 def test_a_file_caught_while_being_copied_is_read_once_it_is_whole(spark, tangled, tmp_path):
     job, path = PayablesInbox(
         Ledger(spark, tangled), f"{tmp_path}/out"
@@ -180,6 +187,24 @@ def test_each_tax_and_expense_pair_is_appended_once(streamed, tangled, as_if_lar
         assert pair["applied_rate"] == float(pair["withheld"]) / float(pair["expense"])
 
 
+def test_a_first_batch_stores_only_its_lines_by_kind_and_its_pairs(spark, empty, tmp_path):
+    job = VoucherTaxMatch(Ledger(spark, empty), str(tmp_path))
+    expenses = [line(10 + n, 50, account=EXPENSE, voucher_id=n) for n in range(3)]
+    with written_plans() as plans:
+        deliver(job, expenses + [line(n, -5) for n in range(3)])
+    assert len(plans) == 2 and job.read().count() == 3
+    assert pq.read_table(f"{job.root}/lines")["is_tax"].to_pylist() == [False] * 3 + [True] * 3
+
+
+def test_repeated_ids_nulls_and_empty_batches_add_no_pairs(spark, empty, tmp_path, as_if_large):
+    job = VoucherTaxMatch(Ledger(spark, empty), str(tmp_path))
+    no_voucher = [line(8, -5, voucher_id=None), line(9, 50, account=EXPENSE, voucher_id=None)]
+    deliver(job, [line(1, -5), line(1, -5), line(3, None, voucher_id=1), *no_voucher])
+    deliver(job, [])
+    deliver(job, [line(1, -7), line(2, 50, account=EXPENSE, voucher_id=1), *no_voucher])
+    assert rows(job.read()) == Counter([(1, 2, 1, 5, 50, 0.1)])
+
+
 def test_bursts_do_not_depend_on_the_batches(streamed, tangled):
     alike, expected = defaultdict(list), Counter()
     sql = f"FROM ({statement('keyed_tax_lines')}) WHERE amount < 0 ORDER BY posted_at"
