@@ -125,12 +125,8 @@ class DoublePostingAlerts(StreamJob):
                 .where("first_at <= until AND last_at >= since")
                 .selectExpr(*SAME_WITHHOLDING, "first_at AS since", "last_at AS until")
             )
-            stretches = materialize(_span(near.union(reached), "since", "until"))
-            earlier = (
-                within_spans(lines.read(before=batch_id), "at", stretches)
-                .join(stretches, SAME_WITHHOLDING)
-                .where("at BETWEEN since AND until")
-            )
+            # Finding bursts takes two passes over their lines, which must not both search the log.
+            earlier = materialize(_in_stretches(lines.read(before=batch_id), near.union(reached)))
             current = _bursts_of(new.union(earlier.select(*new.columns)))
             outdated = reached.selectExpr(*SAME_WITHHOLDING, "since AS first_at")
             bursts.upsert(current.join(outdated, BURST_KEY, "full"), step, "last_at IS NULL")
@@ -142,6 +138,13 @@ def _span(rows: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def _in_stretches(log: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The lines within any stretch of their withholding, each once however many overlap there."""
+    nearby = within_spans(log, "at", stretches, BURST_GAP)
+    alike = [nearby[name] == stretches[name] for name in SAME_WITHHOLDING]
+    return nearby.join(stretches, [*alike, F.expr("at BETWEEN since AND until")], "left_semi")
+
+
 def _bursts_of(lines: DataFrame) -> DataFrame:
     """The bursts that hold several vouchers or several instants. Any other is a single point.
 

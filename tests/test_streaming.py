@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -240,6 +241,26 @@ def test_a_burst_is_followed_back_beyond_the_gap(spark, empty, tmp_path, as_if_l
     )
 
 
+def test_a_batch_of_alerts_searches_the_earlier_lines_once(spark, empty, tmp_path):
+    job = DoublePostingAlerts(Ledger(spark, empty), str(tmp_path))
+    deliver(job, [line(1, -5), line(2, -5, hours=1)])
+    with written_plans() as plans:
+        deliver(job, [line(3, -5, hours=2)])
+    assert len(re.findall(r"PartitionFilters: .*batch#", "\n".join(plans))) == 1
+    assert rows(job.read(), "first_at", "voucher_count") == Counter([(NEW_YEAR, 3)])
+
+
+def test_copies_nulls_and_empty_batches_change_no_alert(spark, empty, tmp_path, as_if_large):
+    job = DoublePostingAlerts(Ledger(spark, empty), str(tmp_path))
+    odd = [line(7, -5, party_id=None), line(8, -5, posted_at=None), line(9, -5, voucher_id=None)]
+    deliver(job, [line(1, -5), line(1, -5), line(2, -5, hours=1), *odd])
+    deliver(job, [])
+    deliver(job, [line(1, -5), line(3, -5, hours=2), line(4, -5, hours=74), *odd])
+    assert rows(job.read(), "first_at", "last_at", "voucher_count") == Counter(
+        [(NEW_YEAR, NEW_YEAR + timedelta(hours=2), 3)]
+    )
+
+
 def test_the_inbox_counts_each_workbook_once_and_records_the_rest(spark, tangled, tmp_path):
     job = PayablesInbox(Ledger(spark, tangled), str(tmp_path))
     files = table_of(tangled, "FROM inbox_files")
